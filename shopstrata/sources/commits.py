@@ -1,0 +1,90 @@
+"""Write-once folders: how Parquet tables survive a stop without a transactional table format.
+
+Every write to a table goes to a new folder and counts once Spark has left its `_SUCCESS` marker
+there. Nothing is overwritten or deleted, so a job that stops halfway leaves the table as it was.
+The folder's name says what the write was:
+
+    <number>.<first>.<operation>.<label>.<attempt>
+
+A `replace` or `compact` folder stands in for all folders numbered from `first` to `number`.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from enum import StrEnum
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from shopstrata.sources import files
+
+_LABEL = r"[\w-]*"
+_MARKER = re.compile(rf"(.*/(\d+)\.(\d+)\.(\w+)\.({_LABEL})\.\w+)/_SUCCESS")
+
+
+class Operation(StrEnum):
+    """What a write did to its table."""
+
+    APPEND = "append"
+    UPSERT = "upsert"
+    REPLACE = "replace"
+    REPLACE_DAYS = "replace_days"
+    COMPACT = "compact"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A finished write. The `label` is its writer's note, such as a micro-batch's identity."""
+
+    path: str
+    number: int
+    first: int
+    operation: Operation
+    label: str
+    committed_at: datetime
+
+    @property
+    def name(self) -> str:
+        """The folder's name; those of a table's live commits sort in commit order."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_rewrite(self) -> bool:
+        """Whether this commit takes the place of earlier ones."""
+        return self.operation in (Operation.REPLACE, Operation.COMPACT)
+
+
+def folder_name(number: int, first: int, operation: Operation, label: str = "") -> str:
+    """A name that no earlier attempt at the same write has used."""
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
+    return f"{number:010d}.{first:010d}.{operation}.{label}.{uuid4().hex[:8]}"
+
+
+def finished(spark: SparkSession, location: str) -> list[Commit]:
+    """All finished writes to the table at `location`, oldest first."""
+    commits = []
+    for marker in files.find(spark, location, "*/_SUCCESS"):
+        if match := _MARKER.fullmatch(marker.path):
+            path, number, first, operation, label = match.groups()
+            kind = Operation(operation)
+            commits.append(Commit(path, int(number), int(first), kind, label, marker.modified_at))
+    # A compaction shares its number with the last commit that it covers, and follows it.
+    return sorted(
+        commits,
+        key=lambda c: (c.number, c.operation == Operation.COMPACT, -c.first, c.committed_at),
+    )
+
+
+def live(history: Sequence[Commit]) -> list[Commit]:
+    """The commits of `history` that no later one stands in for, oldest first."""
+    kept: list[Commit] = []
+    covered_from = float("inf")
+    for commit in reversed(history):
+        if commit.number < covered_from:
+            kept.append(commit)
+            if commit.is_rewrite:
+                covered_from = commit.first
+    return kept[::-1]
