@@ -37,40 +37,48 @@ class PageGraph:
         totals = [or_zero(F.sum(name)).alias(name) for name in tallies.columns if name != "node"]
         return cls(materialize(tallies.groupBy("node").agg(*totals)), moves)
 
-    def importance(self, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-        """Each page's PageRank score, frequent moves weighing more, and the moves into it."""
-        scores = rank_nodes(self.pages, self._moves_per("moves_out"), rounds, damping)
-        return scores.join(self.pages, "node").selectExpr("node AS page", "value AS score", "moves_in")
-
-    def chance_to_reach(self, goal: str, clicks: int = 10) -> DataFrame:
-        """Per page, the probability that a visitor there gets to `goal` within so many clicks."""
-        chances = reach_probability(self.pages, self._moves_per("click_count"), goal, clicks)
-        columns = ["node AS page", "click_count", "value AS probability"]
-        return chances.join(self.pages, "node").selectExpr(*columns)
-
-    def depth_from(self, start: str) -> DataFrame:
-        """Per page, the fewest moves from `start` and the page before; null if unreachable."""
-        depths = depths_from(self.pages.where(F.col("node") == start), self.moves)
-        columns = ["node AS page", "depth", "via AS via_page"]
-        return self.pages.join(depths, "node", "left").selectExpr(*columns)
-
-    def _moves_per(self, total: str) -> DataFrame:
+    def moves_per(self, total: str) -> DataFrame:
         """The moves, weighted by their count over one of their source page's totals."""
         sources = self.pages.select(F.col("node").alias("source"), total)
         weight = (F.col("count") / F.col(total)).alias("weight")
         return self.moves.join(sources, "source").select("source", "target", weight)
 
 
+def page_importance(click_events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each page's PageRank score, frequent moves weighing more, and the moves into it."""
+    graph = PageGraph.of(click_events)
+    scores = rank_nodes(graph.pages, graph.moves_per("moves_out"), iterations, damping)
+    return scores.join(graph.pages, "node").selectExpr("node AS page", "value AS score", "moves_in")
+
+
+def chance_to_reach(
+    click_events: DataFrame, goal: str = CHECKOUT_PAGE, clicks: int = 10
+) -> DataFrame:
+    """Per page, the probability that a visitor there gets to `goal` within so many clicks."""
+    graph = PageGraph.of(click_events)
+    chances = reach_probability(graph.pages, graph.moves_per("click_count"), goal, clicks)
+    columns = ["node AS page", "click_count", "value AS probability"]
+    return chances.join(graph.pages, "node").selectExpr(*columns)
+
+
+def page_depths(click_events: DataFrame, start: str = HOME_PAGE) -> DataFrame:
+    """Per page, the fewest moves from `start` and the page before; null if unreachable."""
+    graph = PageGraph.of(click_events)
+    depths = depths_from(graph.pages.where(F.col("node") == start), graph.moves)
+    columns = ["node AS page", "depth", "via AS via_page"]
+    return graph.pages.join(depths, "node", "left").selectExpr(*columns)
+
+
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The importance of each page after 20 rounds of PageRank."""
-    return PageGraph.of(Export(spark, data_dir).click_events()).importance()
+    """The importance of each page after 20 iterations of PageRank."""
+    return page_importance(Export(spark, data_dir).click_events())
 
 
 def checkout_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, the chance of reaching the checkout page within ten more clicks."""
-    return PageGraph.of(Export(spark, data_dir).click_events()).chance_to_reach(CHECKOUT_PAGE)
+    return chance_to_reach(Export(spark, data_dir).click_events())
 
 
 def page_depth_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few clicks lead from the home page to each page."""
-    return PageGraph.of(Export(spark, data_dir).click_events()).depth_from(HOME_PAGE)
+    return page_depths(Export(spark, data_dir).click_events())

@@ -1,0 +1,320 @@
+"""The command line: one command per job. The exit status is 1 if a build, test or check fails."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime, time
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstrata import registry
+from shopstrata.plans import bronze, daily, incremental, inspection, maintenance, refresh
+from shopstrata.plans.history import commit_log
+from shopstrata.plans.sql_models import BUILT_IN_MODELS, BuildError, build_models, load_models
+from shopstrata.quality.data_tests import Outcome
+from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS, FEEDS, GOLD_USERS, OFFSET_COLUMNS, ddl
+from shopstrata.session import build_session
+from shopstrata.sources import files
+from shopstrata.sources.topics import Topic, open_topic
+from shopstrata.sources.warehouse import Warehouse
+from shopstrata.streaming import ingest
+
+log = logging.getLogger(__name__)
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_REFRESHES = {
+    "clicks": refresh.refresh_clicks,
+    "orders": refresh.refresh_orders,
+    "summary": refresh.refresh_summary,
+    "all": refresh.refresh_all,
+}
+
+
+class Call(Namespace):
+    """The parsed arguments of a command, with the session and warehouse to run it in."""
+
+    spark: SparkSession
+    warehouse: Warehouse
+
+    def open(self, address: str) -> Topic:
+        """The topic at an address given on the command line."""
+        return open_topic(self.spark, address)
+
+
+Argument = tuple[str, dict[str, Any]]
+Handler = Callable[[Call], int | None]
+_COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
+
+
+def _argument(name: str, **options: Any) -> Argument:
+    return name, options
+
+
+def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, arguments
+        return handler
+
+    return register
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ADDRESS = "kafka://host:port/name, or a folder of Parquet files"
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+WAREHOUSE = _argument("--warehouse", dest="root", required=True, help="the warehouse's folder")
+FEED = _argument("feed", choices=_FEEDS)
+TABLE = _argument("table", choices=registry.TABLES, metavar="table", help="one of %(choices)s")
+TOPIC = _argument("topic", help=_ADDRESS)
+BOTH_TOPICS = tuple(_argument(f"--{name}", required=True, help=_ADDRESS) for name in _FEEDS)
+START = _argument("--start", choices=("earliest", "latest"), default="earliest")
+EVERY = _argument("--every", help="run until stopped, e.g. '30 seconds'; default: until caught up")
+MODEL_FOLDER = _argument("--models", type=Path, default=BUILT_IN_MODELS, help="SQL model folder")
+
+
+@_command("ingest", WAREHOUSE, FEED, TOPIC, START, EVERY)
+def _ingest(call: Call) -> None:
+    """Stream a topic into its bronze table."""
+    feed, topic = _FEEDS[call.feed], call.open(call.topic)
+    ingest.start_ingest(call.warehouse, feed, topic, call.start, call.every).awaitTermination()
+
+
+@_command("resume", WAREHOUSE, FEED, TOPIC, _argument("offsets", help="Parquet offset log"), EVERY)
+def _resume(call: Call) -> None:
+    """Take a topic over from a stopped reader, at its committed offsets."""
+    feed, topic = _FEEDS[call.feed], call.open(call.topic)
+    offsets = call.spark.read.schema(ddl(OFFSET_COLUMNS)).parquet(call.offsets)
+    ingest.start_resumed_ingest(call.warehouse, feed, topic, offsets, call.every).awaitTermination()
+
+
+@_command(
+    "tail",
+    TOPIC,
+    _argument("--checkpoint", required=True, help="folder that remembers what was shown"),
+    _argument("--sink", default="console", help="any streaming sink of Spark"),
+    _argument("--option", help="an option of the sink", **_SETTINGS),
+    START,
+    EVERY,
+)
+def _tail(call: Call) -> None:
+    """Show a topic's raw keys and values as text."""
+    topic, options = call.open(call.topic), dict(call.option)
+    query = ingest.start_tail(topic, call.checkpoint, call.sink, options, call.start, call.every)
+    query.awaitTermination()
+
+
+@_command(
+    "stream",
+    WAREHOUSE,
+    _argument("name", choices=registry.STREAMS),
+    *(_argument(f"--{name}", help=_ADDRESS) for name in _FEEDS),
+    EVERY,
+)
+def _stream(call: Call) -> None:
+    """Keep tables current straight from the topics."""
+    topics = {name: call.open(getattr(call, name)) for name in _FEEDS if getattr(call, name)}
+    inputs = {"warehouse": call.warehouse, "every": call.every, **topics}
+    _apply(registry.STREAMS[call.name], inputs).awaitTermination()
+
+
+@_command("rebuild", WAREHOUSE, FEED, TOPIC)
+def _rebuild(call: Call) -> None:
+    """Recreate a bronze table from all valid messages of its topic."""
+    bronze.rebuild(call.warehouse, _FEEDS[call.feed], call.open(call.topic))
+
+
+@_command(
+    "backfill",
+    WAREHOUSE,
+    TOPIC,
+    *(_argument(name, type=date.fromisoformat) for name in ("first_day", "last_day")),
+)
+def _backfill(call: Call) -> None:
+    """Replace a range of days in the bronze clicks from the topic."""
+    bronze.backfill_clicks(call.warehouse, call.open(call.topic), call.first_day, call.last_day)
+
+
+@_command("publish", WAREHOUSE, FEED, TOPIC)
+def _publish(call: Call) -> None:
+    """Send a bronze table's events to a topic as keyed JSON messages."""
+    feed = _FEEDS[call.feed]
+    bronze.publish(call.warehouse.read(feed.bronze), feed, call.open(call.topic))
+
+
+@_command("refresh", WAREHOUSE, _argument("what", choices=_REFRESHES, nargs="?", default="all"))
+def _refresh(call: Call) -> None:
+    """Rebuild silver tables from bronze, or the gold summary from silver."""
+    _REFRESHES[call.what](call.warehouse)
+
+
+@_command("update", WAREHOUSE)
+def _update(call: Call) -> None:
+    """Carry only what is new in bronze through silver into gold."""
+    incremental.catch_up_with_bronze(call.warehouse)
+
+
+@_command("models", WAREHOUSE, MODEL_FOLDER)
+def _models(call: Call) -> None:
+    """Build the SQL models as tables, in dependency order."""
+    build_models(call.warehouse, load_models(call.models))
+
+
+@_command("daily", WAREHOUSE, MODEL_FOLDER)
+def _daily(call: Call) -> int:
+    """Build the SQL models, then run the data tests."""
+    return _verdict(daily.build_and_test(call.warehouse, load_models(call.models)))
+
+
+@_command("run", WAREHOUSE, *BOTH_TOPICS)
+def _run(call: Call) -> int:
+    """Go from both topics to bronze, silver and gold, then run the data tests."""
+    clicks, orders = call.open(call.clicks), call.open(call.orders)
+    return _verdict(daily.run_from_topics(call.warehouse, clicks, orders))
+
+
+@_command("show", WAREHOUSE, TABLE)
+def _show_table(call: Call) -> None:
+    """Print a table's size, some of its rows and its commit history."""
+    table = call.warehouse.table(registry.TABLES[call.table])
+    rows = table.read()
+    print(f"{call.table} has {rows.count()} rows")
+    _show(inspection.latest_events(rows) if "event_time" in rows.columns else rows)
+    _show(commit_log(table))
+
+
+@_command("counts", WAREHOUSE)
+def _counts(call: Call) -> None:
+    """Count raw clicks by type and raw order events by status, straight from the files."""
+    for spec, column in ((BRONZE_CLICKS, "event_type"), (BRONZE_ORDERS, "status")):
+        _show(inspection.value_counts(call.warehouse.locate(spec).read_files(), column, "events"))
+
+
+@_command("top-users", WAREHOUSE)
+def _top_users(call: Call) -> None:
+    """Print the 20 users with the highest revenue in the gold summary."""
+    _show(inspection.top_users(call.warehouse.read(GOLD_USERS)))
+
+
+@_command(
+    "report",
+    WAREHOUSE,
+    _argument("name", choices=registry.REPORTS, metavar="name", help="one of %(choices)s"),
+)
+def _report(call: Call) -> None:
+    """Compute a report from the bronze tables and store it as gold.<name>."""
+    report = _apply(registry.REPORTS[call.name], _bronze_events(call.warehouse))
+    _show(call.warehouse.save(f"gold.{call.name}", report))
+
+
+@_command(
+    "learn",
+    WAREHOUSE,
+    _argument("name", choices=registry.MODELS),
+    _argument("--cutoff", type=date.fromisoformat, help="first day not to learn from (today)"),
+)
+def _learn(call: Call) -> None:
+    """Fit a model, save it and store its predictions as ml.<name>."""
+    day = call.cutoff or datetime.now(UTC).date()
+    inputs = {
+        "warehouse": call.warehouse,
+        "user_summary": call.warehouse.read(GOLD_USERS),
+        "first_day": day,
+        "cutoff": datetime.combine(day, time(), UTC),
+        **_bronze_events(call.warehouse),
+    }
+    _show(_apply(registry.MODELS[call.name], inputs).rows)
+
+
+@_command("compact", WAREHOUSE, TABLE)
+def _compact(call: Call) -> None:
+    """Merge a table's small files, and print the folders that it no longer needs."""
+    table = call.warehouse.table(registry.TABLES[call.table])
+    maintenance.compact(table)
+    print(*maintenance.superseded_folders(table), sep="\n")
+
+
+@_command("migrate", WAREHOUSE, _argument("target", help="the new warehouse's folder"))
+def _migrate(call: Call) -> int:
+    """Copy both bronze tables to another warehouse and compare the copies row by row."""
+    target = Warehouse(call.spark, call.target, prefix="migrated_")
+    comparison = maintenance.migrate_bronze(**_bronze_events(call.warehouse), target=target)
+    proof = target.save("quality.migration", comparison)
+    _show(proof.groupBy("table_name").sum("source_rows", "target_rows", "mismatched_rows"))
+    return 0 if proof.where("mismatched_rows > 0").isEmpty() else 1
+
+
+@_command(
+    "query",
+    _argument("name", choices=registry.export_queries(), metavar="name", help="one of %(choices)s"),
+    _argument("data_dir", help="folder with the exported tables"),
+    _argument("--output", help="new folder for the whole result; default: print 20 rows"),
+)
+def _query(call: Call) -> None:
+    """Run any job or report on exported Parquet tables, without a warehouse of your own."""
+    result = registry.export_queries()[call.name](call.spark, call.data_dir)
+    if call.output:
+        files.write_parquet(result, call.output)
+    else:
+        _show(result)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all commands."""
+    parser = ArgumentParser(prog="shopstrata", description=__doc__)
+    parser.set_defaults(root=None)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler, command=name)
+        for argument, options in arguments:
+            command.add_argument(argument, **options)
+        command.add_argument("--conf", help="a Spark setting", **_SETTINGS)
+        if WAREHOUSE in arguments:
+            command.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    call = build_parser().parse_args(argv, Call())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    call.spark = build_session(f"shopstrata {call.command}", dict(call.conf))
+    if call.root:
+        call.warehouse = Warehouse(call.spark, call.root, call.prefix)
+    try:
+        return call.handler(call) or 0
+    except BuildError as error:
+        log.error("%s", error)
+        return 1
+
+
+def _apply(function: Callable[..., Any], inputs: Mapping[str, Any]) -> Any:
+    """Call a function with those of `inputs` that it has parameters for."""
+    parameters = inspect.signature(function).parameters
+    for name, parameter in parameters.items():
+        if name not in inputs and parameter.default is parameter.empty:
+            raise SystemExit(f"This job needs --{name}.")
+    return function(**{name: inputs[name] for name in parameters if name in inputs})
+
+
+def _bronze_events(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "click_events": warehouse.read(BRONZE_CLICKS),
+        "order_events": warehouse.read(BRONZE_ORDERS),
+    }
+
+
+def _verdict(outcome: Outcome) -> int:
+    _show(outcome.report.orderBy("model", "column_name", "rule"))
+    return 0 if outcome.passed else 1
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(20, truncate=False)

@@ -12,6 +12,7 @@ from shopstrata.operators.ordered import following, in_order, running_sum
 from shopstrata.operators.orders import current_orders, status_steps
 from shopstrata.schemas import SNAPSHOT_COLUMNS
 from shopstrata.sources.export import Export
+from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 
 
@@ -26,6 +27,22 @@ def commit_sizes(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def commit_log(table: Table) -> DataFrame:
+    """The writes to one of the warehouse's own tables, newest first, with their row counts."""
+    history, live = table.history(), table.live_commits()
+    log = table.spark.createDataFrame(
+        [(c.name, c.number, str(c.operation), c.committed_at, c in live) for c in history],
+        "folder string, number bigint, operation string, committed_at timestamp, is_live boolean",
+    )
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+)(/day=[^/]+)?/[^/]+$", 1)
+    sizes = table.rows_of(*history).select(folder.alias("folder")).groupBy("folder").count()
+    return (
+        log.join(sizes, "folder", "left")
+        .select(*log.columns, or_zero("count").alias("written_rows"))
+        .orderBy("number", "committed_at", ascending=False)
+    )
+
+
 def orders_as_of(order_events: DataFrame, snapshots: DataFrame, moment: datetime) -> DataFrame:
     """The orders as a refresh at `moment` would have seen them: commit time decides."""
     visible = snapshots.where(F.col("committed_at") <= instant(moment))

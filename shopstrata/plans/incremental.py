@@ -4,7 +4,6 @@ Each step writes only rows that change, so applying the same events again change
 run that stopped anywhere can simply be repeated.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,8 +16,10 @@ from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.rows import having, matching, stack, without
 from shopstrata.operators.users import click_totals, join_totals, order_totals
-from shopstrata.plans.refresh import SilverPosition, refresh_clicks, refresh_summary
+from shopstrata.plans.refresh import refresh_clicks, refresh_orders, refresh_summary
 from shopstrata.schemas import (
+    BRONZE_CLICKS,
+    BRONZE_ORDERS,
     CLICK_FIELDS,
     CLICKS,
     GOLD_USERS,
@@ -29,6 +30,7 @@ from shopstrata.schemas import (
 )
 from shopstrata.sources.commits import Commit
 from shopstrata.sources.export import Export
+from shopstrata.sources.progress import Backlog, unseen_commits
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.warehouse import Warehouse
 
@@ -36,19 +38,19 @@ _DATE_LENGTH = len("2000-01-01")
 _MOST_DATES_IN_A_FILTER = 64
 
 
-def merge_clicks(warehouse: Warehouse, click_events: DataFrame) -> Commit:
+def merge_clicks(warehouse: Warehouse, click_events: DataFrame, label: str = "") -> Commit:
     """Append to silver each of these clicks that it lacks. The events are read more than once."""
     silver = warehouse.table(SILVER_CLICKS)
     nearby = silver.read().where(_sent_on_same_dates(click_events))
     fresh = without(distinct_clicks(click_events), nearby.select(*CLICK_FIELDS))
-    return silver.append(fresh.sortWithinPartitions("timestamp"))
+    return silver.append(fresh.sortWithinPartitions("timestamp"), label)
 
 
-def upsert_orders(warehouse: Warehouse, order_events: DataFrame) -> Commit:
+def upsert_orders(warehouse: Warehouse, order_events: DataFrame, label: str = "") -> Commit:
     """Apply events, however late, to their silver orders. The events are read more than once."""
     silver = warehouse.table(SILVER_ORDERS)
     stored = silver.lookup(order_events.select("order_id").distinct())
-    return silver.upsert(without(advance_orders(stored, order_events), stored))
+    return silver.upsert(without(advance_orders(stored, order_events), stored), label)
 
 
 def catch_up_summary(warehouse: Warehouse, known_users_only: bool = False) -> None:
@@ -57,17 +59,31 @@ def catch_up_summary(warehouse: Warehouse, known_users_only: bool = False) -> No
     Each write to gold records how far in silver it got, so no change is lost if a run stops
     between the two layers. If silver was rewritten meanwhile, gold is refreshed in full.
     """
-    labels = [commit.label for commit in warehouse.locate(GOLD_USERS).history() if commit.label]
-    if not labels:
+    gold, clicks, orders = map(warehouse.locate, (GOLD_USERS, SILVER_CLICKS, SILVER_ORDERS))
+    backlog = unseen_commits(gold, clicks, orders)
+    if backlog is None:
         refresh_summary(warehouse, known_users_only)
-        return
-    seen = SilverPosition.from_label(labels[-1])
-    click_commits = warehouse.locate(SILVER_CLICKS).commits_after(seen.clicks)
-    order_commits = warehouse.locate(SILVER_ORDERS).commits_after(seen.orders)
-    if any(commit.is_rewrite for commit in click_commits + order_commits):
-        refresh_summary(warehouse, known_users_only)
-    elif click_commits or order_commits:
-        _upsert_affected_users(warehouse, click_commits, order_commits, known_users_only)
+    elif any(backlog.commits):
+        _upsert_affected_users(warehouse, backlog, known_users_only)
+
+
+def catch_up_with_bronze(warehouse: Warehouse) -> None:
+    """Carry what has landed in bronze since the last run through silver into gold.
+
+    A silver table whose bronze table was rebuilt or backfilled meanwhile is refreshed in full.
+    """
+    steps = (
+        (BRONZE_CLICKS, SILVER_CLICKS, merge_clicks, refresh_clicks),
+        (BRONZE_ORDERS, SILVER_ORDERS, upsert_orders, refresh_orders),
+    )
+    for bronze_spec, silver_spec, update, refresh in steps:
+        bronze = warehouse.locate(bronze_spec)
+        backlog = unseen_commits(warehouse.locate(silver_spec), bronze)
+        if backlog is None:
+            refresh(warehouse)
+        elif any(backlog.commits):
+            update(warehouse, bronze.rows_of(*backlog.commits[0]), backlog.label)
+    catch_up_summary(warehouse)
 
 
 def apply_events(
@@ -154,14 +170,9 @@ def _sent_on_same_dates(click_events: DataFrame) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def _upsert_affected_users(
-    warehouse: Warehouse,
-    click_commits: Sequence[Commit],
-    order_commits: Sequence[Commit],
-    known_users_only: bool,
-) -> None:
+def _upsert_affected_users(warehouse: Warehouse, backlog: Backlog, known_users_only: bool) -> None:
     """Add new clicks to the stored counts, and total the orders of affected users afresh."""
-    position = SilverPosition.now(warehouse)
+    click_commits, order_commits = backlog.commits
     orders, gold = warehouse.table(SILVER_ORDERS), warehouse.table(GOLD_USERS)
     new_clicks = warehouse.locate(SILVER_CLICKS).rows_of(*click_commits)
     # Older versions matter too: a late event can take an order away from its earlier buyer.
@@ -176,4 +187,4 @@ def _upsert_affected_users(
         )
         summary = join_totals(clicks_per_user, order_totals(matching(orders.read(), users)))
         is_empty = (F.col("total_clicks") == 0) & (F.col("total_orders") == 0)
-        gold.upsert(summary.withColumn("is_deleted", is_empty), position.label)
+        gold.upsert(summary.withColumn("is_deleted", is_empty), backlog.label)

@@ -12,11 +12,10 @@ from shopstrata.operators.users import summarize_events
 from shopstrata.sources.export import Export
 
 
-def preview(events: DataFrame, count: int = 20) -> DataFrame:
-    """The `count` latest events, ties in column order, each with the table's total_rows."""
+def latest_events(events: DataFrame, count: int = 20) -> DataFrame:
+    """The `count` latest events; ties go by the other columns, so the choice is repeatable."""
     ties = [name for name in events.columns if name != "event_time"]
-    latest = events.orderBy(F.desc_nulls_last("event_time"), *ties).limit(count)
-    return latest.withColumn("total_rows", events.select(F.count("*")).scalar())
+    return events.orderBy(F.desc_nulls_last("event_time"), *ties).limit(count)
 
 
 def value_counts(rows: DataFrame, column: str, count_name: str) -> DataFrame:
@@ -69,7 +68,8 @@ def count_layers(click_events: DataFrame, order_events: DataFrame) -> DataFrame:
 
 def bronze_orders_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 20 bronze order events and the table's size."""
-    return preview(Export(spark, data_dir).order_events().select(*schemas.ORDER_EVENT_COLUMNS))
+    events = Export(spark, data_dir).order_events().select(*schemas.ORDER_EVENT_COLUMNS)
+    return latest_events(events).withColumn("total_rows", events.select(F.count("*")).scalar())
 
 
 def report_event_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Full refreshes: silver from all of bronze, and gold from all of silver."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from shopstrata.schemas import (
     TableSpec,
 )
 from shopstrata.sources.export import Export
+from shopstrata.sources.progress import progress_label
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,48 +33,27 @@ class RowCounts(NamedTuple):
     rows_out: int
 
 
-class SilverPosition(NamedTuple):
-    """The last commit to each silver table that the gold summary has taken in."""
-
-    clicks: int
-    orders: int
-
-    @classmethod
-    def now(cls, warehouse: Warehouse) -> "SilverPosition":
-        """The silver tables' latest commits."""
-        return cls(*(warehouse.locate(spec).last_number() for spec in (SILVER_CLICKS, SILVER_ORDERS)))
-
-    @classmethod
-    def from_label(cls, label: str) -> "SilverPosition":
-        """Read a position back from its `label`."""
-        return cls(*map(int, label.removeprefix("silver-").split("-")))
-
-    @property
-    def label(self) -> str:
-        """The position as the label of a commit to the gold table."""
-        return f"silver-{self.clicks}-{self.orders}"
-
-
 def refresh_clicks(warehouse: Warehouse) -> RowCounts:
     """Replace the silver clicks by the bronze ones without repeats."""
-    events = warehouse.read(BRONZE_CLICKS)
-    # Sorted files let later merges skip the days that they don't concern.
-    clicks = distinct_clicks(events).sortWithinPartitions("timestamp")
-    return _replace(warehouse, SILVER_CLICKS, events, clicks)
+
+    def clean(events: DataFrame) -> DataFrame:
+        # Sorted files let later merges skip the days that they don't concern.
+        return distinct_clicks(events).sortWithinPartitions("timestamp")
+
+    return _refresh(warehouse, BRONZE_CLICKS, SILVER_CLICKS, clean)
 
 
 def refresh_orders(warehouse: Warehouse) -> RowCounts:
     """Replace the silver orders by each order's state over all its bronze events."""
-    events = warehouse.read(BRONZE_ORDERS)
-    return _replace(warehouse, SILVER_ORDERS, events, order_states(events))
+    return _refresh(warehouse, BRONZE_ORDERS, SILVER_ORDERS, order_states)
 
 
 def refresh_summary(warehouse: Warehouse, known_users_only: bool = False) -> int:
     """Replace the gold user summary by that of the silver tables; returns its row count."""
-    position = SilverPosition.now(warehouse)
+    label = progress_label(warehouse.locate(SILVER_CLICKS), warehouse.locate(SILVER_ORDERS))
     summary = summarize_users(warehouse.read(SILVER_CLICKS), warehouse.read(SILVER_ORDERS))
     gold = warehouse.table(GOLD_USERS)
-    gold.replace(having(summary, "user_id") if known_users_only else summary, position.label)
+    gold.replace(having(summary, "user_id") if known_users_only else summary, label)
     row_count = gold.read().count()
     log.info("Refreshed %s: %d rows", gold.name, row_count)
     return row_count
@@ -106,10 +87,16 @@ def gold_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(GOLD_USERS)
 
 
-def _replace(warehouse: Warehouse, spec: TableSpec, source: DataFrame, rows: DataFrame) -> RowCounts:
-    table = warehouse.table(spec)
-    table.replace(rows)
+def _refresh(
+    warehouse: Warehouse,
+    bronze: TableSpec,
+    silver: TableSpec,
+    clean: Callable[[DataFrame], DataFrame],
+) -> RowCounts:
+    label = progress_label(warehouse.locate(bronze))
+    events, table = warehouse.read(bronze), warehouse.table(silver)
+    table.replace(clean(events), label)
     # Both counts come from Parquet footers; neither repeats the refresh's work.
-    counts = RowCounts(source.count(), table.read().count())
+    counts = RowCounts(events.count(), table.read().count())
     log.info("Refreshed %s: %d bronze rows became %d", table.name, *counts)
     return counts

@@ -1,6 +1,7 @@
 """Data tests: rules that a column must keep, a report on them, and the rows that break them."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,18 +21,18 @@ from shopstrata.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class Rule:
+class Rule(ABC):
     """A test of one column, decided from its values and how many rows hold each."""
 
     name: str
 
+    @abstractmethod
     def suspects(self, value: Column) -> Column:
         """Whether a row with this value could fail; all others are dropped at the scan."""
-        raise NotImplementedError
 
+    @abstractmethod
     def failures(self, n_records: Column) -> Column:
         """How many failures a suspect value counts for."""
-        raise NotImplementedError
 
 
 class NotNull(Rule):
@@ -128,7 +129,7 @@ def check_tables(
     report = warehouse.save("quality.test_report", count_failures(tables, tests))
     failed = report.where("NOT passed").select("model", "column_name", "rule", "failures").collect()
     for test in failed:
-        log.warning("%s.%s is not as %s demands: %d failures", *test)
+        log.warning("Test %s.%s %s has %d failures", *test)
     return Outcome(report, passed=not failed)
 
 

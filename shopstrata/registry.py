@@ -1,0 +1,123 @@
+"""The queries, reports, streams and tables that the command line can name."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstrata import analytics, learning, plans, quality, schemas, streaming
+from shopstrata.analytics import (
+    attribution,
+    audience,
+    buyers,
+    fulfilment,
+    navigation,
+    pages,
+    products,
+    revenue,
+    sessions,
+)
+from shopstrata.learning import chances, forecast, recommendations, segments
+from shopstrata.plans import inspection
+from shopstrata.plans.history import status_periods
+from shopstrata.quality import monitors, order_audits
+from shopstrata.streaming import ingest, layers, orders, traffic
+
+# Functions of `click_events`, `order_events` or both.
+REPORTS = {
+    "abandoned_carts": attribution.carts_left_behind,
+    "approx_amount_quantiles": revenue.amount_quantiles,
+    "basket_rules": products.bought_together,
+    "checkout_funnel": sessions.daily_funnel,
+    "checkout_reach_probability": navigation.chance_to_reach,
+    "click_burst_users": monitors.bursting_users,
+    "cohort_retention": audience.weekly_cohorts,
+    "customer_order_sequence": buyers.number_orders,
+    "daily_kpis": revenue.kpis_per_day,
+    "fulfilment_durations": fulfilment.stage_durations,
+    "hourly_volume_monitor": monitors.hourly_volume,
+    "last_click_attribution": attribution.last_clicks,
+    "layer_row_counts": inspection.count_layers,
+    "lifecycle_violations": order_audits.forbidden_steps,
+    "linear_attribution": attribution.shared_credit,
+    "linked_user_groups": audience.user_groups,
+    "open_order_backlog": fulfilment.daily_backlog,
+    "order_integrity_audit": order_audits.order_problems,
+    "order_status_history": status_periods,
+    "page_depth_from_home": navigation.page_depths,
+    "page_rank": navigation.page_importance,
+    "page_transitions": pages.transitions,
+    "product_performance": products.interest_and_sales,
+    "revenue_concentration": buyers.rank_by_revenue,
+    "revenue_rollup": revenue.revenue_by_week_and_status,
+    "rfm_scores": buyers.grade_buyers,
+    "rolling_active_users": audience.active_users,
+    "session_summary": sessions.summarize_sessions,
+    "sessionize_by_inactivity": sessions.number_visits,
+    "similar_products": products.viewed_together,
+    "top_pages_per_day": pages.daily_top_pages,
+    "top_session_paths": pages.common_paths,
+}
+
+# Functions of a warehouse and of the `clicks` topic, the `orders` topic or both.
+STREAMS = {
+    "validated_ingest": ingest.start_validated_ingest,
+    "silver_clicks": layers.start_silver_clicks,
+    "silver_orders": layers.start_silver_orders,
+    "user_summary": layers.start_user_summary,
+    "traffic_windows": traffic.start_traffic_windows,
+    "user_visits": traffic.start_user_visits,
+    "checkout_matches": orders.start_checkout_matches,
+    "unpaid_alerts": orders.start_unpaid_alerts,
+    "order_enrichment": orders.start_order_enrichment,
+}
+
+MODELS = {
+    "purchase_propensity": chances.predict_purchases,
+    "cancellation_risk": chances.predict_cancellations,
+    "session_checkout": chances.predict_checkouts,
+    "user_segments": segments.segment_users,
+    "recommendations": recommendations.recommend_products,
+    "demand_forecast": forecast.forecast_demand,
+}
+
+# The tables that grow commit by commit, and so have a history and need compaction.
+TABLES = {
+    spec.name: spec
+    for spec in (
+        schemas.BRONZE_CLICKS,
+        schemas.BRONZE_ORDERS,
+        schemas.SILVER_CLICKS,
+        schemas.SILVER_ORDERS,
+        schemas.GOLD_USERS,
+        ingest.DEAD_LETTERS,
+        ingest.INGEST_AUDIT,
+        *ingest.resumed_tables(schemas.CLICKS),
+        *ingest.resumed_tables(schemas.ORDERS),
+        traffic.TRAFFIC_WINDOWS,
+        traffic.USER_VISITS,
+        orders.CHECKOUT_CLICKS,
+        orders.CHECKOUT_MATCHES,
+        orders.UNPAID_ALERTS,
+        orders.AWAITING_PAYMENT,
+        orders.ENRICHED_UPDATES,
+    )
+}
+
+
+def export_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """By name, every public function whose first arguments are `spark` and `data_dir`."""
+    modules = [
+        import_module(f"{package.__name__}.{module.name}")
+        for package in (plans, streaming, quality, analytics, learning)
+        for module in pkgutil.iter_modules(package.__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

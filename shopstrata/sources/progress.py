@@ -1,0 +1,44 @@
+"""How far a derived table has got through the commits of the tables it is made from.
+
+The progress is the label of the derived table's own commit, so it is saved together with the rows.
+"""
+
+from dataclasses import dataclass
+
+from shopstrata.sources.commits import Commit, Operation
+from shopstrata.sources.tables import Table
+
+_PREFIX = "upto-"
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Each source's commits that are still to be applied, and the label for having done so."""
+
+    commits: list[list[Commit]]
+    label: str
+
+
+def progress_label(*sources: Table) -> str:
+    """The label for a write that takes in everything that the sources hold now."""
+    return _label([source.last_number() for source in sources])
+
+
+def unseen_commits(derived: Table, *sources: Table) -> Backlog | None:
+    """What `derived` lacks, or None if only a full refresh can bring it up to date."""
+    labels = [commit.label for commit in derived.history() if commit.label.startswith(_PREFIX)]
+    if not labels:
+        return None
+    commits, reached = [], []
+    for source, text in zip(sources, labels[-1].removeprefix(_PREFIX).split("-"), strict=True):
+        seen = int(text)
+        unseen = [commit for commit in source.live_commits() if commit.number > seen]
+        if any(c.first <= seen or c.operation == Operation.REPLACE_DAYS for c in unseen):
+            return None
+        commits.append(unseen)
+        reached.append(unseen[-1].number if unseen else seen)
+    return Backlog(commits, _label(reached))
+
+
+def _label(numbers: list[int]) -> str:
+    return _PREFIX + "-".join(map(str, numbers))

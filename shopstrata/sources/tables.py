@@ -34,6 +34,7 @@ class Table:
         self.location = location
         self._stored_name = name
         self._stored_columns = dict(spec.columns)
+        self._published: list[Commit] | None = None
 
     def create(self) -> None:
         """Put the table into the catalog if it is missing, with whatever its folder holds."""
@@ -42,7 +43,15 @@ class Table:
             f"USING parquet PARTITIONED BY ({ddl(self._partition_columns)}) "
             f"LOCATION {sql_text(self.location)}"
         )
-        self._publish(self.live_commits())
+        self._published = None
+        self.sync()
+
+    def sync(self) -> None:
+        """Show the catalog the commits it doesn't know yet, such as another process's."""
+        live = self.live_commits()
+        if live != self._published:
+            self._publish(live)
+            self._published = live
 
     def read(self) -> DataFrame:
         """The table's rows, read by name."""
@@ -81,10 +90,6 @@ class Table:
         """The writes that make up the table now, oldest first."""
         return commits.live(self.history())
 
-    def commits_after(self, number: int) -> list[Commit]:
-        """The live commits that hold anything written after commit `number`."""
-        return [commit for commit in self.live_commits() if commit.number > number]
-
     def last_number(self) -> int:
         """The number of the latest commit, 0 if there is none."""
         return max((commit.number for commit in self.history()), default=0)
@@ -97,10 +102,17 @@ class Table:
         """The folders with the table's current files, for readers that have no catalog."""
         return list(self._partitions(self.live_commits()).values())
 
+    def read_files(self) -> DataFrame:
+        """The rows in `folders`, read by path. For a keyed table these are all versions."""
+        return self._read_folders(self.folders())
+
     def rows_of(self, *written: Commit) -> DataFrame:
         """The rows that these commits wrote, whatever has happened to the table since."""
+        return self._read_folders([commit.path for commit in written])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.columns))
-        return reader.parquet(*(commit.path for commit in written), recursiveFileLookup=True)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, operation: Operation, label: str) -> Commit:
         number = self.last_number() + 1
@@ -109,9 +121,8 @@ class Table:
 
     def _write_and_publish(self, rows: DataFrame, folder: str) -> Commit:
         self._write(rows, f"{self.location}/{folder}")
-        history = self.history()
-        self._publish(commits.live(history))
-        for commit in history:
+        self.sync()
+        for commit in self.history():
             if commit.name == folder:
                 return commit
         raise RuntimeError(f"{self.name} needs an output committer that writes _SUCCESS markers.")

@@ -22,7 +22,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self._created: set[str] = set()
+        self._tables: dict[str, Table] = {}
         self._attached: set[str] = set()
 
     @classmethod
@@ -44,11 +44,14 @@ class Warehouse:
         """A handle for reading and writing; creates the namespace and the table if missing."""
         if spec.name in self._attached:
             raise ValueError(f"{spec.name} is attached from outside and can only be read.")
-        table = self.locate(spec)
-        if spec.name not in self._created:
+        table = self._tables.get(spec.name)
+        if table and table.spec == spec:
+            table.sync()
+        else:
+            table = self.locate(spec)
             self._create_namespace(spec)
             table.create()
-            self._created.add(spec.name)
+            self._tables[spec.name] = table
         return table
 
     def attach(self, spec: TableSpec, path: str) -> None:

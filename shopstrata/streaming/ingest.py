@@ -123,7 +123,8 @@ def start_tail(
 ) -> StreamingQuery:
     """Show each message's key and value as text in any of Spark's streaming sinks."""
     text = as_text(topic.stream_from(start, checkpoint)).select("key", "value")
-    writer = text.writeStream.format(sink).outputMode("append").options(**(sink_options or {}))
+    options = {"truncate": "false", **(sink_options or {})}
+    writer = text.writeStream.format(sink).outputMode("append").options(**options)
     return start_query(topic.spark, writer, checkpoint, every)
 
 

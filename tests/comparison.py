@@ -29,8 +29,11 @@ def duckdb_result(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_rows(result.toArrow(), duckdb_result(expected_sql(name), data_dir))
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result with the statement `name`, and return how many rows were compared."""
+    expected = duckdb_result(expected_sql(name), data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
