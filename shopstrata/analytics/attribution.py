@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
-from shopstrata.functions.times import DAY, HOUR, micros, shifted
+from shopstrata.functions.times import DAY, MINUTE, micros, shifted
 from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.orders import current_orders, placements
-from shopstrata.operators.ranges import latest_before, sum_points_in_ranges, sum_ranges_at_points
+from shopstrata.operators.ranges import (
+    Axis,
+    latest_before,
+    sum_points_in_ranges,
+    sum_ranges_at_points,
+)
 from shopstrata.operators.rows import having, stack
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
@@ -21,9 +27,8 @@ def carts_left_behind(
     click_events: DataFrame, order_events: DataFrame, patience: timedelta = DAY
 ) -> DataFrame:
     """The carts, one per user and session, with no order within `patience` of the last add."""
-    adds = distinct_clicks(click_events, "user_id", "session_id", "event_time").where(
-        F.col("event_type") == "add_to_cart"
-    )
+    add_events = click_events.where(F.col("event_type") == "add_to_cart")
+    adds = distinct_clicks(add_events, "user_id", "session_id", "event_time")
     carts = adds.groupBy("user_id", "session_id").agg(
         F.max("event_time").alias("last_added"),
         F.count("*").alias("adds"),
@@ -31,7 +36,8 @@ def carts_left_behind(
     )
     timed = carts.withColumn("deadline", shifted("last_added", patience))
     placed = placements(order_events, "order_id")
-    followed = latest_before(timed, "deadline", placed, "user_id", patience, take=[])
+    busy = busy_keys("user_id", add_events, placed)
+    followed = latest_before(timed, "deadline", placed, "user_id", patience, take=[], busy=busy)
     return followed.where(F.col("match").isNull()).select(*carts.columns)
 
 
@@ -41,7 +47,8 @@ def last_clicks(
     """Each order with its buyer's last product click of the `reach` before it, if any."""
     orders = _orders(order_events)
     clicks = click_events.where(F.col("event_type") == "product_click")
-    matched = latest_before(orders, "ordered_at", clicks, "user_id", reach, ["page", "session_id"])
+    busy, take = busy_keys("user_id", clicks, order_events), ["page", "session_id"]
+    matched = latest_before(orders, "ordered_at", clicks, "user_id", reach, take, busy)
     clicked_at = F.col("match.event_time").alias("clicked_at")
     return matched.select(*orders.columns, "match.page", "match.session_id", clicked_at)
 
@@ -65,16 +72,16 @@ def shared_credit(
     spans = having(orders, "user_id", "ordered_at").withColumns(
         {"low": at - micros(reach), "high": at + 1}
     )
+    timeline = Axis(["user_id"], micros(MINUTE), busy_keys("user_id", touches, orders))
     ones = touches.withColumn("touches", F.lit(1))
-    counted = materialize(sum_points_in_ranges(spans, ones, ["user_id"], ["touches"], micros(HOUR)))
+    counted = materialize(sum_points_in_ranges(spans, ones, ["touches"], timeline))
 
     credits = {"credited_orders": F.lit(1.0), "credited_revenue": F.col("amount")}
     shares = {name: (whole / F.col("touches")).cast(_SHARE) for name, whole in credits.items()}
     touched = counted.where(F.col("touches") > 0).withColumns({**shares, "orders": F.lit(1)})
-    earned = sum_ranges_at_points(touches, touched, ["user_id"], [*shares, "orders"], micros(HOUR))
-    untouched = stack(
-        [counted.where(F.col("touches") == 0), orders.where("user_id IS NULL OR ordered_at IS NULL")]
-    )
+    earned = sum_ranges_at_points(touches, touched, [*shares, "orders"], timeline)
+    unplaced = orders.where("user_id IS NULL OR ordered_at IS NULL")
+    untouched = stack([counted.where(F.col("touches") == 0), unplaced])
     return (
         stack([earned.where(F.col("orders") > 0), untouched.withColumns(credits)])
         .groupBy("page")

@@ -1,13 +1,14 @@
 """Rank and grade buyers, and follow each one's orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.numbers import magnitude_band, to_cents
-from shopstrata.functions.times import seconds_between, time_slot
-from shopstrata.operators.ordered import in_order, key_total, previous, running_sum
+from shopstrata.functions.numbers import magnitude_band, money_sum, to_cents
+from shopstrata.functions.times import seconds_between, time_slot, utc_week
+from shopstrata.operators.ordered import in_order, in_time_order, key_total, previous, running_sum
 from shopstrata.operators.orders import current_orders
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
@@ -25,7 +26,9 @@ def rank_by_revenue(order_events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum(to_cents(F.col("amount"))).alias("revenue"))
     )
-    levels = buyers.groupBy("revenue").agg(F.count("*").alias("tied"), F.sum("revenue").alias("sum"))
+    levels = buyers.groupBy("revenue").agg(
+        F.count("*").alias("tied"), F.sum("revenue").alias("sum")
+    )
     ranked = in_order(
         levels,
         [],
@@ -79,11 +82,11 @@ def grade_buyers(order_events: DataFrame) -> DataFrame:
 def number_orders(order_events: DataFrame) -> DataFrame:
     """Each order with its number for the buyer, the wait since the last and the revenue so far."""
     orders = _timed_orders(order_events)
-    numbered = in_order(
+    numbered = in_time_order(
         orders,
-        ["user_id"],
+        "user_id",
         ["ordered_at", "order_id"],
-        time_slot("ordered_at"),
+        busy_keys("user_id", order_events),
         order_number=running_sum(F.lit(1)),
         before=previous("ordered_at"),
         revenue_to_date=running_sum("amount"),
@@ -92,6 +95,32 @@ def number_orders(order_events: DataFrame) -> DataFrame:
     return numbered.select(*orders.columns, "order_number", wait, "revenue_to_date")
 
 
+def cohort_value(order_events: DataFrame) -> DataFrame:
+    """Per week of first order and week since: sales, and the revenue so far per cohort member.
+
+    Cancelled orders are left out, so they neither start a cohort nor add to its value.
+    """
+    kept = having(current_orders(order_events), "user_id", "first_event_time").where(
+        ~F.col("current_status").eqNullSafe("cancelled")
+    )
+    buyer_weeks = (
+        kept.groupBy("user_id", utc_week("first_event_time").alias("week"))
+        .agg(F.count("*").alias("order_count"), money_sum(F.col("amount")).alias("revenue"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    )
+    week_number = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_number")
+    weeks = buyer_weeks.groupBy("cohort_week", week_number).agg(
+        F.count("*").alias("buyers"),
+        F.sum("order_count").alias("order_count"),
+        money_sum(F.col("revenue")).alias("revenue"),
+    )
+    so_far = Window.partitionBy("cohort_week").orderBy("week_number")
+    cohort_size = F.first("buyers").over(so_far)
+    return weeks.withColumns(
+        {"cohort_size": cohort_size, "value_to_date": F.sum("revenue").over(so_far) / cohort_size}
+    )
+
+
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buyers ranked by revenue, showing how much of it the top ones bring."""
     return rank_by_revenue(Export(spark, data_dir).order_events())
@@ -107,6 +136,11 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_orders(Export(spark, data_dir).order_events())
 
 
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekly cohort of new buyers has been worth, week by week."""
+    return cohort_value(Export(spark, data_dir).order_events())
+
+
 def _timed_orders(order_events: DataFrame) -> DataFrame:
     orders = having(current_orders(order_events), "user_id", "first_event_time")
     return orders.selectExpr("order_id", "user_id", "first_event_time AS ordered_at", "amount")
@@ -116,14 +150,15 @@ def _cut_points(buyers: DataFrame, measures: dict[str, tuple[Column, Column]]) -
     """Per measure, given as value and chunk, the four values at which a fifth of buyers is full."""
     readings = [
         F.struct(
-            F.lit(name).alias("measure"), value.cast(_EXACT_NUMBER).alias("value"), band.alias("band")
+            F.lit(name).alias("measure"),
+            value.cast(_EXACT_NUMBER).alias("value"),
+            band.alias("band"),
         )
         for name, (value, band) in measures.items()
     ]
     levels = buyers.select(F.inline(F.array(*readings))).groupBy("measure", "band", "value").count()
-    ranked = in_order(
-        levels, ["measure"], ["value"], F.col("band"), up_to=running_sum("count"), n=key_total("count")
-    )
+    totals = {"up_to": running_sum("count"), "n": key_total("count")}
+    ranked = in_order(levels, ["measure"], ["value"], F.col("band"), **totals)
     boundary = F.col("fifth") * F.col("n")
     below, up_to = F.col("up_to") - F.col("count"), F.col("up_to")
     return (

@@ -1,5 +1,7 @@
 WITH RECURSIVE
-appearances AS (SELECT DISTINCT session_id, user_id FROM bronze_clickstream WHERE user_id IS NOT NULL),
+appearances AS (
+    SELECT DISTINCT session_id, user_id FROM bronze_clickstream WHERE user_id IS NOT NULL
+),
 links AS (
     SELECT DISTINCT a.user_id, b.user_id AS other
     FROM appearances AS a JOIN appearances AS b USING (session_id)

@@ -1,5 +1,7 @@
 WITH RECURSIVE
-nodes AS (SELECT page, count(from_page) AS moves_in, count(*) OVER () AS n FROM page_steps GROUP BY page),
+nodes AS (
+    SELECT page, count(from_page) AS moves_in, count(*) OVER () AS n FROM page_steps GROUP BY page
+),
 shares AS (FROM page_transitions),
 scores AS (
     SELECT 0 AS step, page, 1 / n AS score, moves_in FROM nodes

@@ -75,11 +75,14 @@ def daily_backlog(order_events: DataFrame, patience: timedelta = timedelta(hours
     )
 
     def change(day: Column, opened: int, stuck: int) -> Column:
-        return F.struct(day.alias("since"), F.lit(opened).alias("open"), F.lit(stuck).alias("stuck"))
+        counts = F.lit(opened).alias("open"), F.lit(stuck).alias("stuck")
+        return F.struct(day.alias("since"), *counts)
 
     left_on, stuck_on = F.col("left_on"), utc_day(shifted("event_time", patience))
     changes = F.array(
-        change(F.col("day"), 1, 0), change(F.least(stuck_on, left_on), 0, 1), change(left_on, -1, -1)
+        change(F.col("day"), opened=1, stuck=0),
+        change(F.least(stuck_on, left_on), opened=0, stuck=1),
+        change(left_on, opened=-1, stuck=-1),
     )
     daily = (
         having(stays.select("status", F.inline(changes)), "since")

@@ -10,13 +10,14 @@ from shopstrata.functions.shop import CHECKOUT_PAGE, HOME_PAGE
 from shopstrata.operators.clicks import page_steps
 from shopstrata.operators.graphs import depths_from, rank_nodes, reach_probability
 from shopstrata.operators.rows import having, stack
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class PageGraph:
-    """Stored `pages` (node, click_count, moves_in, moves_out) and `moves` (source, target, count)."""
+    """The `pages` (node, click_count, moves_in, moves_out) and `moves` (source, target, count)."""
 
     pages: DataFrame
     moves: DataFrame
@@ -25,7 +26,8 @@ class PageGraph:
     def of(cls, click_events: DataFrame) -> "PageGraph":
         """Count the moves between neighbouring clicks of each session."""
         ends = [F.col("before.page").alias("source"), F.col("page").alias("target")]
-        arrivals = materialize(page_steps(click_events).groupBy(*ends).count())
+        steps = page_steps(click_events, busy_keys("session_id", click_events))
+        arrivals = materialize(steps.groupBy(*ends).count())
         moves = having(arrivals, "source")
         tallies = stack(
             [
@@ -44,7 +46,9 @@ class PageGraph:
         return self.moves.join(sources, "source").select("source", "target", weight)
 
 
-def page_importance(click_events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_importance(
+    click_events: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each page's PageRank score, frequent moves weighing more, and the moves into it."""
     graph = PageGraph.of(click_events)
     scores = rank_nodes(graph.pages, graph.moves_per("moves_out"), iterations, damping)

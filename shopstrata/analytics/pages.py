@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstrata.functions.shop import search_term
 from shopstrata.functions.times import seconds_between, utc_day
-from shopstrata.operators.clicks import along_sessions, distinct_clicks, page_steps
-from shopstrata.operators.ordered import previous, top_rows, with_key_total
+from shopstrata.operators.clicks import STEP_ORDER, distinct_clicks, page_steps
+from shopstrata.operators.ordered import (
+    following,
+    in_time_order,
+    previous,
+    top_rows,
+    with_key_total,
+)
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 
 
 def transitions(click_events: DataFrame) -> DataFrame:
     """Per pair of pages: moves, sessions, the share of the first page's moves and the stay."""
+    steps = page_steps(click_events, busy_keys("session_id", click_events))
     pairs = (
-        having(page_steps(click_events), "before")
+        having(steps, "before")
         .groupBy(F.col("before.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(
             F.count("*").alias("moves"),
@@ -28,13 +37,15 @@ def transitions(click_events: DataFrame) -> DataFrame:
 
 def common_paths(click_events: DataFrame, count: int = 50) -> DataFrame:
     """The `count` routes over three pages that most sessions take; reloads are not steps."""
+    busy = busy_keys("session_id", click_events)
     changes = (
-        page_steps(click_events)
+        page_steps(click_events, busy)
         .where(F.col("before.page") != F.col("page"))
         .select("session_id", "event_time", "page", F.col("before.page").alias("came_from"))
     )
+    routes = in_time_order(changes, "session_id", STEP_ORDER, busy, earlier=previous("came_from"))
     paths = (
-        having(along_sessions(changes, earlier=previous("came_from")), "earlier")
+        having(routes, "earlier")
         .groupBy(
             F.col("earlier.came_from").alias("page_1"),
             F.col("came_from").alias("page_2"),
@@ -60,6 +71,29 @@ def daily_top_pages(click_events: DataFrame, count: int = 10) -> DataFrame:
     return leaders.join(totals, "day").select("day", "place", "page", "click_count", "users", share)
 
 
+def search_outcomes(click_events: DataFrame) -> DataFrame:
+    """Per search term: how often it led straight to a product, and how often the visit ended."""
+    order = (*STEP_ORDER, "event_type")
+    clicks = distinct_clicks(click_events, "session_id", "event_time").select("session_id", *order)
+    busy = busy_keys("session_id", click_events)
+    searches = (
+        in_time_order(clicks, "session_id", order, busy, after=following("event_type"))
+        .where(F.col("event_type") == "search")
+        .withColumn("term", search_term("page"))
+    )
+    return (
+        having(searches, "term")
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.count_if(F.col("after.event_type") == "product_click").alias("product_clicks"),
+            F.count_if(F.col("after").isNull()).alias("exits"),
+        )
+        .withColumn("click_through_rate", F.col("product_clicks") / F.col("searches"))
+    )
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map of moves from page to page in the bronze clicks."""
     return transitions(Export(spark, data_dir).click_events())
@@ -73,3 +107,8 @@ def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most visited pages of each day."""
     return daily_top_pages(Export(spark, data_dir).click_events())
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, and which terms find them nothing."""
+    return search_outcomes(Export(spark, data_dir).click_events())

@@ -14,7 +14,7 @@ from shopstrata.sources.export import Export
 
 
 def interest_and_sales(click_events: DataFrame, order_events: DataFrame) -> DataFrame:
-    """Per sku: views, cart adds, orders, units, and revenue with each order split over its units."""
+    """Per sku: views, cart adds, orders, units, and its units' shares of their orders' revenue."""
     is_view, is_add = F.col("event_type") == "product_click", F.col("event_type") == "add_to_cart"
     interest = having(
         distinct_clicks(click_events.where(is_view | is_add))
@@ -50,7 +50,7 @@ def viewed_together(
     click_events: DataFrame, min_similarity: float = 0.2, min_audience: int = 5
 ) -> DataFrame:
     """Every pair of skus whose audiences overlap by `min_similarity` (Jaccard) or more."""
-    views = click_events.select(sku_of_page("page").alias("set_id"), F.col("user_id").alias("member"))
+    views = click_events.select(sku_of_page("page"), "user_id").toDF("set_id", "member")
     pairs = similar_sets(having(views, "set_id", "member"), min_similarity, min_audience)
     return pairs.toDF("sku_a", "sku_b", "shared_users", "similarity")
 

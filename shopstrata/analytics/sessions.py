@@ -69,11 +69,10 @@ def daily_funnel(click_events: DataFrame) -> DataFrame:
         return F.when(F.col("event_type") == event_type, F.col("event_time"))
 
     cart_after_product = F.when(F.col("cart") >= F.col("product"), F.col("cart"))
+    hour = time_slot("event_time").alias("hour")
     hours = (
         having(click_events, "session_id", "event_time")
-        .groupBy(
-            "session_id", time_slot("event_time").alias("hour"), time_if("add_to_cart").alias("cart")
-        )
+        .groupBy("session_id", hour, time_if("add_to_cart").alias("cart"))
         .agg(
             F.min("event_time").alias("start"),
             F.min(time_if("product_click")).alias("product"),

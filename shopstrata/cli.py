@@ -1,4 +1,4 @@
-"""The command line: one command per job. The exit status is 1 if a build, test or check fails."""
+"""One command per job. The exit status is 1 if a build, a data test or a comparison fails."""
 
 import inspect
 import logging
@@ -9,15 +9,18 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata import registry
-from shopstrata.plans import bronze, daily, incremental, inspection, maintenance, refresh
-from shopstrata.plans.history import commit_log
+from shopstrata.operators.orders import current_orders
+from shopstrata.plans import bronze, daily, incremental, inspection, maintenance, recovery, refresh
+from shopstrata.plans.history import commit_log, order_changes
 from shopstrata.plans.sql_models import BUILT_IN_MODELS, BuildError, build_models, load_models
-from shopstrata.quality.data_tests import Outcome
+from shopstrata.quality import data_tests, monitors
 from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS, FEEDS, GOLD_USERS, OFFSET_COLUMNS, ddl
 from shopstrata.session import build_session
 from shopstrata.sources import files
+from shopstrata.sources.scratch import clear_scratch
 from shopstrata.sources.topics import Topic, open_topic
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import ingest
@@ -43,6 +46,10 @@ class Call(Namespace):
         """The topic at an address given on the command line."""
         return open_topic(self.spark, address)
 
+    def read_offsets(self, path: str) -> DataFrame:
+        """A reader's log of the offset ranges that its micro-batches took."""
+        return self.spark.read.schema(ddl(OFFSET_COLUMNS)).parquet(path)
+
 
 Argument = tuple[str, dict[str, Any]]
 Handler = Callable[[Call], int | None]
@@ -66,6 +73,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _ADDRESS = "kafka://host:port/name, or a folder of Parquet files"
 _SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 WAREHOUSE = _argument("--warehouse", dest="root", required=True, help="the warehouse's folder")
@@ -89,7 +101,7 @@ def _ingest(call: Call) -> None:
 def _resume(call: Call) -> None:
     """Take a topic over from a stopped reader, at its committed offsets."""
     feed, topic = _FEEDS[call.feed], call.open(call.topic)
-    offsets = call.spark.read.schema(ddl(OFFSET_COLUMNS)).parquet(call.offsets)
+    offsets = call.read_offsets(call.offsets)
     ingest.start_resumed_ingest(call.warehouse, feed, topic, offsets, call.every).awaitTermination()
 
 
@@ -140,6 +152,12 @@ def _backfill(call: Call) -> None:
     bronze.backfill_clicks(call.warehouse, call.open(call.topic), call.first_day, call.last_day)
 
 
+@_command("recover", WAREHOUSE)
+def _recover(call: Call) -> None:
+    """Land the dead letters that were only sent to the wrong topic."""
+    recovery.recover_misrouted(call.warehouse)
+
+
 @_command("publish", WAREHOUSE, FEED, TOPIC)
 def _publish(call: Call) -> None:
     """Send a bronze table's events to a topic as keyed JSON messages."""
@@ -178,6 +196,76 @@ def _run(call: Call) -> int:
     return _verdict(daily.run_from_topics(call.warehouse, clicks, orders))
 
 
+@_command(
+    "test",
+    WAREHOUSE,
+    TABLE,
+    _argument("column"),
+    _argument("rule", choices=("not_null", "unique", "accepted_values")),
+    _argument("accepted", nargs="*", help="the accepted values"),
+    _argument("--where", default="true", help="SQL condition for the rows to test"),
+)
+def _test(call: Call) -> int:
+    """Test one column, and store what fails as quality.<column>_<rule>."""
+    rows = call.warehouse.read(registry.TABLES[call.table]).where(call.where)
+    if call.rule == "not_null":
+        failures = data_tests.rows_with_nulls(rows, [call.column])
+    elif call.rule == "unique":
+        failures = data_tests.failing_values(rows, call.column, data_tests.Unique())
+    else:
+        rule = data_tests.AcceptedValues(call.accepted)
+        failures = data_tests.failing_values(rows, call.column, rule)
+    stored = call.warehouse.save(f"quality.{call.column}_{call.rule}", failures)
+    _show(stored)
+    return 0 if stored.isEmpty() else 1
+
+
+@_command(
+    "audit",
+    WAREHOUSE,
+    _argument("name", choices=registry.AUDITS),
+    FEED,
+    TOPIC,
+    _argument("--offsets", help="Parquet offset log of the reader whose lag is wanted"),
+)
+def _audit(call: Call) -> None:
+    """Examine a topic, and store the findings as quality.<feed>_<name>."""
+    feed = _FEEDS[call.feed]
+    inputs = {
+        "feed": feed,
+        "messages": call.open(call.topic).read().withColumn("topic", F.lit(feed.topic)),
+        "bronze_events": call.warehouse.read(feed.bronze),
+    }
+    if call.offsets:
+        inputs["offsets"] = call.read_offsets(call.offsets)
+    findings = _apply(registry.AUDITS[call.name], inputs)
+    _show(call.warehouse.save(f"quality.{feed.name}_{call.name}", findings))
+
+
+@_command("profile", WAREHOUSE, TABLE)
+def _profile(call: Call) -> None:
+    """Print a profile of a table's text columns, and the values that dominate them."""
+    rows = call.warehouse.read(registry.TABLES[call.table])
+    _show(monitors.profile_text_columns(rows))
+    _show(monitors.dominant_values(rows, monitors.text_columns(rows)))
+
+
+@_command(
+    "orders-at",
+    WAREHOUSE,
+    _argument("moment", type=_moment, help="ISO-8601 commit time, UTC by default"),
+    _argument("--since", type=_moment, help="only what has changed since this earlier moment"),
+    _argument("--output", help="new folder for the whole result; default: print 20 rows"),
+)
+def _orders_at(call: Call) -> None:
+    """Rebuild the orders from the bronze commits made until a past moment."""
+    events = call.warehouse.locate(BRONZE_ORDERS)
+    orders = current_orders(events.read_files(as_of=call.moment))
+    if call.since:
+        orders = order_changes(current_orders(events.read_files(as_of=call.since)), orders)
+    _write_or_show(orders, call.output)
+
+
 @_command("show", WAREHOUSE, TABLE)
 def _show_table(call: Call) -> None:
     """Print a table's size, some of its rows and its commit history."""
@@ -243,10 +331,22 @@ def _compact(call: Call) -> None:
 def _migrate(call: Call) -> int:
     """Copy both bronze tables to another warehouse and compare the copies row by row."""
     target = Warehouse(call.spark, call.target, prefix="migrated_")
-    comparison = maintenance.migrate_bronze(**_bronze_events(call.warehouse), target=target)
-    proof = target.save("quality.migration", comparison)
-    _show(proof.groupBy("table_name").sum("source_rows", "target_rows", "mismatched_rows"))
-    return 0 if proof.where("mismatched_rows > 0").isEmpty() else 1
+    return _copy_bronze(**_bronze_events(call.warehouse), target=target)
+
+
+@_command(
+    "import",
+    WAREHOUSE,
+    *(_argument(name, help="a catalog table of any format, or a Parquet path") for name in _FEEDS),
+)
+def _import(call: Call) -> int:
+    """Make copies of existing event tables the bronze tables, and compare them row by row."""
+    reader = call.spark.read
+    clicks, orders = (
+        reader.parquet(source) if "/" in source else reader.table(source)
+        for source in (call.clicks, call.orders)
+    )
+    return _copy_bronze(clicks, orders, call.warehouse)
 
 
 @_command(
@@ -257,11 +357,7 @@ def _migrate(call: Call) -> int:
 )
 def _query(call: Call) -> None:
     """Run any job or report on exported Parquet tables, without a warehouse of your own."""
-    result = registry.export_queries()[call.name](call.spark, call.data_dir)
-    if call.output:
-        files.write_parquet(result, call.output)
-    else:
-        _show(result)
+    _write_or_show(registry.export_queries()[call.name](call.spark, call.data_dir), call.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -293,6 +389,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except BuildError as error:
         log.error("%s", error)
         return 1
+    finally:
+        clear_scratch(call.spark)
 
 
 def _apply(function: Callable[..., Any], inputs: Mapping[str, Any]) -> Any:
@@ -311,10 +409,24 @@ def _bronze_events(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def _verdict(outcome: Outcome) -> int:
+def _verdict(outcome: data_tests.Outcome) -> int:
     _show(outcome.report.orderBy("model", "column_name", "rule"))
     return 0 if outcome.passed else 1
 
 
+def _copy_bronze(click_events: DataFrame, order_events: DataFrame, target: Warehouse) -> int:
+    comparison = maintenance.migrate_bronze(click_events, order_events, target)
+    proof = target.save("quality.migration", comparison)
+    _show(proof.groupBy("table_name").sum("source_rows", "target_rows", "mismatched_rows"))
+    return 0 if proof.where("mismatched_rows > 0").isEmpty() else 1
+
+
+def _write_or_show(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        files.write_parquet(rows, folder)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(20, truncate=False)

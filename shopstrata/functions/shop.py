@@ -13,6 +13,7 @@ OPEN_STATUSES = ("placed", "paid", "shipped")
 HOME_PAGE = "/home"
 CHECKOUT_PAGE = "/checkout"
 _PRODUCT_PAGE = r"\A/product/([0-9]+)(?:\?|\z)"
+_SEARCH_PAGE = r"\A/search\?(?:[^#]*?&)??q=([^&#]+)"
 
 
 def status_rank(status: Column) -> Column:
@@ -38,3 +39,9 @@ def sku_of_page(page: Column | str) -> Column:
     """'sku-N' for the page /product/N, with or without a query; null for any other page."""
     number = F.regexp_extract(page, _PRODUCT_PAGE, 1)
     return F.concat(F.lit("sku-"), F.nullif(number, F.lit("")))
+
+
+def search_term(page: Column | str) -> Column:
+    """The decoded q of a page /search?q=..., or q as sent if that fails; null for other pages."""
+    sent = F.nullif(F.regexp_extract(page, _SEARCH_PAGE, 1), F.lit(""))
+    return F.coalesce(F.try_url_decode(sent), sent)

@@ -100,7 +100,9 @@ def predict_cancellations(
         return model.run(warehouse, training, later, keep=["order_id", "placed_at"])
 
 
-def predict_checkouts(warehouse: Warehouse, click_events: DataFrame, cutoff: datetime) -> Prediction:
+def predict_checkouts(
+    warehouse: Warehouse, click_events: DataFrame, cutoff: datetime
+) -> Prediction:
     """Score each session begun from `cutoff` on for checking out after its first three clicks."""
     types = [F.get("opening.event_type", place) for place in range(_OPENING_CLICKS)]
     seconds = seconds_between("started_at", "opened_by")
@@ -169,7 +171,8 @@ def _session_openings(click_events: DataFrame, cutoff: datetime) -> DataFrame:
     clicks = distinct_clicks(click_events, "session_id", "event_time")
     is_checkout = F.col("event_type") == "checkout"
     # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
-    by_time = Window.partitionBy("session_id").orderBy("event_time", "event_type", "page", "user_id")
+    order = ("event_time", "event_type", "page", "user_id")
+    by_time = Window.partitionBy("session_id").orderBy(*order)
     openings = (
         clicks.withColumn("place", F.row_number().over(by_time))
         .where(F.col("place") <= _OPENING_CLICKS)

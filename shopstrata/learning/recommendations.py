@@ -10,10 +10,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.times import instant, time_slot
+from shopstrata.functions.times import instant
 from shopstrata.learning.classifier import Prediction, reported
-from shopstrata.operators.ordered import in_order, previous, running_sum
+from shopstrata.operators.ordered import in_order, in_time_order, previous, running_sum
 from shopstrata.operators.rows import having, stack
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize, staged
 from shopstrata.sources.warehouse import Warehouse
@@ -39,7 +40,8 @@ def recommend_products(
 
         linked = past.join(links, "sku").selectExpr("user_id", "other AS sku", "strength AS score")
         popular = materialize(_best_new(_enough_bestsellers(past, bestsellers, count), past, count))
-        offers = warehouse.save("ml.recommendations", _best_new(stack([linked, popular]), past, count))
+        best = _best_new(stack([linked, popular]), past, count)
+        offers = warehouse.save("ml.recommendations", best)
 
         judged = future.join(past, "user_id", "left_semi")
         return reported("recommendations", offers, **_hit_rates(judged, offers, popular))
@@ -52,9 +54,9 @@ def first_purchases(order_events: DataFrame) -> DataFrame:
 
 
 def product_links(purchases: DataFrame, neighbours: int = 30) -> DataFrame:
-    """The nearest-neighbour model: per sku, its most often adjacent `other` skus and their strength."""
-    order = ["bought_at", "sku"]
-    steps = in_order(purchases, ["user_id"], order, time_slot("bought_at"), before=previous("sku"))
+    """The nearest-neighbour model: per sku, the `other` skus most often bought next to it."""
+    busy = busy_keys("user_id", purchases)
+    steps = in_time_order(purchases, "user_id", ["bought_at", "sku"], busy, before=previous("sku"))
     both_ways = having(steps, "before").selectExpr(
         "stack(2, sku, before.sku, before.sku, sku) AS (sku, other)"
     )
@@ -67,7 +69,7 @@ def product_links(purchases: DataFrame, neighbours: int = 30) -> DataFrame:
 
 
 def rank_bestsellers(purchases: DataFrame) -> DataFrame:
-    """Every sku with its `rank` by distinct buyers, ties by name, and its share of all purchases."""
+    """Every sku with its `rank` by distinct buyers, ties by name, and its share of purchases."""
     order = [-F.col("count"), F.col("sku")]
     # Most skus tie on a handful of buyers, so the chunks are sampled ranges of the sort order.
     ranges = purchases.groupBy("sku").count().repartitionByRange(*order)
@@ -104,10 +106,13 @@ def _best_new(votes: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _hit_rates(new_purchases: DataFrame, offers: DataFrame, baseline: DataFrame) -> dict[str, float]:
+def _hit_rates(
+    new_purchases: DataFrame, offers: DataFrame, baseline: DataFrame
+) -> dict[str, float | None]:
     lists = {"hit_rate": offers, "bestseller_hit_rate": baseline}
     marked = new_purchases
     for name, offered in lists.items():
-        marked = marked.join(offered.select(*_PURCHASE, F.col("place").alias(name)), _PURCHASE, "left")
+        places = offered.select(*_PURCHASE, F.col("place").alias(name))
+        marked = marked.join(places, _PURCHASE, "left")
     hits = marked.groupBy("user_id").agg(*(F.sign(F.count(name)).alias(name) for name in lists))
     return hits.agg(*(F.avg(name).alias(name) for name in lists)).first().asDict()

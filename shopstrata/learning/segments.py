@@ -27,7 +27,8 @@ def segment_users(
     """
     with staged(having(user_summary, "user_id").select("user_id", *_TOTALS)) as users:
         if users.isEmpty():
-            return reported(_NAME, warehouse.save(f"ml.{_NAME}", users.withColumn("segment", F.lit(0))))
+            nobody = warehouse.save(f"ml.{_NAME}", users.withColumn("segment", F.lit(0)))
+            return reported(_NAME, nobody)
 
         folder = warehouse.new_model_folder(_NAME)
         scaling = _scaling(users)

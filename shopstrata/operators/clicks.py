@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from shopstrata.functions.times import time_slot
-from shopstrata.operators.ordered import Measure, in_order, previous
+from shopstrata.operators.ordered import in_time_order, previous
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import Busy
 from shopstrata.schemas import CLICK_COLUMNS
 
+STEP_ORDER = ("event_time", "page")
+
 
 def distinct_clicks(click_events: DataFrame, *required: str) -> DataFrame:
     """Each click once, among those with a value in all `required` columns.
@@ -15,21 +17,15 @@ def distinct_clicks(click_events: DataFrame, *required: str) -> DataFrame:
     Grouping by all six columns therefore gives the same rows, and keeps the plan a hash
     aggregation that drops copies before the shuffle.
     """
-    events = having(click_events, *required) if required else click_events
-    return events.select(*CLICK_COLUMNS).distinct()
+    return having(click_events, *required).select(*CLICK_COLUMNS).distinct()
 
 
-def page_steps(click_events: DataFrame) -> DataFrame:
+def page_steps(click_events: DataFrame, busy_sessions: Busy) -> DataFrame:
     """Each distinct click's session_id, event_time and page, with the click `before` it.
 
     Clicks that lack one of the three are left out; clicks at one instant go by page.
     """
-    columns = ("session_id", "event_time", "page")
+    columns = ("session_id", *STEP_ORDER)
     clicks = distinct_clicks(click_events, *columns).select(*columns)
-    return along_sessions(clicks, before=previous("page", "event_time"))
-
-
-def along_sessions(clicks: DataFrame, **measures: Measure) -> DataFrame:
-    """Add measures over each session's clicks, ordered by time and then page."""
-    order = ["event_time", "page"]
-    return in_order(clicks, ["session_id"], order, time_slot("event_time"), **measures)
+    before = previous(*STEP_ORDER)
+    return in_time_order(clicks, "session_id", STEP_ORDER, busy_sessions, before=before)

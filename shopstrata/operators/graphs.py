@@ -1,8 +1,8 @@
 """Iterative graph algorithms over frames of `node`, and of `source` and `target`.
 
-Rounds are written to scratch tables. Plans therefore stay short, a lost executor costs only the
-running round, and Spark sees both sides of each join as plain scans of known size, so it can
-broadcast a small one or split a skewed one.
+Iterations are written to scratch tables. Plans therefore stay short, a lost executor costs only
+the running iteration, and Spark sees both sides of each join as plain scans of known size, so it
+can broadcast a small one or split a skewed one.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,11 @@ from shopstrata.operators.rows import stack
 from shopstrata.sources.scratch import materialize
 
 EDGES_PER_LANE = 500_000
-_LAZY_ROUNDS = 5
+_STEPS_PER_WRITE = 5
 
 
 class Flow:
-    """Weighted edges, partitioned once so that each round shuffles only the nodes' values.
+    """Weighted edges, partitioned once so that each step shuffles only the nodes' values.
 
     A hub's edges are dealt into several lanes, and its value is copied to each of them.
     """
@@ -34,7 +34,7 @@ class Flow:
         dealt = edges.join(as_source, "source").select(
             "source", "target", "weight", F.pmod(F.xxhash64("target"), "lanes").alias("lane")
         )
-        # A weightless loop keeps each node, and its lane count, in the result of every round.
+        # A weightless loop keeps each node, and its lane count, in the result of every step.
         loops = as_source.withColumns(
             {"target": F.col("source"), "weight": F.lit(0.0), "lane": F.lit(0)}
         )
@@ -68,7 +68,7 @@ def cached_flow(nodes: DataFrame, edges: DataFrame, edges_per_lane: int) -> Iter
 def rank_nodes(
     nodes: DataFrame,
     edges: DataFrame,
-    rounds: int,
+    iterations: int,
     damping: float,
     edges_per_lane: int = EDGES_PER_LANE,
 ) -> DataFrame:
@@ -76,7 +76,7 @@ def rank_nodes(
     with cached_flow(nodes, edges, edges_per_lane) as flow:
         node_count = max(flow.nodes.count(), 1)
         scores = flow.nodes.withColumn("value", F.lit(1 / node_count))
-        for _ in range(rounds):
+        for _ in range(iterations):
             passed = Observation()
             total = or_zero(F.sum("value")).alias("total")
             received = materialize(flow.push(scores).observe(passed, total))
@@ -99,7 +99,7 @@ def reach_probability(
         chances = flow.nodes.withColumn("value", at_goal.otherwise(0.0))
         for step in range(1, steps + 1):
             chances = flow.push(chances).withColumn("value", at_goal.otherwise(F.col("value")))
-            if step % _LAZY_ROUNDS == 0 or step == steps:
+            if step % _STEPS_PER_WRITE == 0 or step == steps:
                 chances = materialize(chances)
     return chances.select("node", "value")
 
@@ -128,17 +128,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member
     of its neighbourhood with the lowest hash, until no edge is left. That shrinks the graph by a
-    constant factor per round, so even a long chain needs only logarithmically many.
+    constant factor each time, so even a long chain needs only logarithmically many iterations.
     """
     remaining = materialize(_undirected(edges))
     merges = []
     while not remaining.isEmpty():
-        ends = F.array("source", "target")
-        neighbours = remaining.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
-        priority = F.struct(F.xxhash64(F.lit(len(merges)), "near"), "near")
-        merge = materialize(neighbours.groupBy("node").agg(F.min(priority)["near"].alias("component")))
+        merge = materialize(_lowest_neighbours(remaining, seed=len(merges)))
         merges.append(merge)
-        remaining = materialize(_undirected(_relabel(_relabel(remaining, "source", merge), "target", merge)))
+        merged = _relabel(_relabel(remaining, "source", merge), "target", merge)
+        remaining = materialize(_undirected(merged))
 
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
@@ -146,6 +144,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """As each node's `component`, itself or a neighbour, whichever has the lowest hash."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]
+    return (
+        edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("low"))
+        .groupBy("node")
+        .agg(F.min("low")["id"].alias("component"))
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))

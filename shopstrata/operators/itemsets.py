@@ -27,7 +27,9 @@ def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
     triple_lines = _extend(pair_lines.join(pairs, ["a", "b"], "left_semi"), ["a", "b"], "c")
     triples = _frequent(triple_lines, ["a", "b", "c"], min_baskets)
 
-    from_one = pairs.select("baskets", _rules("ab", "ba")).join(singles.toDF("if_1", "given"), "if_1")
+    from_one = pairs.select("baskets", _rules("ab", "ba")).join(
+        singles.toDF("if_1", "given"), "if_1"
+    )
     from_two = triples.select("baskets", _rules("abc", "acb", "bca")).join(
         pairs.toDF("if_1", "if_2", "given"), ["if_1", "if_2"]
     )

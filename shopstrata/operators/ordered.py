@@ -1,18 +1,21 @@
 """Window functions that never bring all rows of a key into one task.
 
 `Window.partitionBy("user_id")` sorts a shared account's billions of clicks on a single core.
-`in_order` cuts each key's rows into chunks along their sort order, such as the hours of their
+`in_order` cuts a busy key's rows into chunks along their sort order, such as the minutes of their
 time, and runs the window within each chunk. What a chunk needs from the others is worked out from
 one summary row per chunk and joined back. The result is that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
+from shopstrata.functions.times import MINUTE, time_slot
+from shopstrata.operators.rows import having
+from shopstrata.operators.skew import Busy
 
 _LANES = 1024
 
@@ -28,7 +31,7 @@ class Measure:
     carry: Callable[[Column, WindowSpec], Column]
     """What a chunk inherits, given the window over its key's summaries."""
     combine: Callable[[Column, Column], Column]
-    """The final value, from `within` and `carry`."""
+    """The final value, from `within` and `carry`; the latter is null for a key in one piece."""
 
 
 def previous(*columns: Column | str) -> Measure:
@@ -76,10 +79,10 @@ def running_max(value: Column | str) -> Measure:
 def key_total(value: Column | str) -> Measure:
     """The sum over all rows of the key."""
     return Measure(
-        within=lambda rows: F.lit(None),
+        within=lambda rows: F.sum(value).over(_all(rows)),
         summary=lambda position: F.sum(value),
         carry=lambda summary, chunks: F.sum(summary).over(_all(chunks)),
-        combine=lambda own, carried: carried,
+        combine=lambda own, carried: F.coalesce(carried, own),
     )
 
 
@@ -88,33 +91,41 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[Column | str],
     chunk: Column,
+    busy: Busy = True,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending `order`.
 
-    `chunk` is a whole number that never falls along `order`. Neither it nor the keys may be null.
-    The largest task holds one chunk's rows, or one row for each chunk of a key.
+    Rows without a key are left out. The `busy` keys are split by `chunk`, a whole number that
+    never falls along `order`; the largest task then holds one chunk's rows, or one row for each
+    chunk of a key. The other keys cost no more than a plain window.
     """
-    group = [*keys, "_chunk"]
+    keyed = having(rows, *keys)
+    if busy is False:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return keyed.withColumns(
+            {name: part.combine(part.within(whole), F.lit(None)) for name, part in measures.items()}
+        )
+
+    group, is_busy = [*keys, "_chunk"], F.lit(busy)
     # Summaries, window and join all need this one partitioning. A chunk that is known not to be
     # null keeps the optimizer from filtering one branch only, which would split the shuffle.
-    chunked = rows.withColumn("_chunk", or_zero(chunk)).repartition(*group)
-
-    position = F.struct(*order)
-    summaries = chunked.groupBy(*group).agg(
-        *(measure.summary(position).alias(name) for name, measure in measures.items())
-    )
-    across = Window.partitionBy(*keys).orderBy("_chunk")
-    inherited = [measure.carry(F.col(name), across).alias(name) for name, measure in measures.items()]
-    carries = summaries.select(*group, F.struct(*inherited).alias("_carried"))
-
+    chunked = keyed.withColumn("_chunk", or_zero(F.when(is_busy, chunk))).repartition(*group)
     within = Window.partitionBy(*group).orderBy(*order)
     own = [measure.within(within).alias(name) for name, measure in measures.items()]
     results = [
         measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
         for name, measure in measures.items()
     ]
-    return chunked.select("*", *own).join(carries, group).select(*rows.columns, *results)
+    carries = _carries(chunked.where(is_busy), keys, order, measures)
+    return chunked.select("*", *own).join(carries, group, "left").select(*rows.columns, *results)
+
+
+def in_time_order(
+    rows: DataFrame, key: str, order: Sequence[Column | str], busy: Busy, **measures: Measure
+) -> DataFrame:
+    """`in_order` for an `order` that begins with a time; busy keys are split by the minute."""
+    return in_order(rows, [key], order, time_slot(order[0], MINUTE), busy, **measures)
 
 
 def with_key_total(rows: DataFrame, key: str, value: str, spread_by: str) -> DataFrame:
@@ -129,9 +140,25 @@ def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def _earlier(chunks: WindowSpec) -> WindowSpec:
-    return chunks.rowsBetween(Window.unboundedPreceding, -1)
+def _carries(
+    chunked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    """Per key and chunk, a struct `_carried` of what each measure inherits from other chunks."""
+    position = F.struct(*order)
+    summaries = chunked.groupBy(*keys, "_chunk").agg(
+        *(measure.summary(position).alias(name) for name, measure in measures.items())
+    )
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    carried = [measure.carry(F.col(name), across).alias(name) for name, measure in measures.items()]
+    return summaries.select(*keys, "_chunk", F.struct(*carried).alias("_carried"))
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _all(chunks: WindowSpec) -> WindowSpec:
-    return chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _all(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

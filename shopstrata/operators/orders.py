@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.shop import event_order
-from shopstrata.functions.times import time_slot
-from shopstrata.operators.ordered import in_order, previous
+from shopstrata.operators.ordered import in_time_order, previous
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import Busy
 from shopstrata.schemas import ORDER_FIELDS
 
 _PAYLOAD = ("user_id", "amount", "items")
@@ -66,16 +66,12 @@ def placements(order_events: DataFrame, *required: str) -> DataFrame:
     return having(order_events.where(F.col("status") == "placed"), "event_time", *required)
 
 
-def status_steps(order_events: DataFrame) -> DataFrame:
+def status_steps(order_events: DataFrame, busy_orders: Busy) -> DataFrame:
     """Each distinct, fully known (order_id, status, event_time) with the one `before` it."""
     columns = ("order_id", "status", "event_time")
-    return in_order(
-        having(order_events, *columns).select(*columns).distinct(),
-        ["order_id"],
-        event_order(),
-        time_slot("event_time"),
-        before=previous("status", "event_time"),
-    )
+    events = having(order_events, *columns).select(*columns).distinct()
+    before = previous("status", "event_time")
+    return in_time_order(events, "order_id", event_order(), busy_orders, before=before)
 
 
 def _deciding_events(states: DataFrame) -> DataFrame:

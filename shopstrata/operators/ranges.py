@@ -5,14 +5,25 @@ operators cost one sort of both inputs, and build on `in_order` so that busy key
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.times import shifted, time_slot
-from shopstrata.operators.ordered import in_order, running_max, running_sum
+from shopstrata.functions.times import shifted
+from shopstrata.operators.ordered import in_order, in_time_order, running_max, running_sum
 from shopstrata.operators.rows import having, stack
+from shopstrata.operators.skew import Busy
+
+
+@dataclass(frozen=True)
+class Axis:
+    """Each key has its own line of positions, cut every `chunk_width` if the key is `busy`."""
+
+    keys: Sequence[str]
+    chunk_width: int
+    busy: Busy = True
 
 
 def latest_before(
@@ -22,6 +33,7 @@ def latest_before(
     key: str,
     reach: timedelta,
     take: Sequence[str],
+    busy: Busy,
 ) -> DataFrame:
     """Add `match`: the key's latest event from `reach` before the row's `time` up to that time.
 
@@ -43,16 +55,14 @@ def latest_before(
     probes = having(rows, key, time).select(
         key, F.col(time).alias("at"), F.struct(*rows.columns).alias("row")
     )
-    swept = in_order(
-        stack([instants, probes]), [key], ["at"], time_slot("at"), latest=running_max("event")
-    )
+    swept = in_time_order(stack([instants, probes]), key, ["at"], busy, latest=running_max("event"))
     in_reach = F.col("latest.event_time") >= shifted("at", -reach)
     matched = having(swept, "row").select("row.*", F.when(in_reach, F.col("latest")).alias("match"))
     return stack([matched, rows.where(F.col(key).isNull() | F.col(time).isNull())])
 
 
 def sum_points_in_ranges(
-    ranges: DataFrame, points: DataFrame, keys: Sequence[str], sums: Sequence[str], chunk_width: int
+    ranges: DataFrame, points: DataFrame, sums: Sequence[str], along: Axis
 ) -> DataFrame:
     """Add to each range the `sums` columns, summed over its key's points in the range.
 
@@ -60,15 +70,15 @@ def sum_points_in_ranges(
     have a `position`. The sum is the running sum at `high` minus that at `low`.
     """
     ends = _range_ends(ranges).select(
-        *keys, "position", "sign", F.struct(*ranges.columns).alias("range")
+        *along.keys, "position", "sign", F.struct(*ranges.columns).alias("range")
     )
-    swept = _sweep(ends, points.select(*keys, "position", *sums), keys, sums, chunk_width)
+    swept = _sweep(ends, points.select(*along.keys, "position", *sums), sums, along)
     totals = [F.sum(-F.col("sign") * F.col(f"running_{name}")).alias(name) for name in sums]
     return having(swept, "sign").groupBy("range").agg(*totals).select("range.*", *sums)
 
 
 def sum_ranges_at_points(
-    points: DataFrame, ranges: DataFrame, keys: Sequence[str], sums: Sequence[str], chunk_width: int
+    points: DataFrame, ranges: DataFrame, sums: Sequence[str], along: Axis
 ) -> DataFrame:
     """Add to each point the `sums` columns, summed over its key's ranges that hold the point.
 
@@ -76,8 +86,8 @@ def sum_ranges_at_points(
     whole numbers or decimals, which leave no remainder behind.
     """
     steps = [(F.col("sign") * F.col(name)).alias(name) for name in sums]
-    ends = _range_ends(ranges).select(*keys, "position", "sign", *steps)
-    swept = _sweep(ends, points, keys, sums, chunk_width)
+    ends = _range_ends(ranges).select(*along.keys, "position", "sign", *steps)
+    swept = _sweep(ends, points, sums, along)
     totals = [F.col(f"running_{name}").alias(name) for name in sums]
     return swept.where(F.col("sign").isNull()).select(*points.columns, *totals)
 
@@ -91,14 +101,13 @@ def _range_ends(ranges: DataFrame) -> DataFrame:
     return ends.withColumn("sign", F.col("sign").cast("tinyint"))
 
 
-def _sweep(
-    ends: DataFrame, points: DataFrame, keys: Sequence[str], sums: Sequence[str], chunk_width: int
-) -> DataFrame:
+def _sweep(ends: DataFrame, points: DataFrame, sums: Sequence[str], along: Axis) -> DataFrame:
     ends_before_points = F.col("sign").isNull()
     return in_order(
         stack([ends, points]),
-        keys,
+        along.keys,
         ["position", ends_before_points],
-        F.floor(F.col("position") / chunk_width),
+        F.floor(F.col("position") / along.chunk_width),
+        along.busy,
         **{f"running_{name}": running_sum(name) for name in sums},
     )

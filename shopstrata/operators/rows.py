@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this reaches the Parquet scan."""
-    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+    tests = [F.col(name).isNotNull() for name in columns]
+    return rows.where(reduce(and_, tests)) if tests else rows
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from shopstrata.operators.rows import stack
 from shopstrata.schemas import BRONZE_CLICKS, CLICKS, ORDERS, Feed
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import scratch_folder
+from shopstrata.sources.tables import gathered_by_day
 from shopstrata.sources.topics import FolderTopic, Topic
 from shopstrata.sources.warehouse import Warehouse
 
@@ -60,7 +61,7 @@ def bronze_clicks_backfill(
     """Rows per day of a copy of the bronze clicks, before and after some days are backfilled."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(BRONZE_CLICKS)
-    original = table.replace(export.click_events())
+    original = table.replace(gathered_by_day(export.click_events()))
     backfill_clicks(warehouse, export.topic(CLICKS), first, last)
 
     before = table.rows_of(original).select(utc_day("event_time").alias("day"))

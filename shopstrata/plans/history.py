@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.shop import event_order
 from shopstrata.functions.times import instant, time_slot
-from shopstrata.operators.ordered import following, in_order, running_sum
+from shopstrata.operators.ordered import following, in_order, in_time_order, running_sum
 from shopstrata.operators.orders import current_orders, status_steps
+from shopstrata.operators.skew import busy_keys
 from shopstrata.schemas import SNAPSHOT_COLUMNS
 from shopstrata.sources.export import Export
 from shopstrata.sources.tables import Table
@@ -69,16 +70,17 @@ def order_changes(old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
 
 def status_periods(order_events: DataFrame) -> DataFrame:
     """One numbered row per unbroken run of an order's status, valid until the next run begins."""
+    busy = busy_keys("order_id", order_events)
     run_starts = (
-        status_steps(order_events)
+        status_steps(order_events, busy)
         .where(~F.col("status").eqNullSafe(F.col("before.status")))
         .drop("before")
     )
-    runs = in_order(
+    runs = in_time_order(
         run_starts,
-        ["order_id"],
+        "order_id",
         event_order(),
-        time_slot("event_time"),
+        busy,
         version=running_sum(F.lit(1)),
         after=following("event_time"),
     )

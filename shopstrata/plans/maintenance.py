@@ -15,7 +15,7 @@ from shopstrata.sources import files
 from shopstrata.sources.commits import Commit, Operation
 from shopstrata.sources.export import BRONZE_NAMES, Export
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.tables import Table
+from shopstrata.sources.tables import Table, gathered_by_day
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,12 +83,14 @@ def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
-def migrate_bronze(click_events: DataFrame, order_events: DataFrame, target: Warehouse) -> DataFrame:
+def migrate_bronze(
+    click_events: DataFrame, order_events: DataFrame, target: Warehouse
+) -> DataFrame:
     """Make these events the bronze tables of `target`, and compare the copies with them."""
     comparisons = []
     for feed, events in ((CLICKS, click_events), (ORDERS, order_events)):
         copy = target.table(replace(feed.bronze, columns=dict(events.dtypes)))
-        copy.replace(events)
+        copy.replace(gathered_by_day(events) if feed.bronze.by_day else events)
         name = F.lit(BRONZE_NAMES[feed.name]).alias("table_name")
         comparisons.append(compare_copy(events, copy.read()).select(name, "*"))
     return stack(comparisons)

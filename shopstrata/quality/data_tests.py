@@ -14,7 +14,7 @@ from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.shop import EVENT_TYPES, ORDER_STATUSES
 from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.orders import order_states
-from shopstrata.operators.rows import stack
+from shopstrata.operators.rows import having, stack
 from shopstrata.sources.export import Export
 from shopstrata.sources.warehouse import Warehouse
 
@@ -105,13 +105,22 @@ def failing_values(
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for each of `columns` in which it is null, named in column_name."""
-    missing = [F.col(name).isNull() for name in columns]
-    names = F.array(*(F.when(is_null, name) for is_null, name in zip(missing, columns, strict=True)))
-    return rows.where(reduce(or_, missing)).select(
+    missing = {name: F.col(name).isNull() for name in columns}
+    names = F.array(*(F.when(is_null, name) for name, is_null in missing.items()))
+    return rows.where(reduce(or_, missing.values())).select(
         F.explode(F.array_compact(names)).alias("column_name"), "*"
     )
 
 
+def unmatched_values(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The non-null values of `column` that `parents` lacks in its column of that name.
+
+    Both sides are reduced to distinct values before they meet, so no value can skew the join.
+    """
+    counts = having(rows, column).groupBy(column).agg(F.count("*").alias("n_records"))
+    return counts.join(parents.select(column).distinct(), column, "left_anti")
+
+
 def count_failures(tables: Mapping[str, DataFrame], tests: Tests) -> DataFrame:
     """One row per test with its failures. A column is scanned once for all its rules."""
     reports = [
@@ -173,6 +182,24 @@ def dq_accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame
     return Warehouse.scratch(spark).save("quality.accepted_values_failures", stack(failures))
 
 
+def dq_relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored buyers who never clicked, and commits that order events name but the log lacks."""
+    export = Export(spark, data_dir)
+    tests = [
+        (order_states(export.order_events()), "user_id", export.click_events()),
+        (export.order_events(), "snapshot_id", export.order_snapshots()),
+    ]
+    failures = [
+        unmatched_values(rows, column, parents).select(
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("bad_value"),
+            "n_records",
+        )
+        for rows, column, parents in tests
+    ]
+    return Warehouse.scratch(spark).save("quality.relationship_failures", stack(failures))
+
+
 def _suspect_values(rows: DataFrame, column: str, rules: Sequence[Rule]) -> DataFrame:
     suspect = reduce(or_, (rule.suspects(F.col(column)) for rule in rules))
     return rows.where(suspect).groupBy(column).agg(F.count("*").alias("n_records"))

@@ -16,10 +16,16 @@ from shopstrata.sources.export import BRONZE_NAMES, Export
 _HOURS_PER_DAY = 24
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
+    return [name for name, sql_type in rows.dtypes if sql_type == "string"]
+
+
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Per text column: nulls, exact distinct values, lengths and the most common value."""
-    columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    counts = rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    columns = text_columns(rows)
+    cells = rows.unpivot([], columns, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     # Keeps a line for each column when the table is empty.
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(columns)).alias("column_name"), F.lit(0).alias("count")
@@ -154,7 +160,8 @@ def click_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, sessions and pages that dominate the click table and will skew later jobs."""
-    return dominant_values(Export(spark, data_dir).click_events(), ["user_id", "session_id", "page"])
+    click_events = Export(spark, data_dir).click_events()
+    return dominant_values(click_events, ["user_id", "session_id", "page"])
 
 
 def _every_hour(events: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from shopstrata.functions.shop import is_allowed_step
 from shopstrata.operators.orders import status_steps
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import busy_keys
 from shopstrata.sources.export import Export
 
 
 def forbidden_steps(order_events: DataFrame) -> DataFrame:
     """The steps between an order's neighbouring statuses that the lifecycle doesn't allow."""
-    steps = having(status_steps(order_events), "before").select(
+    busy = busy_keys("order_id", order_events)
+    steps = having(status_steps(order_events, busy), "before").select(
         "order_id",
         F.col("before.status").alias("from_status"),
         F.col("status").alias("to_status"),

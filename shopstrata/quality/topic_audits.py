@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.json_values import json_members, json_type
+from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.times import seconds_between, utc_day
 from shopstrata.operators.messages import decode, valid_events
 from shopstrata.operators.ordered import in_order, running_max
-from shopstrata.operators.ranges import sum_points_in_ranges
+from shopstrata.operators.ranges import Axis, sum_points_in_ranges
 from shopstrata.operators.rows import having, stack
 from shopstrata.schemas import CLICKS, FEEDS, ORDERS, Feed
 from shopstrata.sources.export import Export
@@ -21,6 +22,7 @@ _PARTITION = ["topic", "partition_id"]
 # Offsets are unique within a partition, so no task sorts more than this many of its messages.
 _OFFSETS_PER_CHUNK = 2**16
 _JSON_TYPES = {"string": "string", "double": "number", "array<string>": "array"}
+_RETRY_HORIZONS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
 def audit_batches(offsets: DataFrame, messages: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def audit_batches(offsets: DataFrame, messages: DataFrame) -> DataFrame:
         (~F.col("is_valid")).cast("int").alias("rows_rejected"),
     )
     counts = ["rows_in", "rows_rejected"]
-    counted = sum_points_in_ranges(ranges, materialize(points), _PARTITION, counts, _OFFSETS_PER_CHUNK)
+    along_offsets = Axis(_PARTITION, _OFFSETS_PER_CHUNK)
+    counted = sum_points_in_ranges(ranges, materialize(points), counts, along_offsets)
     finished = F.when(F.every(F.col("committed_at").isNotNull()), F.max("committed_at"))
     return counted.groupBy("topic", "batch_id").agg(
         finished.alias("committed_at"), *(F.sum(name).alias(name) for name in counts)
@@ -105,16 +108,63 @@ def field_usage(messages: DataFrame, feed: Feed) -> DataFrame:
     return usage.withColumn("expected", F.array("field_name", "json_type").isin(*declared))
 
 
+def retry_delays(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The events that were sent more than once, by how soon their last copy followed the first.
+
+    This tells how many repeats a reader would let through if it forgot events after that time.
+    """
+    repeated = (
+        valid_events(messages, feed, keep=["broker_time"])
+        .groupBy(*feed.fields)
+        .agg(
+            (F.count("*") - 1).alias("retries"),
+            seconds_between(F.min("broker_time"), F.max("broker_time")).alias("seconds"),
+        )
+        .where(F.col("retries") > 0)
+    )
+    horizons = [F.when(F.col("seconds") <= limit, name) for name, limit in _RETRY_HORIZONS.items()]
+    return repeated.groupBy(F.coalesce(*horizons, F.lit("longer")).alias("horizon")).agg(
+        F.count("*").alias("events"),
+        F.sum("retries").alias("retries"),
+        F.max("seconds").alias("max_seconds"),
+    )
+
+
+def key_usage(messages: DataFrame, feed: Feed) -> DataFrame:
+    """How well the valid messages are keyed by their id, which is what keeps them in order.
+
+    A broker orders messages only within a partition, so `split_ids` have no reliable order.
+    """
+    is_wrong = F.col("key") != F.col(feed.id_field).cast("binary")
+    per_id = (
+        valid_events(messages, feed, keep=["key", "partition_id"])
+        .groupBy(feed.id_field)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("key").isNull()).alias("without_key"),
+            F.count_if(is_wrong).alias("wrong_key"),
+            (F.min("partition_id") != F.max("partition_id")).alias("is_split"),
+        )
+    )
+    return per_id.agg(
+        *(or_zero(F.sum(name)).alias(name) for name in ("messages", "without_key", "wrong_key")),
+        F.count("*").alias("ids"),
+        F.count_if("is_split").alias("split_ids"),
+        (F.max("messages") / F.sum("messages")).alias("largest_id_share"),
+    )
+
+
 def reconcile(messages: DataFrame, bronze_events: DataFrame, feed: Feed) -> DataFrame:
     """Per UTC day: the distinct valid events in both the topic and bronze, or in only one."""
     sides = [
         valid_events(messages, feed).withColumn("from_topic", F.lit(True)),
         having(bronze_events, feed.id_field).withColumn("from_topic", F.lit(False)),
     ]
+    from_topic = F.col("from_topic")
     events = (
         stack(sides)
         .groupBy(utc_day("event_time").alias("day"), *feed.fields)
-        .agg(F.some("from_topic").alias("in_topic"), F.some(~F.col("from_topic")).alias("in_bronze"))
+        .agg(F.some(from_topic).alias("in_topic"), F.some(~from_topic).alias("in_bronze"))
     )
     days = events.groupBy("day").agg(
         F.count_if(F.col("in_topic") & F.col("in_bronze")).alias("in_both"),
@@ -153,6 +203,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_topic(Export(spark, data_dir), field_usage)
 
 
+def retry_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the original senders repeat a message, in both topics."""
+    return _per_topic(Export(spark, data_dir), retry_delays)
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and wrong message keys in both topics, and ids spread over several partitions."""
+    return _per_topic(Export(spark, data_dir), key_usage)
+
+
 def topic_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rebuilding the bronze tables from the topics would gain and lose on each day."""
     export = Export(spark, data_dir)

@@ -1,4 +1,7 @@
-"""The queries, reports, streams and tables that the command line can name."""
+"""The queries, reports, audits, streams, models and tables that the command line can name.
+
+The command line hands each function the inputs that its parameters name.
+"""
 
 import inspect
 import pkgutil
@@ -20,9 +23,9 @@ from shopstrata.analytics import (
     sessions,
 )
 from shopstrata.learning import chances, forecast, recommendations, segments
-from shopstrata.plans import inspection
+from shopstrata.plans import inspection, recovery
 from shopstrata.plans.history import status_periods
-from shopstrata.quality import monitors, order_audits
+from shopstrata.quality import monitors, order_audits, topic_audits
 from shopstrata.streaming import ingest, layers, orders, traffic
 
 # Functions of `click_events`, `order_events` or both.
@@ -34,6 +37,7 @@ REPORTS = {
     "checkout_reach_probability": navigation.chance_to_reach,
     "click_burst_users": monitors.bursting_users,
     "cohort_retention": audience.weekly_cohorts,
+    "cohort_revenue": buyers.cohort_value,
     "customer_order_sequence": buyers.number_orders,
     "daily_kpis": revenue.kpis_per_day,
     "fulfilment_durations": fulfilment.stage_durations,
@@ -54,6 +58,7 @@ REPORTS = {
     "revenue_rollup": revenue.revenue_by_week_and_status,
     "rfm_scores": buyers.grade_buyers,
     "rolling_active_users": audience.active_users,
+    "search_term_report": pages.search_outcomes,
     "session_summary": sessions.summarize_sessions,
     "sessionize_by_inactivity": sessions.number_visits,
     "similar_products": products.viewed_together,
@@ -61,6 +66,16 @@ REPORTS = {
     "top_session_paths": pages.common_paths,
 }
 
+# Functions of a feed's `messages` and of the `feed`, its `bronze_events` or a reader's `offsets`.
+AUDITS = {
+    "lag": topic_audits.partition_lag,
+    "lateness": topic_audits.lateness,
+    "retries": topic_audits.retry_delays,
+    "keys": topic_audits.key_usage,
+    "drift": topic_audits.field_usage,
+    "reconciliation": topic_audits.reconcile,
+}
+
 # Functions of a warehouse and of the `clicks` topic, the `orders` topic or both.
 STREAMS = {
     "validated_ingest": ingest.start_validated_ingest,
@@ -74,6 +89,7 @@ STREAMS = {
     "order_enrichment": orders.start_order_enrichment,
 }
 
+# Functions of a warehouse, of events or the `user_summary`, and of where learning ends.
 MODELS = {
     "purchase_propensity": chances.predict_purchases,
     "cancellation_risk": chances.predict_cancellations,
@@ -94,6 +110,7 @@ TABLES = {
         schemas.GOLD_USERS,
         ingest.DEAD_LETTERS,
         ingest.INGEST_AUDIT,
+        recovery.RECOVERED,
         *ingest.resumed_tables(schemas.CLICKS),
         *ingest.resumed_tables(schemas.ORDERS),
         traffic.TRAFFIC_WINDOWS,

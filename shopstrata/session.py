@@ -20,6 +20,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply those of `defaults` that the session leaves unset, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from shopstrata.sources import files
 
 _LABEL = r"[\w-]*"
-_MARKER = re.compile(rf"(.*/(\d+)\.(\d+)\.(\w+)\.({_LABEL})\.\w+)/_SUCCESS")
+_FOLDER = re.compile(rf"(\d+)\.(\d+)\.(\w+)\.({_LABEL})\.\w+")
 
 
 class Operation(StrEnum):
@@ -63,19 +63,28 @@ def folder_name(number: int, first: int, operation: Operation, label: str = "")
     return f"{number:010d}.{first:010d}.{operation}.{label}.{uuid4().hex[:8]}"
 
 
-def finished(spark: SparkSession, location: str) -> list[Commit]:
-    """All finished writes to the table at `location`, oldest first."""
-    commits = []
-    for marker in files.find(spark, location, "*/_SUCCESS"):
-        if match := _MARKER.fullmatch(marker.path):
-            path, number, first, operation, label = match.groups()
-            kind = Operation(operation)
-            commits.append(Commit(path, int(number), int(first), kind, label, marker.modified_at))
-    # A compaction shares its number with the last commit that it covers, and follows it.
-    return sorted(
-        commits,
-        key=lambda c: (c.number, c.operation == Operation.COMPACT, -c.first, c.committed_at),
-    )
+class History:
+    """Lists the finished writes to one table. Each folder is inspected once, as none changes."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
+        self._known: dict[str, Commit | None] = {}
+
+    def read(self) -> list[Commit]:
+        """The finished writes as of now, oldest first."""
+        names = files.children(self._spark, self._location)
+        known = {name: self._known.get(name) or self._inspect(name) for name in names}
+        self._known = known
+        return sorted(filter(None, known.values()), key=_commit_order)
+
+    def _inspect(self, name: str) -> Commit | None:
+        path, match = f"{self._location}/{name}", _FOLDER.fullmatch(name)
+        committed_at = match and files.finished_at(self._spark, path)
+        if not committed_at:
+            return None
+        number, first, operation, label = match.groups()
+        return Commit(path, int(number), int(first), Operation(operation), label, committed_at)
 
 
 def live(history: Sequence[Commit]) -> list[Commit]:
@@ -88,3 +97,19 @@ def live(history: Sequence[Commit]) -> list[Commit]:
             if commit.is_rewrite:
                 covered_from = commit.first
     return kept[::-1]
+
+
+def live_at(history: Sequence[Commit], moment: datetime) -> list[Commit]:
+    """The commits that were live at a past moment; fails if some may have been expired since."""
+    written = {commit.number for commit in history if commit.operation != Operation.COMPACT}
+    for rewrite in history:
+        covered = range(max(rewrite.first, 1), rewrite.number + 1)
+        if rewrite.committed_at > moment and not written.issuperset(covered):
+            raise ValueError(f"The table's history no longer reaches back to {moment}.")
+    return live([commit for commit in history if commit.committed_at <= moment])
+
+
+def _commit_order(commit: Commit) -> tuple:
+    # A compaction shares its number with the last commit that it covers, and follows it.
+    is_compaction = commit.operation == Operation.COMPACT
+    return commit.number, is_compaction, -commit.first, commit.committed_at

@@ -13,14 +13,6 @@ from shopstrata.session import temporary_defaults
 _PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder, and when it last changed."""
-
-    path: str
-    modified_at: datetime
-
-
 @dataclass(frozen=True)
 class Usage:
     """A number of files and their size in bytes."""
@@ -31,7 +23,7 @@ class Usage:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
-    file_system, hadoop_path = resolve(spark, path)
+    file_system, hadoop_path = _resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -40,21 +32,31 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """The entries below `folder` that match a glob; none if the folder doesn't exist."""
-    file_system, glob = resolve(spark, f"{glob_escape(folder)}/{pattern}")
-    return [
-        Entry(
-            status.getPath().toString(),
-            datetime.fromtimestamp(status.getModificationTime() / 1000, UTC),
-        )
-        for status in file_system.globStatus(glob) or ()
-    ]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it doesn't exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    if not paths:
+        return []
+    # Fetched as one "{path,path}" text, since thousands of single calls to the JVM take seconds.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+
+def finished_at(spark: SparkSession, folder: str) -> datetime | None:
+    """When Spark finished writing a folder, or None if it never did."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    if not file_system.exists(marker):
+        return None
+    millis = file_system.getFileStatus(marker).getModificationTime()
+    return datetime.fromtimestamp(millis / 1000, UTC)
 
 
 def usage(spark: SparkSession, folder: str) -> Usage:
     """The data files below a folder that Spark wrote, without its success marker."""
-    file_system, path = resolve(spark, folder)
+    file_system, path = _resolve(spark, folder)
     summary = file_system.getContentSummary(path)
     return Usage(summary.getFileCount() - 1, summary.getLength())
 
@@ -65,7 +67,13 @@ def write_parquet(rows: DataFrame, folder: str, *partition_columns: str) -> None
         rows.write.parquet(folder, partitionBy=list(partition_columns) or None)
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Only for scratch folders that this run has made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as Hadoop's object."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -7,12 +7,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.session import runs_on_one_machine
 from shopstrata.sources import files
 
+# All scratch folders of this process lie in one, so that they can be cleared together.
+_RUN_FOLDER = f"shopstrata-{uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that all executors can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process has made, once no result needs them."""
+    if root := _configured_root(spark):
+        files.remove(spark, f"{root}/{_RUN_FOLDER}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,8 +45,7 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     try:
         yield _through_folder(rows, folder, spark)
     finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
+        files.remove(spark, folder)
 
 
 def _through_folder(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
@@ -44,12 +53,13 @@ def _through_folder(rows: DataFrame, folder: str, reader: SparkSession) -> DataF
     return reader.read.schema(rows.schema).parquet(folder)
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
-    return context.getCheckpointDir()
+    if not _configured_root(spark):
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
+    return _configured_root(spark).rstrip("/")

@@ -5,7 +5,7 @@ A table has one writer at a time; only compaction may run beside it.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,10 @@ from shopstrata.functions.times import utc_day
 from shopstrata.operators.rows import matching
 from shopstrata.schemas import TableSpec, ddl
 from shopstrata.sources import commits, files
-from shopstrata.sources.commits import Commit, Operation
+from shopstrata.sources.commits import Commit, History, Operation
+
+# The table property that tells this warehouse's catalog entries from anyone else's.
+_OWNER_PROPERTY = "shopstrata.location"
 
 
 def sql_text(text: str) -> str:
@@ -22,6 +25,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Shuffle so that each day gets few files; Spark splits the large days over many tasks."""
+    return rows.withColumn("day", utc_day("event_time")).hint("rebalance", "day").drop("day")
+
+
 class Table:
     """A table that is appended to or replaced as a whole."""
 
@@ -34,15 +42,18 @@ class Table:
         self.location = location
         self._stored_name = name
         self._stored_columns = dict(spec.columns)
+        self._history = History(spark, location)
         self._published: list[Commit] | None = None
 
     def create(self) -> None:
         """Put the table into the catalog if it is missing, with whatever its folder holds."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({ddl(self._stored_columns)}) "
-            f"USING parquet PARTITIONED BY ({ddl(self._partition_columns)}) "
-            f"LOCATION {sql_text(self.location)}"
-        )
+        if not self._is_declared():
+            location = sql_text(self.location)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({ddl(self._stored_columns)}) "
+                f"USING parquet PARTITIONED BY ({ddl(self._partition_columns)}) "
+                f"LOCATION {location} TBLPROPERTIES ('{_OWNER_PROPERTY}' = {location})"
+            )
         self._published = None
         self.sync()
 
@@ -70,21 +81,27 @@ class Table:
         return self._commit(rows, Operation.REPLACE, label)
 
     def recreate(self, rows: DataFrame) -> Commit:
-        """Replace the rows, then drop the table's definition and declare it afresh."""
-        commit = self.replace(rows)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._stored_name}")
+        """Write `rows`, then drop the table and declare it afresh with nothing but them."""
+        was_declared = self._is_declared()
+        commit = self._write_commit(rows, self._next_folder(Operation.REPLACE))
+        if was_declared:
+            self.spark.sql(f"DROP TABLE {self._stored_name}")
         self.create()
         return commit
 
     def compact(self, run: Sequence[Commit], file_count: int) -> Commit:
         """Rewrite a run of neighbouring live commits as one with about `file_count` files."""
         rows = self._pack(self._content_of(run), file_count)
-        folder = commits.folder_name(run[-1].number, run[0].first, Operation.COMPACT)
-        return self._write_and_publish(rows, folder)
+        # The last label stays, so a replay of that write is still known after the run is expired.
+        first, last = run[0], run[-1]
+        folder = commits.folder_name(last.number, first.first, Operation.COMPACT, last.label)
+        commit = self._write_commit(rows, folder)
+        self.sync()
+        return commit
 
     def history(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return commits.finished(self.spark, self.location)
+        return self._history.read()
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
@@ -98,13 +115,14 @@ class Table:
         """The finished write with this non-empty label, if there is one."""
         return next((c for c in self.history() if c.label == label), None) if label else None
 
-    def folders(self) -> list[str]:
-        """The folders with the table's current files, for readers that have no catalog."""
-        return list(self._partitions(self.live_commits()).values())
+    def folders(self, as_of: datetime | None = None) -> list[str]:
+        """The folders with the table's files now or `as_of` then, for readers without a catalog."""
+        live = commits.live_at(self.history(), as_of) if as_of else self.live_commits()
+        return list(self._partitions(live).values())
 
-    def read_files(self) -> DataFrame:
+    def read_files(self, as_of: datetime | None = None) -> DataFrame:
         """The rows in `folders`, read by path. For a keyed table these are all versions."""
-        return self._read_folders(self.folders())
+        return self._read_folders(self.folders(as_of))
 
     def rows_of(self, *written: Commit) -> DataFrame:
         """The rows that these commits wrote, whatever has happened to the table since."""
@@ -114,14 +132,27 @@ class Table:
         reader = self.spark.read.schema(ddl(self.spec.columns))
         return reader.parquet(*folders, recursiveFileLookup=True)
 
+    def _is_declared(self) -> bool:
+        """Whether the catalog has this table. Someone else's table of that name is an error."""
+        if not self.spark.catalog.tableExists(self._stored_name):
+            return False
+        owner = self.spark.sql(f"SHOW TBLPROPERTIES {self._stored_name} ('{_OWNER_PROPERTY}')")
+        if owner.first().value != self.location:
+            raise ValueError(f"The catalog has another {self._stored_name}; choose a prefix.")
+        return True
+
     def _commit(self, rows: DataFrame, operation: Operation, label: str) -> Commit:
+        commit = self._write_commit(rows, self._next_folder(operation, label))
+        self.sync()
+        return commit
+
+    def _next_folder(self, operation: Operation, label: str = "") -> str:
         number = self.last_number() + 1
         first = 0 if operation == Operation.REPLACE else number
-        return self._write_and_publish(rows, commits.folder_name(number, first, operation, label))
+        return commits.folder_name(number, first, operation, label)
 
-    def _write_and_publish(self, rows: DataFrame, folder: str) -> Commit:
+    def _write_commit(self, rows: DataFrame, folder: str) -> Commit:
         self._write(rows, f"{self.location}/{folder}")
-        self.sync()
         for commit in self.history():
             if commit.name == folder:
                 return commit
@@ -147,7 +178,8 @@ class Table:
     def _publish(self, live: Sequence[Commit]) -> None:
         """Bring the catalog's partitions in line with the folders. No file is touched."""
         wanted = self._partitions(live)
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()}
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()
+        listed = {row.partition for row in partitions}
         if stale := [_partition_clause(name) for name in listed - wanted.keys()]:
             self.spark.sql(f"ALTER TABLE {self._stored_name} DROP IF EXISTS {', '.join(stale)}")
         if fresh := [
@@ -158,17 +190,22 @@ class Table:
 
 
 class DailyTable(Table):
-    """A table divided by the UTC date of event_time, whose days can be replaced on their own."""
+    """A table divided by the UTC date of event_time, whose days can be replaced on their own.
+
+    Each task writes a file per day that it meets. Rows that don't come roughly in time order, as
+    a topic's do, should go through `gathered_by_day` first.
+    """
 
     _partition_columns = {"commit_id": "string", "day": "date"}
 
-    def replace(self, rows: DataFrame, label: str = "") -> Commit:
-        return super().replace(_gathered_by_day(rows), label)
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
+        super().__init__(spark, spec, name, location)
+        self._days_of_commit: dict[str, list[str]] = {}
 
     def replace_days(self, rows: DataFrame, first: date, last: date) -> Commit:
         """Let the days from `first` to `last` hold only those of `rows` that fall on them."""
         in_range = rows.where(utc_day("event_time").between(first, last))
-        return self._commit(_gathered_by_day(in_range), Operation.REPLACE_DAYS, f"{first}_{last}")
+        return self._commit(in_range, Operation.REPLACE_DAYS, f"{first}_{last}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         dated = self._conform(rows).withColumn("day", utc_day("event_time"))
@@ -179,14 +216,22 @@ class DailyTable(Table):
         return rows.repartitionByRange(file_count, "event_time", F.monotonically_increasing_id())
 
     def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
-        folders: dict[tuple[str, str], str] = {}
+        kept: list[tuple[Commit, str]] = []
         for commit in live:
             if commit.operation == Operation.REPLACE_DAYS:
                 first, last = commit.label.split("_")
-                folders = {key: path for key, path in folders.items() if not first <= key[1] <= last}
-            for folder in files.find(self.spark, commit.path, "day=*"):
-                folders[commit.name, folder.path.rpartition("=")[2]] = folder.path
-        return {f"commit_id={name}/day={day}": path for (name, day), path in folders.items()}
+                kept = [(older, day) for older, day in kept if not first <= day <= last]
+            kept += [(commit, day) for day in self._days(commit)]
+        return {
+            f"commit_id={commit.name}/day={day}": f"{commit.path}/day={day}" for commit, day in kept
+        }
+
+    def _days(self, commit: Commit) -> list[str]:
+        if commit.name not in self._days_of_commit:
+            names = files.children(self.spark, commit.path)
+            days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
+            self._days_of_commit[commit.name] = days
+        return self._days_of_commit[commit.name]
 
 
 class KeyedTable(Table):
@@ -260,8 +305,3 @@ class KeyedTable(Table):
 def _partition_clause(partition: str) -> str:
     pairs = (part.split("=") for part in partition.split("/"))
     return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
-
-
-def _gathered_by_day(rows: DataFrame) -> DataFrame:
-    """Shuffle so that each day gets few files; Spark splits the large days over many tasks."""
-    return rows.withColumn("day", utc_day("event_time")).hint("rebalance", "day")

@@ -7,13 +7,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.schemas import MESSAGE_COLUMNS, ddl
-from shopstrata.sources import commits, files
-from shopstrata.sources.commits import Operation
+from shopstrata.sources import files
 
 Start = Literal["earliest", "latest"]
 _POSITION_COLUMNS = {"partition_id": "bigint", "next_offset": "bigint"}
@@ -48,14 +48,14 @@ class Topic(ABC):
         saved ones, so they cannot skip what arrived in the meantime.
         """
         folder = f"{checkpoint}/start_positions"
-        is_new = not has_started(self.spark, checkpoint) and not commits.finished(self.spark, folder)
-        if is_new and positions is not None:
-            path = f"{folder}/{commits.folder_name(1, 0, Operation.REPLACE)}"
-            files.write_parquet(positions.select(*_POSITION_COLUMNS), path)
-        saved = commits.finished(self.spark, folder)
-        if not saved:
-            return self.stream()
-        starts = self.spark.read.schema(ddl(_POSITION_COLUMNS)).parquet(saved[0].path)
+        attempts = [f"{folder}/{name}" for name in files.children(self.spark, folder)]
+        saved = next((path for path in attempts if files.finished_at(self.spark, path)), None)
+        if saved is None:
+            if positions is None or has_started(self.spark, checkpoint):
+                return self.stream()
+            saved = f"{folder}/{uuid4().hex}"
+            files.write_parquet(positions.select(*_POSITION_COLUMNS), saved)
+        starts = self.spark.read.schema(ddl(_POSITION_COLUMNS)).parquet(saved)
         return (
             self.stream()
             .join(starts, "partition_id", "left")
@@ -90,9 +90,10 @@ class FolderTopic(Topic):
         )
 
     def stream_from(self, start: Start, checkpoint: str) -> DataFrame:
-        ends = self.read().groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
-        positions = {"earliest": None, "latest": ends}[start]
-        return self.stream_from_positions(positions, checkpoint)
+        if start == "earliest":
+            return self.stream_from_positions(None, checkpoint)
+        end = (F.max("msg_offset") + 1).alias("next_offset")
+        return self.stream_from_positions(self.read().groupBy("partition_id").agg(end), checkpoint)
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("key", "value").write.mode("append").parquet(self.path)
@@ -102,19 +103,19 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A topic on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
+    No task reads more than `task_messages`, however much of the topic one partition holds.
     `options` go to the connector as they are, for example those for authentication.
     """
 
     servers: str
     name: str
     batch_messages: int = 100_000_000
+    task_messages: int = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", endingOffsets="latest"
-        )
-        return from_kafka_records(reader.options(**self._connection()).load())
+        options = self.reader_options(startingOffsets="earliest", endingOffsets="latest")
+        return from_kafka_records(self.spark.read.load(format="kafka", **options))
 
     def stream(self) -> DataFrame:
         return self._stream("earliest")
@@ -126,11 +127,15 @@ class KafkaTopic(Topic):
         writer = messages.select("key", "value").write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
+    def reader_options(self, **bounds: str | int) -> dict[str, str | int]:
+        """The connector's options for reading this topic within `bounds`."""
+        reading = {"subscribe": self.name, "maxRecordsPerPartition": self.task_messages}
+        return {**reading, **bounds, **self._connection()}
+
     def _stream(self, start: Start) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets=start, maxOffsetsPerTrigger=self.batch_messages
-        )
-        return from_kafka_records(reader.options(**self._connection()).load())
+        bounds = {"startingOffsets": start, "maxOffsetsPerTrigger": self.batch_messages}
+        records = self.spark.readStream.load(format="kafka", **self.reader_options(**bounds))
+        return from_kafka_records(records)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -159,7 +164,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def has_started(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a stream has ever been started with this checkpoint folder."""
-    return bool(files.find(spark, checkpoint, "metadata"))
+    return "metadata" in files.children(spark, checkpoint)
 
 
 def committed_positions(offsets: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         self._tables: dict[str, Table] = {}
+        self._created: set[Table] = set()
+        self._namespaces: set[str] = set()
         self._attached: set[str] = set()
 
     @classmethod
@@ -36,22 +38,22 @@ class Warehouse:
 
     def locate(self, spec: TableSpec) -> Table:
         """A handle on a table's files that leaves the catalog alone."""
-        kind = KeyedTable if spec.key else DailyTable if spec.by_day else Table
-        location = f"{self.root}/{spec.name.replace('.', '/')}"
-        return kind(self.spark, spec, self.catalog_name(spec.name), location)
+        table = self._tables.get(spec.name)
+        if table is None or table.spec != spec:
+            kind = KeyedTable if spec.key else DailyTable if spec.by_day else Table
+            location = f"{self.root}/{spec.name.replace('.', '/')}"
+            table = kind(self.spark, spec, self.catalog_name(spec.name), location)
+            self._tables[spec.name] = table
+        return table
 
     def table(self, spec: TableSpec) -> Table:
         """A handle for reading and writing; creates the namespace and the table if missing."""
-        if spec.name in self._attached:
-            raise ValueError(f"{spec.name} is attached from outside and can only be read.")
-        table = self._tables.get(spec.name)
-        if table and table.spec == spec:
+        table = self._writable(spec)
+        if table in self._created:
             table.sync()
         else:
-            table = self.locate(spec)
-            self._create_namespace(spec)
             table.create()
-            self._tables[spec.name] = table
+            self._created.add(table)
         return table
 
     def attach(self, spec: TableSpec, path: str) -> None:
@@ -71,7 +73,7 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as the table `name`, in place of any old one, and read it back."""
-        table = self.table(TableSpec(name, dict(rows.dtypes)))
+        table = self._writable(TableSpec(name, dict(rows.dtypes)))
         table.recreate(rows)
         return table.read()
 
@@ -83,9 +85,17 @@ class Warehouse:
         """An unused folder for a fitted model; folders of one model sort by time."""
         return f"{self.root}/models/{model_name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
+    def _writable(self, spec: TableSpec) -> Table:
+        if spec.name in self._attached:
+            raise ValueError(f"{spec.name} is attached from outside and can only be read.")
+        self._create_namespace(spec)
+        return self.locate(spec)
+
     def _create_namespace(self, spec: TableSpec) -> None:
         namespace = spec.name.partition(".")[0]
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} "
-            f"LOCATION {sql_text(f'{self.root}/{namespace}')}"
-        )
+        if namespace not in self._namespaces:
+            self.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_name(namespace)} "
+                f"LOCATION {sql_text(f'{self.root}/{namespace}')}"
+            )
+            self._namespaces.add(namespace)

@@ -65,7 +65,8 @@ def start_user_summary(
         )
 
     both = stack([valid_events(clicks.stream(), CLICKS), valid_events(orders.stream(), ORDERS)])
-    return start_batches(warehouse, "user_summary", both, from_staged(warehouse.spark, write), every)
+    writer = from_staged(warehouse.spark, write)
+    return start_batches(warehouse, "user_summary", both, writer, every)
 
 
 def stream_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

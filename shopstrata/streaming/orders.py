@@ -11,6 +11,7 @@ from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import placements
 from shopstrata.operators.ranges import latest_before
 from shopstrata.operators.rows import earliest, having, latest, matching, stack, without
+from shopstrata.operators.skew import Busy, busy_keys
 from shopstrata.plans.refresh import refresh_orders
 from shopstrata.schemas import CLICKS, ORDERS, SILVER_ORDERS, TableSpec
 from shopstrata.sources.export import Export
@@ -66,9 +67,12 @@ ENRICHED_UPDATES = TableSpec(
 )
 
 
-def match_checkouts(placed: DataFrame, checkouts: DataFrame, reach: timedelta) -> DataFrame:
+def match_checkouts(
+    placed: DataFrame, checkouts: DataFrame, reach: timedelta, busy_users: Busy
+) -> DataFrame:
     """Give each placement its buyer's latest checkout click of the `reach` before placed_at."""
-    matched = latest_before(placed, "placed_at", checkouts, "user_id", reach, take=["session_id"])
+    take = ["session_id"]
+    matched = latest_before(placed, "placed_at", checkouts, "user_id", reach, take, busy_users)
     return matched.select(
         *placed.columns, "match.session_id", F.col("match.event_time").alias("checkout_at")
     )
@@ -120,11 +124,13 @@ def start_checkout_matches(
     def write(events: DataFrame, batch: Batch) -> None:
         checkouts.append(events.where(F.col("order_id").isNull()), batch.label)
         users, since = events.select("user_id").distinct(), earliest(events, "event_time")
-        stored = matches.lookup(users, where=F.col("placed_at") >= since)
+        is_recent = F.col("placed_at") >= since
+        stored = matches.lookup(users, where=is_recent)
         arrived = having(events, "order_id").withColumnRenamed("event_time", "placed_at")
         placed = stack([stored, arrived]).select(*CHECKOUT_MATCHES.key).distinct()
         recent = checkouts.read().where(F.col("event_time") >= shifted(since, -reach))
-        rematched = match_checkouts(placed, matching(recent, users), reach)
+        busy = busy_keys("user_id", recent, arrived, matches.stored_rows().where(is_recent))
+        rematched = match_checkouts(placed, matching(recent, users), reach, busy)
         matches.upsert(without(rematched, stored), batch.label)
 
     checkout_clicks = having(valid_events(clicks.stream(), CLICKS), "event_time").where(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.session import temporary_defaults
+from shopstrata.session import runs_on_one_machine, temporary_defaults
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import KeyedTable, Table
 from shopstrata.sources.topics import has_started
@@ -38,10 +38,11 @@ def start_query(
 ) -> StreamingQuery:
     """Run until stopped with a batch `every` interval ("30 seconds"), or else until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A stream keeps its first number of state partitions for good, and AQE never merges them.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    is_local = spark.sparkContext.master.startswith("local")
-    with temporary_defaults(spark, _STATE_DEFAULTS | (partitions if is_local else {})):
+    defaults = dict(_STATE_DEFAULTS)
+    if runs_on_one_machine(spark):
+        # A stream keeps its first number of state partitions for good; AQE never merges them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with temporary_defaults(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -32,11 +32,13 @@ COLUMNS = {
     "consumer_offsets": schemas.OFFSET_COLUMNS,
 }
 
-_DAYS = [(3, 7), (3, 8), (4, 5), (4, 6), (4, 13), (4, 19), (4, 20), (4, 27), (5, 9), (5, 10), (5, 12)]
+_DAYS = [(3, 7), (3, 8), (4, 5), (4, 6), (4, 13), (4, 19), (4, 20), (4, 27)]
+_DAYS += [(5, 9), (5, 10), (5, 12)]
 # The last two sort differently by code point and by UTF-16 unit.
 _USERS = ["busy"] * 12 + [f"u{n}" for n in range(16)] + ["", " u1", "U1", "～", "\U0001f600"]
 _PAGES = ["/home", "/home", "/checkout", "/cart", "/HOME", "", '/search?q="é\\', "/product/1\n"]
 _PAGES += ["/product/1?ref=a", "/product/01", "/product/x", *(f"/product/{n}" for n in range(1, 9))]
+_PAGES += ["/search?q=red+hat", "/search?page=2&q=red%20hat&q=other", "/search?q="]
 _AMOUNTS = [0.0, -12.5, 0.1, 0.2, 0.125, 10.0, 10.0, 19.99, 250.0, 123456789.01]
 _BROKEN_VALUES = [
     None,
@@ -55,6 +57,8 @@ _BROKEN_VALUES = [
     b'{"USER_ID": "u1", "ORDER_ID": "o1"}',
     b'{"user_id": null, "order_id": null, "client": {"user_id": "u1", "order_id": "o1"}}',
     b'{"user_id": 7, "order_id": 8, "amount": "9.5", "items": "sku-1", "page": true}',
+    b'{"order_id": "on either topic", "status": "paid", "timestamp": "2026-05-11T10:00:00Z"}',
+    b'{"user_id": "on either topic", "page": "/home"}',
 ]
 
 
