@@ -11,7 +11,7 @@ Busy = Column | bool
 BUSY_ROWS = 20_000
 MOST_LISTED_KEYS = 1_000
 MOST_UNSPLIT_ROWS = 5_000_000
-_SAMPLE_FRACTION = 0.002
+SAMPLE_FRACTION = 0.002
 
 
 def busy_keys(key: str, *sources: DataFrame) -> Busy:
@@ -23,9 +23,9 @@ def busy_keys(key: str, *sources: DataFrame) -> Busy:
     """
     values = stack([having(source, key).select(key) for source in sources])
     sizes = (
-        values.sample(_SAMPLE_FRACTION, seed=0)
+        values.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
-        .agg((F.count("*") / _SAMPLE_FRACTION).alias("size"))
+        .agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
         .where(F.col("size") >= BUSY_ROWS)
     )
     largest = sizes.orderBy(F.desc("size")).take(MOST_LISTED_KEYS)

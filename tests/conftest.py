@@ -6,9 +6,11 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from shopstrata.sources.export import Export
 from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 from tests import awkward_shop
+from tests.helpers import STOPPED
 
 
 @pytest.fixture(scope="session")
@@ -44,29 +46,30 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_shop.write_export(tmp_path_factory.mktemp("awkward"), awkward_shop.tables())
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Export:
+    return Export(spark, awkward_dir)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"), prefix=f"test_{uuid4().hex[:8]}_")
 
 
-class Stop(Exception):
-    """Stands for the job being killed."""
-
-
 @pytest.fixture
 def stop_after(monkeypatch):
-    """Call with n to make the running job stop right after its nth next write to a table."""
+    """Call with n to make the running job stop once its nth next write has reached the disk."""
     remaining = []
-    write_and_publish = Table._write_and_publish
+    write_commit = Table._write_commit
 
     def write_then_stop(table, rows, folder):
-        commit = write_and_publish(table, rows, folder)
+        commit = write_commit(table, rows, folder)
         if remaining and remaining.pop() == 0:
-            raise Stop("stopped by the test")
+            raise RuntimeError(STOPPED)
         return commit
 
     def arm(writes: int) -> None:
         remaining[:] = range(writes)
 
-    monkeypatch.setattr(Table, "_write_and_publish", write_then_stop)
+    monkeypatch.setattr(Table, "_write_commit", write_then_stop)
     return arm

@@ -3,11 +3,31 @@
 import pytest
 
 from shopstrata.expected_sql import has_expected_sql
+from shopstrata.operators import skew
 from shopstrata.registry import export_queries
 from tests.comparison import assert_matches_sql
 
 QUERIES = export_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_expected_sql(name)]
+MAIN_FLOW = (
+    "ingest_clicks_stream",
+    "rebuild_bronze_orders",
+    "silver_clicks_refresh",
+    "silver_orders_refresh",
+    "gold_user_summary",
+    "daily_build_and_test",
+    "topics_to_gold",
+)
+SPLITTING_BUSY_KEYS = (
+    "abandoned_carts",
+    "customer_order_sequence",
+    "last_click_attribution",
+    "linear_attribution",
+    "order_status_history",
+    "search_term_report",
+    "stream_checkout_order_match",
+    "top_session_paths",
+)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -16,7 +36,14 @@ def test_awkward_rows_give_what_sql_gives(spark, awkward_dir, name):
     assert assert_matches_sql(result, name, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize("name", MAIN_FLOW)
 def test_export_gives_what_sql_gives(spark, exports, name):
-    data_dir = str(exports / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    data_dir = str(exports / "sf0.01")
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir) > 0
+
+
+@pytest.mark.parametrize("name", SPLITTING_BUSY_KEYS)
+def test_splitting_busy_keys_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "BUSY_ROWS", 20)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
