@@ -2,6 +2,6 @@
 
 import sys
 
-from shopstrata.cli import main
+from shopstrata.cli.main import main
 
 sys.exit(main())

@@ -10,7 +10,7 @@ from shopstrata.functions.shop import CHECKOUT_PAGE, HOME_PAGE
 from shopstrata.operators.clicks import page_steps
 from shopstrata.operators.graphs import depths_from, rank_nodes, reach_probability
 from shopstrata.operators.rows import having, stack
-from shopstrata.operators.skew import busy_keys
+from shopstrata.operators.skew import per_key
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ class PageGraph:
     def of(cls, click_events: DataFrame) -> "PageGraph":
         """Count the moves between neighbouring clicks of each session."""
         ends = [F.col("before.page").alias("source"), F.col("page").alias("target")]
-        steps = page_steps(click_events, busy_keys("session_id", click_events))
+        steps = per_key(click_events, "session_id", page_steps)
         arrivals = materialize(steps.groupBy(*ends).count())
         moves = having(arrivals, "source")
         tallies = stack(

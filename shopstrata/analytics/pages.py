@@ -14,20 +14,19 @@ from shopstrata.operators.ordered import (
     with_key_total,
 )
 from shopstrata.operators.rows import having
-from shopstrata.operators.skew import busy_keys
+from shopstrata.operators.skew import per_key
 from shopstrata.sources.export import Export
 
 
 def transitions(click_events: DataFrame) -> DataFrame:
     """Per pair of pages: moves, sessions, the share of the first page's moves and the stay."""
-    steps = page_steps(click_events, busy_keys("session_id", click_events))
     pairs = (
-        having(steps, "before")
-        .groupBy(F.col("before.page").alias("from_page"), F.col("page").alias("to_page"))
+        per_key(click_events, "session_id", _moves_per_session)
+        .groupBy("from_page", "to_page")
         .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.avg(seconds_between("before.event_time", "event_time")).alias("mean_seconds"),
+            F.sum("moves").alias("moves"),
+            F.count("*").alias("sessions"),
+            (F.sum("seconds") / F.sum("moves")).alias("mean_seconds"),
         )
     )
     totalled = with_key_total(pairs, "from_page", "moves", spread_by="to_page")
@@ -37,21 +36,10 @@ def transitions(click_events: DataFrame) -> DataFrame:
 
 def common_paths(click_events: DataFrame, count: int = 50) -> DataFrame:
     """The `count` routes over three pages that most sessions take; reloads are not steps."""
-    busy = busy_keys("session_id", click_events)
-    changes = (
-        page_steps(click_events, busy)
-        .where(F.col("before.page") != F.col("page"))
-        .select("session_id", "event_time", "page", F.col("before.page").alias("came_from"))
-    )
-    routes = in_time_order(changes, "session_id", STEP_ORDER, busy, earlier=previous("came_from"))
     paths = (
-        having(routes, "earlier")
-        .groupBy(
-            F.col("earlier.came_from").alias("page_1"),
-            F.col("came_from").alias("page_2"),
-            F.col("page").alias("page_3"),
-        )
-        .agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("occurrences"))
+        per_key(click_events, "session_id", _paths_per_session)
+        .groupBy("page_1", "page_2", "page_3")
+        .agg(F.count("*").alias("sessions"), F.sum("count").alias("occurrences"))
     )
     return top_rows(paths, count, F.desc("sessions"), "page_1", "page_2", "page_3")
 
@@ -73,22 +61,14 @@ def daily_top_pages(click_events: DataFrame, count: int = 10) -> DataFrame:
 
 def search_outcomes(click_events: DataFrame) -> DataFrame:
     """Per search term: how often it led straight to a product, and how often the visit ended."""
-    order = (*STEP_ORDER, "event_type")
-    clicks = distinct_clicks(click_events, "session_id", "event_time").select("session_id", *order)
-    busy = busy_keys("session_id", click_events)
-    searches = (
-        in_time_order(clicks, "session_id", order, busy, after=following("event_type"))
-        .where(F.col("event_type") == "search")
-        .withColumn("term", search_term("page"))
-    )
     return (
-        having(searches, "term")
+        per_key(click_events, "session_id", _searches_per_session)
         .groupBy("term")
         .agg(
-            F.count("*").alias("searches"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.count_if(F.col("after.event_type") == "product_click").alias("product_clicks"),
-            F.count_if(F.col("after").isNull()).alias("exits"),
+            F.sum("searches").alias("searches"),
+            F.count("*").alias("sessions"),
+            F.sum("product_clicks").alias("product_clicks"),
+            F.sum("exits").alias("exits"),
         )
         .withColumn("click_through_rate", F.col("product_clicks") / F.col("searches"))
     )
@@ -112,3 +92,45 @@ def top_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for, and which terms find them nothing."""
     return search_outcomes(Export(spark, data_dir).click_events())
+
+
+def _moves_per_session(click_events: DataFrame, is_busy: bool) -> DataFrame:
+    ends = F.col("before.page").alias("from_page"), F.col("page").alias("to_page")
+    stay = seconds_between("before.event_time", "event_time")
+    return (
+        having(page_steps(click_events, is_busy), "before")
+        .groupBy("session_id", *ends)
+        .agg(F.count("*").alias("moves"), F.sum(stay).alias("seconds"))
+    )
+
+
+def _paths_per_session(click_events: DataFrame, is_busy: bool) -> DataFrame:
+    changes = (
+        page_steps(click_events, is_busy)
+        .where(F.col("before.page") != F.col("page"))
+        .select("session_id", "event_time", "page", F.col("before.page").alias("came_from"))
+    )
+    earlier = previous("came_from")
+    routes = in_time_order(changes, "session_id", STEP_ORDER, is_busy, earlier=earlier)
+    path = ["earlier.came_from AS page_1", "came_from AS page_2", "page AS page_3"]
+    paths = having(routes, "earlier").selectExpr("session_id", *path)
+    return paths.groupBy(*paths.columns).count()
+
+
+def _searches_per_session(click_events: DataFrame, is_busy: bool) -> DataFrame:
+    order = (*STEP_ORDER, "event_type")
+    clicks = distinct_clicks(click_events, "event_time").select("session_id", *order)
+    searches = (
+        in_time_order(clicks, "session_id", order, is_busy, after=following("event_type"))
+        .where(F.col("event_type") == "search")
+        .withColumn("term", search_term("page"))
+    )
+    return (
+        having(searches, "term")
+        .groupBy("session_id", "term")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(F.col("after.event_type") == "product_click").alias("product_clicks"),
+            F.count_if(F.col("after").isNull()).alias("exits"),
+        )
+    )

@@ -9,6 +9,7 @@ from shopstrata.functions.numbers import ratio_or_zero
 from shopstrata.functions.times import time_slot, utc_day
 from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.rows import having
+from shopstrata.operators.skew import per_key
 from shopstrata.operators.visits import LONGEST_PAUSE, click_spans, link_spans
 from shopstrata.schemas import CLICK_COLUMNS
 from shopstrata.sources.export import Export
@@ -16,26 +17,7 @@ from shopstrata.sources.export import Export
 
 def summarize_sessions(click_events: DataFrame) -> DataFrame:
     """Per session_id: its clicks, users and pages, both its ends, and whether it checked out."""
-    per_page = (
-        distinct_clicks(click_events, "session_id", "event_time")
-        .groupBy("session_id", "page")
-        .agg(
-            F.count("*").alias("clicks"),
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
-        )
-    )
-    has_page = F.col("page").isNotNull()
-    sessions = per_page.groupBy("session_id").agg(
-        F.sum("clicks").alias("click_count"),
-        F.count("page").alias("pages"),
-        F.min("first").alias("started_at"),
-        F.max("last").alias("ended_at"),
-        F.min(F.when(has_page, F.struct("first", "page")))["page"].alias("entry_page"),
-        F.max(F.when(has_page, F.struct("last", "page")))["page"].alias("exit_page"),
-        (F.sum("checkouts") > 0).alias("checked_out"),
-    )
+    sessions = per_key(click_events, "session_id", lambda events, _: _session_totals(events))
     # Counted apart, since a second distinct count would make Spark triple every row.
     users = (
         having(click_events, "session_id", "event_time")
@@ -48,14 +30,17 @@ def summarize_sessions(click_events: DataFrame) -> DataFrame:
 
 def number_visits(click_events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Give each click its user's visit_number and visit_start; a longer pause ends a visit."""
-    # Repeats don't move a span's ends, so the spans can skip the deduplication.
-    spans = link_spans(click_spans(having(click_events, "user_id", "event_time"), pause), pause)
-    return (
-        distinct_clicks(click_events, "user_id", "event_time")
-        .withColumn("slot", time_slot("event_time", pause))
-        .join(spans, ["user_id", "slot"])
-        .select(*CLICK_COLUMNS, "visit_number", "visit_start")
-    )
+
+    def number(events: DataFrame, is_busy: bool) -> DataFrame:
+        clicks, time = distinct_clicks(events), F.col("event_time")
+        if not is_busy:
+            return link_spans(clicks.withColumns({"span_start": time, "span_end": time}), pause)
+        # Repeats don't move a span's ends, so the spans can skip the deduplication.
+        spans = link_spans(click_spans(events, pause), pause)
+        return clicks.withColumn("slot", time_slot(time, pause)).join(spans, ["user_id", "slot"])
+
+    numbered = per_key(having(click_events, "event_time"), "user_id", number)
+    return numbered.select(*CLICK_COLUMNS, "visit_number", "visit_start")
 
 
 def daily_funnel(click_events: DataFrame) -> DataFrame:
@@ -120,3 +105,27 @@ def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel from product click to cart to checkout."""
     return daily_funnel(Export(spark, data_dir).click_events())
+
+
+def _session_totals(click_events: DataFrame) -> DataFrame:
+    """All of a session's summary but its users, added up page by page."""
+    per_page = (
+        distinct_clicks(click_events, "event_time")
+        .groupBy("session_id", "page")
+        .agg(
+            F.count("*").alias("clicks"),
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
+        )
+    )
+    has_page = F.col("page").isNotNull()
+    return per_page.groupBy("session_id").agg(
+        F.sum("clicks").alias("click_count"),
+        F.count("page").alias("pages"),
+        F.min("first").alias("started_at"),
+        F.max("last").alias("ended_at"),
+        F.min(F.when(has_page, F.struct("first", "page")))["page"].alias("entry_page"),
+        F.max(F.when(has_page, F.struct("last", "page")))["page"].alias("exit_page"),
+        (F.sum("checkouts") > 0).alias("checked_out"),
+    )

@@ -1,4 +1,4 @@
-"""The queries, reports, audits, streams, models and tables that the command line can name.
+"""The feeds, queries, reports, audits, streams, models and tables that the command line can name.
 
 The command line hands each function the inputs that its parameters name.
 """
@@ -28,6 +28,8 @@ from shopstrata.plans.history import status_periods
 from shopstrata.quality import monitors, order_audits, topic_audits
 from shopstrata.streaming import ingest, layers, orders, traffic
 
+FEEDS = {feed.name: feed for feed in schemas.FEEDS}
+
 # Functions of `click_events`, `order_events` or both.
 REPORTS = {
     "abandoned_carts": attribution.carts_left_behind,

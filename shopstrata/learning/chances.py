@@ -11,6 +11,7 @@ from shopstrata.learning.classifier import Classifier, Prediction, log_scaled, o
 from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.orders import placements
 from shopstrata.operators.rows import having, stack
+from shopstrata.operators.skew import per_key
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.warehouse import Warehouse
@@ -166,27 +167,31 @@ def _user_profile(moment: datetime, horizon: timedelta) -> Column:
     )
 
 
-def _session_openings(click_events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The sessions with a full `opening`, and whether a checkout follows it."""
-    clicks = distinct_clicks(click_events, "session_id", "event_time")
-    is_checkout = F.col("event_type") == "checkout"
+def _first_clicks(click_events: DataFrame) -> DataFrame:
+    """The sessions with a full `opening`: its event types, its times and the checkouts in it."""
     # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
     order = ("event_time", "event_type", "page", "user_id")
-    by_time = Window.partitionBy("session_id").orderBy(*order)
-    openings = (
-        clicks.withColumn("place", F.row_number().over(by_time))
+    return (
+        distinct_clicks(click_events, "event_time")
+        .withColumn("place", F.row_number().over(Window.partitionBy("session_id").orderBy(*order)))
         .where(F.col("place") <= _OPENING_CLICKS)
         .groupBy("session_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "event_type"))).alias("opening"),
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("opened_by"),
-            F.count_if(is_checkout).alias("in_opening"),
+            F.count_if(F.col("event_type") == "checkout").alias("in_opening"),
         )
         .where(F.size("opening") == _OPENING_CLICKS)
     )
+
+
+def _session_openings(click_events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The sessions with a full `opening`, and whether a checkout follows it."""
+    openings = per_key(click_events, "session_id", lambda events, _: _first_clicks(events))
     checkouts = (
-        clicks.where(is_checkout)
+        distinct_clicks(click_events, "session_id", "event_time")
+        .where(F.col("event_type") == "checkout")
         .groupBy("session_id")
         .agg(
             F.count("*").alias("ever"),

@@ -1,11 +1,12 @@
 """Raw click events to distinct clicks, and clicks to steps from page to page."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.operators.ordered import in_time_order, previous
-from shopstrata.operators.rows import having
+from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import Busy
-from shopstrata.schemas import CLICK_COLUMNS
+from shopstrata.schemas import CLICK_COLUMNS, CLICK_FIELDS
 
 STEP_ORDER = ("event_time", "page")
 
@@ -20,6 +21,26 @@ def distinct_clicks(click_events: DataFrame, *required: str) -> DataFrame:
     return having(click_events, *required).select(*CLICK_COLUMNS).distinct()
 
 
+def unseen_clicks(click_events: DataFrame, stored_clicks: DataFrame) -> DataFrame:
+    """Each click that `stored_clicks` lacks, once.
+
+    The stored clicks are first narrowed down by the events' hashes. For a micro-batch these are
+    few enough for Spark to broadcast, so the stored table is scanned but not shuffled. The whole
+    fields then decide.
+    """
+    digest = F.xxhash64(*CLICK_FIELDS).alias("digest")
+    lookalikes = stored_clicks.select(*CLICK_FIELDS, digest).join(
+        click_events.select(digest).distinct(), "digest", "left_semi"
+    )
+    return (
+        stack([click_events.select(*CLICK_COLUMNS), lookalikes])
+        .groupBy(*CLICK_FIELDS)
+        .agg(F.max("event_time").alias("event_time"), F.count("digest").alias("times_stored"))
+        .where(F.col("times_stored") == 0)
+        .drop("times_stored")
+    )
+
+
 def page_steps(click_events: DataFrame, busy_sessions: Busy) -> DataFrame:
     """Each distinct click's session_id, event_time and page, with the click `before` it.
 

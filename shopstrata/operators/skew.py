@@ -1,5 +1,7 @@
 """Find the keys with too many rows for one task, so that only they pay for being split."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,17 @@ def busy_keys(key: str, *sources: DataFrame) -> Busy:
     if len(largest) == MOST_LISTED_KEYS and largest[-1].size > MOST_UNSPLIT_ROWS:
         return True
     return F.col(key).isin([row[key] for row in largest])
+
+
+def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """The results of `work(rows, is_busy)` for the ordinary keys and for the busy ones.
+
+    Ordinary keys are gathered first, so all of the work's groupings and windows that include the
+    key share that one shuffle. Busy keys, which include any large group of copies, stay where
+    they lie: Spark combines their rows before each shuffle, and `work` must split its windows.
+    Rows without a key are left out.
+    """
+    keyed, busy = having(rows, key), busy_keys(key, rows)
+    if isinstance(busy, bool):
+        return work(keyed if busy else keyed.repartition(key), busy)
+    return stack([work(keyed.where(~busy).repartition(key), False), work(keyed.where(busy), True)])

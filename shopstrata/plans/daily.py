@@ -1,12 +1,12 @@
 """Whole runs for a scheduler to call: build the tables, then test them."""
 
-from collections.abc import Sequence
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.plans.refresh import refresh_all
-from shopstrata.plans.sql_models import Model, build_models, load_models
-from shopstrata.quality.data_tests import Outcome, check_tables
+from shopstrata.plans.incremental import catch_up_with_bronze
+from shopstrata.plans.sql_models import BUILT_IN_MODELS, build_models, load_models
+from shopstrata.quality.data_tests import Outcome, check_tables, load_tests
 from shopstrata.schemas import CLICKS, GOLD_USERS, ORDERS, SILVER_CLICKS, SILVER_ORDERS
 from shopstrata.sources.export import Export
 from shopstrata.sources.topics import Topic
@@ -14,26 +14,30 @@ from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.ingest import start_validated_ingest
 
 
-def build_and_test(warehouse: Warehouse, models: Sequence[Model]) -> Outcome:
-    """Build the SQL models and, if all succeed, test the stored tables, which stay either way."""
-    return check_tables(warehouse, build_models(warehouse, models))
+def build_and_test(warehouse: Warehouse, folder: Traversable = BUILT_IN_MODELS) -> Outcome:
+    """Build a folder's SQL models and, if all succeed, run its tests. The tables stay anyway."""
+    models, tests = load_models(folder), load_tests(folder)
+    return check_tables(warehouse, build_models(warehouse, models), tests)
 
 
 def run_from_topics(warehouse: Warehouse, clicks: Topic, orders: Topic) -> Outcome:
-    """Land what is new in both topics, refresh silver and gold, and test them."""
+    """Land what is new in both topics, bring silver and gold up to date, and test them.
+
+    The first run builds the tables in full; later ones apply only the new messages.
+    """
     start_validated_ingest(warehouse, clicks, orders).awaitTermination()
-    refresh_all(warehouse)
+    catch_up_with_bronze(warehouse)
     tables = {
         "stg_clickstream": warehouse.read(SILVER_CLICKS),
         "stg_orders": warehouse.read(SILVER_ORDERS),
         "user_summary": warehouse.read(GOLD_USERS),
     }
-    return check_tables(warehouse, tables)
+    return check_tables(warehouse, tables, load_tests(BUILT_IN_MODELS))
 
 
 def daily_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of the data tests on freshly built SQL models."""
-    return build_and_test(Export(spark, data_dir).as_warehouse(), load_models()).report
+    return build_and_test(Export(spark, data_dir).as_warehouse()).report
 
 
 def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

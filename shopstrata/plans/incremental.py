@@ -4,6 +4,7 @@ Each step writes only rows that change, so applying the same events again change
 run that stopped anywhere can simply be repeated.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.clicks import distinct_clicks
+from shopstrata.operators.clicks import unseen_clicks
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.rows import having, matching, stack, without
@@ -27,11 +28,14 @@ from shopstrata.schemas import (
     ORDERS,
     SILVER_CLICKS,
     SILVER_ORDERS,
+    Feed,
+    TableSpec,
 )
+from shopstrata.session import side_by_side
 from shopstrata.sources.commits import Commit
 from shopstrata.sources.export import Export
 from shopstrata.sources.progress import Backlog, unseen_commits
-from shopstrata.sources.scratch import staged
+from shopstrata.sources.scratch import materialize, staged
 from shopstrata.sources.warehouse import Warehouse
 
 _DATE_LENGTH = len("2000-01-01")
@@ -42,7 +46,7 @@ def merge_clicks(warehouse: Warehouse, click_events: DataFrame, label: str = "")
     """Append to silver each of these clicks that it lacks. The events are read more than once."""
     silver = warehouse.table(SILVER_CLICKS)
     nearby = silver.read().where(_sent_on_same_dates(click_events))
-    fresh = without(distinct_clicks(click_events), nearby.select(*CLICK_FIELDS))
+    fresh = unseen_clicks(click_events, nearby)
     return silver.append(fresh.sortWithinPartitions("timestamp"), label)
 
 
@@ -70,19 +74,23 @@ def catch_up_summary(warehouse: Warehouse, known_users_only: bool = False) -> No
 def catch_up_with_bronze(warehouse: Warehouse) -> None:
     """Carry what has landed in bronze since the last run through silver into gold.
 
-    A silver table whose bronze table was rebuilt or backfilled meanwhile is refreshed in full.
+    A silver table is refreshed in full if its bronze table was rebuilt or backfilled meanwhile,
+    or is attached from outside and so has no commits to go by.
     """
-    steps = (
-        (BRONZE_CLICKS, SILVER_CLICKS, merge_clicks, refresh_clicks),
-        (BRONZE_ORDERS, SILVER_ORDERS, upsert_orders, refresh_orders),
-    )
-    for bronze_spec, silver_spec, update, refresh in steps:
-        bronze = warehouse.locate(bronze_spec)
-        backlog = unseen_commits(warehouse.locate(silver_spec), bronze)
-        if backlog is None:
+
+    def catch_up(bronze: TableSpec, silver: TableSpec, update: Callable, refresh: Callable) -> None:
+        landed = warehouse.locate(bronze)
+        backlog = unseen_commits(warehouse.locate(silver), landed)
+        if backlog is None or warehouse.is_attached(bronze):
             refresh(warehouse)
         elif any(backlog.commits):
-            update(warehouse, bronze.rows_of(*backlog.commits[0]), backlog.label)
+            update(warehouse, landed.rows_of(*backlog.commits[0]), backlog.label)
+
+    side_by_side(
+        warehouse.spark,
+        lambda: catch_up(BRONZE_CLICKS, SILVER_CLICKS, merge_clicks, refresh_clicks),
+        lambda: catch_up(BRONZE_ORDERS, SILVER_ORDERS, upsert_orders, refresh_orders),
+    )
     catch_up_summary(warehouse)
 
 
@@ -93,8 +101,11 @@ def apply_events(
     known_users_only: bool = False,
 ) -> None:
     """Carry new events through both silver tables into the gold summary."""
-    merge_clicks(warehouse, click_events)
-    upsert_orders(warehouse, order_events)
+    side_by_side(
+        warehouse.spark,
+        lambda: merge_clicks(warehouse, click_events),
+        lambda: upsert_orders(warehouse, order_events),
+    )
     catch_up_summary(warehouse, known_users_only)
 
 
@@ -102,9 +113,10 @@ def silver_clicks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver clicks after the click topic is merged in, with the new rows marked."""
     export = Export(spark, data_dir)
     warehouse = export.as_warehouse()
-    refresh_clicks(warehouse)
-    with staged(valid_events(export.topic(CLICKS).read(), CLICKS)) as events:
-        merge = merge_clicks(warehouse, events)
+    _, events = side_by_side(
+        spark, lambda: refresh_clicks(warehouse), lambda: _decoded_once(export, CLICKS)
+    )
+    merge = merge_clicks(warehouse, events)
     inserted = (F.col("commit_id") == merge.name).alias("inserted")
     return warehouse.table(SILVER_CLICKS).stored_rows().select(*SILVER_CLICKS.columns, inserted)
 
@@ -112,11 +124,12 @@ def silver_clicks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders after the order topic is applied, each with what happened to it."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    silver = warehouse.table(SILVER_ORDERS)
-    start = silver.replace(order_states(having(export.order_events(), "order_id")))
-    with staged(valid_events(export.topic(ORDERS).read(), ORDERS)) as events:
-        upsert_orders(warehouse, events)
+    start, events = side_by_side(
+        spark, lambda: _store_known_orders(export, warehouse), lambda: _decoded_once(export, ORDERS)
+    )
+    upsert_orders(warehouse, events)
 
+    silver = warehouse.table(SILVER_ORDERS)
     before = silver.rows_of(start).select("order_id", F.struct(*ORDER_COLUMNS).alias("before"))
     change = (
         F.when(F.col("before").isNull(), "inserted")
@@ -131,18 +144,19 @@ def gold_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of known users after both topics are applied, with what each user gained."""
     export = Export(spark, data_dir)
     warehouse = export.as_warehouse()
-    refresh_clicks(warehouse)
-    warehouse.table(SILVER_ORDERS).replace(order_states(having(export.order_events(), "order_id")))
+    *_, click_events, order_events = side_by_side(
+        spark,
+        lambda: refresh_clicks(warehouse),
+        lambda: _store_known_orders(export, warehouse),
+        lambda: _decoded_once(export, CLICKS),
+        lambda: _decoded_once(export, ORDERS),
+    )
     refresh_summary(warehouse, known_users_only=True)
     gold = warehouse.table(GOLD_USERS)
     before = gold.rows_of(*gold.live_commits()).select(
         "user_id", F.struct("total_clicks", "total_orders").alias("before")
     )
-    with (
-        staged(valid_events(export.topic(CLICKS).read(), CLICKS)) as click_events,
-        staged(valid_events(export.topic(ORDERS).read(), ORDERS)) as order_events,
-    ):
-        apply_events(warehouse, click_events, order_events, known_users_only=True)
+    apply_events(warehouse, click_events, order_events, known_users_only=True)
 
     compared = gold.read().join(before, "user_id", "left")
     return compared.select(
@@ -152,6 +166,17 @@ def gold_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _store_known_orders(export: Export, warehouse: Warehouse) -> Commit:
+    """Start the silver orders from the export's events that have an order id."""
+    states = order_states(having(export.order_events(), "order_id"))
+    return warehouse.table(SILVER_ORDERS).replace(states)
+
+
+def _decoded_once(export: Export, feed: Feed) -> DataFrame:
+    """A topic's valid events, stored so that reading them again parses no JSON."""
+    return materialize(valid_events(export.topic(feed).read(), feed))
+
+
 def _sent_on_same_dates(click_events: DataFrame) -> Column:
     """A filter that all stored copies of these events pass and that Parquet statistics can use.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shopstrata import schemas
 from shopstrata.functions.numbers import or_zero
+from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.ordered import top_rows
 from shopstrata.operators.orders import order_states
-from shopstrata.operators.rows import stack
-from shopstrata.operators.users import summarize_events
+from shopstrata.operators.rows import matching, stack
+from shopstrata.operators.users import click_totals, join_totals, order_totals
 from shopstrata.sources.export import Export
 
 
@@ -31,6 +32,22 @@ def top_users(summary: DataFrame, count: int = 20) -> DataFrame:
     return top_rows(summary, count, *order)
 
 
+def top_users_of_events(
+    click_events: DataFrame, order_events: DataFrame, count: int = 20
+) -> DataFrame:
+    """`top_users` straight from raw events, removing repeats from the leaders' clicks only.
+
+    Clicks decide a place only between the two rows without a user. So the leaders can be picked
+    with repeats still counted, as long as one spare row is kept.
+    """
+    sales = order_totals(order_states(order_events))
+    leaders = top_users(join_totals(click_totals(click_events), sales), count + 1)
+    clickers = F.broadcast(leaders.where("total_clicks > 0").select("user_id"))
+    clicks = distinct_clicks(matching(click_events, clickers))
+    buyers = leaders.where("total_orders > 0").select(*sales.columns)
+    return top_users(join_totals(click_totals(clicks), buyers), count)
+
+
 def count_layers(click_events: DataFrame, order_events: DataFrame) -> DataFrame:
     """The rows and users that each bronze, silver and gold table holds for these events."""
     copies = click_events.groupBy(*schemas.CLICK_COLUMNS).count()
@@ -85,7 +102,7 @@ def report_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_users_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 users with the highest revenue."""
     export = Export(spark, data_dir)
-    return top_users(summarize_events(export.click_events(), export.order_events()))
+    return top_users_of_events(export.click_events(), export.order_events())
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

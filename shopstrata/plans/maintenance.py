@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.times import utc_day
 from shopstrata.operators.rows import stack
-from shopstrata.schemas import CLICKS, ORDERS
+from shopstrata.schemas import CLICKS, ORDERS, Feed
+from shopstrata.session import side_by_side
 from shopstrata.sources import files
 from shopstrata.sources.commits import Commit, Operation
 from shopstrata.sources.export import BRONZE_NAMES, Export
@@ -87,12 +88,16 @@ def migrate_bronze(
     click_events: DataFrame, order_events: DataFrame, target: Warehouse
 ) -> DataFrame:
     """Make these events the bronze tables of `target`, and compare the copies with them."""
-    comparisons = []
-    for feed, events in ((CLICKS, click_events), (ORDERS, order_events)):
+
+    def migrate(feed: Feed, events: DataFrame) -> DataFrame:
         copy = target.table(replace(feed.bronze, columns=dict(events.dtypes)))
         copy.replace(gathered_by_day(events) if feed.bronze.by_day else events)
         name = F.lit(BRONZE_NAMES[feed.name]).alias("table_name")
-        comparisons.append(compare_copy(events, copy.read()).select(name, "*"))
+        return compare_copy(events, copy.read()).select(name, "*")
+
+    comparisons = side_by_side(
+        target.spark, lambda: migrate(CLICKS, click_events), lambda: migrate(ORDERS, order_events)
+    )
     return stack(comparisons)
 
 

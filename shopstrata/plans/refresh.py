@@ -19,6 +19,7 @@ from shopstrata.schemas import (
     SILVER_ORDERS,
     TableSpec,
 )
+from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.progress import progress_label
 from shopstrata.sources.warehouse import Warehouse
@@ -60,9 +61,10 @@ def refresh_summary(warehouse: Warehouse, known_users_only: bool = False) -> int
 
 
 def refresh_all(warehouse: Warehouse) -> None:
-    """Refresh both silver tables and then the gold summary."""
-    refresh_clicks(warehouse)
-    refresh_orders(warehouse)
+    """Refresh both silver tables, side by side, and then the gold summary."""
+    side_by_side(
+        warehouse.spark, lambda: refresh_clicks(warehouse), lambda: refresh_orders(warehouse)
+    )
     refresh_summary(warehouse)
 
 
@@ -95,8 +97,10 @@ def _refresh(
 ) -> RowCounts:
     label = progress_label(warehouse.locate(bronze))
     events, table = warehouse.read(bronze), warehouse.table(silver)
-    table.replace(clean(events), label)
     # Both counts come from Parquet footers; neither repeats the refresh's work.
-    counts = RowCounts(events.count(), table.read().count())
+    _, rows_in = side_by_side(
+        warehouse.spark, lambda: table.replace(clean(events), label), events.count
+    )
+    counts = RowCounts(rows_in, table.read().count())
     log.info("Refreshed %s: %d bronze rows became %d", table.name, *counts)
     return counts

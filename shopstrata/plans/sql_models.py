@@ -5,8 +5,9 @@ sources `{bronze_clicks}` and `{bronze_orders}`, or other models. Literal braces
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from graphlib import TopologicalSorter
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -17,6 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS
+from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.warehouse import Warehouse
 
@@ -63,21 +65,27 @@ def load_models(folder: Traversable = BUILT_IN_MODELS) -> list[Model]:
 def build_models(warehouse: Warehouse, models: Sequence[Model]) -> dict[str, DataFrame]:
     """Store each model as a table, inputs first, and return the tables by model name.
 
-    A model that fails keeps its old table and stops only the models that depend on it;
-    `BuildError` is raised once all others are built.
+    Models that don't depend on each other are built side by side. One that fails keeps its old
+    table and stops only the models that depend on it; `BuildError` is raised once all others
+    are built.
     """
     tables = {name: warehouse.read(spec) for name, spec in SOURCES.items()}
     failed, skipped = {}, []
-    for model in _in_dependency_order(models):
+
+    def build(model: Model) -> None:
         if not model.inputs <= tables.keys():
             skipped.append(model.name)
-            continue
+            return
         try:
-            tables[model.name] = _build(warehouse, model, tables)
+            rows = warehouse.spark.sql(model.sql, **tables)
+            tables[model.name] = warehouse.save(f"{model.namespace}.{model.name}", rows)
             log.info("Built model %s", model.name)
         except (PySparkException, Py4JJavaError) as error:
             log.error("Model %s failed: %s", model.name, error)
             failed[model.name] = error
+
+    for level in _dependency_levels(models):
+        side_by_side(warehouse.spark, *(partial(build, model) for model in level))
     if failed:
         raise BuildError(failed, skipped) from next(iter(failed.values()))
     return {model.name: tables[model.name] for model in models}
@@ -88,17 +96,16 @@ def sql_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(Export(spark, data_dir).as_warehouse(), load_models())["user_summary"]
 
 
-def _in_dependency_order(models: Sequence[Model]) -> list[Model]:
+def _dependency_levels(models: Sequence[Model]) -> Iterator[list[Model]]:
+    """The models in groups, each of which reads only sources and earlier groups."""
     by_name = {model.name: model for model in models}
     if len(by_name) < len(models) or by_name.keys() & SOURCES.keys():
         raise ValueError("Every model needs a name that no other model or source has.")
     for model in models:
         if unknown := model.inputs - by_name.keys() - SOURCES.keys():
             raise ValueError(f"Model {model.name} names unknown inputs: {sorted(unknown)}")
-    graph = {model.name: model.inputs - SOURCES.keys() for model in models}
-    return [by_name[name] for name in TopologicalSorter(graph).static_order()]
-
-
-def _build(warehouse: Warehouse, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows = warehouse.spark.sql(model.sql, **tables)
-    return warehouse.save(f"{model.namespace}.{model.name}", rows)
+    graph = TopologicalSorter({model.name: model.inputs - SOURCES.keys() for model in models})
+    graph.prepare()
+    while ready := graph.get_ready():
+        yield [by_name[name] for name in ready]
+        graph.done(*ready)

@@ -1,10 +1,12 @@
 """Data tests: rules that a column must keep, a report on them, and the rows that break them."""
 
 import logging
+import tomllib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from importlib.resources.abc import Traversable
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,18 +76,11 @@ class AcceptedValues(Rule):
         return F.lit(1).cast("bigint")
 
 
+RULE_NAMES = (NotNull.name, Unique.name, AcceptedValues.name)
+
 # Rules by model and column.
 Tests = Mapping[str, Mapping[str, Sequence[Rule]]]
 
-STANDARD_TESTS: Tests = {
-    "stg_clickstream": {"user_id": [NotNull()], "session_id": [NotNull()]},
-    "stg_orders": {
-        "order_id": [NotNull(), Unique()],
-        "current_status": [NotNull(), AcceptedValues(ORDER_STATUSES)],
-    },
-    "user_summary": {"user_id": [NotNull(), Unique()]},
-}
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -95,6 +90,29 @@ class Outcome:
     passed: bool
 
 
+def rule_named(name: str, accepted: Sequence[str] = ()) -> Rule:
+    """One of `RULE_NAMES` as a rule; `accepted` matters to accepted_values only."""
+    rules = {rule.name: rule for rule in (NotNull(), Unique(), AcceptedValues(accepted))}
+    if name not in rules:
+        raise ValueError(f"Unknown rule {name!r}; choose from {', '.join(RULE_NAMES)}.")
+    return rules[name]
+
+
+def load_tests(folder: Traversable) -> Tests:
+    """The tests in a folder's tests.toml, which has a section `[model.column]` per column.
+
+    Its lines are `not_null = true`, `unique = true` and `accepted_values = ["a", "b"]`.
+    """
+    declared = tomllib.loads((folder / "tests.toml").read_text(encoding="utf-8"))
+    return {
+        model: {
+            column: [rule_named(name, value) for name, value in rules.items() if value is not False]
+            for column, rules in columns.items()
+        }
+        for model, columns in declared.items()
+    }
+
+
 def failing_values(
     rows: DataFrame, column: str, rule: Rule, where: Column | None = None
 ) -> DataFrame:
@@ -123,17 +141,20 @@ def unmatched_values(rows: DataFrame, column: str, parents: DataFrame) -> DataFr
 
 def count_failures(tables: Mapping[str, DataFrame], tests: Tests) -> DataFrame:
     """One row per test with its failures. A column is scanned once for all its rules."""
+    if unknown := tests.keys() - tables.keys():
+        raise ValueError(f"Tests are declared for unknown models: {sorted(unknown)}")
     reports = [
         _column_report(tables[model], model, column, rules)
         for model, columns in tests.items()
         for column, rules in columns.items()
+        if rules
     ]
+    if not reports:
+        raise ValueError("No test is declared.")
     return stack(reports).withColumn("passed", F.col("failures") == 0)
 
 
-def check_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], tests: Tests = STANDARD_TESTS
-) -> Outcome:
+def check_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], tests: Tests) -> Outcome:
     """Run the tests, store their report in the warehouse and log those that fail."""
     report = warehouse.save("quality.test_report", count_failures(tables, tests))
     failed = report.where("NOT passed").select("model", "column_name", "rule", "failures").collect()
@@ -149,13 +170,13 @@ def dq_not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = order_states(export.order_events()).select(
         "order_id", "current_status", F.col("last_event_time").alias("event_time")
     )
-    failures = stack(
-        [
-            rows_with_nulls(rows, [*STANDARD_TESTS[model]]).withColumn("model", F.lit(model))
-            for model, rows in (("stg_clickstream", clicks), ("stg_orders", orders))
-        ]
-    ).select("model", "column_name", "user_id", "session_id", "order_id", "event_time")
-    return Warehouse.scratch(spark).save("quality.not_null_failures", failures)
+    failures = {
+        "stg_clickstream": rows_with_nulls(clicks, ["user_id", "session_id"]),
+        "stg_orders": rows_with_nulls(orders, ["order_id", "current_status"]),
+    }
+    both = stack([rows.withColumn("model", F.lit(model)) for model, rows in failures.items()])
+    traces = both.select("model", "column_name", "user_id", "session_id", "order_id", "event_time")
+    return Warehouse.scratch(spark).save("quality.not_null_failures", traces)
 
 
 def dq_unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Spark sessions and their settings."""
+"""Spark sessions, their settings, and running independent steps in one of them at once."""
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these; they make times print in UTC and let Spark split skewed joins
@@ -11,12 +16,23 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_MOST_STEPS_AT_ONCE = 8
+
+# How many running blocks rely on each temporary setting of each session.
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever `settings` or spark-submit specify wins over the defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    set_defaults(spark, SQL_DEFAULTS)
+    """Start a session. `settings` and spark-submit win over `SQL_DEFAULTS`.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if _is_unset(spark, name):
+            spark.conf.set(name, value)
     return spark
 
 
@@ -25,20 +41,36 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those of `defaults` that the session leaves unset, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time and return their results in order.
+
+    A job's last tasks and the commit of its files leave a cluster nearly idle, and the other
+    steps fill that gap. All steps are waited for; then the first failure, if any, is raised.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as threads:
+        running = [threads.submit(in_callers_job_group(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like `set_defaults`, but only for the duration of the block."""
-    applied = set_defaults(spark, defaults)
+    """Apply those of `defaults` that the session leaves unset, until the last such block ends."""
+    with _settings_lock:
+        used = [name for name in defaults if _blocks_using[spark, name] or _is_unset(spark, name)]
+        for name in used:
+            spark.conf.set(name, defaults[name])
+            _blocks_using[spark, name] += 1
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in used:
+                _blocks_using[spark, name] -= 1
+                if not _blocks_using[spark, name]:
+                    del _blocks_using[spark, name]
+                    spark.conf.unset(name)
+
+
+def _is_unset(spark: SparkSession, name: str) -> bool:
+    return spark.conf.get(name, None) is None

@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.session import temporary_defaults
@@ -37,11 +37,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
     if not paths:
         return []
     # Fetched as one "{path,path}" text, since thousands of single calls to the JVM take seconds.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
 
@@ -75,6 +75,10 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as Hadoop's object."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

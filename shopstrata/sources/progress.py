@@ -31,14 +31,24 @@ def unseen_commits(derived: Table, *sources: Table) -> Backlog | None:
         return None
     commits, reached = [], []
     for source, text in zip(sources, labels[-1].removeprefix(_PREFIX).split("-"), strict=True):
-        seen = int(text)
-        unseen = [commit for commit in source.live_commits() if commit.number > seen]
-        if any(c.first <= seen or c.operation == Operation.REPLACE_DAYS for c in unseen):
+        unseen = _additions_after(source, int(text))
+        if unseen is None:
             return None
         commits.append(unseen)
-        reached.append(unseen[-1].number if unseen else seen)
+        reached.append(int(text) + len(unseen))
     return Backlog(commits, _label(reached))
 
 
+def _additions_after(table: Table, seen: int) -> list[Commit] | None:
+    """The commits after number `seen`; None if any of them took rows away or has been expired.
+
+    Compactions are passed over, since the folders that they merged are still there to be read.
+    """
+    later = [commit for commit in table.history() if commit.number > seen]
+    additions = [c for c in later if c.operation in (Operation.APPEND, Operation.UPSERT)]
+    last = later[-1].number if later else seen
+    return additions if len(additions) == last - seen else None
+
+
 def _label(numbers: list[int]) -> str:
     return _PREFIX + "-".join(map(str, numbers))

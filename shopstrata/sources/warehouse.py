@@ -25,7 +25,7 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
         self._created: set[Table] = set()
         self._namespaces: set[str] = set()
-        self._attached: set[str] = set()
+        self._attached: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -56,19 +56,29 @@ class Warehouse:
             self._created.add(table)
         return table
 
-    def attach(self, spec: TableSpec, path: str) -> None:
-        """Declare Parquet files that lie elsewhere as a read-only table, without copying them."""
-        self._create_namespace(spec)
-        self.spark.sql(
-            f"CREATE TABLE {self.catalog_name(spec.name)} ({ddl(spec.columns)}) "
-            f"USING parquet LOCATION {sql_text(files.qualified(self.spark, path))}"
-        )
-        self._attached.add(spec.name)
+    def attach(self, spec: TableSpec, source: str) -> None:
+        """Use data that lies elsewhere as a read-only table, without copying it.
+
+        `source` is a path of Parquet files, or the name of a catalog table of any format.
+        """
+        if "/" in source:
+            self._create_namespace(spec)
+            name, location = self.catalog_name(spec.name), files.qualified(self.spark, source)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl(spec.columns)}) "
+                f"USING parquet LOCATION {sql_text(location)}"
+            )
+            source = name
+        self._attached[spec.name] = source
+
+    def is_attached(self, spec: TableSpec) -> bool:
+        """Whether a table belongs to someone else, and so has no commits here."""
+        return spec.name in self._attached
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of an own or attached table, read by name."""
-        if spec.name in self._attached:
-            return self.spark.table(self.catalog_name(spec.name))
+        if self.is_attached(spec):
+            return self.spark.table(self._attached[spec.name]).select(*spec.columns)
         return self.table(spec).read()
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ class Warehouse:
         return f"{self.root}/models/{model_name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
     def _writable(self, spec: TableSpec) -> Table:
-        if spec.name in self._attached:
+        if self.is_attached(spec):
             raise ValueError(f"{spec.name} is attached from outside and can only be read.")
         self._create_namespace(spec)
         return self.locate(spec)

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.operators.messages import as_text, decode, validate
-from shopstrata.operators.rows import having, stack
+from shopstrata.operators.rows import stack
 from shopstrata.schemas import CLICKS, FEEDS, OFFSET_COLUMNS, ORDERS, Feed, TableSpec
+from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import scratch_folder
 from shopstrata.sources.topics import Start, Topic, committed_positions
@@ -67,14 +69,19 @@ def start_validated_ingest(
 
     Both topics share one query, so the dead letters and the audit have a single writer.
     """
-    bronze = {feed.topic: warehouse.table(feed.bronze) for feed in FEEDS}
-    dead_letters, audit = warehouse.table(DEAD_LETTERS), warehouse.table(INGEST_AUDIT)
+    is_valid, audit = F.col("reason").isNull(), warehouse.table(INGEST_AUDIT)
+    routes = {
+        warehouse.table(CLICKS.bronze): is_valid & (F.col("topic") == CLICKS.topic),
+        warehouse.table(ORDERS.bronze): is_valid & (F.col("topic") == ORDERS.topic),
+        warehouse.table(DEAD_LETTERS): ~is_valid,
+    }
 
     def write(checked: DataFrame, batch: Batch) -> None:
-        valid = checked.where(F.col("reason").isNull())
-        for topic_name, table in bronze.items():
-            table.append(valid.where(F.col("topic") == topic_name), batch.label)
-        dead_letters.append(having(checked, "reason"), batch.label)
+        appends = [
+            partial(table.append, checked.where(belongs_there), batch.label)
+            for table, belongs_there in routes.items()
+        ]
+        side_by_side(warehouse.spark, *appends)
         counts = checked.groupBy("topic").agg(
             F.count("*").alias("rows_in"), F.count("reason").alias("rows_rejected")
         )

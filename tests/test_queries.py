@@ -2,9 +2,9 @@
 
 import pytest
 
+from shopstrata.cli.registry import export_queries
 from shopstrata.expected_sql import has_expected_sql
 from shopstrata.operators import skew
-from shopstrata.registry import export_queries
 from tests.comparison import assert_matches_sql
 
 QUERIES = export_queries()
@@ -24,7 +24,11 @@ SPLITTING_BUSY_KEYS = (
     "last_click_attribution",
     "linear_attribution",
     "order_status_history",
+    "page_depth_from_home",
+    "page_transitions",
     "search_term_report",
+    "session_summary",
+    "sessionize_by_inactivity",
     "stream_checkout_order_match",
     "top_session_paths",
 )
