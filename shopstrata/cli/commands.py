@@ -91,6 +91,11 @@ def name_argument(names: Mapping[str, Any]) -> Argument:
     return argument("name", choices=names, metavar="name", help="one of %(choices)s")
 
 
+def table_or_path(text: str) -> str:
+    """What SQL calls a catalog table, or the Parquet files at a path with a slash in it."""
+    return f"parquet.`{text}`" if "/" in text else text
+
+
 TOPIC_HELP = "kafka://host:port/name, or a folder of Parquet files"
 WAREHOUSE = argument("--warehouse", dest="root", required=True, help="the warehouse's folder")
 FEED = argument("feed_name", choices=registry.FEEDS)
@@ -99,6 +104,7 @@ TOPIC = argument("topic", help=TOPIC_HELP)
 OUTPUT = argument("--output", help="new folder for the whole result; default: print 20 rows")
 OUTSIDE_BRONZE = argument(
     "--bronze",
+    type=table_or_path,
     nargs=2,
     default=[],
     metavar=("CLICKS", "ORDERS"),

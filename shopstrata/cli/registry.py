@@ -105,11 +105,7 @@ MODELS = {
 TABLES = {
     spec.name: spec
     for spec in (
-        schemas.BRONZE_CLICKS,
-        schemas.BRONZE_ORDERS,
-        schemas.SILVER_CLICKS,
-        schemas.SILVER_ORDERS,
-        schemas.GOLD_USERS,
+        *schemas.CORE_TABLES.values(),
         ingest.DEAD_LETTERS,
         ingest.INGEST_AUDIT,
         recovery.RECOVERED,

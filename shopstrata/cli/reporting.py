@@ -60,10 +60,8 @@ def top_users(call: Call) -> None:
 
 @commands.add("sql", WAREHOUSE, argument("statement", help="a SELECT in Spark SQL"), OUTPUT)
 def run_sql(call: Call) -> None:
-    """Query the bronze, silver and gold tables by name."""
-    for spec in registry.TABLES.values():
-        if call.warehouse.locate(spec).history():
-            call.warehouse.table(spec)
+    """Query the warehouse's tables by name."""
+    call.warehouse.declare_stored_tables(registry.TABLES)
     write_or_show(call.spark.sql(call.statement), call.output)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from shopstrata.cli import registry
-from shopstrata.cli.commands import TABLE, WAREHOUSE, Call, Commands, argument, show
+from shopstrata.cli.commands import TABLE, WAREHOUSE, Call, Commands, argument, show, table_or_path
 from shopstrata.plans import maintenance
+from shopstrata.schemas import CLICK_COLUMNS, ORDER_EVENT_COLUMNS
 from shopstrata.sources.warehouse import Warehouse
 
 commands = Commands()
@@ -28,14 +28,13 @@ def migrate(call: Call) -> int:
 @commands.add(
     "import",
     WAREHOUSE,
-    *(argument(name, help="a catalog table of any format, or a path") for name in registry.FEEDS),
+    argument("clicks", type=table_or_path, help="a catalog table of any format, or a Parquet path"),
+    argument("orders", type=table_or_path, help="likewise"),
 )
 def import_tables(call: Call) -> int:
     """Make copies of existing event tables the bronze tables, and compare them row by row."""
-    clicks, orders = (
-        call.spark.read.parquet(source) if "/" in source else call.spark.table(source)
-        for source in (call.clicks, call.orders)
-    )
+    clicks = call.spark.table(call.clicks).select(*CLICK_COLUMNS)
+    orders = call.spark.table(call.orders).select(*ORDER_EVENT_COLUMNS)
     return _copy_bronze(clicks, orders, call.warehouse)
 
 

@@ -10,7 +10,7 @@ import re
 from functools import cache
 from importlib import resources
 
-_PACKAGES = ("operators", "plans", "streaming", "quality", "analytics")
+_PACKAGES = ("operators", "plans", "streaming", "quality", "analytics", "learning")
 _DEFINITION = re.compile(r"^(\w+) AS \(", re.MULTILINE)
 _READ = re.compile(r"\b(FROM|JOIN) (\w+)")
 

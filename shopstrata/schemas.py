@@ -16,13 +16,14 @@ class TableSpec:
     """A table's `namespace.name` and columns.
 
     A table with a `key` takes upserts. One with `by_day` is divided by the UTC date of its
-    event_time column.
+    event_time column. One that `is_result` is only ever replaced as a whole.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
     by_day: bool = False
+    is_result: bool = False
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,10 @@ SILVER_ORDERS = TableSpec(
     "silver.order_events", {**ORDER_COLUMNS, "origin": ORDER_ORIGIN_TYPE}, key=("order_id",)
 )
 GOLD_USERS = TableSpec("gold.user_summary", USER_SUMMARY_COLUMNS, key=("user_id",))
+CORE_TABLES = {
+    spec.name: spec
+    for spec in (BRONZE_CLICKS, BRONZE_ORDERS, SILVER_CLICKS, SILVER_ORDERS, GOLD_USERS)
+}
 
 CLICKS = Feed("clicks", "click_topic", CLICK_FIELDS, "user_id", BRONZE_CLICKS)
 ORDERS = Feed("orders", "order_topic", ORDER_FIELDS, "order_id", BRONZE_ORDERS)

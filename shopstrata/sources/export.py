@@ -45,7 +45,7 @@ class Export:
         """A scratch warehouse that has this export's files as its bronze tables."""
         warehouse = Warehouse.scratch(self.spark)
         for feed in FEEDS:
-            warehouse.attach(feed.bronze, self._path(BRONZE_NAMES[feed.name]))
+            warehouse.attach_files(feed.bronze, self._path(BRONZE_NAMES[feed.name]))
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -26,25 +26,38 @@ def progress_label(*sources: Table) -> str:
 
 def unseen_commits(derived: Table, *sources: Table) -> Backlog | None:
     """What `derived` lacks, or None if only a full refresh can bring it up to date."""
-    labels = [commit.label for commit in derived.history() if commit.label.startswith(_PREFIX)]
-    if not labels:
+    progress = _progress(derived)
+    if progress is None:
         return None
     commits, reached = [], []
-    for source, text in zip(sources, labels[-1].removeprefix(_PREFIX).split("-"), strict=True):
-        unseen = _additions_after(source, int(text))
+    for source, seen in zip(sources, progress, strict=True):
+        unseen = _additions_after(source, seen)
         if unseen is None:
             return None
         commits.append(unseen)
-        reached.append(int(text) + len(unseen))
+        reached.append(seen + len(unseen))
     return Backlog(commits, _label(reached))
 
 
+def _progress(derived: Table) -> list[int] | None:
+    """The commit of each source that a table has reached; None if it was filled another way."""
+    for commit in reversed(derived.history()):
+        if commit.label.startswith(_PREFIX):
+            return [int(number) for number in commit.label.removeprefix(_PREFIX).split("-")]
+        if commit.operation == Operation.REPLACE:
+            break
+    return None
+
+
 def _additions_after(table: Table, seen: int) -> list[Commit] | None:
     """The commits after number `seen`; None if any of them took rows away or has been expired.
 
     Compactions are passed over, since the folders that they merged are still there to be read.
+    Only a keyed table loses something to one: the versions that unseen commits took the place of.
     """
     later = [commit for commit in table.history() if commit.number > seen]
+    if table.spec.key and any(commit.first <= seen for commit in later):
+        return None
     additions = [c for c in later if c.operation in (Operation.APPEND, Operation.UPSERT)]
     last = later[-1].number if later else seen
     return additions if len(additions) == last - seen else None

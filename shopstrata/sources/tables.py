@@ -48,12 +48,7 @@ class Table:
     def create(self) -> None:
         """Put the table into the catalog if it is missing, with whatever its folder holds."""
         if not self._is_declared():
-            location = sql_text(self.location)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({ddl(self._stored_columns)}) "
-                f"USING parquet PARTITIONED BY ({ddl(self._partition_columns)}) "
-                f"LOCATION {location} TBLPROPERTIES ('{_OWNER_PROPERTY}' = {location})"
-            )
+            self._declare(self.location, f"PARTITIONED BY ({ddl(self._partition_columns)})")
         self._published = None
         self.sync()
 
@@ -132,6 +127,13 @@ class Table:
         reader = self.spark.read.schema(ddl(self.spec.columns))
         return reader.parquet(*folders, recursiveFileLookup=True)
 
+    def _declare(self, folder: str, partitioning: str = "") -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({ddl(self._stored_columns)}) "
+            f"USING parquet {partitioning} LOCATION {sql_text(folder)} "
+            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = {sql_text(self.location)})"
+        )
+
     def _is_declared(self) -> bool:
         """Whether the catalog has this table. Someone else's table of that name is an error."""
         if not self.spark.catalog.tableExists(self._stored_name):
@@ -189,6 +191,31 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(fresh)}")
 
 
+class ResultTable(Table):
+    """A report or model that is only ever replaced as a whole, possibly with other columns.
+
+    The catalog points straight at its newest folder, so it has no commit_id column.
+    """
+
+    def create(self) -> None:
+        self.sync()
+
+    def recreate(self, rows: DataFrame) -> Commit:
+        # Someone else's table of this name must be noticed before anything is written.
+        self._is_declared()
+        return self.replace(rows)
+
+    def _publish(self, live: Sequence[Commit]) -> None:
+        folder = live[-1].path
+        if not self._is_declared():
+            self._declare(folder)
+        elif self.spark.table(self.name).dtypes == list(self.spec.columns.items()):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._declare(folder)
+
+
 class DailyTable(Table):
     """A table divided by the UTC date of event_time, whose days can be replaced on their own.
 

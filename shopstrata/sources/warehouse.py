@@ -1,14 +1,17 @@
 """A warehouse: one folder with the tables, stream checkpoints and fitted models of a shop."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.schemas import TableSpec, ddl
+from shopstrata.schemas import CORE_TABLES, TableSpec, ddl
 from shopstrata.sources import files
+from shopstrata.sources.commits import History
 from shopstrata.sources.scratch import scratch_folder
-from shopstrata.sources.tables import DailyTable, KeyedTable, Table, sql_text
+from shopstrata.sources.tables import DailyTable, KeyedTable, ResultTable, Table, sql_text
 
 
 class Warehouse:
@@ -40,9 +43,8 @@ class Warehouse:
         """A handle on a table's files that leaves the catalog alone."""
         table = self._tables.get(spec.name)
         if table is None or table.spec != spec:
-            kind = KeyedTable if spec.key else DailyTable if spec.by_day else Table
-            location = f"{self.root}/{spec.name.replace('.', '/')}"
-            table = kind(self.spark, spec, self.catalog_name(spec.name), location)
+            kind = _table_kind(spec)
+            table = kind(self.spark, spec, self.catalog_name(spec.name), self._location(spec.name))
             self._tables[spec.name] = table
         return table
 
@@ -56,20 +58,29 @@ class Warehouse:
             self._created.add(table)
         return table
 
-    def attach(self, spec: TableSpec, source: str) -> None:
-        """Use data that lies elsewhere as a read-only table, without copying it.
+    def declare_stored_tables(self, known: Mapping[str, TableSpec]) -> None:
+        """Show the catalog every table in the folder, as a session without a metastore needs.
 
-        `source` is a path of Parquet files, or the name of a catalog table of any format.
+        Tables that are not `known` are saved results, whose files tell their columns.
         """
-        if "/" in source:
-            self._create_namespace(spec)
-            name, location = self.catalog_name(spec.name), files.qualified(self.spark, source)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({ddl(spec.columns)}) "
-                f"USING parquet LOCATION {sql_text(location)}"
-            )
-            source = name
-        self._attached[spec.name] = source
+        for namespace in files.children(self.spark, self.root):
+            for table_name in files.children(self.spark, f"{self.root}/{namespace}"):
+                name = f"{namespace}.{table_name}"
+                if written := History(self.spark, self._location(name)).read():
+                    self.table(known.get(name) or self._spec_of_files(name, written[-1].path))
+
+    def attach(self, spec: TableSpec, catalog_table: str) -> None:
+        """Read someone else's catalog table, of any format, in place of an own one."""
+        self._attached[spec.name] = catalog_table
+
+    def attach_files(self, spec: TableSpec, path: str) -> None:
+        """Declare Parquet files that lie elsewhere under a table's name, without copying them."""
+        self._create_namespace(spec)
+        self.spark.sql(
+            f"CREATE TABLE {self.catalog_name(spec.name)} ({ddl(spec.columns)}) "
+            f"USING parquet LOCATION {sql_text(files.qualified(self.spark, path))}"
+        )
+        self.attach(spec, self.catalog_name(spec.name))
 
     def is_attached(self, spec: TableSpec) -> bool:
         """Whether a table belongs to someone else, and so has no commits here."""
@@ -82,8 +93,12 @@ class Warehouse:
         return self.table(spec).read()
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a result as the table `name`, in place of any old one, and read it back."""
-        table = self._writable(TableSpec(name, dict(rows.dtypes)))
+        """Store a result as the table `name`, in place of any old one, and read it back.
+
+        A core table keeps its layout, so the jobs can go on with what a SQL model has stored.
+        """
+        layout = CORE_TABLES.get(name, TableSpec(name, {}, is_result=True))
+        table = self._writable(replace(layout, columns=dict(rows.dtypes)))
         table.recreate(rows)
         return table.read()
 
@@ -95,6 +110,12 @@ class Warehouse:
         """An unused folder for a fitted model; folders of one model sort by time."""
         return f"{self.root}/models/{model_name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
 
+    def _location(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/', 1)}"
+
+    def _spec_of_files(self, name: str, folder: str) -> TableSpec:
+        return TableSpec(name, dict(self.spark.read.parquet(folder).dtypes), is_result=True)
+
     def _writable(self, spec: TableSpec) -> Table:
         if self.is_attached(spec):
             raise ValueError(f"{spec.name} is attached from outside and can only be read.")
@@ -109,3 +130,11 @@ class Warehouse:
                 f"LOCATION {sql_text(f'{self.root}/{namespace}')}"
             )
             self._namespaces.add(namespace)
+
+
+def _table_kind(spec: TableSpec) -> type[Table]:
+    if spec.is_result:
+        return ResultTable
+    if spec.key:
+        return KeyedTable
+    return DailyTable if spec.by_day else Table

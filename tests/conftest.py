@@ -6,23 +6,36 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS
 from shopstrata.sources.export import Export
 from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 from tests import awkward_shop
 from tests.helpers import STOPPED
 
+# Thousands of tiny jobs spend their time on compiling code and creating files, not on rows.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **FOR_TINY_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A half-hour offset with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -56,6 +69,30 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"), prefix=f"test_{uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def filled(warehouse, awkward) -> Warehouse:
+    """The test's warehouse with the awkward shop's events in its bronze tables."""
+    warehouse.table(BRONZE_CLICKS).append(awkward.click_events())
+    warehouse.table(BRONZE_ORDERS).append(awkward.order_events())
+    return warehouse
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Call with a table's spec to make the running job stop ahead of its next write there."""
+    armed = []
+    write_commit = Table._write_commit
+
+    def stop_or_write(table, rows, folder):
+        if table.spec in armed:
+            armed.clear()
+            raise RuntimeError(STOPPED)
+        return write_commit(table, rows, folder)
+
+    monkeypatch.setattr(Table, "_write_commit", stop_or_write)
+    return armed.append
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """Call with n to make the running job stop once its nth next write has reached the disk."""

@@ -3,7 +3,9 @@
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from shopstrata.schemas import Feed
+from pyspark.sql import DataFrame
+
+from shopstrata.schemas import Feed, ddl
 from shopstrata.sources.topics import FolderTopic
 from shopstrata.sources.warehouse import Warehouse
 from tests import awkward_shop
@@ -16,6 +18,12 @@ def at(minutes: float) -> datetime:
     return datetime(2026, 5, 10, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
+def events_frame(spark, feed: Feed, *events: dict) -> DataFrame:
+    """Bronze rows of a feed; the columns that an event doesn't name are null."""
+    values = [tuple(map(event.get, feed.bronze.columns)) for event in events]
+    return spark.createDataFrame(values, ddl(feed.bronze.columns)).coalesce(1)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a restarted job finds it, remembering nothing."""
     return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)

@@ -156,8 +156,9 @@ def test_a_table_of_the_same_name_from_elsewhere_is_never_touched(spark, warehou
     assert spark.table(warehouse.catalog_name("test.managed")).count() == 3
 
 
-def test_a_saved_result_may_change_its_columns(spark, warehouse):
-    warehouse.save("test.result", spark.range(1))
+def test_a_saved_result_replaces_the_old_one_and_may_change_its_columns(spark, warehouse):
+    for number in (1, 2):
+        assert rows(warehouse.save("test.result", spark.range(number, number + 1))) == [(number,)]
     assert rows(warehouse.save("test.result", spark.sql("SELECT 'a' AS x, 1 AS y"))) == [("a", 1)]
 
 
