@@ -16,11 +16,12 @@ from shopstrata.operators.ordered import (
 from shopstrata.operators.rows import having
 from shopstrata.operators.skew import per_key
 from shopstrata.sources.export import Export
+from shopstrata.sources.scratch import materialize
 
 
 def transitions(click_events: DataFrame) -> DataFrame:
     """Per pair of pages: moves, sessions, the share of the first page's moves and the stay."""
-    pairs = (
+    pairs = materialize(
         per_key(click_events, "session_id", _moves_per_session)
         .groupBy("from_page", "to_page")
         .agg(
@@ -46,7 +47,7 @@ def common_paths(click_events: DataFrame, count: int = 50) -> DataFrame:
 
 def daily_top_pages(click_events: DataFrame, count: int = 10) -> DataFrame:
     """Each UTC day's `count` most clicked pages, with their users and share of the day's clicks."""
-    pages = (
+    pages = materialize(
         distinct_clicks(click_events, "page", "event_time")
         .groupBy(utc_day("event_time").alias("day"), "page")
         .agg(F.count("*").alias("click_count"), F.count_distinct("user_id").alias("users"))

@@ -9,6 +9,9 @@ from shopstrata.schemas import Columns, ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "_end_of_message"
+# A string without escapes that is not a key. Its first character can follow no closing quote, so
+# in valid JSON the pattern never matches the stretch between two strings.
+_PLAIN_STRING_VALUE = r'"[\w/][^"\\\x00-\x1f]*+"(?=[,}\]])'
 
 
 def json_object(value: Column, fields: Columns) -> Column:
@@ -30,6 +33,16 @@ def json_members(value: Column) -> Column:
     return _let(_whole_object(value, "map<string,variant>"), last_of_each_key)
 
 
+def json_outline(value: Column) -> Column:
+    """The bytes with plain string values emptied; null unless they are UTF-8.
+
+    An outline has the same members and types as its value, and is valid JSON only if that is.
+    Millions of messages share a few outlines, so these are much cheaper to take apart.
+    """
+    text = F.try_validate_utf8(value.cast("string"))
+    return F.regexp_replace(text, _PLAIN_STRING_VALUE, '""').cast("binary")
+
+
 def json_type(variant: Column) -> Column:
     """Name a variant's JSON type: string, number, boolean, array, object or null."""
     sql_type = F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1))

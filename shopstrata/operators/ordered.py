@@ -76,6 +76,16 @@ def running_max(value: Column | str) -> Measure:
     )
 
 
+def running_min(value: Column | str) -> Measure:
+    """The smallest non-null value up to this row, rows that tie with it included."""
+    return Measure(
+        within=F.min(value).over,
+        summary=lambda position: F.min(value),
+        carry=lambda summary, chunks: F.min(summary).over(_earlier(chunks)),
+        combine=F.least,
+    )
+
+
 def key_total(value: Column | str) -> Measure:
     """The sum over all rows of the key."""
     return Measure(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import shifted
-from shopstrata.operators.ordered import in_order, in_time_order, running_max, running_sum
+from shopstrata.operators.ordered import in_order, in_time_order, running_min, running_sum
 from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import Busy
 
@@ -42,22 +42,21 @@ def latest_before(
     nulls last.
     """
     preference = [part for name in take for part in (F.col(name).isNull(), F.col(name))]
-    instants = (
-        having(events, key, "event_time")
-        .groupBy(key, "event_time")
-        .agg(F.min(F.struct(*preference)).alias("best"))
-        .select(
-            key,
-            F.col("event_time").alias("at"),
-            F.struct("event_time", *(f"best.{name}" for name in take)).alias("event"),
-        )
-    )
-    probes = having(rows, key, time).select(
-        key, F.col(time).alias("at"), F.struct(*rows.columns).alias("row")
-    )
-    swept = in_time_order(stack([instants, probes]), key, ["at"], busy, latest=running_max("event"))
+    # Of two such structs, the smaller is the later event or else the preferred one.
+    ranked = F.struct(-F.unix_micros("event_time"), *preference, "event_time").alias("event")
+    candidates = having(events, key, "event_time").select(key, "event_time", *take)
+    if busy is not False:
+        # Copies share an instant, so no cut along the time could spread a large group of them.
+        is_busy = F.lit(busy)
+        candidates = stack([candidates.where(~is_busy), candidates.where(is_busy).distinct()])
+    sides = [
+        candidates.select(key, F.col("event_time").alias("at"), ranked),
+        having(rows, key, time).select(key, F.col(time).alias("at"), F.struct("*").alias("row")),
+    ]
+    swept = in_time_order(stack(sides), key, ["at"], busy, latest=running_min("event"))
     in_reach = F.col("latest.event_time") >= shifted("at", -reach)
-    matched = having(swept, "row").select("row.*", F.when(in_reach, F.col("latest")).alias("match"))
+    match = F.struct(*(f"latest.{name}" for name in ("event_time", *take)))
+    matched = having(swept, "row").select("row.*", F.when(in_reach, match).alias("match"))
     return stack([matched, rows.where(F.col(key).isNull() | F.col(time).isNull())])
 
 

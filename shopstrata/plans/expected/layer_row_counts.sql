@@ -1,13 +1,15 @@
+WITH
+tables AS (
+    SELECT 'bronze.clickstream_events' AS table_name,
+        array(SELECT user_id FROM bronze_clickstream) AS ids
+    UNION ALL SELECT 'bronze.order_events', array(SELECT user_id FROM bronze_order_events)
+    UNION ALL SELECT 'silver.clickstream_events', array(SELECT user_id FROM distinct_clicks)
+    UNION ALL SELECT 'silver.order_events', array(SELECT user_id FROM order_states)
+    UNION ALL SELECT 'gold.user_summary', array(SELECT user_id FROM user_totals)
+)
 SELECT
     table_name,
-    count(*) AS row_count,
-    count(DISTINCT user_id) AS users,
-    count(*) - count(user_id) AS rows_without_user
-FROM (
-    SELECT 'bronze.clickstream_events' AS table_name, user_id FROM bronze_clickstream
-    UNION ALL SELECT 'bronze.order_events', user_id FROM bronze_order_events
-    UNION ALL SELECT 'silver.clickstream_events', user_id FROM distinct_clicks
-    UNION ALL SELECT 'silver.order_events', user_id FROM order_states
-    UNION ALL SELECT 'gold.user_summary', user_id FROM user_totals
-)
-GROUP BY ALL
+    len(ids) AS row_count,
+    len(list_distinct(ids)) AS users,
+    len(ids) - list_count(ids) AS rows_without_user
+FROM tables

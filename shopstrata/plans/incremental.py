@@ -21,7 +21,6 @@ from shopstrata.plans.refresh import refresh_clicks, refresh_orders, refresh_sum
 from shopstrata.schemas import (
     BRONZE_CLICKS,
     BRONZE_ORDERS,
-    CLICK_FIELDS,
     CLICKS,
     GOLD_USERS,
     ORDER_COLUMNS,
@@ -46,8 +45,7 @@ def merge_clicks(warehouse: Warehouse, click_events: DataFrame, label: str = "")
     """Append to silver each of these clicks that it lacks. The events are read more than once."""
     silver = warehouse.table(SILVER_CLICKS)
     nearby = silver.read().where(_sent_on_same_dates(click_events))
-    fresh = unseen_clicks(click_events, nearby)
-    return silver.append(fresh.sortWithinPartitions("timestamp"), label)
+    return silver.append(unseen_clicks(click_events, nearby), label)
 
 
 def upsert_orders(warehouse: Warehouse, order_events: DataFrame, label: str = "") -> Commit:

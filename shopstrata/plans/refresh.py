@@ -36,12 +36,7 @@ class RowCounts(NamedTuple):
 
 def refresh_clicks(warehouse: Warehouse) -> RowCounts:
     """Replace the silver clicks by the bronze ones without repeats."""
-
-    def clean(events: DataFrame) -> DataFrame:
-        # Sorted files let later merges skip the days that they don't concern.
-        return distinct_clicks(events).sortWithinPartitions("timestamp")
-
-    return _refresh(warehouse, BRONZE_CLICKS, SILVER_CLICKS, clean)
+    return _refresh(warehouse, BRONZE_CLICKS, SILVER_CLICKS, distinct_clicks)
 
 
 def refresh_orders(warehouse: Warehouse) -> RowCounts:

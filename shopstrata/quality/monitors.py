@@ -12,6 +12,7 @@ from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.rows import having, stack
 from shopstrata.schemas import CLICK_COLUMNS, CLICKS, ORDERS
 from shopstrata.sources.export import BRONZE_NAMES, Export
+from shopstrata.sources.scratch import materialize
 
 _HOURS_PER_DAY = 24
 
@@ -85,13 +86,18 @@ def bursting_users(
 ) -> DataFrame:
     """The users who made `limit` or more clicks within one `period`, with their worst burst.
 
-    Each user's time is cut into chunks. A click that is within one period of the next chunk is
-    also sent there, so every chunk can count its own bursts.
+    A burst touches at most two slots of one period, so one of them holds half of it. Only users
+    with such a slot are looked at closely. Their time is cut into chunks, and a click within one
+    period of the next chunk is also sent there, so every chunk can count its own bursts.
     """
+    timed = having(click_events, "user_id", "event_time")
+    slots = timed.groupBy("user_id", time_slot("event_time", period)).count()
+    suspects = materialize(slots.where(F.col("count") * 2 >= limit).select("user_id").distinct())
+
     chunk_length = 60 * period
     own_chunk = time_slot("event_time", chunk_length)
     reached_chunk = time_slot(shifted("event_time", period), chunk_length)
-    clicks = distinct_clicks(click_events, "user_id", "event_time").select(
+    clicks = distinct_clicks(timed.join(suspects, "user_id", "left_semi")).select(
         "user_id", "event_time", F.explode(F.sequence(own_chunk, reached_chunk)).alias("chunk")
     )
     # Spark recounts a sliding frame for every row; two growing frames take one pass each.

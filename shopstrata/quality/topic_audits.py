@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.json_values import json_members, json_type
+from shopstrata.functions.json_values import json_members, json_outline, json_type
 from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.times import seconds_between, utc_day
 from shopstrata.operators.messages import decode, valid_events
@@ -92,14 +92,19 @@ def lateness(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def field_usage(messages: DataFrame, feed: Feed) -> DataFrame:
     """The top-level fields and JSON types that senders use, and whether the feed declares them."""
-    members = messages.select("broker_time", F.inline(json_members(F.col("value"))))
-    usage = members.groupBy(
-        F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")
-    ).agg(
+    outlines = messages.groupBy(json_outline(F.col("value")).alias("outline")).agg(
         F.count("*").alias("messages"),
         F.min("broker_time").alias("first_seen"),
         F.max("broker_time").alias("last_seen"),
     )
+    members = outlines.select("*", F.inline(json_members(F.col("outline"))))
+    usage = members.groupBy(
+        F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")
+    ).agg(
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     declared = [
         F.array(F.lit(name), F.lit(allowed))
         for name, sql_type in feed.fields.items()

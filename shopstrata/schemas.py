@@ -16,7 +16,8 @@ class TableSpec:
     """A table's `namespace.name` and columns.
 
     A table with a `key` takes upserts. One with `by_day` is divided by the UTC date of its
-    event_time column. One that `is_result` is only ever replaced as a whole.
+    event_time column. One that `is_result` is only ever replaced as a whole. Files that are
+    `sorted_by` a column let filters on it skip most of their rows.
     """
 
     name: str
@@ -24,6 +25,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     by_day: bool = False
     is_result: bool = False
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ USER_SUMMARY_COLUMNS = {
 
 BRONZE_CLICKS = TableSpec("bronze.clickstream_events", CLICK_COLUMNS, by_day=True)
 BRONZE_ORDERS = TableSpec("bronze.order_events", ORDER_EVENT_COLUMNS)
-SILVER_CLICKS = TableSpec("silver.clickstream_events", CLICK_COLUMNS)
+SILVER_CLICKS = TableSpec("silver.clickstream_events", CLICK_COLUMNS, sorted_by="timestamp")
 SILVER_ORDERS = TableSpec(
     "silver.order_events", {**ORDER_COLUMNS, "origin": ORDER_ORIGIN_TYPE}, key=("order_id",)
 )

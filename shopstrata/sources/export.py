@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata import schemas
 from shopstrata.schemas import CLICKS, FEEDS, ORDERS, Columns, Feed, ddl
+from shopstrata.sources import files
 from shopstrata.sources.topics import FolderTopic
 from shopstrata.sources.warehouse import Warehouse
 
@@ -52,4 +53,4 @@ class Export:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, columns: Columns) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(self._path(name))
+        return files.read_parquet(self.spark, ddl(columns), self._path(name))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopstrata.session import temporary_defaults
 
@@ -61,6 +62,13 @@ def usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(summary.getFileCount() - 1, summary.getLength())
 
 
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, *paths: str, **options: bool
+) -> DataFrame:
+    """Read files or folders. Brackets and stars in `paths` stand for themselves."""
+    return spark.read.schema(schema).parquet(*map(glob_escape, paths), **options)
+
+
 def write_parquet(rows: DataFrame, folder: str, *partition_columns: str) -> None:
     """Write a new folder of Parquet files; fails if the folder exists."""
     with temporary_defaults(rows.sparkSession, _PARQUET_DEFAULTS):

@@ -50,7 +50,7 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 
 def _through_folder(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     files.write_parquet(rows, folder)
-    return reader.read.schema(rows.schema).parquet(folder)
+    return files.read_parquet(reader, rows.schema, folder)
 
 
 def _configured_root(spark: SparkSession) -> str | None:

@@ -124,8 +124,8 @@ class Table:
         return self._read_folders([commit.path for commit in written])
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.columns))
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        schema = ddl(self.spec.columns)
+        return files.read_parquet(self.spark, schema, *folders, recursiveFileLookup=True)
 
     def _declare(self, folder: str, partitioning: str = "") -> None:
         self.spark.sql(
@@ -161,7 +161,8 @@ class Table:
         raise RuntimeError(f"{self.name} needs an output committer that writes _SUCCESS markers.")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        files.write_parquet(self._conform(rows), path)
+        stored, order = self._conform(rows), self.spec.sorted_by
+        files.write_parquet(stored.sortWithinPartitions(order) if order else stored, path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = self._stored_columns.items()
@@ -171,7 +172,12 @@ class Table:
         return self.rows_of(*run)
 
     def _pack(self, rows: DataFrame, file_count: int) -> DataFrame:
-        return rows.repartition(file_count)
+        """Give each file its own stretch of time, where rows have one, so filters can skip it."""
+        time = self.spec.sorted_by or "event_time"
+        if time not in rows.columns:
+            return rows.repartition(file_count)
+        # The row id spreads rows that share a time, such as all those without one.
+        return rows.repartitionByRange(file_count, time, F.monotonically_increasing_id())
 
     def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
         """The folder of each partition, under the name that SHOW PARTITIONS gives it."""
@@ -238,10 +244,6 @@ class DailyTable(Table):
         dated = self._conform(rows).withColumn("day", utc_day("event_time"))
         files.write_parquet(dated, path, "day")
 
-    def _pack(self, rows: DataFrame, file_count: int) -> DataFrame:
-        # The row id spreads rows that share a time, such as all those without one.
-        return rows.repartitionByRange(file_count, "event_time", F.monotonically_increasing_id())
-
     def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
         kept: list[tuple[Commit, str]] = []
         for commit in live:

@@ -55,7 +55,7 @@ class Topic(ABC):
                 return self.stream()
             saved = f"{folder}/{uuid4().hex}"
             files.write_parquet(positions.select(*_POSITION_COLUMNS), saved)
-        starts = self.spark.read.schema(ddl(_POSITION_COLUMNS)).parquet(saved)
+        starts = files.read_parquet(self.spark, ddl(_POSITION_COLUMNS), saved)
         return (
             self.stream()
             .join(starts, "partition_id", "left")
@@ -76,7 +76,7 @@ class FolderTopic(Topic):
     batch_bytes: int = 4 * 2**30
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return files.read_parquet(self.spark, ddl(MESSAGE_COLUMNS), self.path)
 
     def stream(self) -> DataFrame:
         # The file source refuses the path of a single file, but takes a glob that matches one.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.operators.messages import as_text, decode, validate
 from shopstrata.operators.rows import stack
-from shopstrata.schemas import CLICKS, FEEDS, OFFSET_COLUMNS, ORDERS, Feed, TableSpec
+from shopstrata.schemas import CLICKS, OFFSET_COLUMNS, ORDERS, Feed, TableSpec
 from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import scratch_folder

@@ -1,11 +1,13 @@
 """Column expressions, on values made up for the test, many of them broken on purpose."""
 
+import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.functions.json_values import json_members, json_object, json_type
+from shopstrata.functions.json_values import json_members, json_object, json_outline, json_type
 from shopstrata.functions.numbers import magnitude_band, money_sum, to_cents
 from shopstrata.functions.shop import is_allowed_step, search_term, sku_of_page
 from shopstrata.functions.times import parse_instant, utc_day, utc_week
@@ -78,6 +80,27 @@ def test_members_have_json_types_and_a_repeated_name_keeps_its_last(check):
     check(described, "binary", cases)
 
 
+def test_an_outline_has_the_members_and_types_of_its_value_or_is_just_as_broken(spark):
+    rng = random.Random(5)
+
+    def text() -> str:
+        return "".join(rng.choices('aa1/,:}] "\\é', k=rng.randrange(4)))
+
+    def message() -> bytes:
+        members = {text(): rng.choice([text(), [text(), 1], {text(): text()}]) for _ in range(3)}
+        whole = json.dumps(members, separators=rng.choice([None, (",", ":")]))
+        cut = rng.randrange(2 * len(whole))
+        return (whole[:cut] + rng.choice(["", "", '"', "a", "\n"]) + whole[cut + 1 :]).encode()
+
+    def described(value):
+        return F.transform(json_members(value), lambda m: F.concat(m.key, json_type(m.value)))
+
+    values = spark.createDataFrame([(message(),) for _ in range(3000)], "value binary")
+    outline = json_outline(values.value)
+    assert values.where(described(values.value).isNotNull() & (outline != values.value)).count()
+    assert rows(values.where(~described(outline).eqNullSafe(described(values.value)))) == []
+
+
 def test_instants_are_read_strictly_and_in_utc(check):
     moment = datetime(2026, 3, 8, 5, 45, tzinfo=UTC)
     cases = {

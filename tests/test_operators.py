@@ -41,6 +41,7 @@ def test_in_order_equals_the_plain_window(spark, busy):
         after=ordered.following("value"),
         so_far=ordered.running_sum("value"),
         highest=ordered.running_max("value"),
+        lowest=ordered.running_min("value"),
         total=ordered.key_total("value"),
     )
     by_n = Window.partitionBy("key").orderBy("n")
@@ -50,6 +51,7 @@ def test_in_order_equals_the_plain_window(spark, busy):
         F.lead(F.struct("value")).over(by_n),
         F.zeroifnull(F.sum("value").over(by_n)),
         F.max("value").over(by_n),
+        F.min("value").over(by_n),
         F.sum("value").over(Window.partitionBy("key")),
     )
     assert rows(found) == rows(wanted.toDF(*found.columns))
@@ -57,14 +59,14 @@ def test_in_order_equals_the_plain_window(spark, busy):
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    frame = spark.range(150_000).select(key.alias("key"), F.timestamp_seconds("id").alias("at"))
+    frame = spark.range(1_200_000).select(key.alias("key"), F.timestamp_seconds("id").alias("at"))
     numbered = ordered.in_time_order(
         frame, "key", ["at"], skew.busy_keys("key", frame), n=ordered.running_sum(F.lit(1))
     )
     hot = numbered.withColumn("task", F.spark_partition_id()).where("key = -1")
     tasks = hot.groupBy("task").agg(F.count("*").alias("size"), F.max("n").alias("n")).collect()
-    assert max(task.n for task in tasks) == 50_000
-    assert max(task.size for task in tasks) < 40_000
+    assert max(task.n for task in tasks) == 400_000
+    assert max(task.size for task in tasks) < 200_000
 
 
 def test_all_keys_are_split_if_too_many_are_too_large(spark, monkeypatch):

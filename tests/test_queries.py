@@ -1,11 +1,16 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from pathlib import Path
+
 import pytest
 
 from shopstrata.cli.registry import export_queries
-from shopstrata.expected_sql import has_expected_sql
+from shopstrata.expected_sql import expected_sql, has_expected_sql
 from shopstrata.operators import skew
-from tests.comparison import assert_matches_sql
+from tests import awkward_shop
+from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_result
 
 QUERIES = export_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_expected_sql(name)]
@@ -34,16 +39,45 @@ SPLITTING_BUSY_KEYS = (
 )
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_rows_give_what_sql_gives(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert assert_matches_sql(result, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def shops(awkward_dir, exports, tmp_path_factory) -> dict[str, str]:
+    empty = awkward_shop.write_export(tmp_path_factory.mktemp("empty"), {})
+    return {"awkward": awkward_dir, "empty": empty, "sf0.01": str(exports / "sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, shops):
+    """The future result of each selected case. A small query alone leaves most cores idle."""
+
+    def run(name: str, shop: str):
+        return QUERIES[name](spark, shops[shop]).toArrow()
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["shop"]) for test in tests]
+    threads = ThreadPoolExecutor(5)
+    yield {case: threads.submit(run, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "shop"),
+    [*product(STATED_IN_SQL, ["awkward", "empty"]), *product(MAIN_FLOW, ["sf0.01"])],
+)
+def test_a_query_gives_what_its_sql_gives(results, shops, name, shop):
+    wanted = duckdb_result(expected_sql(name), shops[shop])
+    assert_same_rows(results[name, shop].result(), wanted)
+    assert wanted.num_rows > 0 or shop == "empty"
+
+
+@pytest.mark.parametrize("shop", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
+def test_estimates_and_models_of_an_empty_shop_are_empty(results, name, shop):
+    assert results[name, shop].result().num_rows == 0
 
 
-@pytest.mark.parametrize("name", MAIN_FLOW)
-def test_export_gives_what_sql_gives(spark, exports, name):
-    data_dir = str(exports / "sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir) > 0
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listed] == []
 
 
 @pytest.mark.parametrize("name", SPLITTING_BUSY_KEYS)
