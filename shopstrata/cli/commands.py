@@ -22,6 +22,10 @@ class Call(Namespace):
 
     spark: SparkSession
     warehouse: Warehouse
+    # For the commands that don't have these arguments.
+    root: str | None = None
+    bronze: Sequence[str] = ()
+    batch_size: int | None = None
 
     @property
     def feed(self) -> Feed:
@@ -35,11 +39,11 @@ class Call(Namespace):
 
     def open(self, address: str) -> Topic:
         """The topic at an address given on the command line."""
-        return open_topic(self.spark, address)
+        return open_topic(self.spark, address, self.batch_size)
 
     def read_offsets(self, path: str) -> DataFrame:
         """A reader's log of the offset ranges that its micro-batches took."""
-        return self.spark.read.schema(ddl(OFFSET_COLUMNS)).parquet(path)
+        return files.read_parquet(self.spark, ddl(OFFSET_COLUMNS), path)
 
     def bronze_events(self) -> dict[str, DataFrame]:
         """Both bronze tables, under the parameter names that jobs have for them."""
@@ -106,7 +110,6 @@ OUTSIDE_BRONZE = argument(
     "--bronze",
     type=table_or_path,
     nargs=2,
-    default=[],
     metavar=("CLICKS", "ORDERS"),
     help="catalog tables of any format, or Parquet paths, to read in place of the bronze tables",
 )

@@ -22,17 +22,20 @@ from shopstrata.streaming import ingest
 commands = Commands()
 
 START = argument("--start", choices=("earliest", "latest"), default="earliest")
-EVERY = argument("--every", help="run until stopped, e.g. '30 seconds'; default: until caught up")
+PACE = (
+    argument("--every", help="run until stopped, e.g. '30 seconds'; default: until caught up"),
+    argument("--batch-size", type=int, help="most Kafka messages or file bytes per micro-batch"),
+)
 
 
-@commands.add("ingest", WAREHOUSE, FEED, TOPIC, START, EVERY)
+@commands.add("ingest", WAREHOUSE, FEED, TOPIC, START, *PACE)
 def ingest_topic(call: Call) -> None:
     """Stream a topic into its bronze table."""
     topic = call.open(call.topic)
     ingest.start_ingest(call.warehouse, call.feed, topic, call.start, call.every).awaitTermination()
 
 
-@commands.add("resume", WAREHOUSE, FEED, TOPIC, argument("offsets", help="its offset log"), EVERY)
+@commands.add("resume", WAREHOUSE, FEED, TOPIC, argument("offsets", help="its offset log"), *PACE)
 def resume(call: Call) -> None:
     """Take a topic over from a stopped reader, at its committed offsets."""
     topic, offsets = call.open(call.topic), call.read_offsets(call.offsets)
@@ -47,7 +50,7 @@ def resume(call: Call) -> None:
     argument("--sink", default="console", help="any streaming sink of Spark"),
     settings_argument("--option", "an option of the sink"),
     START,
-    EVERY,
+    *PACE,
 )
 def tail(call: Call) -> None:
     """Show a topic's raw keys and values as text."""
@@ -61,7 +64,7 @@ def tail(call: Call) -> None:
     WAREHOUSE,
     name_argument(registry.STREAMS),
     *(argument(f"--{name}", help=TOPIC_HELP) for name in registry.FEEDS),
-    EVERY,
+    *PACE,
 )
 def stream(call: Call) -> None:
     """Keep tables current straight from the topics."""

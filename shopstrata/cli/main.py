@@ -23,7 +23,6 @@ _PREFIX = argument("--prefix", default="", help="prefix of the warehouse's catal
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="shopstrata", description=__doc__)
-    parser.set_defaults(root=None, bronze=[])
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for module in (landing, building, reporting, upkeep):
         for name, (handler, arguments) in module.commands.declared.items():

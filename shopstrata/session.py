@@ -16,6 +16,11 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# No web page, and no recording of where in Python each column expression was written.
+_STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _MOST_STEPS_AT_ONCE = 8
 
 # How many running blocks rely on each temporary setting of each session.
@@ -28,8 +33,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
     Spark's web page stays off unless `settings` turn it on.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    startup = {**_STARTUP_DEFAULTS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if _is_unset(spark, name):
             spark.conf.set(name, value)

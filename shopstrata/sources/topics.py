@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
+from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,14 +142,19 @@ class KafkaTopic(Topic):
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at `address`."""
+def open_topic(spark: SparkSession, address: str, batch_size: int | None = None) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name[?option=value&...]`, or else a folder.
+
+    `batch_size` limits a micro-batch: in messages for Kafka, in bytes for a folder.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"Expected kafka://host:port/topic, not {address!r}.")
-    return KafkaTopic(spark, servers, name)
+        return FolderTopic(spark, address, batch_size or FolderTopic.batch_bytes)
+    url = urlsplit(address)
+    name, options = url.path.removeprefix("/"), dict(parse_qsl(url.query))
+    if not url.netloc or not name:
+        raise ValueError("Expected kafka://host:port/topic.")
+    batch_messages = batch_size or KafkaTopic.batch_messages
+    return KafkaTopic(spark, url.netloc, name, batch_messages, options=options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -110,6 +110,18 @@ def test_each_message_ends_up_once_in_bronze_or_the_dead_letters(
     assert rows(audit) == [(topic, len(MESSAGES[topic]), count) for topic, count in per_topic]
 
 
+def test_a_batch_that_reached_only_some_tables_is_completed(warehouse, broker, stop_before):
+    broker.send(CLICKS, click(0), {"page": "/home"})
+    broker.send(ORDERS, update("o", "paid", 0))
+    job = caught_up(ingest.start_validated_ingest, *map(broker.topic, FEEDS))
+    stop_before(ingest.DEAD_LETTERS)
+    with pytest.raises(StreamingQueryException, match=STOPPED):
+        job(warehouse)
+    job(reopened(warehouse))
+    tables = BRONZE_CLICKS, BRONZE_ORDERS, ingest.DEAD_LETTERS, ingest.INGEST_AUDIT
+    assert [warehouse.read(spec).count() for spec in tables] == [1, 1, 1, 2]
+
+
 def test_the_whole_flow_can_be_rerun_after_a_stop(warehouse, broker, run_with_stop, awkward_dir):
     run_with_stop(lambda w: daily.run_from_topics(w, *map(broker.topic, FEEDS)), 5)
     assert_matches_sql(warehouse.read(GOLD_USERS), "topics_to_gold", awkward_dir)
@@ -237,5 +249,8 @@ def test_a_kafka_address_gives_bounded_reads_and_the_common_columns(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     assert rows(from_kafka_records(records)) == [(3, 17, b"k", b"v", at(0))]
+    secured = open_topic(spark, "kafka://one:9093/clicks?kafka.security.protocol=SSL", batch_size=5)
+    assert secured.reader_options()["kafka.security.protocol"] == "SSL"
+    assert (secured.name, secured.batch_messages) == ("clicks", 5)
     with pytest.raises(ValueError, match="Expected kafka"):
         open_topic(spark, "kafka://one:9092")
