@@ -15,6 +15,7 @@ from shopstrata.cli.commands import (
     call_with,
     name_argument,
     settings_argument,
+    show,
 )
 from shopstrata.plans import bronze, recovery
 from shopstrata.streaming import ingest
@@ -94,7 +95,8 @@ def backfill(call: Call) -> None:
 
 @commands.add("recover", WAREHOUSE)
 def recover(call: Call) -> None:
-    """Land the dead letters that were only sent to the wrong topic."""
+    """Summarize the dead letters, and land those that were only sent to the wrong topic."""
+    show(recovery.triage(call.warehouse.read(ingest.DEAD_LETTERS)))
     recovery.recover_misrouted(call.warehouse)
 
 

@@ -5,6 +5,7 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.plans.incremental import catch_up_with_bronze
+from shopstrata.plans.maintenance import migrate_bronze
 from shopstrata.plans.sql_models import BUILT_IN_MODELS, build_models, load_models
 from shopstrata.quality.data_tests import Outcome, check_tables, load_tests
 from shopstrata.schemas import CLICKS, GOLD_USERS, ORDERS, SILVER_CLICKS, SILVER_ORDERS
@@ -45,3 +46,15 @@ def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
     run_from_topics(warehouse, export.topic(CLICKS), export.topic(ORDERS))
     return warehouse.read(GOLD_USERS)
+
+
+def incremental_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold user summary after a run from the topics on a warehouse that has a past.
+
+    The export's bronze tables are that past. The run itself applies only the topics' messages.
+    """
+    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
+    migrate_bronze(export.click_events(), export.order_events().drop("snapshot_id"), warehouse)
+    catch_up_with_bronze(warehouse)
+    run_from_topics(warehouse, export.topic(CLICKS), export.topic(ORDERS))
+    return warehouse.read(GOLD_USERS)

@@ -1,18 +1,19 @@
 """The past of the orders: the commit log, earlier states and what changed between them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.shop import event_order
-from shopstrata.functions.times import instant, time_slot
-from shopstrata.operators.ordered import following, in_order, in_time_order, running_sum
+from shopstrata.functions.times import HOUR, instant, seconds_between, time_slot, utc_day
+from shopstrata.operators.ordered import following, in_order, in_time_order, previous, running_sum
 from shopstrata.operators.orders import current_orders, status_steps
 from shopstrata.operators.skew import busy_keys
 from shopstrata.schemas import SNAPSHOT_COLUMNS
 from shopstrata.sources.export import Export
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 
@@ -28,6 +29,31 @@ def commit_sizes(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def freshness(snapshots: DataFrame, events: DataFrame, target: timedelta = HOUR) -> DataFrame:
+    """Per UTC day of commit: how long the table went without new rows, and how old those were.
+
+    A row is `stale` if it became visible more than `target` after its event_time. Commits that
+    added no rows don't count, so a writer that runs but receives nothing still shows as a gap.
+    """
+    delay = seconds_between("event_time", "committed_at")
+    arrivals = materialize(
+        events.join(snapshots, "snapshot_id")
+        .groupBy("committed_at")
+        .agg(
+            F.count("*").alias("added_rows"),
+            F.count_if(delay > target.total_seconds()).alias("stale_rows"),
+            F.max(delay).alias("delay"),
+        )
+    )
+    time = "committed_at"
+    spaced = in_order(arrivals, [], [time], time_slot(time), before=previous(time))
+    return spaced.groupBy(utc_day(time).alias("day")).agg(
+        *(F.sum(name).alias(name) for name in ("added_rows", "stale_rows")),
+        F.max("delay").alias("max_delay_seconds"),
+        F.max(seconds_between(f"before.{time}", time)).alias("longest_gap_seconds"),
+    )
+
+
 def commit_log(table: Table) -> DataFrame:
     """The writes to one of the warehouse's own tables, newest first, with their row counts."""
     history, live = table.history(), table.live_commits()
@@ -100,6 +126,12 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_sizes(export.order_snapshots(), export.order_events())
 
 
+def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly order events reached the bronze table on each day."""
+    export = Export(spark, data_dir)
+    return freshness(export.order_snapshots(), export.order_events())
+
+
 def orders_time_travel(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 4, 6, tzinfo=UTC)
 ) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Win back dead letters that were sound messages, only sent to the wrong topic."""
+"""Sort through the dead letters, and win back those that were only sent to the wrong topic."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.json_values import json_object
+from shopstrata.functions.numbers import or_zero
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.rows import stack, without
 from shopstrata.schemas import CLICKS, FEEDS, ORDERS, Feed, TableSpec
@@ -22,6 +24,17 @@ RECOVERED = TableSpec(
 )
 
 
+def triage(dead_letters: DataFrame) -> DataFrame:
+    """Per topic and reason: how much was rejected, and how much of it another feed would accept."""
+    fits = [json_object(F.col("value"), feed.fields)[feed.id_field] for feed in FEEDS]
+    return dead_letters.groupBy("topic", "reason").agg(
+        F.count("*").alias("messages"),
+        or_zero(F.sum(F.length("value"))).alias("size_bytes"),
+        F.count_distinct("partition_id").alias("partitions"),
+        F.count(F.coalesce(*fits)).alias("recoverable"),
+    )
+
+
 def misrouted_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
     """The valid events of `feed` that another topic's reader rejected, with their addresses."""
     strays = dead_letters.where((F.col("reason") == "missing_key") & (F.col("topic") != feed.topic))
@@ -46,9 +59,19 @@ def recover_misrouted(warehouse: Warehouse) -> int:
     return count
 
 
+def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a validated ingest rejects messages, and how many of them recovery could win back."""
+    return triage(_after_validated_ingest(spark, data_dir).read(DEAD_LETTERS))
+
+
 def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a validated ingest rejects and that recovery lands in bronze after all."""
-    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    start_validated_ingest(warehouse, export.topic(CLICKS), export.topic(ORDERS)).awaitTermination()
+    warehouse = _after_validated_ingest(spark, data_dir)
     recover_misrouted(warehouse)
     return warehouse.read(RECOVERED)
+
+
+def _after_validated_ingest(spark: SparkSession, data_dir: str) -> Warehouse:
+    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
+    start_validated_ingest(warehouse, export.topic(CLICKS), export.topic(ORDERS)).awaitTermination()
+    return warehouse

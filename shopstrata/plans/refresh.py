@@ -49,8 +49,8 @@ def refresh_summary(warehouse: Warehouse, known_users_only: bool = False) -> int
     label = progress_label(warehouse.locate(SILVER_CLICKS), warehouse.locate(SILVER_ORDERS))
     summary = summarize_users(warehouse.read(SILVER_CLICKS), warehouse.read(SILVER_ORDERS))
     gold = warehouse.table(GOLD_USERS)
-    gold.replace(having(summary, "user_id") if known_users_only else summary, label)
-    row_count = gold.read().count()
+    commit = gold.replace(having(summary, "user_id") if known_users_only else summary, label)
+    row_count = gold.rows_of(commit).count()
     log.info("Refreshed %s: %d rows", gold.name, row_count)
     return row_count
 
@@ -93,9 +93,9 @@ def _refresh(
     label = progress_label(warehouse.locate(bronze))
     events, table = warehouse.read(bronze), warehouse.table(silver)
     # Both counts come from Parquet footers; neither repeats the refresh's work.
-    _, rows_in = side_by_side(
+    commit, rows_in = side_by_side(
         warehouse.spark, lambda: table.replace(clean(events), label), events.count
     )
-    counts = RowCounts(rows_in, table.read().count())
+    counts = RowCounts(rows_in, table.rows_of(commit).count())
     log.info("Refreshed %s: %d bronze rows became %d", table.name, *counts)
     return counts

@@ -311,11 +311,12 @@ class KeyedTable(Table):
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows_sql(live)}")
 
     def _current_rows_sql(self, live: Sequence[Commit]) -> str:
-        """Rank only the later commits; the oldest, usually by far the largest, is just probed."""
+        """Rank only the later commits; the oldest, usually by far the largest, is just probed.
+
+        The statement stays right whatever is committed before a reader gets to run it.
+        """
         columns = ", ".join(f"`{name}`" for name in self.spec.columns)
-        if len(live) < 2:
-            return f"SELECT {columns} FROM {self._stored_name} WHERE NOT is_deleted"
-        oldest = sql_text(live[0].name)
+        oldest = sql_text(live[0].name if live else "")
         key = ", ".join(self.spec.key)
         same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in self.spec.key)
         return f"""

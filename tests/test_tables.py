@@ -79,10 +79,11 @@ def test_upserts_change_add_and_remove_keys(spark, warehouse):
 
     table = warehouse.table(NAMES)
     table.replace(versions((1, "a", False), (2, "b", False), (3, "c", False), (None, "n", False)))
+    planned_earlier = table.read()
     table.upsert(versions((2, "B", False), (3, None, True), (4, "d", False)))
     table.upsert(versions((None, "N", False), (4, None, True)))
     wanted = [(None, "N"), (1, "a"), (2, "B")]
-    assert rows(table.read()) == wanted
+    assert rows(table.read()) == rows(planned_earlier) == wanted
     assert rows(table.lookup(spark.range(2, 5))) == [(2, "B")]
 
     table.compact(table.live_commits()[1:], file_count=1)
