@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shopstrata.functions.numbers import or_zero
 from shopstrata.functions.shop import CHECKOUT_PAGE, HOME_PAGE
 from shopstrata.operators.clicks import page_steps
-from shopstrata.operators.graphs import depths_from, rank_nodes, reach_probability
+from shopstrata.operators.graphs import depths_from
 from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import per_key
+from shopstrata.operators.walks import rank_nodes, reach_probability
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 

@@ -1,108 +1,17 @@
-"""Iterative graph algorithms over frames of `node`, and of `source` and `target`.
+"""Reachability over frames of `node`, and of `source` and `target`.
 
 Iterations are written to scratch tables. Plans therefore stay short, a lost executor costs only
 the running iteration, and Spark sees both sides of each join as plain scans of known size, so it
 can broadcast a small one or split a skewed one.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.rows import stack
 from shopstrata.sources.scratch import materialize
 
-EDGES_PER_LANE = 500_000
-_STEPS_PER_WRITE = 5
-
-
-class Flow:
-    """Weighted edges, partitioned once so that each step shuffles only the nodes' values.
-
-    A hub's edges are dealt into several lanes, and its value is copied to each of them.
-    """
-
-    def __init__(self, nodes: DataFrame, edges: DataFrame, edges_per_lane: int):
-        ends = stack([nodes.select("node"), edges.select(F.col("source").alias("node"), "target")])
-        lane_count = F.floor(F.count("target") / edges_per_lane) + 1
-        self.nodes = materialize(ends.groupBy("node").agg(lane_count.alias("lanes")))
-        as_source = self.nodes.withColumnRenamed("node", "source")
-        dealt = edges.join(as_source, "source").select(
-            "source", "target", "weight", F.pmod(F.xxhash64("target"), "lanes").alias("lane")
-        )
-        # A weightless loop keeps each node, and its lane count, in the result of every step.
-        loops = as_source.withColumns(
-            {"target": F.col("source"), "weight": F.lit(0.0), "lane": F.lit(0)}
-        )
-        self.edges = stack([dealt, loops]).repartition("source", "lane")
-
-    def push(self, values: DataFrame) -> DataFrame:
-        """Give each node the weighted sum of the `value` of the nodes that point to it."""
-        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        copies = values.select(F.col("node").alias("source"), "value", lane.alias("lane"))
-        return (
-            self.edges.join(copies, ["source", "lane"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.max("lanes").alias("lanes"),
-                F.sum(F.col("weight") * F.col("value")).alias("value"),
-            )
-        )
-
-
-@contextmanager
-def cached_flow(nodes: DataFrame, edges: DataFrame, edges_per_lane: int) -> Iterator[Flow]:
-    """A `Flow` whose edges stay cached during the block."""
-    flow = Flow(nodes, edges, edges_per_lane)
-    flow.edges.persist()
-    try:
-        yield flow
-    finally:
-        flow.edges.unpersist()
-
-
-def rank_nodes(
-    nodes: DataFrame,
-    edges: DataFrame,
-    iterations: int,
-    damping: float,
-    edges_per_lane: int = EDGES_PER_LANE,
-) -> DataFrame:
-    """Each node's PageRank `value`. The weights of the edges that leave a node must add up to 1."""
-    with cached_flow(nodes, edges, edges_per_lane) as flow:
-        node_count = max(flow.nodes.count(), 1)
-        scores = flow.nodes.withColumn("value", F.lit(1 / node_count))
-        for _ in range(iterations):
-            passed = Observation()
-            total = or_zero(F.sum("value")).alias("total")
-            received = materialize(flow.push(scores).observe(passed, total))
-            # What damping and the nodes without edges held back is spread over all nodes.
-            even_share = (1 - damping * passed.get["total"]) / node_count
-            scores = received.withColumn("value", damping * F.col("value") + even_share)
-    return scores.select("node", "value")
-
-
-def reach_probability(
-    nodes: DataFrame, edges: DataFrame, goal: str, steps: int, edges_per_lane: int = EDGES_PER_LANE
-) -> DataFrame:
-    """As `value`, the chance that a walk from each node gets to `goal` within `steps` steps.
-
-    An edge's weight is the chance of taking it; what a node's weights leave over ends the walk.
-    """
-    backwards = edges.selectExpr("target AS source", "source AS target", "weight")
-    at_goal = F.when(F.col("node") == goal, 1.0)
-    with cached_flow(nodes, backwards, edges_per_lane) as flow:
-        chances = flow.nodes.withColumn("value", at_goal.otherwise(0.0))
-        for step in range(1, steps + 1):
-            chances = flow.push(chances).withColumn("value", at_goal.otherwise(F.col("value")))
-            if step % _STEPS_PER_WRITE == 0 or step == steps:
-                chances = materialize(chances)
-    return chances.select("node", "value")
-
 
 def depths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """The nodes reachable from `roots`, with their depth and smallest parent `via`."""

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.shop import event_order
-from shopstrata.operators import graphs, ordered, ranges, skew
+from shopstrata.operators import graphs, ordered, ranges, skew, walks
 from shopstrata.operators.itemsets import association_rules
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.similarity import similar_sets
@@ -186,7 +186,7 @@ def test_dealing_a_hubs_edges_into_lanes_keeps_the_scores(spark):
     for _ in range(3):
         scores = 0.15 / 12 + 0.85 * (scores @ weights + scores[9:].sum() / 12)
 
-    found = dict(graphs.rank_nodes(nodes, edges, 3, 0.85, edges_per_lane=3).collect())
+    found = dict(walks.rank_nodes(nodes, edges, 3, 0.85, edges_per_lane=3).collect())
     assert [found[str(n)] for n in range(12)] == pytest.approx(scores)
 
 
