@@ -15,6 +15,7 @@ from shopstrata.operators.skew import Busy, busy_keys
 from shopstrata.plans.refresh import refresh_orders
 from shopstrata.schemas import CLICKS, ORDERS, SILVER_ORDERS, TableSpec
 from shopstrata.sources.export import Export
+from shopstrata.sources.scratch import staged
 from shopstrata.sources.topics import Topic
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.runner import (
@@ -180,11 +181,13 @@ def start_order_enrichment(
 ) -> StreamingQuery:
     """Append each order message with its buyer and amount filled in from the silver orders."""
     silver, enriched = warehouse.table(SILVER_ORDERS), warehouse.table(ENRICHED_UPDATES)
+    needed = ("order_id", "user_id", "amount")
 
     def write(events: DataFrame, batch: Batch) -> None:
         # Looking the orders up first spares each micro-batch a shuffle of the whole table.
-        stored = silver.lookup(events.select("order_id").distinct())
-        enriched.append(complete_updates(events, stored), batch.label)
+        # Storing them lets Spark broadcast them if they are few, or else split a busy order's join.
+        with staged(silver.lookup(events.select("order_id").distinct()).select(*needed)) as stored:
+            enriched.append(complete_updates(events, stored), batch.label)
 
     events = valid_events(orders.stream(), ORDERS, keep=["partition_id", "msg_offset"])
     updates = events.drop("items", "timestamp")

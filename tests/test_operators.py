@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.shop import event_order
 from shopstrata.operators import graphs, ordered, ranges, skew, walks
+from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.itemsets import association_rules
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.similarity import similar_sets
-from shopstrata.schemas import ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ddl
+from shopstrata.schemas import CLICK_FIELDS, ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ddl
 from tests.comparison import assert_same_rows, rows
 from tests.helpers import at
 
@@ -69,6 +70,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(task.size for task in tasks) < 200_000
 
 
+def test_a_large_group_of_copies_takes_the_path_for_busy_keys(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") > 1, F.col("id") % 1000)
+    frame = spark.range(150_000).select(key.alias("key"))
+    keys = skew.per_key(frame, "key", lambda part, busy: part.distinct().select("*", F.lit(busy)))
+    assert rows(keys) == [(-1, True), *((n, False) for n in range(1000))]
+
+
 def test_all_keys_are_split_if_too_many_are_too_large(spark, monkeypatch):
     frame = spark.range(200_000).select((F.col("id") % 4).alias("key"))
     assert skew.busy_keys("key", spark.range(200_000).toDF("key")) is False
@@ -122,6 +130,14 @@ def test_range_sums_equal_comparing_all_pairs(spark, busy):
     assert rows(per_spot, "spot", "n") == [(n, at_spot[n]) for n in range(80)]
 
 
+def test_distinct_clicks_equal_the_first_row_of_each_five_field_key(awkward):
+    events = awkward.click_events()
+    number = F.row_number().over(Window.partitionBy(*CLICK_FIELDS).orderBy("event_time"))
+    firsts = events.withColumn("number", number).where("number = 1").drop("number")
+    assert rows(distinct_clicks(events)) == rows(firsts)
+    assert rows(distinct_clicks(events)) == rows(events.dropDuplicates([*CLICK_FIELDS]))
+
+
 def test_order_states_equal_filling_in_over_a_window(awkward):
     events = awkward.order_events()
 
