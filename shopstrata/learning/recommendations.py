@@ -15,6 +15,7 @@ from shopstrata.learning.classifier import Prediction, reported
 from shopstrata.operators.ordered import in_order, in_time_order, previous, running_sum
 from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import busy_keys
+from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize, staged
 from shopstrata.sources.warehouse import Warehouse
@@ -35,8 +36,11 @@ def recommend_products(
     with staged(first_purchases(order_events)) as purchases:
         is_past = F.col("bought_at") < instant(cutoff)
         past, future = purchases.where(is_past), purchases.where(~is_past)
-        links = warehouse.save("ml.product_links", product_links(past))
-        bestsellers = warehouse.save("ml.bestsellers", rank_bestsellers(past))
+        links, bestsellers = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.save("ml.product_links", product_links(past)),
+            lambda: warehouse.save("ml.bestsellers", rank_bestsellers(past)),
+        )
 
         linked = past.join(links, "sku").selectExpr("user_id", "other AS sku", "strength AS score")
         popular = materialize(_best_new(_enough_bestsellers(past, bestsellers, count), past, count))

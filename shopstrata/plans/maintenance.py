@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from itertools import groupby
 
@@ -22,16 +23,21 @@ from shopstrata.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
+# Every read of a keyed table merges its upserts, so they may reach only this share of its bytes.
+MOST_UNMERGED_SHARE = 0.2
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Commit]:
     """Rewrite each run of commits with small files into files of about `target_bytes`.
 
     Commits whose files are large enough are left alone, so the work follows what was appended
-    since the last compaction. A rewrite shows only once it is complete, and streams may go on
-    appending meanwhile. Returns the new commits.
+    since the last compaction; only a keyed table with many upserts is rewritten as a whole. A
+    rewrite shows once it is complete, and streams may go on appending meanwhile. Returns the new
+    commits.
     """
     usage = {commit: files.usage(table.spark, commit.path) for commit in table.live_commits()}
+    if table.spec.key and _has_many_upserts([*usage.values()]):
+        return [table.compact([*usage], _files_needed(usage.values(), target_bytes))]
 
     def has_small_files(commit: Commit) -> bool:
         # A commit that replaced days also hides those days in earlier commits, so it must stay.
@@ -42,7 +48,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Commit]
     for is_candidate, commits in groupby(usage, has_small_files):
         run = list(commits)
         file_count = sum(usage[commit].files for commit in run)
-        needed = max(1, math.ceil(sum(usage[commit].size for commit in run) / target_bytes))
+        needed = _files_needed(map(usage.get, run), target_bytes)
         is_compacted = [commit.operation for commit in run] == [Operation.COMPACT]
         if is_candidate and file_count > needed and not is_compacted:
             rewrites.append(table.compact(run, needed))
@@ -107,6 +113,15 @@ def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrate_bronze(export.click_events(), export.order_events(), Warehouse.scratch(spark))
 
 
+def _has_many_upserts(folders: Sequence[files.Usage]) -> bool:
+    sizes = [folder.size for folder in folders]
+    return sum(sizes[1:]) > MOST_UNMERGED_SHARE * sum(sizes)
+
+
+def _files_needed(folders: Iterable[files.Usage], target_bytes: int) -> int:
+    return max(1, math.ceil(sum(folder.size for folder in folders) / target_bytes))
+
+
 def _describe(table: Table, stage: str) -> DataFrame:
     usage = [files.usage(table.spark, commit.path) for commit in table.live_commits()]
     checksum = F.sum(F.xxhash64(*table.spec.columns).cast("decimal(28,0)"))

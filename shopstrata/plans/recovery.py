@@ -46,14 +46,17 @@ def misrouted_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
 def recover_misrouted(warehouse: Warehouse) -> int:
     """Append misrouted messages to the bronze table they were meant for; returns how many.
 
-    Recovered messages are recorded, so the next run skips them. A run that stops before that
-    leaves repeats in bronze, which silver drops as it does a sender's retries.
+    Recovered messages are recorded, so the next run skips them. A run that stops before that can
+    be repeated. Only if more dead letters have come meanwhile does this leave repeats in bronze,
+    which silver drops as it does a sender's retries.
     """
-    recovered = warehouse.table(RECOVERED)
-    pending = without(warehouse.read(DEAD_LETTERS), recovered.read().select(*_ADDRESS))
+    dead_letters, recovered = warehouse.table(DEAD_LETTERS), warehouse.table(RECOVERED)
+    label = f"recovery-{dead_letters.last_number()}"
+    pending = without(dead_letters.read(), recovered.read().select(*_ADDRESS))
     with staged(stack([misrouted_events(pending, feed) for feed in FEEDS])) as events:
         for feed in FEEDS:
-            warehouse.table(feed.bronze).append(events.where(events.landed_in == feed.bronze.name))
+            meant_for_feed = events.where(F.col("landed_in") == feed.bronze.name)
+            warehouse.table(feed.bronze).append(meant_for_feed, label)
         count = recovered.rows_of(recovered.append(events)).count()
     log.info("Recovered %d misrouted messages", count)
     return count

@@ -29,16 +29,29 @@ _settings_lock = Lock()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and spark-submit win over `SQL_DEFAULTS`.
+    """Start a session. `settings` and spark-submit win over `apply_defaults`.
 
     Spark's web page stays off unless `settings` turn it on.
     """
     startup = {**_STARTUP_DEFAULTS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set `SQL_DEFAULTS` and the size of shuffles, wherever the session leaves them open.
+
+    Spark merges shuffle partitions that turn out small but never adds any, so a cluster starts
+    from far more than the usual 200.
+    """
+    defaults, cores = dict(SQL_DEFAULTS), spark.sparkContext.defaultParallelism
+    if _is_unset(spark, "spark.sql.shuffle.partitions"):
+        partitions = 2 * cores if runs_on_one_machine(spark) else max(2000, 16 * cores)
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    for name, value in defaults.items():
         if _is_unset(spark, name):
             spark.conf.set(name, value)
-    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -8,10 +8,8 @@ from pyspark.sql import SparkSession
 
 from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS
 from shopstrata.sources.export import Export
-from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 from tests import awkward_shop
-from tests.helpers import STOPPED
 
 # Thousands of tiny jobs spend their time on compiling code and creating files, not on rows.
 FOR_TINY_JOBS = {
@@ -75,38 +73,3 @@ def filled(warehouse, awkward) -> Warehouse:
     warehouse.table(BRONZE_CLICKS).append(awkward.click_events())
     warehouse.table(BRONZE_ORDERS).append(awkward.order_events())
     return warehouse
-
-
-@pytest.fixture
-def stop_before(monkeypatch):
-    """Call with a table's spec to make the running job stop ahead of its next write there."""
-    armed = []
-    write_commit = Table._write_commit
-
-    def stop_or_write(table, rows, folder):
-        if table.spec in armed:
-            armed.clear()
-            raise RuntimeError(STOPPED)
-        return write_commit(table, rows, folder)
-
-    monkeypatch.setattr(Table, "_write_commit", stop_or_write)
-    return armed.append
-
-
-@pytest.fixture
-def stop_after(monkeypatch):
-    """Call with n to make the running job stop once its nth next write has reached the disk."""
-    remaining = []
-    write_commit = Table._write_commit
-
-    def write_then_stop(table, rows, folder):
-        commit = write_commit(table, rows, folder)
-        if remaining and remaining.pop() == 0:
-            raise RuntimeError(STOPPED)
-        return commit
-
-    def arm(writes: int) -> None:
-        remaining[:] = range(writes)
-
-    monkeypatch.setattr(Table, "_write_commit", write_then_stop)
-    return arm

@@ -1,11 +1,16 @@
 """Small tools that several test modules share."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from shopstrata.schemas import Feed, ddl
+from shopstrata.schemas import Feed, TableSpec, ddl
+from shopstrata.sources.tables import Table
 from shopstrata.sources.topics import FolderTopic
 from shopstrata.sources.warehouse import Warehouse
 from tests import awkward_shop
@@ -29,6 +34,49 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
 
 
+@contextmanager
+def run_ahead(request, run: Callable[..., object]) -> Iterator[dict[str, Future]]:
+    """Call `run` with the parameters of each selected test that uses the requesting fixture.
+
+    Several calls run at once, since a small job alone leaves most cores idle. Their results are
+    listed by test name.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    threads = ThreadPoolExecutor(5)
+    try:
+        yield {test.name: threads.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        threads.shutdown(cancel_futures=True)
+
+
+class StoppingWarehouse(Warehouse):
+    """A reopened warehouse whose job stops at a chosen write.
+
+    That is ahead of the first one to the table `before`, or else once `after` writes have reached
+    the disk, before the catalog or a checkpoint knows of the last.
+    """
+
+    def __init__(self, warehouse: Warehouse, after: int = 0, before: TableSpec | None = None):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.prefix)
+        self.after = after
+        self.before = before
+        self.writes = count(1)
+
+    def locate(self, spec: TableSpec) -> Table:
+        table = super().locate(spec)
+
+        def write_or_stop(rows, folder):
+            if spec == self.before:
+                raise RuntimeError(STOPPED)
+            commit = Table._write_commit(table, rows, folder)
+            if next(self.writes) == self.after:
+                raise RuntimeError(STOPPED)
+            return commit
+
+        table._write_commit = write_or_stop
+        return table
+
+
 class Broker:
     """Topic folders that gain one file with each delivery."""
 

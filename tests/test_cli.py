@@ -123,7 +123,11 @@ def test_another_process_finds_the_tables_from_their_folders_alone(filled, awkwa
     statement = "SELECT count(*), (SELECT max(answer) FROM gold.answer) FROM bronze.order_events"
     done = subprocess.run(
         [sys.executable, "-m", "shopstrata", "sql", statement, "--warehouse", filled.root],
-        env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
+        env={
+            **os.environ,
+            "PYTHONPATH": str(Path(__file__).parents[1]),
+            "SPARK_SUBMIT_OPTS": filled.spark.conf.get("spark.driver.extraJavaOptions"),
+        },
         cwd=tmp_path,
         capture_output=True,
         text=True,

@@ -20,7 +20,7 @@ from shopstrata.schemas import (
 )
 from shopstrata.sources.commits import Operation
 from tests.comparison import assert_matches_sql, rows
-from tests.helpers import STOPPED, at, events_frame, reopened
+from tests.helpers import STOPPED, StoppingWarehouse, at, events_frame, reopened
 
 DERIVED = {
     "silver_clicks_refresh": SILVER_CLICKS,
@@ -61,15 +61,12 @@ def test_a_refresh_reports_its_counts_and_ignores_repeated_bronze_rows(filled, a
 
 
 @pytest.mark.parametrize("unwritten", [SILVER_ORDERS, GOLD_USERS], ids=lambda spec: spec.name)
-def test_updates_equal_a_refresh_despite_stops_and_compaction(
-    warehouse, awkward, stop_before, unwritten
-):
+def test_updates_equal_a_refresh_despite_stops_and_compaction(warehouse, awkward, unwritten):
     land_third(warehouse, awkward, 0)
     incremental.catch_up_with_bronze(warehouse)
     land_third(warehouse, awkward, 1)
-    stop_before(unwritten)
     with pytest.raises(RuntimeError, match=STOPPED):
-        incremental.catch_up_with_bronze(warehouse)
+        incremental.catch_up_with_bronze(StoppingWarehouse(warehouse, before=unwritten))
     land_third(warehouse, awkward, 2)
     for spec in (BRONZE_ORDERS, SILVER_CLICKS):
         maintenance.compact(warehouse.table(spec))

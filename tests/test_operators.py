@@ -73,7 +73,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
 def test_a_large_group_of_copies_takes_the_path_for_busy_keys(spark):
     key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") > 1, F.col("id") % 1000)
     frame = spark.range(150_000).select(key.alias("key"))
-    keys = skew.per_key(frame, "key", lambda part, busy: part.distinct().select("*", F.lit(busy)))
+    keys = skew.per_key(
+        frame, "key", lambda part, is_busy: part.distinct().withColumn("is_busy", F.lit(is_busy))
+    )
     assert rows(keys) == [(-1, True), *((n, False) for n in range(1000))]
 
 

@@ -1,6 +1,5 @@
 """Every query whose result SQL can state, against DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from pathlib import Path
 
@@ -11,6 +10,7 @@ from shopstrata.expected_sql import expected_sql, has_expected_sql
 from shopstrata.operators import skew
 from tests import awkward_shop
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_result
+from tests.helpers import run_ahead
 
 QUERIES = export_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_expected_sql(name)]
@@ -47,32 +47,32 @@ def shops(awkward_dir, exports, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, shops):
-    """The future result of each selected case. A small query alone leaves most cores idle."""
-
     def run(name: str, shop: str):
         return QUERIES[name](spark, shops[shop]).toArrow()
 
-    tests = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [(test.callspec.params["name"], test.callspec.params["shop"]) for test in tests]
-    threads = ThreadPoolExecutor(5)
-    yield {case: threads.submit(run, *case) for case in cases}
-    threads.shutdown(cancel_futures=True)
+    with run_ahead(request, run) as futures:
+        yield futures
+
+
+@pytest.fixture
+def result(request, results):
+    return results[request.node.name].result()
 
 
 @pytest.mark.parametrize(
     ("name", "shop"),
     [*product(STATED_IN_SQL, ["awkward", "empty"]), *product(MAIN_FLOW, ["sf0.01"])],
 )
-def test_a_query_gives_what_its_sql_gives(results, shops, name, shop):
+def test_a_query_gives_what_its_sql_gives(result, shops, name, shop):
     wanted = duckdb_result(expected_sql(name), shops[shop])
-    assert_same_rows(results[name, shop].result(), wanted)
+    assert_same_rows(result, wanted)
     assert wanted.num_rows > 0 or shop == "empty"
 
 
 @pytest.mark.parametrize("shop", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
-def test_estimates_and_models_of_an_empty_shop_are_empty(results, name, shop):
-    assert results[name, shop].result().num_rows == 0
+def test_estimates_and_models_of_an_empty_shop_are_empty(result, name, shop):
+    assert result.num_rows == 0
 
 
 def test_the_documentation_lists_every_query():

@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from shopstrata.session import side_by_side, temporary_defaults
+from shopstrata.session import apply_defaults, side_by_side, temporary_defaults
 from shopstrata.sources import scratch
 from tests.helpers import STOPPED
 
@@ -45,6 +45,16 @@ def test_temporary_defaults_yield_to_settings_and_outlast_overlapping_blocks(spa
     assert [session.conf.get(name, None) for name in defaults] == ["mine", None]
 
 
+def test_a_cluster_gets_many_shuffle_partitions_unless_it_has_chosen(spark, monkeypatch):
+    monkeypatch.setattr("shopstrata.session.runs_on_one_machine", lambda session: False)
+    session, name = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    apply_defaults(session)
+    assert session.conf.get(name, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    apply_defaults(session)
+    assert int(session.conf.get(name)) >= 2000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "_configured_root", lambda session: None)
     monkeypatch.setattr(scratch, "runs_on_one_machine", lambda session: False)

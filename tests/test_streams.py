@@ -1,5 +1,8 @@
 """Streams fed in several deliveries of made-up messages, stopped halfway and restarted."""
 
+from collections import Counter
+from uuid import uuid4
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,10 +18,11 @@ from shopstrata.schemas import (
     SILVER_ORDERS,
 )
 from shopstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
+from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import ingest, layers, orders, traffic
 from tests import awkward_shop
 from tests.comparison import assert_matches_sql, rows
-from tests.helpers import STOPPED, Broker, at, reopened
+from tests.helpers import STOPPED, Broker, StoppingWarehouse, at, reopened, run_ahead
 
 MESSAGES = awkward_shop.tables()
 
@@ -28,24 +32,6 @@ def broker(spark, tmp_path) -> Broker:
     return Broker(spark, tmp_path / "topics [new]")
 
 
-@pytest.fixture
-def run_with_stop(warehouse, broker, stop_after):
-    """Deliver the awkward topics in three parts. The job stops during the second one."""
-
-    def run(job, writes_before_stop: int = 1) -> None:
-        for part in range(3):
-            for feed in FEEDS:
-                broker.deliver(feed, MESSAGES[feed.topic][200 * part : 200 * (part + 1)])
-            if part == 1:
-                stop_after(writes_before_stop)
-                with pytest.raises((StreamingQueryException, RuntimeError), match=STOPPED):
-                    job(reopened(warehouse))
-            else:
-                job(reopened(warehouse))
-
-    return run
-
-
 def caught_up(start, *arguments):
     return lambda warehouse: start(warehouse, *arguments).awaitTermination()
 
@@ -59,96 +45,137 @@ def update(order: str, status: str, minutes: float, **payload) -> dict:
     return {"order_id": order, "status": status, "timestamp": at(minutes).isoformat(), **payload}
 
 
-# By the query whose result it must reach: a stream, the feeds it reads and the table it keeps.
-STREAMS = {
-    "stream_click_dedup": (layers.start_silver_clicks, [CLICKS], SILVER_CLICKS),
-    "stream_order_state": (layers.start_silver_orders, [ORDERS], SILVER_ORDERS),
-    "stream_user_summary": (layers.start_user_summary, FEEDS, GOLD_USERS),
-    "stream_traffic_windows": (traffic.start_traffic_windows, [CLICKS], traffic.TRAFFIC_WINDOWS),
-    "stream_user_sessions": (traffic.start_user_visits, [CLICKS], traffic.USER_VISITS),
-    "stream_checkout_order_match": (orders.start_checkout_matches, FEEDS, orders.CHECKOUT_MATCHES),
-    "stream_unpaid_order_alerts": (orders.start_unpaid_alerts, [ORDERS], orders.UNPAID_ALERTS),
+def streaming(start, *feeds):
+    """A job that lets a stream on the topics of these feeds catch up."""
+    return lambda warehouse, broker, export: caught_up(start, *map(broker.topic, feeds))(warehouse)
+
+
+def ingesting(feed):
+    return streaming(lambda warehouse, topic: ingest.start_ingest(warehouse, feed, topic), feed)
+
+
+def enriching(warehouse, broker, export) -> None:
+    if not warehouse.locate(SILVER_ORDERS).history():
+        warehouse.table(BRONZE_ORDERS).append(export.order_events())
+        refresh.refresh_orders(warehouse)
+    orders.start_order_enrichment(warehouse, broker.topic(ORDERS)).awaitTermination()
+
+
+def resuming(warehouse, broker, export) -> None:
+    topic, offsets = broker.topic(ORDERS), export.consumer_offsets()
+    for _ in range(2):
+        ingest.start_resumed_ingest(warehouse, ORDERS, topic, offsets).awaitTermination()
+
+
+def whole_flow(warehouse, broker, export) -> None:
+    daily.run_from_topics(warehouse, *map(broker.topic, FEEDS))
+
+
+# By the query whose result it must reach: a job and the table it keeps.
+JOBS = {
+    "topics_to_gold": (whole_flow, GOLD_USERS),
+    "ingest_clicks_stream": (ingesting(CLICKS), BRONZE_CLICKS),
+    "ingest_orders_stream": (ingesting(ORDERS), BRONZE_ORDERS),
+    "dead_letter_stream": (streaming(ingest.start_validated_ingest, *FEEDS), ingest.DEAD_LETTERS),
+    "resume_from_offsets": (resuming, ingest.resumed_tables(ORDERS)[0]),
+    "stream_click_dedup": (streaming(layers.start_silver_clicks, CLICKS), SILVER_CLICKS),
+    "stream_order_state": (streaming(layers.start_silver_orders, ORDERS), SILVER_ORDERS),
+    "stream_user_summary": (streaming(layers.start_user_summary, *FEEDS), GOLD_USERS),
+    "stream_user_sessions": (streaming(traffic.start_user_visits, CLICKS), traffic.USER_VISITS),
+    "stream_order_enrichment": (enriching, orders.ENRICHED_UPDATES),
+    "stream_traffic_windows": (
+        streaming(traffic.start_traffic_windows, CLICKS),
+        traffic.TRAFFIC_WINDOWS,
+    ),
+    "stream_checkout_order_match": (
+        streaming(orders.start_checkout_matches, *FEEDS),
+        orders.CHECKOUT_MATCHES,
+    ),
+    "stream_unpaid_order_alerts": (
+        streaming(orders.start_unpaid_alerts, ORDERS),
+        orders.UNPAID_ALERTS,
+    ),
 }
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward, tmp_path_factory):
+    """Deliver the awkward topics in three parts. The job stops during the second one."""
+    parent = tmp_path_factory.mktemp("streams")
+
+    def run(name: str, writes_before_stop: int) -> Warehouse:
+        (job, _), own = JOBS[name], f"test_{uuid4().hex[:8]}_"
+        warehouse = Warehouse(spark, str(parent / own / "ware house"), prefix=own)
+        broker = Broker(spark, parent / own / "topics [new]")
+        for part in range(3):
+            for feed in FEEDS:
+                broker.deliver(feed, MESSAGES[feed.topic][200 * part : 200 * (part + 1)])
+            if part == 1:
+                with pytest.raises((StreamingQueryException, RuntimeError), match=STOPPED):
+                    job(StoppingWarehouse(warehouse, after=writes_before_stop), broker, awkward)
+            else:
+                job(reopened(warehouse), broker, awkward)
+        return warehouse
+
+    with run_ahead(request, run) as futures:
+        yield futures
+
+
+@pytest.fixture
+def restarted(request, interrupted_runs) -> Warehouse:
+    """The warehouse that the job `name` leaves behind when it is stopped once on the way."""
+    return interrupted_runs[request.node.name].result()
+
+
 @pytest.mark.parametrize(
     ("name", "writes_before_stop"),
     [
-        *((name, 1) for name in STREAMS),
+        ("topics_to_gold", 5),
         ("stream_user_summary", 2),
         ("stream_checkout_order_match", 2),
         ("stream_unpaid_order_alerts", 2),
+        *((name, 1) for name in JOBS),
     ],
 )
-def test_batches_and_restarts_change_no_result(
-    warehouse, broker, run_with_stop, awkward_dir, name, writes_before_stop
-):
-    start, feeds, table = STREAMS[name]
-    run_with_stop(caught_up(start, *map(broker.topic, feeds)), writes_before_stop)
-    assert_matches_sql(warehouse.read(table).drop("origin"), name, awkward_dir)
-
+def test_batches_and_restarts_change_no_result(restarted, awkward_dir, name, writes_before_stop):
+    _, table = JOBS[name]
+    assert_matches_sql(restarted.read(table).drop("origin"), name, awkward_dir)
 
-@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_a_replayed_batch_lands_in_bronze_once(warehouse, broker, run_with_stop, awkward_dir, feed):
-    run_with_stop(caught_up(ingest.start_ingest, feed, broker.topic(feed)))
-    assert_matches_sql(warehouse.read(feed.bronze), f"ingest_{feed.name}_stream", awkward_dir)
 
-
-@pytest.mark.parametrize("writes_before_stop", [1, 3])
+@pytest.mark.parametrize("writes_before_stop", [1, 3, 4])
+@pytest.mark.parametrize("name", ["dead_letter_stream"])
 def test_each_message_ends_up_once_in_bronze_or_the_dead_letters(
-    warehouse, broker, run_with_stop, awkward_dir, writes_before_stop
+    restarted, awkward_dir, name, writes_before_stop
 ):
-    job = caught_up(ingest.start_validated_ingest, *map(broker.topic, FEEDS))
-    run_with_stop(job, writes_before_stop)
-
-    assert_matches_sql(warehouse.read(BRONZE_CLICKS), "rebuild_bronze_clicks", awkward_dir)
-    assert_matches_sql(warehouse.read(BRONZE_ORDERS), "rebuild_bronze_orders", awkward_dir)
-    rejected = warehouse.read(ingest.DEAD_LETTERS)
-    assert_matches_sql(rejected, "dead_letter_stream", awkward_dir)
-    audit = warehouse.read(ingest.INGEST_AUDIT).groupBy("topic").sum("rows_in", "rows_rejected")
+    assert_matches_sql(restarted.read(BRONZE_CLICKS), "rebuild_bronze_clicks", awkward_dir)
+    assert_matches_sql(restarted.read(BRONZE_ORDERS), "rebuild_bronze_orders", awkward_dir)
+    rejected = restarted.read(ingest.DEAD_LETTERS)
+    assert_matches_sql(rejected, name, awkward_dir)
+    audit = restarted.read(ingest.INGEST_AUDIT).groupBy("topic").sum("rows_in", "rows_rejected")
     per_topic = rows(rejected.groupBy("topic").count())
     assert rows(audit) == [(topic, len(MESSAGES[topic]), count) for topic, count in per_topic]
 
 
-def test_a_batch_that_reached_only_some_tables_is_completed(warehouse, broker, stop_before):
+@pytest.mark.parametrize(("name", "writes_before_stop"), [("resume_from_offsets", 1)])
+def test_a_resumed_reader_stores_how_far_it_got(restarted, name, writes_before_stop):
+    events, own_offsets = map(restarted.read, ingest.resumed_tables(ORDERS))
+    ends = events.selectExpr("partition_id", "msg_offset + 1 AS end_offset")
+    assert rows(own_offsets.groupBy("partition_id").max("end_offset")) == rows(
+        ends.groupBy("partition_id").max("end_offset")
+    )
+
+
+def test_a_batch_that_reached_only_some_tables_is_completed(warehouse, broker):
     broker.send(CLICKS, click(0), {"page": "/home"})
     broker.send(ORDERS, update("o", "paid", 0))
     job = caught_up(ingest.start_validated_ingest, *map(broker.topic, FEEDS))
-    stop_before(ingest.DEAD_LETTERS)
     with pytest.raises(StreamingQueryException, match=STOPPED):
-        job(warehouse)
+        job(StoppingWarehouse(warehouse, before=ingest.DEAD_LETTERS))
     job(reopened(warehouse))
     tables = BRONZE_CLICKS, BRONZE_ORDERS, ingest.DEAD_LETTERS, ingest.INGEST_AUDIT
     assert [warehouse.read(spec).count() for spec in tables] == [1, 1, 1, 2]
 
 
-def test_the_whole_flow_can_be_rerun_after_a_stop(warehouse, broker, run_with_stop, awkward_dir):
-    run_with_stop(lambda w: daily.run_from_topics(w, *map(broker.topic, FEEDS)), 5)
-    assert_matches_sql(warehouse.read(GOLD_USERS), "topics_to_gold", awkward_dir)
-
-
-def test_enrichment_appends_each_message_once(warehouse, broker, run_with_stop, awkward):
-    warehouse.table(BRONZE_ORDERS).append(awkward.order_events())
-    refresh.refresh_orders(warehouse)
-    run_with_stop(caught_up(orders.start_order_enrichment, broker.topic(ORDERS)))
-    enriched = warehouse.read(orders.ENRICHED_UPDATES)
-    assert_matches_sql(enriched, "stream_order_enrichment", awkward.folder)
-
-
-def test_a_resumed_reader_skips_and_repeats_nothing(warehouse, broker, run_with_stop, awkward):
-    topic, offsets = broker.topic(ORDERS), awkward.consumer_offsets()
-    job = caught_up(ingest.start_resumed_ingest, ORDERS, topic, offsets)
-    run_with_stop(job)
-    job(warehouse)
-
-    events, own_offsets = map(warehouse.read, ingest.resumed_tables(ORDERS))
-    assert_matches_sql(events, "resume_from_offsets", awkward.folder)
-    ends = events.selectExpr("partition_id", "msg_offset + 1 AS end_offset")
-    assert rows(own_offsets.groupBy("partition_id").max("end_offset")) == rows(
-        ends.groupBy("partition_id").max("end_offset")
-    )
-
-
 def test_starting_at_latest_skips_only_what_was_there_at_first(warehouse, broker, caplog):
     caplog.set_level("INFO", logger="shopstrata")
     job = caught_up(ingest.start_ingest, CLICKS, broker.topic(CLICKS), "latest")
@@ -189,6 +216,14 @@ def test_tailing_shows_each_message_once_as_it_was_sent(spark, broker, tmp_path)
     assert rows(spark.read.parquet(shown), "value") == [(text,) for text in (None, *wanted)]
 
 
+def test_tailing_an_export_shows_all_its_click_messages(spark, awkward_dir):
+    def text(raw: bytes | None) -> str | None:
+        return None if raw is None else raw.decode(errors="replace")
+
+    wanted = Counter((text(sent["key"]), text(sent["value"])) for sent in MESSAGES[CLICKS.topic])
+    assert Counter(rows(ingest.topic_tail_stream(spark, awkward_dir))) == wanted
+
+
 def test_an_alert_rises_with_the_clock_and_a_late_payment_withdraws_it(warehouse, broker):
     def alerts_after(*events: dict) -> list[tuple]:
         broker.send(ORDERS, *events)
@@ -230,6 +265,8 @@ def test_misrouted_messages_are_recovered_once(warehouse, broker):
     broker.send(CLICKS, update("o", "paid", 0), {"page": "/home"})
     broker.send(ORDERS, click(0))
     ingest.start_validated_ingest(warehouse, *map(broker.topic, FEEDS)).awaitTermination()
+    with pytest.raises(RuntimeError, match=STOPPED):
+        recovery.recover_misrouted(StoppingWarehouse(warehouse, after=1))
     assert [recovery.recover_misrouted(warehouse) for _ in range(2)] == [2, 0]
     assert rows(warehouse.read(BRONZE_ORDERS), "order_id", "status") == [("o", "paid")]
     assert rows(warehouse.read(BRONZE_CLICKS), "user_id", "event_time") == [("u", at(0))]

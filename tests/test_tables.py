@@ -13,7 +13,7 @@ from shopstrata.schemas import BRONZE_CLICKS, TableSpec
 from shopstrata.sources import files, scratch
 from shopstrata.sources.warehouse import Warehouse
 from tests.comparison import rows
-from tests.helpers import STOPPED, at, reopened
+from tests.helpers import STOPPED, StoppingWarehouse, at, reopened
 
 NUMBERS = TableSpec("test.numbers", {"id": "bigint"})
 NAMES = TableSpec("test.names", {"id": "bigint", "name": "string"}, key=("id",))
@@ -92,6 +92,19 @@ def test_upserts_change_add_and_remove_keys(spark, warehouse):
     assert len(table.live_commits()) == 1 and rows(table.read()) == wanted
 
 
+def test_large_files_of_a_keyed_table_are_rewritten_once_upserts_pile_up(spark, warehouse):
+    def named(count: int, name: str):
+        return spark.range(count, numPartitions=1).withColumn("name", F.lit(name))
+
+    table = warehouse.table(NAMES)
+    table.replace(named(20_000, "old"))
+    table.upsert(named(10, "few"))
+    assert maintenance.compact(table, target_bytes=30_000) == []
+    table.upsert(named(15_000, "many"))
+    assert maintenance.compact(table, target_bytes=30_000) == table.live_commits()
+    assert rows(table.stored_rows().groupBy("name").count()) == [("many", 15_000), ("old", 5_000)]
+
+
 def test_replacing_days_leaves_other_days_files_alone(spark, warehouse):
     table = warehouse.table(BRONZE_CLICKS)
     table.append(clicks_on(spark, 0, 1, 1, 2, 3, None))
@@ -106,13 +119,12 @@ def test_replacing_days_leaves_other_days_files_alone(spark, warehouse):
     assert rows(reopened(warehouse).table(BRONZE_CLICKS).read_files(), "event_time") == wanted
 
 
-def test_compaction_keeps_every_row_also_after_a_stop(spark, warehouse, stop_after):
+def test_compaction_keeps_every_row_also_after_a_stop(spark, warehouse):
     table = warehouse.table(NUMBERS)
     for _ in range(3):
         table.append(spark.range(20, numPartitions=5))
-    stop_after(1)
     with pytest.raises(RuntimeError, match=STOPPED):
-        maintenance.compact(table)
+        maintenance.compact(StoppingWarehouse(warehouse, after=1).table(NUMBERS))
 
     table = reopened(warehouse).table(NUMBERS)
     assert maintenance.compact(table) == []
@@ -163,13 +175,10 @@ def test_a_saved_result_replaces_the_old_one_and_may_change_its_columns(spark, w
     assert rows(warehouse.save("test.result", spark.sql("SELECT 'a' AS x, 1 AS y"))) == [("a", 1)]
 
 
-def test_a_migrated_copy_stands_alone_and_a_rerun_doubles_nothing(
-    spark, awkward, warehouse, stop_after
-):
+def test_a_migrated_copy_stands_alone_and_a_rerun_doubles_nothing(awkward, warehouse):
     clicks, orders = awkward.click_events(), awkward.order_events()
-    stop_after(1)
     with pytest.raises(RuntimeError, match=STOPPED):
-        maintenance.migrate_bronze(clicks, orders, warehouse)
+        maintenance.migrate_bronze(clicks, orders, StoppingWarehouse(warehouse, after=1))
     proof = maintenance.migrate_bronze(clicks, orders, reopened(warehouse))
 
     totals = proof.groupBy("table_name").sum("source_rows", "target_rows", "mismatched_rows")
