@@ -110,6 +110,7 @@ OUTSIDE_BRONZE = argument(
     "--bronze",
     type=table_or_path,
     nargs=2,
+    default=(),
     metavar=("CLICKS", "ORDERS"),
     help="catalog tables of any format, or Parquet paths, to read in place of the bronze tables",
 )

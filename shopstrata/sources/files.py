@@ -62,6 +62,18 @@ def usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(summary.getFileCount() - 1, summary.getLength())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing file rather than a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def read_parquet(
     spark: SparkSession, schema: StructType | str, *paths: str, **options: bool
 ) -> DataFrame:

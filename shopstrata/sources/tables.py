@@ -48,6 +48,7 @@ class Table:
     def create(self) -> None:
         """Put the table into the catalog if it is missing, with whatever its folder holds."""
         if not self._is_declared():
+            files.make_folder(self.spark, self.location)
             self._declare(self.location, f"PARTITIONED BY ({ddl(self._partition_columns)})")
         self._published = None
         self.sync()

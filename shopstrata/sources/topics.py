@@ -80,14 +80,17 @@ class FolderTopic(Topic):
         return files.read_parquet(self.spark, ddl(MESSAGE_COLUMNS), self.path)
 
     def stream(self) -> DataFrame:
-        # The file source refuses the path of a single file, but takes a glob that matches one.
-        parent, _, name = files.glob_escape(files.qualified(self.spark, self.path)).rpartition("/")
+        pattern = files.glob_escape(files.qualified(self.spark, self.path))
+        if files.is_file(self.spark, self.path):
+            # The file source refuses the path of a single file, but takes a glob that matches one.
+            parent, _, name = pattern.rpartition("/")
+            pattern = f"{parent}/{{{name}}}"
         return (
             self.spark.readStream.schema(ddl(MESSAGE_COLUMNS))
             .option("maxBytesPerTrigger", self.batch_bytes)
             # By default, files a week older than the newest one would be ignored.
             .option("maxFileAge", "36500d")
-            .parquet(f"{parent}/{{{name}}}")
+            .parquet(pattern)
         )
 
     def stream_from(self, start: Start, checkpoint: str) -> DataFrame:

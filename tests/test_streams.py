@@ -4,7 +4,7 @@ from collections import Counter
 from uuid import uuid4
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from shopstrata.plans import daily, recovery, refresh
 from shopstrata.schemas import (
@@ -197,6 +197,11 @@ def test_a_stream_with_an_interval_runs_until_stopped(warehouse, broker):
         query.stop()
 
 
+def test_a_mistyped_topic_folder_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        FolderTopic(spark, str(tmp_path / "nowhere")).stream()
+
+
 def test_a_backlog_is_taken_in_bounded_batches(warehouse, broker):
     for minutes in range(3):
         broker.send(CLICKS, click(minutes))
