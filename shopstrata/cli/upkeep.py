@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from shopstrata.cli.commands import TABLE, WAREHOUSE, Call, Commands, argument, show, table_or_path
+from shopstrata.cli import registry
+from shopstrata.cli.commands import WAREHOUSE, Call, Commands, argument, show, table_or_path
 from shopstrata.plans import maintenance
 from shopstrata.schemas import CLICK_COLUMNS, ORDER_EVENT_COLUMNS
 from shopstrata.sources.warehouse import Warehouse
@@ -10,12 +11,20 @@ from shopstrata.sources.warehouse import Warehouse
 commands = Commands()
 
 
-@commands.add("compact", WAREHOUSE, TABLE)
+@commands.add(
+    "compact",
+    WAREHOUSE,
+    argument("only", nargs="?", choices=registry.TABLES, metavar="table", help="default: all"),
+)
 def compact(call: Call) -> None:
-    """Merge a table's small files, and print the folders that it no longer needs."""
-    table = call.warehouse.table(call.table)
-    maintenance.compact(table)
-    print(*maintenance.superseded_folders(table), sep="\n")
+    """Merge the tables' small files, and print the folders that they no longer need."""
+    for name in [call.only] if call.only else registry.TABLES:
+        spec = registry.TABLES[name]
+        if call.warehouse.locate(spec).history():
+            table = call.warehouse.table(spec)
+            maintenance.compact(table)
+            for folder in maintenance.superseded_folders(table):
+                print(folder)
 
 
 @commands.add("migrate", WAREHOUSE, argument("target", help="the new warehouse's folder"))

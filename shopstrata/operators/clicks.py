@@ -1,6 +1,9 @@
 """Raw click events to distinct clicks, and clicks to steps from page to page."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.ordered import in_time_order, previous
@@ -9,6 +12,8 @@ from shopstrata.operators.skew import Busy
 from shopstrata.schemas import CLICK_COLUMNS, CLICK_FIELDS
 
 STEP_ORDER = ("event_time", "page")
+_LEADING_DATE = r"\A\d{4}-\d\d-\d\d"
+_MOST_RANGES = 128
 
 
 def distinct_clicks(click_events: DataFrame, *required: str) -> DataFrame:
@@ -41,6 +46,22 @@ def unseen_clicks(click_events: DataFrame, stored_clicks: DataFrame) -> DataFram
     )
 
 
+def sent_on_same_dates(click_events: DataFrame) -> Column:
+    """A filter that all stored copies of these events pass and that Parquet statistics can use.
+
+    It lets through one range of the timestamp text, which is part of a click's identity, per date
+    that the events name. Texts without a date share a range if they begin alike. With too many
+    ranges it lets everything through, which is slower but equally right.
+    """
+    text = F.col("timestamp")
+    start = F.coalesce(F.regexp_substr(text, F.lit(_LEADING_DATE)), F.substring(text, 1, 3))
+    ranges = click_events.groupBy(start).agg(F.min(text), F.max(text)).take(_MOST_RANGES + 1)
+    if len(ranges) > _MOST_RANGES:
+        return F.lit(True)
+    tests = [text.isNull() if low is None else text.between(low, high) for _, low, high in ranges]
+    return reduce(or_, tests, F.lit(False))
+
+
 def page_steps(click_events: DataFrame, busy_sessions: Busy) -> DataFrame:
     """Each distinct click's session_id, event_time and page, with the click `before` it.
 

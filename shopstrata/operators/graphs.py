@@ -7,7 +7,7 @@ can broadcast a small one or split a skewed one.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.sources.scratch import materialize
@@ -24,10 +24,8 @@ def depths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
             .join(reached, "node", "left_anti")
         )
-        level = Observation()
-        size = F.count_if(F.col("depth") == depth).alias("size")
-        reached = materialize(reached.unionByName(found).observe(level, size))
-        if not level.get["size"]:
+        reached, level_size = _store_and_count(reached.unionByName(found), F.col("depth") == depth)
+        if not level_size:
             break
     return reached
 
@@ -39,13 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of its neighbourhood with the lowest hash, until no edge is left. That shrinks the graph by a
     constant factor each time, so even a long chain needs only logarithmically many iterations.
     """
-    remaining = materialize(_undirected(edges))
+    remaining, edge_count = _store_and_count(_undirected(edges))
     merges = []
-    while not remaining.isEmpty():
+    while edge_count:
         merge = materialize(_lowest_neighbours(remaining, seed=len(merges)))
         merges.append(merge)
         merged = _relabel(_relabel(remaining, "source", merge), "target", merge)
-        remaining = materialize(_undirected(merged))
+        remaining, edge_count = _store_and_count(_undirected(merged))
 
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
@@ -53,6 +51,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
+def _store_and_count(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
+    """Materialize rows, and count those that meet a condition while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(F.lit(counted)).alias("count")))
+    return stored, seen.get["count"]
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """As each node's `component`, itself or a neighbour, whichever has the lowest hash."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns]

@@ -5,14 +5,12 @@ run that stopped anywhere can simply be repeated.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.clicks import unseen_clicks
+from shopstrata.operators.clicks import sent_on_same_dates, unseen_clicks
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.rows import having, matching, stack, without
@@ -37,14 +35,11 @@ from shopstrata.sources.progress import Backlog, unseen_commits
 from shopstrata.sources.scratch import materialize, staged
 from shopstrata.sources.warehouse import Warehouse
 
-_DATE_LENGTH = len("2000-01-01")
-_MOST_DATES_IN_A_FILTER = 64
-
 
 def merge_clicks(warehouse: Warehouse, click_events: DataFrame, label: str = "") -> Commit:
     """Append to silver each of these clicks that it lacks. The events are read more than once."""
     silver = warehouse.table(SILVER_CLICKS)
-    nearby = silver.read().where(_sent_on_same_dates(click_events))
+    nearby = silver.read().where(sent_on_same_dates(click_events))
     return silver.append(unseen_clicks(click_events, nearby), label)
 
 
@@ -175,24 +170,6 @@ def _decoded_once(export: Export, feed: Feed) -> DataFrame:
     return materialize(valid_events(export.topic(feed).read(), feed))
 
 
-def _sent_on_same_dates(click_events: DataFrame) -> Column:
-    """A filter that all stored copies of these events pass and that Parquet statistics can use.
-
-    It goes by the date at the start of the timestamp text, which is part of a click's identity.
-    With too many dates it lets everything through, which is slower but equally right.
-    """
-    dates = click_events.select(F.substring("timestamp", 1, _DATE_LENGTH)).distinct()
-    found = [row[0] for row in dates.take(_MOST_DATES_IN_A_FILTER + 1)]
-    if len(found) > _MOST_DATES_IN_A_FILTER:
-        return F.lit(True)
-    text = F.col("timestamp")
-    tests = [
-        text.startswith(start) if start and len(start) == _DATE_LENGTH else text.eqNullSafe(start)
-        for start in found
-    ]
-    return reduce(or_, tests, F.lit(False))
-
-
 def _upsert_affected_users(warehouse: Warehouse, backlog: Backlog, known_users_only: bool) -> None:
     """Add new clicks to the stored counts, and total the orders of affected users afresh."""
     click_commits, order_commits = backlog.commits

@@ -227,14 +227,10 @@ def _suspect_values(rows: DataFrame, column: str, rules: Sequence[Rule]) -> Data
 
 
 def _column_report(rows: DataFrame, model: str, column: str, rules: Sequence[Rule]) -> DataFrame:
-    def line(rule: Rule) -> Column:
-        failures = F.when(rule.suspects(F.col(column)), rule.failures(F.col("n_records")))
-        return F.struct(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(rule.name).alias("rule"),
-            or_zero(F.sum(failures)).alias("failures"),
-        )
-
-    lines = _suspect_values(rows, column, rules).agg(F.array(*map(line, rules)).alias("lines"))
-    return lines.select(F.inline("lines"))
+    value, n_records = F.col(column), F.col("n_records")
+    totals = [
+        or_zero(F.sum(F.when(rule.suspects(value), rule.failures(n_records)))).alias(rule.name)
+        for rule in rules
+    ]
+    lines = _suspect_values(rows, column, rules).agg(*totals).unpivot([], None, "rule", "failures")
+    return lines.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "*")

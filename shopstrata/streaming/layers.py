@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import order_states
 from shopstrata.operators.rows import stack
@@ -22,6 +21,7 @@ from shopstrata.sources.topics import Topic
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.runner import (
     Batch,
+    first_seen,
     from_staged,
     into_table,
     require_empty_at_first_start,
@@ -35,8 +35,8 @@ def start_silver_clicks(
     """Append each click to silver the first time it is seen, however much later a retry comes."""
     name, table = "silver_clicks", warehouse.table(SILVER_CLICKS)
     require_empty_at_first_start(warehouse, name, table)
-    first_seen = distinct_clicks(valid_events(clicks.stream(), CLICKS))
-    return start_batches(warehouse, name, first_seen, into_table(table), every)
+    new_clicks = first_seen(valid_events(clicks.stream(), CLICKS))
+    return start_batches(warehouse, name, new_clicks, into_table(table), every, mode="update")
 
 
 def start_silver_orders(

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import runs_on_one_machine, temporary_defaults
@@ -94,6 +95,22 @@ def from_staged(spark: SparkSession, write: BatchWriter) -> BatchWriter:
     return write_staged
 
 
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first brings it; needs update mode.
+
+    `dropDuplicates` would shuffle all copies of a row to one task, whereas an aggregate combines
+    them first. On a stream the current time is that of the micro-batch, so a row is new exactly
+    if it has been seen at one time only.
+    """
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def require_empty_at_first_start(warehouse: Warehouse, name: str, table: Table) -> None:
     """Refuse to start a stream without state on a table that already has rows.
 

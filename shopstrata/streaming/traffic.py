@@ -1,24 +1,25 @@
 """Live views of the click stream: sliding traffic counts and visits per user."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstrata.functions.times import shifted
-from shopstrata.operators.clicks import distinct_clicks
+from shopstrata.functions.times import HOUR, MINUTE, shifted, slot_start, time_slot
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.rows import earliest, having, stack
 from shopstrata.operators.visits import LONGEST_PAUSE, click_spans, link_spans
 from shopstrata.schemas import CLICKS, TableSpec
 from shopstrata.sources.export import Export
+from shopstrata.sources.scratch import staged
 from shopstrata.sources.topics import Topic
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.runner import (
     Batch,
+    first_seen,
     from_staged,
-    into_table,
     require_empty_at_first_start,
     start_batches,
 )
@@ -47,33 +48,45 @@ USER_VISITS = TableSpec(
 )
 
 
-def traffic_windows(
-    click_events: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
-) -> DataFrame:
-    """Distinct clicks and exact distinct users per sliding window and event type.
+@dataclass(frozen=True)
+class SlidingWindows:
+    """Exact counts of clicks and users in windows of `length` that begin every `slide`.
 
-    A stream cannot count distinct values. So a user's first appearance in a window is turned
-    into a row of its own, and these rows are counted beside the clicks.
+    A stream cannot count distinct values. So a user's presence in a window is made a row of its
+    own beside the clicks, and each such sighting is counted when it is first seen.
     """
-    window = F.window("event_time", length, slide)
-    clicks = distinct_clicks(click_events, "user_id", "event_time").select(window, "event_type")
-    appearances = (
-        having(click_events, "user_id", "event_time")
-        .select(window, "event_type", "user_id")
-        .distinct()
-    )
-    return (
-        stack([clicks, appearances])
-        .groupBy(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_type",
+
+    length: timedelta = HOUR
+    slide: timedelta = 15 * MINUTE
+
+    def sightings(self, click_events: DataFrame) -> DataFrame:
+        """Per click with a user and time: a row for the `click`, and one per `window` it is in."""
+        click = F.struct("session_id", "page", "timestamp", "event_time")
+        window = F.explode(F.array_append(self._numbers("event_time"), None)).alias("window")
+        return (
+            having(click_events, "user_id", "event_time")
+            .select("*", window)
+            .withColumn("click", F.when(F.col("window").isNull(), click))
+            .select("user_id", "event_type", "window", "click")
         )
-        .agg(
-            F.count_if(F.col("user_id").isNull()).alias("click_count"),
-            F.count("user_id").alias("users"),
+
+    def counts(self, sightings: DataFrame) -> DataFrame:
+        """What distinct sightings add to the click_count and users of each window and type."""
+        numbers = F.coalesce(self._numbers("click.event_time"), F.array("window"))
+        return (
+            sightings.withColumn("window", F.explode(numbers))
+            .groupBy(slot_start(F.col("window"), self.slide).alias("window_start"), "event_type")
+            .agg(
+                F.count("click").alias("click_count"),
+                F.count_if(F.col("click").isNull()).alias("users"),
+            )
+            .withColumn("window_end", shifted("window_start", self.length))
         )
-    )
+
+    def _numbers(self, time: str) -> Column:
+        """The numbers of the windows that hold an instant."""
+        last_ended = time_slot(shifted(time, -self.length), self.slide)
+        return F.array_remove(F.sequence(last_ended, time_slot(time, self.slide)), last_ended)
 
 
 def visit_changes(stored_visits: DataFrame, new_clicks: DataFrame, pause: timedelta) -> DataFrame:
@@ -109,13 +122,26 @@ def visit_changes(stored_visits: DataFrame, new_clicks: DataFrame, pause: timede
 
 
 def start_traffic_windows(
-    warehouse: Warehouse, clicks: Topic, every: str | None = None
+    warehouse: Warehouse,
+    clicks: Topic,
+    every: str | None = None,
+    windows: SlidingWindows = SlidingWindows(),
 ) -> StreamingQuery:
-    """Upsert the hour-long windows, one per quarter of an hour, that each micro-batch changes."""
+    """Add each micro-batch's new clicks and users to the stored windows that they fall in."""
     name, table = "traffic_windows", warehouse.table(TRAFFIC_WINDOWS)
     require_empty_at_first_start(warehouse, name, table)
-    windows = traffic_windows(valid_events(clicks.stream(), CLICKS))
-    return start_batches(warehouse, name, windows, into_table(table), every, mode="update")
+
+    def write(sightings: DataFrame, batch: Batch) -> None:
+        with staged(windows.counts(sightings), warehouse.spark) as added:
+            totals = (
+                stack([added, table.lookup(added.select(*TRAFFIC_WINDOWS.key))])
+                .groupBy(*TRAFFIC_WINDOWS.key, "window_end")
+                .agg(F.sum("click_count").alias("click_count"), F.sum("users").alias("users"))
+            )
+            table.upsert(totals, batch.label)
+
+    news = first_seen(windows.sightings(valid_events(clicks.stream(), CLICKS)))
+    return start_batches(warehouse, name, news, write, every, mode="update")
 
 
 def start_user_visits(
@@ -134,8 +160,10 @@ def start_user_visits(
         stored = table.lookup(new_clicks.select("user_id").distinct(), where=within_reach)
         table.upsert(visit_changes(stored, new_clicks, pause), batch.label)
 
-    first_seen = distinct_clicks(valid_events(clicks.stream(), CLICKS), "event_time")
-    return start_batches(warehouse, name, first_seen, from_staged(warehouse.spark, write), every)
+    timed = having(valid_events(clicks.stream(), CLICKS), "event_time")
+    news = first_seen(timed).select("user_id", "event_type", "event_time")
+    writer = from_staged(warehouse.spark, write)
+    return start_batches(warehouse, name, news, writer, every, mode="update")
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def test_imported_tables_can_be_appended_to_compacted_and_moved(
 ):
     command("import", path("bronze_clickstream"), path("bronze_order_events"))
     command("ingest", "orders", path("order_topic"))
-    command("compact", "bronze.order_events")
+    command("compact")
+    assert len(warehouse.table(BRONZE_ORDERS).live_commits()) == 1
     landed = awkward.order_events().count() + awkward.topic(ORDERS).read().count()
     assert warehouse.read(BRONZE_ORDERS).count() == landed
     assert command("migrate", tmp_path / "elsewhere") == 0

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.shop import event_order
 from shopstrata.operators import graphs, ordered, ranges, skew, walks
-from shopstrata.operators.clicks import distinct_clicks
+from shopstrata.operators.clicks import distinct_clicks, sent_on_same_dates
 from shopstrata.operators.itemsets import association_rules
 from shopstrata.operators.orders import advance_orders, order_states
 from shopstrata.operators.similarity import similar_sets
-from shopstrata.schemas import CLICK_FIELDS, ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ddl
+from shopstrata.schemas import CLICK_FIELDS, CLICKS, ORDER_COLUMNS, ORDER_EVENT_COLUMNS, ddl
+from shopstrata.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows
-from tests.helpers import at
+from tests.helpers import at, events_frame
 
 
 @pytest.fixture(params=["all keys", "one key", "no key"])
@@ -140,6 +141,23 @@ def test_distinct_clicks_equal_the_first_row_of_each_five_field_key(awkward):
     assert rows(distinct_clicks(events)) == rows(events.dropDuplicates([*CLICK_FIELDS]))
 
 
+def test_unreadable_times_leave_a_merge_free_to_skip_other_dates(spark):
+    sent = ["2026-05-10T01:00:00Z", "2026-05-10T09:00:00Z", "20/05/2026", "29/05/2026", "", None]
+    sent += [str(1_778_000_000_000 + 10**6 * n) for n in range(500)]
+    stored = [*sent, "2026-05-09T01:00:00Z", "2026-03-02T00:00:00Z"]
+    new, old = (
+        events_frame(spark, CLICKS, *({"timestamp": text} for text in texts))
+        for texts in (sent, stored)
+    )
+    assert rows(old.where(sent_on_same_dates(new))) == rows(new)
+
+
+@pytest.mark.parametrize("days", [128, 129])
+def test_a_merge_over_many_dates_still_finds_every_stored_copy(spark, days):
+    texts = spark.range(days).select(F.date_from_unix_date("id").cast("string").alias("timestamp"))
+    assert materialize(texts).where(sent_on_same_dates(texts)).count() == days
+
+
 def test_order_states_equal_filling_in_over_a_window(awkward):
     events = awkward.order_events()
 
