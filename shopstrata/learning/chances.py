@@ -12,11 +12,18 @@ from shopstrata.operators.clicks import distinct_clicks
 from shopstrata.operators.orders import placements
 from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import per_key
+from shopstrata.schemas import CLICK_COLUMNS
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.warehouse import Warehouse
 
 _OPENING_CLICKS = 3
+# One flag for each event type at each place among a session's first clicks.
+_OPENING_STEPS = {
+    f"{event_type}_{place}": (place, event_type)
+    for place in range(1, _OPENING_CLICKS + 1)
+    for event_type in EVENT_TYPES
+}
 # Each count of a user's recent past: the event type it is limited to, and how far it looks back.
 _ACTIVITY_COUNTS = {
     "clicks_7d": (None, 7 * DAY),
@@ -40,18 +47,15 @@ def predict_purchases(
     The model learns from the same question asked one horizon earlier, whose answers are all
     known by the cutoff.
     """
-    orders = placements(order_events, "user_id").select("user_id", "order_id", "event_time")
+    orders = placements(order_events).select("user_id", "order_id", "event_time")
+    clicks = click_events.where(F.col("event_time") < instant(cutoff)).select(*CLICK_COLUMNS)
     activity = stack(
-        [
-            distinct_clicks(click_events, "user_id")
-            .where(F.col("event_time") < instant(cutoff))
-            .withColumn("is_order", F.lit(False)),
-            orders.distinct().withColumn("is_order", F.lit(True)),
-        ]
+        [clicks.withColumn("is_order", F.lit(False)), orders.withColumn("is_order", F.lit(True))]
     )
-    profiles = activity.groupBy("user_id").agg(
-        _user_profile(cutoff - horizon, horizon).alias("then"),
-        _user_profile(cutoff, horizon).alias("now"),
+    then = _user_profile(cutoff - horizon, horizon).alias("then")
+    now = _user_profile(cutoff, horizon).alias("now")
+    profiles = per_key(
+        activity, "user_id", lambda events, _: events.distinct().groupBy("user_id").agg(then, now)
     )
     features = [log_scaled(name) for name in (*_ACTIVITY_COUNTS, "recent_orders", "idle_days")]
     with staged(profiles) as users:
@@ -105,10 +109,9 @@ def predict_checkouts(
     warehouse: Warehouse, click_events: DataFrame, cutoff: datetime
 ) -> Prediction:
     """Score each session begun from `cutoff` on for checking out after its first three clicks."""
-    types = [F.get("opening.event_type", place) for place in range(_OPENING_CLICKS)]
     seconds = seconds_between("started_at", "opened_by")
     features = [
-        *(feature for event_type in types for feature in one_hot(event_type, EVENT_TYPES)),
+        *map(F.col, _OPENING_STEPS),
         log_scaled(seconds),
         seconds < _OPENING_CLICKS,
     ]
@@ -168,26 +171,31 @@ def _user_profile(moment: datetime, horizon: timedelta) -> Column:
 
 
 def _first_clicks(click_events: DataFrame) -> DataFrame:
-    """The sessions with a full `opening`: its event types, its times and the checkouts in it."""
-    # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
+    """The sessions with a full opening: its event types, its times and the checkouts in it."""
     order = ("event_time", "event_type", "page", "user_id")
+    steps = [
+        F.some((F.col("place") == place) & (F.col("event_type") == event_type)).alias(name)
+        for name, (place, event_type) in _OPENING_STEPS.items()
+    ]
+    # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
     return (
         distinct_clicks(click_events, "event_time")
         .withColumn("place", F.row_number().over(Window.partitionBy("session_id").orderBy(*order)))
         .where(F.col("place") <= _OPENING_CLICKS)
         .groupBy("session_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "event_type"))).alias("opening"),
+            *steps,
+            F.count("*").alias("clicks"),
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("opened_by"),
             F.count_if(F.col("event_type") == "checkout").alias("in_opening"),
         )
-        .where(F.size("opening") == _OPENING_CLICKS)
+        .where(F.col("clicks") == _OPENING_CLICKS)
     )
 
 
 def _session_openings(click_events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The sessions with a full `opening`, and whether a checkout follows it."""
+    """The sessions with a full opening, and whether a checkout follows it."""
     openings = per_key(click_events, "session_id", lambda events, _: _first_clicks(events))
     checkouts = (
         distinct_clicks(click_events, "session_id", "event_time")

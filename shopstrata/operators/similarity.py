@@ -7,6 +7,8 @@ from shopstrata.functions.numbers import or_zero
 from shopstrata.operators.rows import stack
 from shopstrata.sources.scratch import materialize
 
+SETS_PER_LANE = 500
+
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets with `min_size` or more members and a similarity of `threshold` or more.
@@ -28,7 +30,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     size, partner_size = F.col("size"), F.col("partner_size")
     comes_first = (size < partner_size) | ((size == partner_size) & F.expr("set_id < partner"))
     candidates = materialize(
-        rare.join(partners, "member")
+        _meetings(rare, partners)
         .where(comes_first & (size / partner_size >= threshold))
         .groupBy(*pair, "aside")
         .agg(F.count("*").alias("shared"))
@@ -53,6 +55,23 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     )
 
 
+def _meetings(rare: DataFrame, partners: DataFrame) -> DataFrame:
+    """Join on the member, dealing the sets of a member that many of them need into lanes.
+
+    Spark judges skew by a join's input, and would leave all of such a member's pairs to one task.
+    """
+    lane_count = F.ceil(F.count("*") / SETS_PER_LANE).alias("lanes")
+    crowded = materialize(rare.groupBy("member").agg(lane_count).where("lanes > 1"))
+    lanes = F.coalesce("lanes", F.lit(1))
+    dealt = rare.join(crowded, "member", "left").select(
+        *rare.columns, F.pmod(F.xxhash64("set_id"), lanes).alias("lane")
+    )
+    copied = partners.join(crowded, "member", "left").select(
+        *partners.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+    )
+    return dealt.join(copied, ["member", "lane"])
+
+
 def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return F.try_divide(shared, size + other_size - shared)
 

@@ -177,8 +177,10 @@ class Table:
         time = self.spec.sorted_by or "event_time"
         if time not in rows.columns:
             return rows.repartition(file_count)
-        # The row id spreads rows that share a time, such as all those without one.
-        return rows.repartitionByRange(file_count, time, F.monotonically_increasing_id())
+        # A row's place in its file spreads rows that share a time, and is the same on a retry.
+        return rows.select("*", "_metadata.row_index").repartitionByRange(
+            file_count, time, "row_index"
+        )
 
     def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
         """The folder of each partition, under the name that SHOW PARTITIONS gives it."""

@@ -92,6 +92,27 @@ def test_looking_into_a_rebuilt_table(spark, command, path, tmp_path, capsys):
     assert rows(spark.read.parquet(str(output)).select("change").distinct()) == [("insert",)]
 
 
+def test_streaming_repairing_and_learning(spark, command, warehouse, path, tmp_path, capsys):
+    topics = ["--clicks", path("click_topic"), "--orders", path("order_topic")]
+    steps = [
+        ("stream", "validated_ingest", *topics, "--batch-size", 10**6),
+        ("recover",),
+        ("backfill", path("click_topic"), "2026-05-10", "2026-05-12"),
+        ("resume", "orders", path("order_topic"), path("consumer_offsets")),
+        ("publish", "orders", tmp_path / "published"),
+        ("refresh",),
+        ("learn", "user_segments"),
+        ("top-users",),
+    ]
+    assert {command(*words) for words in steps} == {0}
+    printed = capsys.readouterr().out
+    assert all(word in printed for word in ("recoverable", "segment", "conversion_rate"))
+
+    before = rows(warehouse.read(BRONZE_ORDERS))
+    command("rebuild", "orders", tmp_path / "published")
+    assert rows(warehouse.read(BRONZE_ORDERS)) == before
+
+
 def test_any_column_can_be_tested(command, filled):
     table = "bronze.order_events"
     assert command("test", table, "order_id", "not_null") == 1

@@ -67,6 +67,16 @@ def test_purchase_scores_owe_nothing_to_events_after_the_cutoff(warehouse, awkwa
     assert_same_rows(*scores)
 
 
+def test_cancellation_scores_owe_nothing_to_later_cancellations(warehouse, awkward):
+    events = awkward.order_events()
+    unforeseen = events.where((events.event_time < APRIL_20) | (events.status == "placed"))
+    scores = [
+        chances.predict_cancellations(warehouse, known, APRIL_20).rows.drop("cancelled").toArrow()
+        for known in (events, unforeseen)
+    ]
+    assert_same_rows(*scores)
+
+
 def test_a_model_is_saved_and_its_reported_quality_is_true(warehouse, awkward):
     prediction = chances.predict_cancellations(warehouse, awkward.order_events(), APRIL_20)
     scored = prediction.rows.toArrow().to_pandas()

@@ -226,8 +226,9 @@ def test_dealing_a_hubs_edges_into_lanes_keeps_the_scores(spark):
     assert [found[str(n)] for n in range(12)] == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.6])
-def test_similar_sets_miss_no_pair(spark, threshold):
+@pytest.mark.parametrize(("threshold", "sets_per_lane"), [(0.2, 500), (0.6, 500), (0.2, 4)])
+def test_similar_sets_miss_no_pair(spark, monkeypatch, threshold, sets_per_lane):
+    monkeypatch.setattr("shopstrata.operators.similarity.SETS_PER_LANE", sets_per_lane)
     rng = random.Random(4)
     sets = {
         f"s{n:02}": {"everywhere", *map(str, rng.sample(range(12), rng.randrange(9)))}

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, date, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.plans import maintenance
 from shopstrata.plans.history import commit_log
-from shopstrata.schemas import BRONZE_CLICKS, TableSpec
+from shopstrata.schemas import BRONZE_CLICKS, SILVER_CLICKS, TableSpec
 from shopstrata.sources import files, scratch
 from shopstrata.sources.warehouse import Warehouse
 from tests.comparison import rows
@@ -132,6 +133,19 @@ def test_compaction_keeps_every_row_also_after_a_stop(spark, warehouse):
     assert ids(table) == sorted([*range(20)] * 3)
 
 
+def test_compacted_clicks_stay_in_time_order_and_copies_fill_several_files(spark, warehouse):
+    text = F.when(F.col("id") % 2 == 0, "copy").otherwise(F.format_string("%04d", "id"))
+    blank = dict.fromkeys(SILVER_CLICKS.columns, F.lit(None))
+    table = warehouse.table(SILVER_CLICKS)
+    table.append(spark.range(4000).repartition(9).withColumns({**blank, "timestamp": text}))
+    table.compact(table.live_commits(), file_count=4)
+
+    per_file = table.read_files().groupBy("_metadata.file_name")
+    spans = rows(per_file.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")))
+    assert all(earlier[2] <= later[1] for earlier, later in pairwise(spans))
+    assert sum(size for *_, size in spans) == 4000 and max(size for *_, size in spans) < 1500
+
+
 def test_compaction_keeps_what_is_appended_meanwhile_and_skips_large_files(spark, warehouse):
     table = warehouse.table(NUMBERS)
     large = table.append(spark.range(100, 5100, numPartitions=1))
