@@ -5,11 +5,15 @@ on. Every few steps the values go to a scratch table, which keeps plans short an
 lost executor costs.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import or_zero
 from shopstrata.operators.rows import having, stack
+from shopstrata.session import partition_per_core, temporary_defaults
 from shopstrata.sources.scratch import materialize
 
 EDGES_PER_LANE = 500_000
@@ -69,17 +73,12 @@ def propagate(
     """
     numbered = _numbered_nodes(nodes, edges, edges_per_lane)
     key = ["id"] if numbered.where("lanes > 1").isEmpty() else ["id", "lane"]
-    links = _numbered_edges(numbered, edges).repartition(*key).sortWithinPartitions(*key).persist()
-    try:
-        # Spark relies on the cached partitioning only once the cache is filled.
-        links.count()
+    with _cached_by(_numbered_edges(numbered, edges), key) as links:
         values = numbered
         for step in range(1, steps + 1):
             values = _step(values, links, key)
             if step % _STEPS_PER_WRITE == 0 or step == steps:
                 values = materialize(values)
-    finally:
-        links.unpersist()
     return numbered.select("id", "node").join(values.select("id", "value"), "id").drop("id")
 
 
@@ -112,6 +111,19 @@ def _numbered_edges(numbered: DataFrame, edges: DataFrame) -> DataFrame:
     return stack([dealt, loops])
 
 
+@contextmanager
+def _cached_by(rows: DataFrame, key: list[str]) -> Iterator[DataFrame]:
+    """Keep rows partitioned and sorted for joins on `key` during the block."""
+    with temporary_defaults(rows.sparkSession, partition_per_core(rows.sparkSession)):
+        cached = rows.repartition(*key).sortWithinPartitions(*key).persist()
+        try:
+            # Spark relies on the cached partitioning only once the cache is filled.
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
+
+
 def _step(values: DataFrame, links: DataFrame, key: list[str]) -> DataFrame:
     copies = values.selectExpr("id", "value", "explode(sequence(0, lanes - 1)) AS lane")
     return (

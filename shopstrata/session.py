@@ -59,6 +59,15 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def partition_per_core(spark: SparkSession) -> dict[str, str]:
+    """Defaults for stream state and cached rows, whose partitions Spark never merges.
+
+    On one machine the usual 200 would mostly be overhead; a cluster keeps its own number.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if runs_on_one_machine(spark) else {}
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order.
 

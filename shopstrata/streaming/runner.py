@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopstrata.session import runs_on_one_machine, temporary_defaults
+from shopstrata.session import partition_per_core, temporary_defaults
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import KeyedTable, Table
 from shopstrata.sources.topics import has_started
@@ -39,11 +39,7 @@ def start_query(
 ) -> StreamingQuery:
     """Run until stopped with a batch `every` interval ("30 seconds"), or else until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = dict(_STATE_DEFAULTS)
-    if runs_on_one_machine(spark):
-        # A stream keeps its first number of state partitions for good; AQE never merges them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with temporary_defaults(spark, defaults):
+    with temporary_defaults(spark, _STATE_DEFAULTS | partition_per_core(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
