@@ -181,12 +181,12 @@ def start_order_enrichment(
 ) -> StreamingQuery:
     """Append each order message with its buyer and amount filled in from the silver orders."""
     silver, enriched = warehouse.table(SILVER_ORDERS), warehouse.table(ENRICHED_UPDATES)
-    needed = ("order_id", "user_id", "amount")
 
     def write(events: DataFrame, batch: Batch) -> None:
         # Looking the orders up first spares each micro-batch a shuffle of the whole table.
+        found = silver.lookup(events.select("order_id").distinct())
         # Storing them lets Spark broadcast them if they are few, or else split a busy order's join.
-        with staged(silver.lookup(events.select("order_id").distinct()).select(*needed)) as stored:
+        with staged(found.select("order_id", "user_id", "amount")) as stored:
             enriched.append(complete_updates(events, stored), batch.label)
 
     events = valid_events(orders.stream(), ORDERS, keep=["partition_id", "msg_offset"])
