@@ -87,6 +87,13 @@ def write_parquet(rows: DataFrame, folder: str, *partition_columns: str) -> None
         rows.write.parquet(folder, partitionBy=list(partition_columns) or None)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder that this run has written its final name, which must be free."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise FileExistsError(f"{path} could not be renamed to {new_path}.")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all it holds. Only for scratch folders that this run has made."""
     file_system, path = _resolve(spark, folder)
