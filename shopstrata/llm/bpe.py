@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm import ragged
-from shopstrata.llm.tasks import add_columns, share, valid_text
+from shopstrata.llm.tasks import add_columns, share, text_bytes, valid_text
 
 # The split that the public 50k vocabularies were made with: English contractions, then letters,
 # digits or other signs with one optional space before them, then white space.
@@ -64,12 +64,34 @@ def decode(
     return add_columns(rows, "decoded binary", lambda lists: [_spell(lists, table.value)], ids)
 
 
+def encode_verified(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+) -> DataFrame:
+    """Like `encode`, and add `round_trips`: whether decoding the ids gives the text's bytes back.
+
+    It is false for a text that isn't UTF-8 or of which `pattern` skips a part. The ids are decoded
+    where they are made, which saves `decode`'s second Python process and its copy of the text.
+    """
+    encoder = share(docs.sparkSession, Encoder(ranks, pattern))
+
+    def there_and_back(raw: pa.Array) -> list[pa.Array]:
+        texts = [text.decode(errors="replace") for text in raw.to_pylist()]
+        ids = encoder.value.encode(pa.array(texts))
+        return [ids, pc.equal(_spell(ids, encoder.value.pieces), raw)]
+
+    added = "token_ids array<int>, round_trips boolean"
+    return add_columns(docs, added, there_and_back, text_bytes(text_column))
+
+
 class Encoder:
     """Encodes batches of texts by one vocabulary."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._pattern = regex.compile(pattern)
-        self._pieces = _pieces_by_rank(ranks)
+        self.pieces = _pieces_by_rank(ranks)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
         merges = {
             ranks[piece[:cut]] << 32 | ranks[piece[cut:]]: rank
@@ -94,7 +116,7 @@ class Encoder:
         token_at = np.full(len(content), _NO_RANK, np.int32)
 
         # A chunk that is itself in the vocabulary is that token, whether or not merges lead to it.
-        whole = pc.index_in(chunks, self._pieces).fill_null(-1).to_numpy()
+        whole = pc.index_in(chunks, self.pieces).fill_null(-1).to_numpy()
         token_at[starts[whole >= 0]] = whole[whole >= 0]
 
         # Every tree has a leaf more than its chunk has bytes, which ends the chain of neighbours.

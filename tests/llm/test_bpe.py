@@ -35,6 +35,8 @@ def test_odd_texts_are_encoded_whole_and_decode_to_themselves(spark, ranks, libr
     found = in_order(bpe.decode(bpe.encode(docs, ranks), ranks), "token_ids", "decoded")
     texts = [text or "" for text in ODD_TEXTS]
     assert found == [(library.encode_ordinary(text), text.encode()) for text in texts]
+    verified = in_order(bpe.encode_verified(docs, ranks), "token_ids", "round_trips")
+    assert verified == [(ids, True) for ids, _ in found]
 
 
 def test_equal_pairs_merge_from_the_left_and_a_listed_chunk_needs_no_merges():
@@ -59,6 +61,7 @@ def test_unknown_ids_decode_to_null_and_a_null_list_to_nothing(spark, ranks):
 def test_broken_utf8_becomes_a_replacement_character(spark, ranks):
     broken = spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text"))
     assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a\ufffd".encode()
+    assert not bpe.encode_verified(broken, ranks).first().round_trips
 
 
 def test_an_empty_table_stays_empty(spark, ranks):
