@@ -16,7 +16,6 @@ from shopstrata.llm.language_id import keep_identified
 from shopstrata.llm.near_duplicates import drop_near_duplicates
 from shopstrata.llm.queries import corpus_languages, corpus_lexicon
 from shopstrata.llm.shingles import Similarity
-from shopstrata.llm.tasks import text_bytes
 from shopstrata.llm.toxicity import drop_toxic
 from shopstrata.llm.vocabulary import read_ranks
 from shopstrata.sources.scratch import materialize
@@ -50,12 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one, and other columns are left out.
     """
-    ranks = read_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == text_bytes("text")).alias("round_trips"),
+    return bpe.encode_verified(docs, read_ranks()).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trips"
     )
 
 
