@@ -2,8 +2,7 @@
 
 Each stage takes the session, all that the stage before it kept, and the corpus's folder, from
 which it learns its model or reads the test items. The four filters return unchanged rows with all
-the columns they came with, whatever their names; a null outside `text` never decides anything, and
-an empty table stays empty.
+the columns they came with, whatever their names and values, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
