@@ -1,13 +1,14 @@
 """Offer each buyer products that other buyers bought next to theirs.
 
-The model links each product to those most often bought right before or after it by the same
-user. That takes one link per purchase, where comparing all of a user's products, or scoring all
-products for all users, would be quadratic.
+The model links each product to all that were bought right before or after it by the same user.
+That takes one link per purchase, where comparing all of a user's products, or scoring all products
+for all users, would be quadratic. A product's score for a user is its strongest link from a
+product of theirs, plus a little for its share of all purchases.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import instant
@@ -15,14 +16,14 @@ from shopstrata.learning.classifier import Prediction, reported
 from shopstrata.operators.ordered import in_order, in_time_order, previous, running_sum
 from shopstrata.operators.rows import having, stack
 from shopstrata.operators.skew import busy_keys
-from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize, staged
 from shopstrata.sources.warehouse import Warehouse
 
 _PURCHASE = ["user_id", "sku"]
 # Links seen this few times are mostly chance, so the strength of such a product's links is damped.
-_SHRINKAGE = 5
+_SHRINKAGE = 20
+_POPULARITY_WEIGHT = 0.3
 
 
 def recommend_products(
@@ -36,13 +37,10 @@ def recommend_products(
     with staged(first_purchases(order_events)) as purchases:
         is_past = F.col("bought_at") < instant(cutoff)
         past, future = purchases.where(is_past), purchases.where(~is_past)
-        links, bestsellers = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.save("ml.product_links", product_links(past)),
-            lambda: warehouse.save("ml.bestsellers", rank_bestsellers(past)),
-        )
+        bestsellers = warehouse.save("ml.bestsellers", rank_bestsellers(past))
+        links = warehouse.save("ml.product_links", product_links(past, bestsellers))
 
-        linked = past.join(links, "sku").selectExpr("user_id", "other AS sku", "strength AS score")
+        linked = _enough_links(past, links, count)
         popular = materialize(_best_new(_enough_bestsellers(past, bestsellers, count), past, count))
         best = _best_new(stack([linked, popular]), past, count)
         offers = warehouse.save("ml.recommendations", best)
@@ -57,29 +55,28 @@ def first_purchases(order_events: DataFrame) -> DataFrame:
     return having(lines, "sku").groupBy(*_PURCHASE).agg(F.min("event_time").alias("bought_at"))
 
 
-def product_links(purchases: DataFrame, neighbours: int = 30) -> DataFrame:
-    """The nearest-neighbour model: per sku, the `other` skus most often bought next to it."""
+def product_links(purchases: DataFrame, bestsellers: DataFrame) -> DataFrame:
+    """Per sku, every `other` sku that was bought next to it, with its `score` and `rank`."""
     busy = busy_keys("user_id", purchases)
     steps = in_time_order(purchases, "user_id", ["bought_at", "sku"], busy, before=previous("sku"))
     both_ways = having(steps, "before").selectExpr(
         "stack(2, sku, before.sku, before.sku, sku) AS (sku, other)"
     )
-    per_sku = Window.partitionBy("sku")
-    place = F.row_number().over(per_sku.orderBy(F.desc("count"), "other"))
-    counted = both_ways.groupBy("sku", "other").count()
-    nearest = counted.withColumn("place", place).where(F.col("place") <= neighbours)
-    strength = F.col("count") / (F.sum("count").over(per_sku) + _SHRINKAGE)
-    return nearest.select("sku", "other", strength.alias("strength"))
+    counted = materialize(both_ways.groupBy("sku", "other").count())
+    totals = counted.groupBy("sku").agg((F.sum("count") + _SHRINKAGE).alias("total"))
+    scored = (
+        counted.join(totals, "sku")
+        .join(bestsellers.selectExpr("sku AS other", "popularity"), "other")
+        .selectExpr("sku", "other", "popularity + count / total AS score")
+    )
+    return _ranked(scored, ["sku"], [-F.col("score"), F.col("other")])
 
 
 def rank_bestsellers(purchases: DataFrame) -> DataFrame:
-    """Every sku with its `rank` by distinct buyers, ties by name, and its share of purchases."""
-    order = [-F.col("count"), F.col("sku")]
-    # Most skus tie on a handful of buyers, so the chunks are sampled ranges of the sort order.
-    ranges = purchases.groupBy("sku").count().repartitionByRange(*order)
-    pinned = materialize(ranges.withColumn("range", F.spark_partition_id()))
-    ranked = in_order(pinned, [], order, F.col("range"), rank=running_sum(F.lit(1)))
-    return ranked.select("sku", "rank", (F.col("count") / max(purchases.count(), 1)).alias("share"))
+    """Every sku with its `rank` by distinct buyers, ties by name, and its score without links."""
+    ranked = _ranked(purchases.groupBy("sku").count(), [], [-F.col("count"), F.col("sku")])
+    popularity = _POPULARITY_WEIGHT * F.col("count") / max(purchases.count(), 1)
+    return ranked.select("sku", "rank", popularity.alias("popularity"))
 
 
 def product_recommendations(
@@ -90,20 +87,44 @@ def product_recommendations(
     return recommend_products(Warehouse.scratch(spark), order_events, cutoff).rows
 
 
+def _ranked(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Number each key's rows. Most of them tie, so the chunks are sampled ranges of the order."""
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    ranked = in_order(materialize(ranges), keys, order, F.col("range"), rank=running_sum(F.lit(1)))
+    return ranked.drop("range")
+
+
+def _enough_links(purchases: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The links of each user's products that can reach the user's list; no other could change it.
+
+    A link has `count` better ones to new products ahead of it once its rank exceeds `count` plus
+    the number of products that the user has. Ranks join by their power of two, so the buyers of a
+    product with a million links meet only its first few.
+    """
+    reach = purchases.groupBy("user_id").agg((F.count("*") + count).alias("reach"))
+    octaves = F.explode(F.sequence(F.lit(0), F.floor(F.log2("reach"))))
+    return (
+        purchases.join(reach, "user_id")
+        .withColumn("octave", octaves)
+        .join(links.withColumn("octave", F.floor(F.log2("rank"))), ["sku", "octave"])
+        .where("rank <= reach")
+        .selectExpr("user_id", "other AS sku", "score")
+    )
+
+
 def _enough_bestsellers(purchases: DataFrame, bestsellers: DataFrame, count: int) -> DataFrame:
     """Per user, so many of the top skus that `count` remain when their own are taken out."""
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
     wanted = purchases.groupBy("user_id").count().select("user_id", ranks)
-    return wanted.join(bestsellers, "rank").select(*_PURCHASE, F.col("share").alias("score"))
+    return wanted.join(bestsellers, "rank").select(*_PURCHASE, F.col("popularity").alias("score"))
 
 
 def _best_new(votes: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """Each user's `count` skus with the highest summed score among those they haven't bought."""
+    """Each user's `count` skus with the highest score among those they haven't bought."""
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "sku"))
     return (
         votes.groupBy(*_PURCHASE)
-        # Added as decimals, so that ties don't depend on the order of addition.
-        .agg(F.sum(F.col("score").cast("decimal(18,17)")).cast("double").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(purchases, _PURCHASE, "left_anti")
         .select("user_id", place.alias("place"), "sku", "score")
         .where(F.col("place") <= count)
