@@ -21,6 +21,7 @@ from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
 _SHARE = "decimal(34,16)"
+_SHARE_DIGITS = 12
 
 
 def carts_left_behind(
@@ -77,13 +78,11 @@ def shared_credit(
     counted = materialize(sum_points_in_ranges(spans, ones, ["touches"], timeline))
 
     credits = {"credited_orders": F.lit(1.0), "credited_revenue": F.col("amount")}
-    shares = {name: (whole / F.col("touches")).cast(_SHARE) for name, whole in credits.items()}
-    touched = counted.where(F.col("touches") > 0).withColumns({**shares, "orders": F.lit(1)})
-    earned = sum_ranges_at_points(touches, touched, [*shares, "orders"], timeline)
+    earned = _shares_at_touches(touches, counted.where(F.col("touches") > 0), timeline)
     unplaced = orders.where("user_id IS NULL OR ordered_at IS NULL")
     untouched = stack([counted.where(F.col("touches") == 0), unplaced])
     return (
-        stack([earned.where(F.col("orders") > 0), untouched.withColumns(credits)])
+        stack([earned, untouched.withColumns(credits)])
         .groupBy("page")
         .agg(*(F.sum(name).alias(name) for name in credits))
     )
@@ -107,6 +106,29 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_credit(export.click_events(), export.order_events())
 
 
+def _shares_at_touches(touches: DataFrame, orders: DataFrame, timeline: Axis) -> DataFrame:
+    """What each touch earns from the orders whose spans hold it.
+
+    The sweep needs decimals. Shares too large for one are carried in columns of their own, each
+    in a unit of its size, of which doubles have at most thirty; ordinary data needs only one.
+    """
+    share = F.col("amount") / F.col("touches")
+    digits = F.floor(F.log10(F.greatest(F.abs(share), F.lit(1.0))) / _SHARE_DIGITS) * _SHARE_DIGITS
+    is_finite = F.abs(share) < float("inf")
+    orders = orders.withColumn("unit", F.when(is_finite, F.pow(10.0, digits)).otherwise(share))
+    units = orders.select("unit").distinct().orderBy("unit").collect()
+    parts = {f"part_{number}": row.unit for number, row in enumerate(units)}
+    in_units = F.when(is_finite, share / F.col("unit")).otherwise(1.0).cast(_SHARE)
+    carried = {
+        "orders": F.lit(1),
+        "credited_orders": (1 / F.col("touches")).cast(_SHARE),
+        **{name: F.when(F.col("unit") == unit, in_units) for name, unit in parts.items()},
+    }
+    earned = sum_ranges_at_points(touches, orders.withColumns(carried), [*carried], timeline)
+    worth = (or_zero(F.when(F.col(name) != 0, F.col(name) * unit)) for name, unit in parts.items())
+    return earned.where(F.col("orders") > 0).withColumn("credited_revenue", sum(worth, F.lit(0.0)))
+
+
 def _orders(order_events: DataFrame) -> DataFrame:
     ordered_at = F.col("first_event_time").alias("ordered_at")
     return current_orders(order_events).select("order_id", "user_id", "amount", ordered_at)

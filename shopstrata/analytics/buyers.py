@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.numbers import magnitude_band, money_sum, to_cents
+from shopstrata.functions.numbers import magnitude_band, money_parts, money_sum, to_cents
 from shopstrata.functions.times import seconds_between, time_slot, utc_week
 from shopstrata.operators.ordered import in_order, in_time_order, key_total, previous, running_sum
 from shopstrata.operators.orders import current_orders
@@ -82,6 +82,7 @@ def grade_buyers(order_events: DataFrame) -> DataFrame:
 def number_orders(order_events: DataFrame) -> DataFrame:
     """Each order with its number for the buyer, the wait since the last and the revenue so far."""
     orders = _timed_orders(order_events)
+    exact, oversized = money_parts(F.col("amount"))
     numbered = in_time_order(
         orders,
         "user_id",
@@ -89,10 +90,12 @@ def number_orders(order_events: DataFrame) -> DataFrame:
         busy_keys("user_id", order_events),
         order_number=running_sum(F.lit(1)),
         before=previous("ordered_at"),
-        revenue_to_date=running_sum("amount"),
+        exact=running_sum(exact),
+        oversized=running_sum(oversized),
     )
     wait = seconds_between("before.ordered_at", "ordered_at").alias("seconds_since_previous")
-    return numbered.select(*orders.columns, "order_number", wait, "revenue_to_date")
+    revenue = (F.col("exact").cast("double") + F.col("oversized")).alias("revenue_to_date")
+    return numbered.select(*orders.columns, "order_number", wait, revenue)
 
 
 def cohort_value(order_events: DataFrame) -> DataFrame:

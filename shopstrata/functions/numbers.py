@@ -12,11 +12,21 @@ def money_sum(amount: Column) -> Column:
     Adding doubles depends on their order, so a rerun could store other digits. Amounts are
     added as decimals instead; only those too large for that are added as they are.
     """
-    exact = amount.try_cast(_EXACT_AMOUNT)
-    oversized = F.when(exact.isNull(), amount)
+    exact, oversized = money_parts(amount)
     return or_zero(F.sum(exact).cast("double")) + or_zero(F.sum(oversized))
 
 
+def money_parts(amount: Column) -> tuple[Column, Column]:
+    """The amount as a decimal if it fits one, and as it is if it doesn't; the other is null."""
+    exact = amount.try_cast(_EXACT_AMOUNT)
+    return exact, F.when(exact.isNull(), amount)
+
+
+def is_exact_in_cents(amount: Column) -> Column:
+    """Whether a double stands for a whole number of cents that can be recovered from it."""
+    return amount.try_cast("decimal(15,2)").cast("double").eqNullSafe(amount)
+
+
 def to_cents(amount: Column) -> Column:
     """An amount as a decimal rounded to cents, halves away from zero; null counts as 0."""
     return or_zero(amount).cast("decimal(36,2)")
