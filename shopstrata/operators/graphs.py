@@ -10,24 +10,43 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shopstrata.operators.rows import stack
 from shopstrata.sources.scratch import materialize
 
+_FEWEST_PARTS = 16
+_MERGED_AT_ONCE = 8
+
 
 def depths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """The nodes reachable from `roots`, with their depth and smallest parent `via`."""
-    reached = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
+    """The nodes reachable from `roots`, with their depth and smallest parent `via`.
+
+    The edges are divided by source once. Each level reads only the parts that its frontier lies
+    in, and writes only the nodes that it finds.
+    """
+    parts = max(_FEWEST_PARTS, edges.sparkSession.sparkContext.defaultParallelism)
+
+    def part_of(node: str) -> Column:
+        return F.pmod(F.hash(node), F.lit(parts)).alias("part")
+
+    divided = edges.select("source", "target", part_of("source")).hint("rebalance", "part")
+    divided = materialize(divided.sortWithinPartitions("part", "source"), "part")
+    found = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
+    reached: list[tuple[int, DataFrame]] = []
     for depth in count(1):
-        frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("source"))
+        seen = Observation()
+        frontier = materialize(found.observe(seen, F.collect_set(part_of("node")).alias("parts")))
+        _add_level(reached, frontier)
+        so_far = stack([levels for _, levels in reached])
+        if not seen.get["parts"]:
+            break
         found = (
-            edges.join(frontier, "source", "left_semi")
+            divided.where(F.col("part").isin(seen.get["parts"]))
+            .join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
+            .join(so_far, "node", "left_anti")
         )
-        reached, level_size = _store_and_count(reached.unionByName(found), F.col("depth") == depth)
-        if not level_size:
-            break
-    return reached
+    return so_far
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,10 +70,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _store_and_count(rows: DataFrame, counted: Column | bool = True) -> tuple[DataFrame, int]:
-    """Materialize rows, and count those that meet a condition while they are written."""
+def _add_level(reached: list[tuple[int, DataFrame]], level: DataFrame) -> None:
+    """Keep the stored levels in few tables, by merging those that hold equally many of them."""
+    reached.append((1, level))
+    while len(reached) >= _MERGED_AT_ONCE and reached[-_MERGED_AT_ONCE][0] == reached[-1][0]:
+        sizes, tables = zip(*reached[-_MERGED_AT_ONCE:], strict=True)
+        reached[-_MERGED_AT_ONCE:] = [(sum(sizes), materialize(stack(tables).hint("rebalance")))]
+
+
+def _store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them while they are written."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(F.lit(counted)).alias("count")))
+    stored = materialize(rows.observe(seen, F.count("*").alias("count")))
     return stored, seen.get["count"]
 
 

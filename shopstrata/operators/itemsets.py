@@ -7,9 +7,12 @@ it list all their 2^40 subsets.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.operators.rows import stack
+from shopstrata.operators.rows import stack, sum_by
 from shopstrata.sources.scratch import materialize
 
+# Sets are looked up in baskets with more items than this, rather than spelled out from them.
+LONG_BASKET = 100
+
 
 def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """For each set of two or three items in `min_baskets` or more baskets, a rule per member.
@@ -21,11 +24,18 @@ def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
     filled = materialize(baskets.select("basket_id", items.alias("items")).where("size(items) > 0"))
 
     lines = filled.select("basket_id", F.size("items").alias("size"), F.explode("items").alias("a"))
-    singles = _frequent(lines, ["a"], min_baskets)
-    pair_lines = _extend(lines.where("size > 1").join(singles, "a", "left_semi"), ["a"], "b")
-    pairs = _frequent(pair_lines, ["a", "b"], min_baskets)
+    lines = lines.withColumn("is_long", F.col("size") > LONG_BASKET)
+    singles = _frequent(lines.groupBy("a").agg(F.count("*").alias("baskets")), min_baskets)
+    lines = lines.where("size > 1").join(singles, "a", "left_semi")
+    long_lines = materialize(lines.where("is_long").select("basket_id", "a"))
+    # A set that no short basket holds is frequent only if each item is frequent in the long ones.
+    common = long_lines.groupBy("a").count().where(F.col("count") >= min_baskets)
+    spelled = stack([lines.where("NOT is_long"), lines.where("is_long").join(common, "a", "semi")])
+
+    pair_lines = materialize(_extend(spelled, ["a"], "b"))
+    pairs = _frequent(_count_sets(pair_lines, ["a", "b"], long_lines), min_baskets)
     triple_lines = _extend(pair_lines.join(pairs, ["a", "b"], "left_semi"), ["a", "b"], "c")
-    triples = _frequent(triple_lines, ["a", "b", "c"], min_baskets)
+    triples = _frequent(_count_sets(triple_lines, ["a", "b", "c"], long_lines), min_baskets)
 
     from_one = pairs.select("baskets", _rules("ab", "ba")).join(
         singles.toDF("if_1", "given"), "if_1"
@@ -48,11 +58,28 @@ def association_rules(baskets: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _frequent(lines: DataFrame, items: list[str], min_baskets: int) -> DataFrame:
-    counts = lines.groupBy(*items).agg(F.count("*").alias("baskets"))
+def _frequent(counts: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(counts.where(F.col("baskets") >= min_baskets))
 
 
+def _count_sets(set_lines: DataFrame, items: list[str], long_lines: DataFrame) -> DataFrame:
+    """Count each set in the short baskets, and look it up in the long ones by its rarest item."""
+    counts = set_lines.groupBy(*items).agg(F.count_if(~F.col("is_long")).alias("baskets"))
+    if long_lines.isEmpty():
+        return counts
+    counts, holders = materialize(counts), long_lines.toDF("basket_id", "item")
+    found = (
+        counts.withColumn("item", F.explode(F.array(*items)))
+        .join(holders.groupBy("item").count(), "item", "left")
+        .groupBy(*items)
+        .agg(F.min(F.struct("count", "item"))["item"].alias("item"))
+        .join(holders, "item")
+    )
+    for name in items:
+        found = found.join(long_lines.toDF("basket_id", name), ["basket_id", name], "left_semi")
+    return sum_by([counts, found.select(*items, F.lit(1).alias("baskets"))], *items)
+
+
 def _extend(frequent_lines: DataFrame, items: list[str], new_item: str) -> DataFrame:
     """Within each basket, unite the frequent sets that differ only in their last item.
 
@@ -62,14 +89,14 @@ def _extend(frequent_lines: DataFrame, items: list[str], new_item: str) -> DataF
     *prefix, last = items
     endings = F.sort_array(F.collect_list(last)).alias("endings")
     heads = (
-        frequent_lines.groupBy("basket_id", *prefix)
+        frequent_lines.groupBy("basket_id", "is_long", *prefix)
         .agg(endings)
         .select("*", F.posexplode("endings").alias("at", last))
         .where(F.col("at") + 1 < F.size("endings"))
         .withColumn("endings", F.slice("endings", F.col("at") + 2, F.size("endings")))
     )
     spread = heads.repartition("basket_id", *items)
-    return spread.select("basket_id", *items, F.explode("endings").alias(new_item))
+    return spread.select("basket_id", "is_long", *items, F.explode("endings").alias(new_item))
 
 
 def _rules(*arrangements: str) -> Column:

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.numbers import or_zero
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this reaches the Parquet scan."""
@@ -29,6 +31,13 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def sum_by(frames: Sequence[DataFrame], *keys: str) -> DataFrame:
+    """One row per key over all frames, with every other column summed; 0 where it has no value."""
+    rows = stack(frames)
+    sums = [or_zero(F.sum(name)).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def earliest(rows: DataFrame, time: str) -> Column:
     """The smallest `time`, computed now. As a literal it lets Parquet scans skip files."""
     return _time_literal(rows, F.min(time))

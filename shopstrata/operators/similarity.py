@@ -8,6 +8,8 @@ from shopstrata.operators.rows import stack
 from shopstrata.sources.scratch import materialize
 
 SETS_PER_LANE = 500
+# The sizes in one band differ by less than this factor.
+_BAND_FACTOR = 3.0
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -30,7 +32,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     size, partner_size = F.col("size"), F.col("partner_size")
     comes_first = (size < partner_size) | ((size == partner_size) & F.expr("set_id < partner"))
     candidates = materialize(
-        _meetings(rare, partners)
+        _meetings(rare, partners, threshold)
         .where(comes_first & (size / partner_size >= threshold))
         .groupBy(*pair, "aside")
         .agg(F.count("*").alias("shared"))
@@ -55,21 +57,30 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     )
 
 
-def _meetings(rare: DataFrame, partners: DataFrame) -> DataFrame:
-    """Join on the member, dealing the sets of a member that many of them need into lanes.
+def _meetings(rare: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
+    """Join on the member and a band of sizes, so that no set meets those far too large for it.
 
-    Spark judges skew by a join's input, and would leave all of such a member's pairs to one task.
+    The sets of a member that many of them need are dealt into lanes. Spark judges skew by a join's
+    input, and would leave all of such a member's pairs to one task.
     """
+    reach = F.sequence(_band(F.col("size")), _band(F.col("size") / threshold + 1))
+    rare = rare.withColumn("band", F.explode(reach))
+    partners = partners.withColumn("band", _band(F.col("partner_size")))
+    place = ["member", "band"]
     lane_count = F.ceil(F.count("*") / SETS_PER_LANE).alias("lanes")
-    crowded = materialize(rare.groupBy("member").agg(lane_count).where("lanes > 1"))
+    crowded = materialize(rare.groupBy(place).agg(lane_count).where("lanes > 1"))
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = rare.join(crowded, "member", "left").select(
+    dealt = rare.join(crowded, place, "left").select(
         *rare.columns, F.pmod(F.xxhash64("set_id"), lanes).alias("lane")
     )
-    copied = partners.join(crowded, "member", "left").select(
+    copied = partners.join(crowded, place, "left").select(
         *partners.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     )
-    return dealt.join(copied, ["member", "lane"])
+    return dealt.join(copied, [*place, "lane"])
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_FACTOR, size))
 
 
 def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:

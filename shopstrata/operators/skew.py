@@ -12,7 +12,7 @@ Busy = Column | bool
 
 BUSY_ROWS = 20_000
 MOST_LISTED_KEYS = 1_000
-MOST_UNSPLIT_ROWS = 5_000_000
+MOST_UNSPLIT_ROWS = 500_000
 SAMPLE_FRACTION = 0.002
 
 

@@ -15,6 +15,7 @@ from shopstrata.sources.export import BRONZE_NAMES, Export
 from shopstrata.sources.scratch import materialize
 
 _HOURS_PER_DAY = 24
+_HOURS_PER_STRETCH = 2400
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -58,16 +59,18 @@ def hourly_volume(click_events: DataFrame, days: int = 7, factor: int = 3) -> Da
     busy_hours = copies.groupBy(time_slot("event_time").alias("hour")).agg(
         F.count("*").alias("click_count"), F.sum(F.col("count") - 1).alias("repeated_rows")
     )
-    same_hour_before = (
-        Window.partitionBy(F.pmod("hour", _HOURS_PER_DAY)).orderBy("hour").rowsBetween(-days, -1)
+    busy_hours = materialize(busy_hours)
+    # Each hour with clicks reports to the same hour of the next days; all others had none.
+    later = F.sequence(F.lit(1), F.lit(days))
+    reports = (
+        busy_hours.select("*", F.explode(later).alias("later"))
+        .groupBy((F.col("hour") + F.col("later") * _HOURS_PER_DAY).alias("hour"))
+        .agg(F.sort_array(F.collect_list("click_count"), asc=False).alias("earlier"))
     )
-    hours = (
-        _every_hour(click_events)
-        .join(busy_hours, "hour", "left")
-        .fillna(0)
-        .withColumn("earlier", F.sort_array(F.collect_list("click_count").over(same_hour_before)))
-    )
-    baseline = F.when(F.size("earlier") == days, F.get("earlier", days // 2))
+    hours = _every_hour(busy_hours).join(busy_hours, "hour", "left").fillna(0)
+    hours = hours.join(reports, "hour", "left")
+    has_past = F.col("hour") - F.col("first") >= days * _HOURS_PER_DAY
+    baseline = F.when(has_past, or_zero(F.get("earlier", (days - 1) // 2)))
     clicks = F.col("click_count")
     alert = F.when(clicks * factor < baseline, "low").when(
         (baseline > 0) & (clicks > baseline * factor), "high"
@@ -94,7 +97,7 @@ def bursting_users(
     slots = timed.groupBy("user_id", time_slot("event_time", period)).count()
     suspects = materialize(slots.where(F.col("count") * 2 >= limit).select("user_id").distinct())
 
-    chunk_length = 60 * period
+    chunk_length = 2 * period
     own_chunk = time_slot("event_time", chunk_length)
     reached_chunk = time_slot(shifted("event_time", period), chunk_length)
     clicks = distinct_clicks(timed.join(suspects, "user_id", "left_semi")).select(
@@ -170,16 +173,15 @@ def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dominant_values(click_events, ["user_id", "session_id", "page"])
 
 
-def _every_hour(events: DataFrame) -> DataFrame:
-    """The numbers of all hours from the first event's to the last one's.
+def _every_hour(busy_hours: DataFrame) -> DataFrame:
+    """The numbers of all hours from the `first` busy one to the last.
 
-    They are listed day by day, so that one absurd timestamp cannot demand a giant array.
+    They are listed in stretches that are dealt out to all tasks, so that one absurd timestamp can
+    demand neither a giant array nor a giant task.
     """
-    span = events.agg(
-        time_slot(F.min("event_time")).alias("first"), time_slot(F.max("event_time")).alias("last")
-    )
-    days = span.select(
-        F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_DAY))).alias("start"), "last"
-    )
-    end = F.least(F.col("start") + _HOURS_PER_DAY - 1, F.col("last"))
-    return days.select(F.explode(F.sequence("start", end)).alias("hour"))
+    span = busy_hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    starts = F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_STRETCH))).alias("start")
+    tasks = span.sparkSession.sparkContext.defaultParallelism
+    stretches = span.select("*", starts).repartition(tasks)
+    end = F.least(F.col("start") + _HOURS_PER_STRETCH - 1, F.col("last"))
+    return stretches.select(F.explode(F.sequence("start", end)).alias("hour"), "first")

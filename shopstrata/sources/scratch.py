@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -25,17 +25,20 @@ def clear_scratch(spark: SparkSession) -> None:
         files.remove(spark, f"{root}/{_RUN_FOLDER}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read that back.
 
     This cuts the lineage, survives the loss of executors, and tells Spark the true size of the
     rows, which it checks before it broadcasts them in a join.
     """
-    return _through_folder(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
+    spark = rows.sparkSession
+    return _through_folder(rows, scratch_folder(spark, "rows"), spark, partition_columns)
 
 
 @contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, reader: SparkSession | None = None, partition_columns: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """Like `materialize`, but the scratch table is removed again at the end of the block.
 
     `reader` is the session to read the rows back in, if not their own.
@@ -43,13 +46,15 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark, "staged")
     try:
-        yield _through_folder(rows, folder, spark)
+        yield _through_folder(rows, folder, spark, partition_columns)
     finally:
         files.remove(spark, folder)
 
 
-def _through_folder(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    files.write_parquet(rows, folder)
+def _through_folder(
+    rows: DataFrame, folder: str, reader: SparkSession, partition_columns: Sequence[str]
+) -> DataFrame:
+    files.write_parquet(rows, folder, *partition_columns)
     return files.read_parquet(reader, rows.schema, folder)
 
 

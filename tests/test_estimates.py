@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.analytics import audience, revenue
 from shopstrata.expected_sql import expected_sql
-from shopstrata.quality.monitors import dominant_values
+from shopstrata.quality.monitors import dominant_values, heavy_hitter_keys
 from tests.comparison import duckdb_result, rows
 
 EXACT_AUDIENCE = """
@@ -59,3 +59,13 @@ def test_a_value_in_exactly_one_percent_of_the_rows_is_found_among_unique_ones(s
         F.lit(None).cast("string").alias("empty"),
     )
     assert rows(dominant_values(frame, frame.columns)) == [("mixed", "enough", 400, 40_000)]
+
+
+def test_heavy_hitters_lie_within_their_bounds(spark, data_dir):
+    clicks = duckdb_result("FROM bronze_clickstream", data_dir).to_pandas()
+    found = {row[:2]: row[2:] for row in heavy_hitter_keys(spark, data_dir).collect()}
+    for column in ("user_id", "session_id", "page"):
+        for value, count in clicks[column].value_counts().items():
+            wanted = (count, len(clicks)) if 100 * count >= len(clicks) else None
+            assert found.pop((column, value), None) == wanted
+    assert not found

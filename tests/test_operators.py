@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.shop import event_order
-from shopstrata.operators import graphs, ordered, ranges, skew, walks
+from shopstrata.operators import graphs, ordered, ranges, similarity, skew, walks
 from shopstrata.operators.clicks import distinct_clicks, sent_on_same_dates
 from shopstrata.operators.itemsets import association_rules
 from shopstrata.operators.orders import advance_orders, order_states
@@ -256,3 +256,39 @@ def test_long_equal_baskets_give_rules_of_three_items_at_most(spark):
     rules = association_rules(baskets, min_baskets=3)
     assert rules.count() == 2 * 435 + 3 * 4060
     assert rows(rules.select("baskets", "confidence", "lift").distinct()) == [(3, 1.0, 4 / 3)]
+
+
+def test_a_very_long_basket_counts_without_being_spelled_out(spark):
+    rng = random.Random(5)
+    catalogue = [f"i{n:05}" for n in range(30_000)]
+    short = [rng.sample(catalogue[:8], 3) for _ in range(12)]
+    long = [catalogue, *(catalogue[5:11] + catalogue[n : n + 200] for n in (1000, 2000))]
+    baskets = spark.createDataFrame([*enumerate(short + long)], ["basket_id", "items"])
+    held = Counter(
+        chosen
+        for items in short + long
+        for size in (2, 3)
+        for chosen in combinations(sorted(set(items) & set(catalogue[:11])), size)
+    )
+    rules = rows(association_rules(baskets, 3), "if_1", "if_2", "consequent", "baskets")
+    found = {tuple(sorted(filter(None, members))): count for *members, count in rules}
+    assert found == {chosen: count for chosen, count in held.items() if count >= 3}
+
+
+def test_two_crawlers_bring_small_sets_together_but_not_with_the_large_ones(spark, monkeypatch):
+    met, meet = [], similarity._meetings
+    monkeypatch.setattr(similarity, "_meetings", lambda *sides: met.append(meet(*sides)) or met[0])
+    own = "transform(sequence(1, if(id < 20, 3, 200)), n -> concat(id, '-', n))"
+    members = f"explode(concat(array('crawler', 'spider'), {own})) AS member"
+    memberships = spark.range(500).selectExpr("id AS set_id", members)
+    assert similar_sets(memberships, 0.2, min_size=5).count() == 20 * 19 / 2
+    assert met[0].where("size < 10").count() < 1000
+
+
+def test_depths_along_a_chain_with_a_shortcut_and_a_way_back(spark):
+    links = [(n, n + 1) for n in range(25)] + [(0, 5), (20, 2), (98, 99)]
+    edges = spark.createDataFrame(links, "source string, target string")
+    depths = graphs.depths_from(spark.sql("SELECT '0' AS node"), edges)
+    wanted = {str(n): (n if n < 5 else n - 4, str(n - 1)) for n in range(26)}
+    wanted |= {"0": (0, None), "5": (1, "0")}
+    assert rows(depths) == sorted((node, *found) for node, found in wanted.items())
