@@ -140,15 +140,22 @@ def unmatched_values(rows: DataFrame, column: str, parents: DataFrame) -> DataFr
 
 
 def count_failures(tables: Mapping[str, DataFrame], tests: Tests) -> DataFrame:
-    """One row per test with its failures. A column is scanned once for all its rules."""
+    """One row per test with its failures.
+
+    A model is scanned once for all its null tests, and a column once for all its other rules.
+    """
     if unknown := tests.keys() - tables.keys():
         raise ValueError(f"Tests are declared for unknown models: {sorted(unknown)}")
-    reports = [
-        _column_report(tables[model], model, column, rules)
-        for model, columns in tests.items()
-        for column, rules in columns.items()
-        if rules
-    ]
+    reports = []
+    for model, columns in tests.items():
+        required = []
+        for column, rules in columns.items():
+            if by_value := [rule for rule in rules if not isinstance(rule, NotNull)]:
+                reports.append(_column_report(tables[model], model, column, by_value))
+            if len(by_value) < len(rules):
+                required.append(column)
+        if required:
+            reports.append(_null_report(tables[model], model, required))
     if not reports:
         raise ValueError("No test is declared.")
     return stack(reports).withColumn("passed", F.col("failures") == 0)
@@ -226,6 +233,13 @@ def _suspect_values(rows: DataFrame, column: str, rules: Sequence[Rule]) -> Data
     return rows.where(suspect).groupBy(column).agg(F.count("*").alias("n_records"))
 
 
+def _null_report(rows: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
+    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
+    return nulls.unpivot([], None, "column_name", "failures").select(
+        F.lit(model).alias("model"), "column_name", F.lit(NotNull.name).alias("rule"), "failures"
+    )
+
+
 def _column_report(rows: DataFrame, model: str, column: str, rules: Sequence[Rule]) -> DataFrame:
     value, n_records = F.col(column), F.col("n_records")
     totals = [
