@@ -11,6 +11,7 @@ from shopstrata.cli.commands import (
     Call,
     Commands,
     argument,
+    call_with,
     show,
 )
 from shopstrata.plans import daily, incremental, refresh
@@ -43,11 +44,13 @@ def run(call: Call) -> int:
     "refresh",
     WAREHOUSE,
     argument("what", choices=_REFRESHES, nargs="?", default="all"),
+    argument("--archive", help="the folder of the archive that `retain` has filled"),
     OUTSIDE_BRONZE,
 )
 def refresh_tables(call: Call) -> None:
     """Rebuild silver tables from bronze, or the gold summary from silver."""
-    _REFRESHES[call.what](call.warehouse)
+    archive = call.archive and call.other_warehouse(call.archive, "archive")
+    call_with(_REFRESHES[call.what], {"warehouse": call.warehouse, "archive": archive})
 
 
 @commands.add("update", WAREHOUSE)

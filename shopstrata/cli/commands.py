@@ -4,6 +4,7 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ class Call(Namespace):
         """The topic at an address given on the command line."""
         return open_topic(self.spark, address, self.batch_size)
 
+    def other_warehouse(self, root: str, role: str) -> Warehouse:
+        """A second warehouse in the same format, whose namespaces are prefixed with its `role`."""
+        return Warehouse(self.spark, root, f"{self.prefix}{role}_", self.format)
+
     def read_offsets(self, path: str) -> DataFrame:
         """A reader's log of the offset ranges that its micro-batches took."""
         return files.read_parquet(self.spark, ddl(OFFSET_COLUMNS), path)
@@ -95,11 +100,18 @@ def name_argument(names: Mapping[str, Any]) -> Argument:
     return argument("name", choices=names, metavar="name", help="one of %(choices)s")
 
 
+def moment(text: str) -> datetime:
+    """ISO-8601 text as an instant, in UTC if it names no offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def table_or_path(text: str) -> str:
     """What SQL calls a catalog table, or the Parquet files at a path with a slash in it."""
     return f"parquet.`{text}`" if "/" in text else text
 
 
+TABLE_HELP = "a catalog table of any format, or a Parquet path"
 TOPIC_HELP = "kafka://host:port/name, or a folder of Parquet files"
 WAREHOUSE = argument("--warehouse", dest="root", required=True, help="the warehouse's folder")
 FEED = argument("feed_name", choices=registry.FEEDS)

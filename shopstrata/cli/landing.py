@@ -18,11 +18,12 @@ from shopstrata.cli.commands import (
     show,
 )
 from shopstrata.plans import bronze, recovery
-from shopstrata.streaming import ingest
+from shopstrata.streaming import evolution, ingest
 
 commands = Commands()
 
 START = argument("--start", choices=("earliest", "latest"), default="earliest")
+NEW_FIELDS = settings_argument("--field", "a top-level field and its SQL type")
 PACE = (
     argument("--every", help="run until stopped, e.g. '30 seconds'; default: until caught up"),
     argument("--batch-size", type=int, help="most Kafka messages or file bytes per micro-batch"),
@@ -36,6 +37,14 @@ def ingest_topic(call: Call) -> None:
     ingest.start_ingest(call.warehouse, call.feed, topic, call.start, call.every).awaitTermination()
 
 
+@commands.add("widen", WAREHOUSE, FEED, TOPIC, NEW_FIELDS, *PACE)
+def widen(call: Call) -> None:
+    """Add columns for new JSON fields to a bronze table, and ingest valid messages with them."""
+    topic, fields = call.open(call.topic), dict(call.field)
+    query = evolution.start_widened_ingest(call.warehouse, call.feed, topic, fields, call.every)
+    query.awaitTermination()
+
+
 @commands.add("resume", WAREHOUSE, FEED, TOPIC, argument("offsets", help="its offset log"), *PACE)
 def resume(call: Call) -> None:
     """Take a topic over from a stopped reader, at its committed offsets."""

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 _CONF = settings_argument("--conf", "a Spark setting")
 _PREFIX = argument("--prefix", default="", help="prefix of the warehouse's catalog namespaces")
+_FORMAT = argument("--format", default="parquet", help="the warehouse's file format, such as orc")
 
 
 def build_parser() -> ArgumentParser:
@@ -28,7 +29,7 @@ def build_parser() -> ArgumentParser:
         for name, (handler, arguments) in module.commands.declared.items():
             command = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
             command.set_defaults(handler=handler, command=name)
-            common = [_PREFIX, _CONF] if WAREHOUSE in arguments else [_CONF]
+            common = [_PREFIX, _FORMAT, _CONF] if WAREHOUSE in arguments else [_CONF]
             for flag, options in (*arguments, *common):
                 command.add_argument(flag, **options)
     return parser
@@ -38,7 +39,7 @@ def run(spark: SparkSession, call: Call) -> int:
     """Run a parsed command in a session and return its exit status."""
     call.spark = spark
     if call.root:
-        call.warehouse = Warehouse(spark, call.root, call.prefix)
+        call.warehouse = Warehouse(spark, call.root, call.prefix, call.format)
     for feed, source in zip(FEEDS, call.bronze, strict=False):
         call.warehouse.attach(feed.bronze, source)
     try:

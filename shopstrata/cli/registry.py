@@ -23,7 +23,7 @@ from shopstrata.analytics import (
     sessions,
 )
 from shopstrata.learning import chances, forecast, recommendations, segments
-from shopstrata.plans import inspection, recovery
+from shopstrata.plans import inspection, recovery, sales_star
 from shopstrata.plans.history import status_periods
 from shopstrata.quality import monitors, order_audits, topic_audits
 from shopstrata.streaming import ingest, layers, orders, traffic
@@ -101,14 +101,13 @@ MODELS = {
     "demand_forecast": forecast.forecast_demand,
 }
 
-# The tables that grow commit by commit, and so have a history and need compaction.
+# The tables that are appended to or take upserts.
 TABLES = {
     spec.name: spec
     for spec in (
         *schemas.CORE_TABLES.values(),
         ingest.DEAD_LETTERS,
         ingest.INGEST_AUDIT,
-        recovery.RECOVERED,
         *ingest.resumed_tables(schemas.CLICKS),
         *ingest.resumed_tables(schemas.ORDERS),
         traffic.TRAFFIC_WINDOWS,
@@ -118,8 +117,12 @@ TABLES = {
         orders.UNPAID_ALERTS,
         orders.AWAITING_PAYMENT,
         orders.ENRICHED_UPDATES,
+        sales_star.CUSTOMERS.spec,
+        sales_star.PRODUCTS.spec,
+        recovery.RECOVERED,
     )
 }
+COMPACTED = [name for name in TABLES if name != recovery.RECOVERED.name]
 
 
 def export_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -10,39 +10,35 @@ from shopstrata.cli.commands import (
     OUTPUT,
     OUTSIDE_BRONZE,
     TABLE,
+    TABLE_HELP,
     TOPIC,
     WAREHOUSE,
     Call,
     Commands,
     argument,
     call_with,
+    moment,
     name_argument,
     show,
+    table_or_path,
     write_or_show,
 )
-from shopstrata.operators.orders import current_orders
 from shopstrata.plans import inspection
-from shopstrata.plans.history import commit_log, order_changes
+from shopstrata.plans.history import order_changes, orders_as_of, partition_sizes
 from shopstrata.quality import monitors
 from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS, GOLD_USERS
 
 commands = Commands()
 
 
-def moment(text: str) -> datetime:
-    """ISO-8601 text as an instant, in UTC if it names no offset."""
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
 @commands.add("show", WAREHOUSE, TABLE)
 def show_table(call: Call) -> None:
-    """Print a table's size, some of its rows and its commit history."""
+    """Print a table's size, some of its rows and its latest loads."""
     table = call.warehouse.table(call.table)
     rows = table.read()
     print(f"{call.table.name} has {rows.count()} rows")
     show(inspection.latest_events(rows) if "event_time" in rows.columns else rows)
-    show(commit_log(table))
+    show(partition_sizes(table))
 
 
 @commands.add("counts", WAREHOUSE)
@@ -67,17 +63,18 @@ def run_sql(call: Call) -> None:
 
 @commands.add(
     "orders-at",
-    WAREHOUSE,
+    argument("events", type=table_or_path, help=f"order events with a snapshot_id: {TABLE_HELP}"),
+    argument("snapshots", type=table_or_path, help="their commits: snapshot_id and committed_at"),
     argument("moment", type=moment, help="ISO-8601 commit time, UTC by default"),
     argument("--since", type=moment, help="only what has changed since this earlier moment"),
     OUTPUT,
 )
 def orders_at(call: Call) -> None:
-    """Rebuild the orders from the bronze commits made until a past moment."""
-    events = call.warehouse.locate(BRONZE_ORDERS)
-    orders = current_orders(events.read_files(as_of=call.moment))
+    """Rebuild the orders from the commits that a log records until a past moment."""
+    events, snapshots = call.spark.table(call.events), call.spark.table(call.snapshots)
+    orders = orders_as_of(events, snapshots, call.moment)
     if call.since:
-        orders = order_changes(current_orders(events.read_files(as_of=call.since)), orders)
+        orders = order_changes(orders_as_of(events, snapshots, call.since), orders)
     write_or_show(orders, call.output)
 
 

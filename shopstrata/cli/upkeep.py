@@ -1,45 +1,116 @@
 """Commands that tidy a warehouse, fill it from existing tables, or move it."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from shopstrata.cli import registry
-from shopstrata.cli.commands import WAREHOUSE, Call, Commands, argument, show, table_or_path
-from shopstrata.plans import maintenance
-from shopstrata.schemas import CLICK_COLUMNS, ORDER_EVENT_COLUMNS
+from shopstrata.cli.commands import (
+    OUTSIDE_BRONZE,
+    TABLE,
+    TABLE_HELP,
+    WAREHOUSE,
+    Call,
+    Commands,
+    argument,
+    moment,
+    settings_argument,
+    show,
+    table_or_path,
+)
+from shopstrata.plans import erasure, maintenance, publishing, retention, sales_star
+from shopstrata.plans.catalog_load import CatalogTables
+from shopstrata.schemas import BRONZE_ORDERS, CLICK_COLUMNS, ORDER_EVENT_COLUMNS
 from shopstrata.sources.warehouse import Warehouse
 
 commands = Commands()
 
+EVENTS = [argument(name, type=table_or_path, help=TABLE_HELP) for name in ("clicks", "orders")]
+
 
 @commands.add(
     "compact",
     WAREHOUSE,
-    argument("only", nargs="?", choices=registry.TABLES, metavar="table", help="default: all"),
+    argument("only", nargs="?", choices=registry.COMPACTED, metavar="table", help="default: all"),
 )
 def compact(call: Call) -> None:
     """Merge the tables' small files, and print the folders that they no longer need."""
-    for name in [call.only] if call.only else registry.TABLES:
+    for name in [call.only] if call.only else registry.COMPACTED:
         spec = registry.TABLES[name]
-        if call.warehouse.locate(spec).history():
+        if call.warehouse.locate(spec).is_stored():
             table = call.warehouse.table(spec)
             maintenance.compact(table)
-            for folder in maintenance.superseded_folders(table):
+            for folder in table.superseded_folders():
                 print(folder)
 
 
+@commands.add(
+    "paths", WAREHOUSE, TABLE, argument("--verify", action="store_true", help="compare the rows")
+)
+def paths(call: Call) -> int:
+    """Print as JSON a table's file format and the folder that holds exactly its rows."""
+    table = call.warehouse.table(call.table)
+    print(json.dumps(asdict(publishing.Publication.of(table))))
+    if not call.verify:
+        return 0
+    return 0 if publishing.compare_readings(table).where("mismatched_rows > 0").isEmpty() else 1
+
+
+@commands.add(
+    "erase", WAREHOUSE, argument("users", type=table_or_path, help=f"with a user_id: {TABLE_HELP}")
+)
+def erase(call: Call) -> int:
+    """Erase users from the core tables. Fails until the old folders that it prints are gone."""
+    leftovers = erasure.erase_users(call.warehouse, call.spark.table(call.users))
+    for folder in leftovers:
+        print(folder)
+    return 1 if leftovers else 0
+
+
+@commands.add(
+    "retain",
+    WAREHOUSE,
+    argument("archive", help="the archive's folder"),
+    argument("horizon", type=moment, help="ISO-8601 time before which events are old"),
+)
+def retain(call: Call) -> None:
+    """Move old clicks and finished orders from bronze to an archive."""
+    archive = call.other_warehouse(call.archive, "archive")
+    retention.archive_bronze(call.warehouse, archive, call.horizon)
+
+
+@commands.add("star", WAREHOUSE, OUTSIDE_BRONZE)
+def star(call: Call) -> None:
+    """Load the order lines and their customer and product dimensions as gold tables."""
+    show(sales_star.load_star(call.warehouse, call.warehouse.read(BRONZE_ORDERS)))
+
+
+@commands.add(
+    "load-catalog",
+    *EVENTS,
+    argument("--catalog", help="default: the session's current one"),
+    argument("--format", default="parquet", help="any table format that the catalog has"),
+    argument("--location", help="the folder for namespaces that are missing"),
+    settings_argument("--namespace", "another name for the layer bronze, silver or gold"),
+)
+def load_catalog(call: Call) -> None:
+    """Append events to bronze tables in any catalog and format, and refresh silver and gold."""
+    namespaces = dict(call.namespace)
+    tables = CatalogTables(call.spark, call.format, call.catalog, namespaces, call.location)
+    tables.create()
+    tables.append(call.spark.table(call.clicks), call.spark.table(call.orders))
+    tables.refresh()
+
+
 @commands.add("migrate", WAREHOUSE, argument("target", help="the new warehouse's folder"))
 def migrate(call: Call) -> int:
     """Copy both bronze tables to another warehouse and compare the copies row by row."""
-    target = Warehouse(call.spark, call.target, prefix=f"{call.warehouse.prefix}migrated_")
+    target = call.other_warehouse(call.target, "migrated")
     return _copy_bronze(**call.bronze_events(), target=target)
 
 
-@commands.add(
-    "import",
-    WAREHOUSE,
-    argument("clicks", type=table_or_path, help="a catalog table of any format, or a Parquet path"),
-    argument("orders", type=table_or_path, help="likewise"),
-)
+@commands.add("import", WAREHOUSE, *EVENTS)
 def import_tables(call: Call) -> int:
     """Make copies of existing event tables the bronze tables, and compare them row by row."""
     clicks = call.spark.table(call.clicks).select(*CLICK_COLUMNS)

@@ -77,6 +77,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
+def named_date(text: Column) -> Column:
+    """The date that ISO-8601 text begins with, whatever its offset; null if there is none."""
+    return F.regexp_substr(text, F.lit(r"\A\d{4}-\d\d-\d\d")).try_cast("date")
+
+
 def monday_of(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -26,6 +26,15 @@ def distinct_clicks(click_events: DataFrame, *required: str) -> DataFrame:
     return having(click_events, *required).select(*CLICK_COLUMNS).distinct()
 
 
+def one_per_click(click_events: DataFrame) -> DataFrame:
+    """Each click once, even if its copies were given different times by different readers.
+
+    It then has the earliest of them, a null time coming first.
+    """
+    time = F.when(F.every(F.col("event_time").isNotNull()), F.min("event_time"))
+    return click_events.groupBy(*CLICK_FIELDS).agg(time.alias("event_time"))
+
+
 def unseen_clicks(click_events: DataFrame, stored_clicks: DataFrame) -> DataFrame:
     """Each click that `stored_clicks` lacks, once.
 

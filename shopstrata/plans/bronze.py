@@ -2,17 +2,19 @@
 
 import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import utc_day
 from shopstrata.operators.messages import as_text, decode, encode, valid_events
-from shopstrata.operators.rows import stack
+from shopstrata.operators.rows import sum_by
+from shopstrata.plans.refresh import ONLY_GAINED
 from shopstrata.schemas import BRONZE_CLICKS, CLICKS, ORDERS, Feed
 from shopstrata.sources.export import Export
-from shopstrata.sources.scratch import scratch_folder
-from shopstrata.sources.tables import gathered_by_day
+from shopstrata.sources.partitioning import DAY, LOAD
+from shopstrata.sources.scratch import materialize, scratch_folder
 from shopstrata.sources.topics import FolderTopic, Topic
 from shopstrata.sources.warehouse import Warehouse
 
@@ -22,7 +24,7 @@ log = logging.getLogger(__name__)
 def rebuild(warehouse: Warehouse, feed: Feed, topic: Topic) -> int:
     """Recreate a bronze table from all valid messages of its topic; returns its row count."""
     table = warehouse.table(feed.bronze)
-    table.recreate(valid_events(topic.read(), feed))
+    table.replace(valid_events(topic.read(), feed), recreate=True)
     row_count = table.read().count()
     log.info("Rebuilt %s with %d rows", table.name, row_count)
     return row_count
@@ -33,7 +35,11 @@ def backfill_clicks(warehouse: Warehouse, topic: Topic, first: date, last: date)
 
     A day in the range without messages becomes empty. No file of another day is read or written.
     """
-    warehouse.table(BRONZE_CLICKS).replace_days(valid_events(topic.read(), CLICKS), first, last)
+    table = warehouse.table(BRONZE_CLICKS)
+    outdated = table.stored_rows().select(LOAD, DAY).where(F.col(DAY).between(first, last))
+    replayed = valid_events(topic.read(), CLICKS).where(utc_day("event_time").between(first, last))
+    table.set_mark(ONLY_GAINED, False)
+    table.rewrite(table.partitions_of(outdated), replayed.withColumn(LOAD, F.lit(uuid4().hex)))
     log.info("Replaced the bronze clicks from %s to %s", first, last)
 
 
@@ -61,21 +67,13 @@ def bronze_clicks_backfill(
     """Rows per day of a copy of the bronze clicks, before and after some days are backfilled."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
     table = warehouse.table(BRONZE_CLICKS)
-    original = table.replace(gathered_by_day(export.click_events()))
+    table.replace(export.click_events())
+    before = materialize(table.stored_rows().groupBy(DAY).agg(F.count("*").alias("rows_before")))
     backfill_clicks(warehouse, export.topic(CLICKS), first, last)
 
-    before = table.rows_of(original).select(utc_day("event_time").alias("day"))
-    after = table.stored_rows().select("day", "user_id")
-    return (
-        stack([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
-        .groupBy("day")
-        .agg(
-            F.count_if("is_old").alias("rows_before"),
-            F.count_if(~F.col("is_old")).alias("rows_after"),
-            F.count_distinct("user_id").alias("users_after"),
-        )
-        .withColumn("replaced", F.col("day").between(first, last).eqNullSafe(True))
-    )
+    counts = [F.count("*").alias("rows_after"), F.count_distinct("user_id").alias("users_after")]
+    days = sum_by([before, table.stored_rows().groupBy(DAY).agg(*counts)], DAY)
+    return days.withColumn("replaced", F.col(DAY).between(first, last).eqNullSafe(True))
 
 
 def publish_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:

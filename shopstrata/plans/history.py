@@ -13,6 +13,7 @@ from shopstrata.operators.orders import current_orders, status_steps
 from shopstrata.operators.skew import busy_keys
 from shopstrata.schemas import SNAPSHOT_COLUMNS
 from shopstrata.sources.export import Export
+from shopstrata.sources.partitioning import Partitioning
 from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
@@ -54,19 +55,18 @@ def freshness(snapshots: DataFrame, events: DataFrame, target: timedelta = HOUR)
     )
 
 
-def commit_log(table: Table) -> DataFrame:
-    """The writes to one of the warehouse's own tables, newest first, with their row counts."""
-    history, live = table.history(), table.live_commits()
-    log = table.spark.createDataFrame(
-        [(c.name, c.number, str(c.operation), c.committed_at, c in live) for c in history],
-        "folder string, number bigint, operation string, committed_at timestamp, is_live boolean",
-    )
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+)(/day=[^/]+)?/[^/]+$", 1)
-    sizes = table.rows_of(*history).select(folder.alias("folder")).groupBy("folder").count()
+def partition_sizes(table: Table) -> DataFrame:
+    """The rows and files of each load, day or bucket of a table, the last written first."""
+    outermost, *_ = Partitioning(table.spec).columns
     return (
-        log.join(sizes, "folder", "left")
-        .select(*log.columns, or_zero("count").alias("written_rows"))
-        .orderBy("number", "committed_at", ascending=False)
+        table.stored_rows()
+        .groupBy(outermost)
+        .agg(
+            F.max("_metadata.file_modification_time").alias("written_at"),
+            F.count("*").alias("written_rows"),
+            F.count_distinct("_metadata.file_path").alias("files"),
+        )
+        .orderBy(F.desc("written_at"))
     )
 
 

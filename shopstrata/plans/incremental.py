@@ -1,7 +1,8 @@
 """Bring silver and gold up to date with new events, with the same result as a full refresh.
 
-Each step writes only rows that change, so applying the same events again changes nothing, and a
-run that stopped anywhere can simply be repeated.
+The work follows the batch: only the days of its clicks and the buckets of its orders and users are
+read, and gold is adjusted by what silver gained and lost. Applying the same events again changes
+nothing, so a run that stopped anywhere can simply be repeated.
 """
 
 from collections.abc import Callable
@@ -9,13 +10,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.numbers import or_zero
+from shopstrata.functions.numbers import is_exact_in_cents, money_sum, or_zero
 from shopstrata.operators.clicks import sent_on_same_dates, unseen_clicks
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import advance_orders, order_states
-from shopstrata.operators.rows import having, matching, stack, without
+from shopstrata.operators.rows import having, matching, stack
 from shopstrata.operators.users import click_totals, join_totals, order_totals
-from shopstrata.plans.refresh import refresh_clicks, refresh_orders, refresh_summary
+from shopstrata.plans.refresh import (
+    BEYOND_BRONZE,
+    ONLY_GAINED,
+    note_summary_is_current,
+    refresh_clicks,
+    refresh_orders,
+    refresh_summary,
+    summary_is_current,
+    taken,
+)
 from shopstrata.schemas import (
     BRONZE_CLICKS,
     BRONZE_ORDERS,
@@ -29,77 +39,74 @@ from shopstrata.schemas import (
     TableSpec,
 )
 from shopstrata.session import side_by_side
-from shopstrata.sources.commits import Commit
 from shopstrata.sources.export import Export
-from shopstrata.sources.progress import Backlog, unseen_commits
+from shopstrata.sources.partitioning import LOAD
 from shopstrata.sources.scratch import materialize, staged
+from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 
 
-def merge_clicks(warehouse: Warehouse, click_events: DataFrame, label: str = "") -> Commit:
-    """Append to silver each of these clicks that it lacks. The events are read more than once."""
+def merge_clicks(warehouse: Warehouse, click_events: DataFrame) -> str:
+    """Append to silver each of these clicks that it lacks, and return the label of that load.
+
+    The events are read more than once.
+    """
     silver = warehouse.table(SILVER_CLICKS)
-    nearby = silver.read().where(sent_on_same_dates(click_events))
-    return silver.append(unseen_clicks(click_events, nearby), label)
+    nearby = silver.on_days_of(click_events).where(sent_on_same_dates(click_events))
+    return silver.append(unseen_clicks(click_events, nearby))
 
 
-def upsert_orders(warehouse: Warehouse, order_events: DataFrame, label: str = "") -> Commit:
+def upsert_orders(warehouse: Warehouse, order_events: DataFrame) -> None:
     """Apply events, however late, to their silver orders. The events are read more than once."""
     silver = warehouse.table(SILVER_ORDERS)
-    stored = silver.lookup(order_events.select("order_id").distinct())
-    return silver.upsert(without(advance_orders(stored, order_events), stored), label)
+    silver.upsert(_changed_orders(silver, order_events).select("new.*"))
 
 
-def catch_up_summary(warehouse: Warehouse, known_users_only: bool = False) -> None:
-    """Upsert into gold the users affected by silver commits that it has not taken in yet.
+def apply_events(
+    warehouse: Warehouse,
+    click_events: DataFrame,
+    order_events: DataFrame,
+    known_users_only: bool = False,
+) -> None:
+    """Carry new events through both silver tables into the gold summary.
 
-    Each write to gold records how far in silver it got, so no change is lost if a run stops
-    between the two layers. If silver was rewritten meanwhile, gold is refreshed in full.
+    If gold had fallen behind silver, as after a stop between the two, it is refreshed in full.
     """
-    gold, clicks, orders = map(warehouse.locate, (GOLD_USERS, SILVER_CLICKS, SILVER_ORDERS))
-    backlog = unseen_commits(gold, clicks, orders)
-    if backlog is None:
-        refresh_summary(warehouse, known_users_only)
-    elif any(backlog.commits):
-        _upsert_affected_users(warehouse, backlog, known_users_only)
+    clicks, orders = warehouse.table(SILVER_CLICKS), warehouse.table(SILVER_ORDERS)
+    was_current = summary_is_current(warehouse)
+    with staged(_changed_orders(orders, order_events)) as changes:
+        load, _ = side_by_side(
+            warehouse.spark,
+            lambda: merge_clicks(warehouse, click_events),
+            lambda: orders.upsert(changes.select("new.*")),
+        )
+        if was_current:
+            gains = stack([click_totals(clicks.rows_of(load)), _sales_gained(changes)])
+            _adjust_summary(warehouse, having(gains, "user_id") if known_users_only else gains)
+        else:
+            refresh_summary(warehouse, known_users_only)
 
 
 def catch_up_with_bronze(warehouse: Warehouse) -> None:
-    """Carry what has landed in bronze since the last run through silver into gold.
+    """Carry the bronze loads that silver has not taken in yet through silver into gold.
 
-    A silver table is refreshed in full if its bronze table was rebuilt or backfilled meanwhile,
-    or is attached from outside and so has no commits to go by.
+    A silver table is refreshed in full the first time, after its bronze table was rebuilt or
+    backfilled, and if that is attached from outside. Should silver then hold rows that bronze
+    lacks, because a stream brought them or they were archived, that is an error instead.
     """
-
-    def catch_up(bronze: TableSpec, silver: TableSpec, update: Callable, refresh: Callable) -> None:
-        landed = warehouse.locate(bronze)
-        backlog = unseen_commits(warehouse.locate(silver), landed)
-        if backlog is None or warehouse.is_attached(bronze):
-            refresh(warehouse)
-        elif any(backlog.commits):
-            update(warehouse, landed.rows_of(*backlog.commits[0]), backlog.label)
-
-    side_by_side(
-        warehouse.spark,
-        lambda: catch_up(BRONZE_CLICKS, SILVER_CLICKS, merge_clicks, refresh_clicks),
-        lambda: catch_up(BRONZE_ORDERS, SILVER_ORDERS, upsert_orders, refresh_orders),
-    )
-    catch_up_summary(warehouse)
-
-
-def apply_events(
-    warehouse: Warehouse,
-    click_events: DataFrame,
-    order_events: DataFrame,
-    known_users_only: bool = False,
-) -> None:
-    """Carry new events through both silver tables into the gold summary."""
-    side_by_side(
+    click_loads, order_loads = side_by_side(
         warehouse.spark,
-        lambda: merge_clicks(warehouse, click_events),
-        lambda: upsert_orders(warehouse, order_events),
+        lambda: _loads_to_apply(warehouse, BRONZE_CLICKS, SILVER_CLICKS, refresh_clicks),
+        lambda: _loads_to_apply(warehouse, BRONZE_ORDERS, SILVER_ORDERS, refresh_orders),
     )
-    catch_up_summary(warehouse, known_users_only)
+    if click_loads or order_loads:
+        click_events = warehouse.locate(BRONZE_CLICKS).rows_of(*click_loads)
+        apply_events(warehouse, click_events, warehouse.locate(BRONZE_ORDERS).rows_of(*order_loads))
+        for silver, loads in ((SILVER_CLICKS, click_loads), (SILVER_ORDERS, order_loads)):
+            for load in loads:
+                warehouse.locate(silver).set_mark(taken(load))
+    elif not summary_is_current(warehouse):
+        refresh_summary(warehouse)
 
 
 def silver_clicks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,27 +116,26 @@ def silver_clicks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     _, events = side_by_side(
         spark, lambda: refresh_clicks(warehouse), lambda: _decoded_once(export, CLICKS)
     )
-    merge = merge_clicks(warehouse, events)
-    inserted = (F.col("commit_id") == merge.name).alias("inserted")
+    inserted = (F.col(LOAD) == merge_clicks(warehouse, events)).alias("inserted")
     return warehouse.table(SILVER_CLICKS).stored_rows().select(*SILVER_CLICKS.columns, inserted)
 
 
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders after the order topic is applied, each with what happened to it."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
-    start, events = side_by_side(
+    _, events = side_by_side(
         spark, lambda: _store_known_orders(export, warehouse), lambda: _decoded_once(export, ORDERS)
     )
+    state = F.struct(*ORDER_COLUMNS)
+    before = materialize(warehouse.read(SILVER_ORDERS).select("order_id", state.alias("before")))
     upsert_orders(warehouse, events)
 
-    silver = warehouse.table(SILVER_ORDERS)
-    before = silver.rows_of(start).select("order_id", F.struct(*ORDER_COLUMNS).alias("before"))
     change = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.struct(*ORDER_COLUMNS), "unchanged")
+        .when(F.col("before") == state, "unchanged")
         .otherwise("updated")
     )
-    compared = silver.read().join(before, "order_id", "left")
+    compared = warehouse.read(SILVER_ORDERS).join(before, "order_id", "left")
     return compared.select(*ORDER_COLUMNS, change.alias("change"))
 
 
@@ -145,13 +151,11 @@ def gold_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _decoded_once(export, ORDERS),
     )
     refresh_summary(warehouse, known_users_only=True)
-    gold = warehouse.table(GOLD_USERS)
-    before = gold.rows_of(*gold.live_commits()).select(
-        "user_id", F.struct("total_clicks", "total_orders").alias("before")
-    )
+    totals = F.struct("total_clicks", "total_orders").alias("before")
+    before = materialize(warehouse.read(GOLD_USERS).select("user_id", totals))
     apply_events(warehouse, click_events, order_events, known_users_only=True)
 
-    compared = gold.read().join(before, "user_id", "left")
+    compared = warehouse.read(GOLD_USERS).join(before, "user_id", "left")
     return compared.select(
         *GOLD_USERS.columns,
         (F.col("total_clicks") - or_zero("before.total_clicks")).alias("clicks_added"),
@@ -159,10 +163,9 @@ def gold_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _store_known_orders(export: Export, warehouse: Warehouse) -> Commit:
+def _store_known_orders(export: Export, warehouse: Warehouse) -> None:
     """Start the silver orders from the export's events that have an order id."""
-    states = order_states(having(export.order_events(), "order_id"))
-    return warehouse.table(SILVER_ORDERS).replace(states)
+    warehouse.table(SILVER_ORDERS).replace(order_states(having(export.order_events(), "order_id")))
 
 
 def _decoded_once(export: Export, feed: Feed) -> DataFrame:
@@ -170,21 +173,58 @@ def _decoded_once(export: Export, feed: Feed) -> DataFrame:
     return materialize(valid_events(export.topic(feed).read(), feed))
 
 
-def _upsert_affected_users(warehouse: Warehouse, backlog: Backlog, known_users_only: bool) -> None:
-    """Add new clicks to the stored counts, and total the orders of affected users afresh."""
-    click_commits, order_commits = backlog.commits
-    orders, gold = warehouse.table(SILVER_ORDERS), warehouse.table(GOLD_USERS)
-    new_clicks = warehouse.locate(SILVER_CLICKS).rows_of(*click_commits)
-    # Older versions matter too: a late event can take an order away from its earlier buyer.
-    buyers = matching(orders.stored_rows(), orders.rows_of(*order_commits).select("order_id"))
-    affected = new_clicks.select("user_id").union(buyers.select("user_id")).distinct()
-
-    with staged(having(affected, "user_id") if known_users_only else affected) as users:
-        clicks_per_user = (
-            stack([gold.lookup(users), matching(click_totals(new_clicks), users)])
-            .groupBy("user_id")
-            .agg(F.sum("total_clicks").alias("total_clicks"))
+def _loads_to_apply(
+    warehouse: Warehouse, bronze: TableSpec, silver: TableSpec, refresh: Callable
+) -> list[str]:
+    landed, table = warehouse.locate(bronze), warehouse.table(silver)
+    if landed.has_mark(ONLY_GAINED) and not warehouse.is_attached(bronze):
+        return [load for load in landed.loads() if not table.has_mark(taken(load))]
+    if table.has_mark(BEYOND_BRONZE):
+        raise ValueError(
+            f"{silver.name} needs a full refresh, but holds rows that {bronze.name} lacks. "
+            "Refresh it yourself, with its archive if it has one."
         )
-        summary = join_totals(clicks_per_user, order_totals(matching(orders.read(), users)))
-        is_empty = (F.col("total_clicks") == 0) & (F.col("total_orders") == 0)
-        gold.upsert(summary.withColumn("is_deleted", is_empty), backlog.label)
+    refresh(warehouse)
+    return []
+
+
+def _changed_orders(silver: Table, order_events: DataFrame) -> DataFrame:
+    """The `new` state of each order that the events change, and its `old` one if it had any."""
+    stored = silver.lookup(order_events.select("order_id").distinct())
+    new = advance_orders(stored, order_events).select(F.struct(*silver.columns).alias("new"))
+    old = stored.select(F.struct(*silver.columns).alias("old"))
+    return new.join(old, F.expr("new.order_id <=> old.order_id"), "left").where("NOT new <=> old")
+
+
+def _sales_gained(changes: DataFrame) -> DataFrame:
+    """An order that is new or has another buyer or amount counts for one and against the other."""
+    is_same_sale = F.expr("old.user_id <=> new.user_id AND old.amount <=> new.amount")
+    sales = changes.where(F.col("old").isNull() | ~is_same_sale)
+    gained = sales.selectExpr("new.user_id", "1", "new.amount")
+    lost = having(sales, "old").selectExpr("old.user_id", "-1", "-old.amount")
+    return gained.union(lost).toDF("user_id", "total_orders", "total_revenue")
+
+
+def _adjust_summary(warehouse: Warehouse, gains: DataFrame) -> None:
+    """Add gains to their users' stored totals.
+
+    Revenue that a double can't hold to the cent would drift that way, so the rare users who have
+    such an amount get their orders totalled afresh.
+    """
+    gold, revenue = warehouse.table(GOLD_USERS), F.col("total_revenue")
+    parts = stack([gold.lookup(gains.select("user_id").distinct()), gains])
+    summed = parts.groupBy("user_id").agg(
+        *(F.sum(name).alias(name) for name in ("total_clicks", "total_orders")),
+        F.when(F.every(is_exact_in_cents(or_zero(revenue))), money_sum(revenue)).alias("revenue"),
+    )
+    with staged(summed) as totals:
+        buyers = totals.where("total_orders > 0")
+        sales = having(buyers, "revenue").select("user_id", "total_orders", "revenue")
+        sales = sales.withColumnRenamed("revenue", "total_revenue")
+        inexact = buyers.where("revenue IS NULL").select("user_id")
+        if not inexact.isEmpty():
+            sales = stack([sales, order_totals(matching(warehouse.read(SILVER_ORDERS), inexact))])
+        clickers = totals.where("total_clicks > 0").select("user_id", "total_clicks")
+        current = join_totals(clickers, sales).withColumn("is_deleted", F.lit(False))
+        gold.upsert(stack([current, totals.select("user_id", F.lit(True).alias("is_deleted"))]))
+    note_summary_is_current(warehouse)

@@ -2,9 +2,9 @@
 
 import logging
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import replace
-from itertools import groupby
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,46 +14,46 @@ from shopstrata.operators.rows import stack
 from shopstrata.schemas import CLICKS, ORDERS, Feed
 from shopstrata.session import side_by_side
 from shopstrata.sources import files
-from shopstrata.sources.commits import Commit, Operation
 from shopstrata.sources.export import BRONZE_NAMES, Export
+from shopstrata.sources.partitioning import LOAD
 from shopstrata.sources.scratch import materialize
-from shopstrata.sources.tables import Table, gathered_by_day
+from shopstrata.sources.tables import Table
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
-# Every read of a keyed table merges its upserts, so they may reach only this share of its bytes.
-MOST_UNMERGED_SHARE = 0.2
+# An upsert rewrites whole buckets, so these are kept to this share of a full file.
+BUCKET_SHARE = 0.125
+_COMPACTED = "compacted-"
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Commit]:
-    """Rewrite each run of commits with small files into files of about `target_bytes`.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Bring a table's files to a good size, and return whether anything had to be rewritten.
 
-    Commits whose files are large enough are left alone, so the work follows what was appended
-    since the last compaction; only a keyed table with many upserts is rewritten as a whole. A
-    rewrite shows once it is complete, and streams may go on appending meanwhile. Returns the new
-    commits.
+    Loads with small files are merged into files of about `target_bytes` and the others are left
+    alone, so the work follows what was appended since the last compaction. Streams may go on
+    appending meanwhile. A table that takes upserts has no small files to merge, but is dealt into
+    more buckets once it has outgrown them.
     """
-    usage = {commit: files.usage(table.spark, commit.path) for commit in table.live_commits()}
-    if table.spec.key and _has_many_upserts([*usage.values()]):
-        return [table.compact([*usage], _files_needed(usage.values(), target_bytes))]
-
-    def has_small_files(commit: Commit) -> bool:
-        # A commit that replaced days also hides those days in earlier commits, so it must stay.
-        is_small = usage[commit].size <= usage[commit].files * target_bytes / 2
-        return is_small and commit.operation != Operation.REPLACE_DAYS
-
-    rewrites = []
-    for is_candidate, commits in groupby(usage, has_small_files):
-        run = list(commits)
-        file_count = sum(usage[commit].files for commit in run)
-        needed = _files_needed(map(usage.get, run), target_bytes)
-        is_compacted = [commit.operation for commit in run] == [Operation.COMPACT]
-        if is_candidate and file_count > needed and not is_compacted:
-            rewrites.append(table.compact(run, needed))
-            log.info("Compacted %d files in %d commits of %s", file_count, len(run), table.name)
-    return rewrites
+    usage = _usage(table)
+    if table.spec.key:
+        needed = _files_needed(usage.values(), target_bytes * BUCKET_SHARE)
+        is_outgrown = bool(table.spec.by_hash and usage) and needed > 2 * len(usage)
+        if is_outgrown:
+            table.deal_into(needed)
+        return is_outgrown
+
+    small = {name: use for name, use in usage.items() if 2 * use.size <= use.files * target_bytes}
+    file_count = sum(load.files for load in small.values())
+    needed = _files_needed(small.values(), target_bytes)
+    is_compacted = len(small) == 1 and next(iter(small)).startswith(f"{LOAD}={_COMPACTED}")
+    if file_count <= needed or is_compacted:
+        return False
+    packed = _packed(table.read_partitions(small), table.spec.by_day or "event_time", needed)
+    table.rewrite(list(small), packed.withColumn(LOAD, F.lit(f"{_COMPACTED}{uuid4().hex}")))
+    log.info("Compacted %d files in %d loads of %s", file_count, len(small), table.name)
+    return True
 
 
 def compact_and_report(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -66,20 +66,19 @@ def compact_and_report(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> D
     return before.unionByName(_describe(table, "after"))
 
 
-def superseded_folders(table: Table) -> list[str]:
-    """Folders that only time travel still needs. Expiring them is left to the operator."""
-    live = table.live_commits()
-    return [commit.path for commit in table.history() if commit not in live]
-
-
-def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Compare whole rows, repeats included, and report per UTC day of event_time."""
+def count_on_both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each distinct whole row with how often it is `wanted` in the source and `found` in a copy."""
     sides = [source.withColumn("is_copy", F.lit(False)), copy.withColumn("is_copy", F.lit(True))]
-    per_row = (
+    return (
         stack(sides)
         .groupBy(*source.columns)
         .agg(F.count_if(~F.col("is_copy")).alias("wanted"), F.count_if("is_copy").alias("found"))
     )
+
+
+def compare_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Compare whole rows, repeats included, and report per UTC day of event_time."""
+    per_row = count_on_both_sides(source, copy)
     is_copied = F.col("found") > 0
     return per_row.groupBy(utc_day("event_time").alias("day")).agg(
         F.sum("wanted").alias("source_rows"),
@@ -97,7 +96,7 @@ def migrate_bronze(
 
     def migrate(feed: Feed, events: DataFrame) -> DataFrame:
         copy = target.table(replace(feed.bronze, columns=dict(events.dtypes)))
-        copy.replace(gathered_by_day(events) if feed.bronze.by_day else events)
+        copy.replace(events)
         name = F.lit(BRONZE_NAMES[feed.name]).alias("table_name")
         return compare_copy(events, copy.read()).select(name, "*")
 
@@ -113,17 +112,25 @@ def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrate_bronze(export.click_events(), export.order_events(), Warehouse.scratch(spark))
 
 
-def _has_many_upserts(folders: Sequence[files.Usage]) -> bool:
-    sizes = [folder.size for folder in folders]
-    return sum(sizes[1:]) > MOST_UNMERGED_SHARE * sum(sizes)
+def _usage(table: Table) -> dict[str, files.Usage]:
+    folder = table.folder
+    return {name: files.usage(table.spark, f"{folder}/{name}") for name in table.partitions()}
+
+
+def _packed(rows: DataFrame, time: str, file_count: int) -> DataFrame:
+    """Give each file its own stretch of time, where rows have one, so filters can skip it."""
+    if time not in rows.columns:
+        return rows.repartition(file_count)
+    # A row's place in its file spreads rows that share a time, and is the same on a retry.
+    return rows.select("*", "_metadata.row_index").repartitionByRange(file_count, time, "row_index")
 
 
-def _files_needed(folders: Iterable[files.Usage], target_bytes: int) -> int:
+def _files_needed(folders: Iterable[files.Usage], target_bytes: float) -> int:
     return max(1, math.ceil(sum(folder.size for folder in folders) / target_bytes))
 
 
 def _describe(table: Table, stage: str) -> DataFrame:
-    usage = [files.usage(table.spark, commit.path) for commit in table.live_commits()]
+    usage = _usage(table).values()
     checksum = F.sum(F.xxhash64(*table.spec.columns).cast("decimal(28,0)"))
     return table.read().agg(
         F.lit(table.spec.name).alias("table_name"),

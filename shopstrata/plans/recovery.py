@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from shopstrata.functions.json_values import json_object
 from shopstrata.functions.numbers import or_zero
 from shopstrata.operators.messages import valid_events
-from shopstrata.operators.rows import stack, without
+from shopstrata.operators.rows import matching, stack, without
 from shopstrata.schemas import CLICKS, FEEDS, ORDERS, Feed, TableSpec
 from shopstrata.sources.export import Export
-from shopstrata.sources.scratch import staged
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.ingest import DEAD_LETTERS, start_validated_ingest
 
 log = logging.getLogger(__name__)
 
 _ADDRESS = {"topic": "string", "partition_id": "bigint", "msg_offset": "bigint"}
+# Its loads name the recoveries, so unlike other tables it must never be compacted.
 RECOVERED = TableSpec(
     "bronze.recovered_messages",
     {**_ADDRESS, "landed_in": "string", "event_id": "string", "event_time": "timestamp"},
@@ -46,18 +46,22 @@ def misrouted_events(dead_letters: DataFrame, feed: Feed) -> DataFrame:
 def recover_misrouted(warehouse: Warehouse) -> int:
     """Append misrouted messages to the bronze table they were meant for; returns how many.
 
-    Recovered messages are recorded, so the next run skips them. A run that stops before that can
-    be repeated. Only if more dead letters have come meanwhile does this leave repeats in bronze,
-    which silver drops as it does a sender's retries.
+    The messages' addresses are recorded first, as one load, and the messages then land under that
+    load's label. A run that stops anywhere is completed by the next, whatever has come meanwhile.
     """
-    dead_letters, recovered = warehouse.table(DEAD_LETTERS), warehouse.table(RECOVERED)
-    label = f"recovery-{dead_letters.last_number()}"
-    pending = without(dead_letters.read(), recovered.read().select(*_ADDRESS))
-    with staged(stack([misrouted_events(pending, feed) for feed in FEEDS])) as events:
-        for feed in FEEDS:
-            meant_for_feed = events.where(F.col("landed_in") == feed.bronze.name)
-            warehouse.table(feed.bronze).append(meant_for_feed, label)
-        count = recovered.rows_of(recovered.append(events)).count()
+    dead_letters, recovered = warehouse.read(DEAD_LETTERS), warehouse.table(RECOVERED)
+    pending = without(dead_letters, recovered.read().select(*_ADDRESS))
+    recovered.append(stack([misrouted_events(pending, feed) for feed in FEEDS]))
+
+    count = 0
+    for load in recovered.loads():
+        if not recovered.has_mark(f"landed-{load}"):
+            addresses = recovered.rows_of(load).select(*_ADDRESS)
+            for feed in FEEDS:
+                events = misrouted_events(matching(dead_letters, addresses), feed)
+                warehouse.table(feed.bronze).append(events, f"recovery-{load}")
+            count += addresses.count()
+            recovered.set_mark(f"landed-{load}")
     log.info("Recovered %d misrouted messages", count)
     return count
 

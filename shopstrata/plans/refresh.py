@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators.clicks import distinct_clicks
+from shopstrata.operators.clicks import one_per_click
 from shopstrata.operators.orders import order_states
 from shopstrata.operators.rows import having
 from shopstrata.operators.users import summarize_users
@@ -21,11 +21,22 @@ from shopstrata.schemas import (
 )
 from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
-from shopstrata.sources.progress import progress_label
+from shopstrata.sources.tables import UNCHANGED
 from shopstrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Marks by which an update knows where it can go on. A bronze table has only gained loads since its
+# silver table was built from it; a silver table holds rows that bronze lacks; gold is silver's.
+ONLY_GAINED = "only-gained"
+BEYOND_BRONZE = "beyond-bronze"
+FROM_SILVER = "from-silver"
+_CURRENT_SUMMARY = (
+    (GOLD_USERS, FROM_SILVER),
+    (SILVER_CLICKS, UNCHANGED),
+    (SILVER_ORDERS, UNCHANGED),
+)
+
 
 class RowCounts(NamedTuple):
     """How many rows a refresh read and wrote."""
@@ -34,35 +45,53 @@ class RowCounts(NamedTuple):
     rows_out: int
 
 
-def refresh_clicks(warehouse: Warehouse) -> RowCounts:
-    """Replace the silver clicks by the bronze ones without repeats."""
-    return _refresh(warehouse, BRONZE_CLICKS, SILVER_CLICKS, distinct_clicks)
+def taken(load: str) -> str:
+    """The mark of a silver table that has taken in this bronze load."""
+    return f"taken-{load}"
+
 
+def refresh_clicks(warehouse: Warehouse, archive: Warehouse | None = None) -> RowCounts:
+    """Replace the silver clicks by the bronze ones, and any in `archive`, without repeats."""
+    return _refresh(warehouse, archive, BRONZE_CLICKS, SILVER_CLICKS, one_per_click)
 
-def refresh_orders(warehouse: Warehouse) -> RowCounts:
-    """Replace the silver orders by each order's state over all its bronze events."""
-    return _refresh(warehouse, BRONZE_ORDERS, SILVER_ORDERS, order_states)
+
+def refresh_orders(warehouse: Warehouse, archive: Warehouse | None = None) -> RowCounts:
+    """Replace the silver orders by each order's state over all its bronze and archived events."""
+    return _refresh(warehouse, archive, BRONZE_ORDERS, SILVER_ORDERS, order_states)
 
 
 def refresh_summary(warehouse: Warehouse, known_users_only: bool = False) -> int:
     """Replace the gold user summary by that of the silver tables; returns its row count."""
-    label = progress_label(warehouse.locate(SILVER_CLICKS), warehouse.locate(SILVER_ORDERS))
     summary = summarize_users(warehouse.read(SILVER_CLICKS), warehouse.read(SILVER_ORDERS))
     gold = warehouse.table(GOLD_USERS)
-    commit = gold.replace(having(summary, "user_id") if known_users_only else summary, label)
-    row_count = gold.rows_of(commit).count()
+    gold.replace(having(summary, "user_id") if known_users_only else summary)
+    note_summary_is_current(warehouse)
+    row_count = gold.read().count()
     log.info("Refreshed %s: %d rows", gold.name, row_count)
     return row_count
 
 
-def refresh_all(warehouse: Warehouse) -> None:
+def refresh_all(warehouse: Warehouse, archive: Warehouse | None = None) -> None:
     """Refresh both silver tables, side by side, and then the gold summary."""
     side_by_side(
-        warehouse.spark, lambda: refresh_clicks(warehouse), lambda: refresh_orders(warehouse)
+        warehouse.spark,
+        lambda: refresh_clicks(warehouse, archive),
+        lambda: refresh_orders(warehouse, archive),
     )
     refresh_summary(warehouse)
 
 
+def summary_is_current(warehouse: Warehouse) -> bool:
+    """Whether gold was made from the silver tables, and these have not been written to since."""
+    return all(warehouse.locate(spec).has_mark(mark) for spec, mark in _CURRENT_SUMMARY)
+
+
+def note_summary_is_current(warehouse: Warehouse) -> None:
+    """Record that gold has taken in all that silver holds."""
+    for spec, mark in _CURRENT_SUMMARY:
+        warehouse.locate(spec).set_mark(mark)
+
+
 def silver_clicks_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed silver click table."""
     warehouse = Export(spark, data_dir).as_warehouse()
@@ -86,16 +115,23 @@ def gold_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refresh(
     warehouse: Warehouse,
+    archive: Warehouse | None,
     bronze: TableSpec,
     silver: TableSpec,
     clean: Callable[[DataFrame], DataFrame],
 ) -> RowCounts:
-    label = progress_label(warehouse.locate(bronze))
+    # Listed before they are read, so a load that lands in between is left to the next update.
+    landed = warehouse.locate(bronze)
+    marks = [taken(load) for load in landed.loads()]
     events, table = warehouse.read(bronze), warehouse.table(silver)
-    # Both counts come from Parquet footers; neither repeats the refresh's work.
-    commit, rows_in = side_by_side(
-        warehouse.spark, lambda: table.replace(clean(events), label), events.count
-    )
-    counts = RowCounts(rows_in, table.rows_of(commit).count())
+    if archive:
+        events, marks = events.union(archive.read(bronze)), [BEYOND_BRONZE, *marks]
+    # Both counts come from the files' footers; neither repeats the refresh's work.
+    _, rows_in = side_by_side(warehouse.spark, lambda: table.replace(clean(events)), events.count)
+    for mark in marks:
+        table.set_mark(mark)
+    if not warehouse.is_attached(bronze):
+        landed.set_mark(ONLY_GAINED)
+    counts = RowCounts(rows_in, table.read().count())
     log.info("Refreshed %s: %d bronze rows became %d", table.name, *counts)
     return counts

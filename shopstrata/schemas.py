@@ -15,17 +15,17 @@ def ddl(columns: Columns) -> str:
 class TableSpec:
     """A table's `namespace.name` and columns.
 
-    A table with a `key` takes upserts. One with `by_day` is divided by the UTC date of its
-    event_time column. One that `is_result` is only ever replaced as a whole. Files that are
-    `sorted_by` a column let filters on it skip most of their rows.
+    A table with a `key` takes upserts, one that `is_result` is only ever replaced as a whole, and
+    any other is appended to. It may be divided `by_day` of a time or `by_hash` of a column; for a
+    table with a key that must be a part of the key.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
-    by_day: bool = False
+    by_day: str | None = None
+    by_hash: str | None = None
     is_result: bool = False
-    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -106,13 +106,19 @@ USER_SUMMARY_COLUMNS = {
     "conversion_rate": "double",
 }
 
-BRONZE_CLICKS = TableSpec("bronze.clickstream_events", CLICK_COLUMNS, by_day=True)
+BRONZE_CLICKS = TableSpec("bronze.clickstream_events", CLICK_COLUMNS, by_day="event_time")
 BRONZE_ORDERS = TableSpec("bronze.order_events", ORDER_EVENT_COLUMNS)
-SILVER_CLICKS = TableSpec("silver.clickstream_events", CLICK_COLUMNS, sorted_by="timestamp")
+# Copies of a click have the same timestamp text, so a merge needs only the days that it names.
+SILVER_CLICKS = TableSpec("silver.clickstream_events", CLICK_COLUMNS, by_day="timestamp")
 SILVER_ORDERS = TableSpec(
-    "silver.order_events", {**ORDER_COLUMNS, "origin": ORDER_ORIGIN_TYPE}, key=("order_id",)
+    "silver.order_events",
+    {**ORDER_COLUMNS, "origin": ORDER_ORIGIN_TYPE},
+    key=("order_id",),
+    by_hash="order_id",
+)
+GOLD_USERS = TableSpec(
+    "gold.user_summary", USER_SUMMARY_COLUMNS, key=("user_id",), by_hash="user_id"
 )
-GOLD_USERS = TableSpec("gold.user_summary", USER_SUMMARY_COLUMNS, key=("user_id",))
 CORE_TABLES = {
     spec.name: spec
     for spec in (BRONZE_CLICKS, BRONZE_ORDERS, SILVER_CLICKS, SILVER_ORDERS, GOLD_USERS)

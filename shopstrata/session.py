@@ -3,18 +3,19 @@
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 # Results never depend on these; they make times print in UTC and let Spark split skewed joins
 # even where that costs another shuffle.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
 }
 # No web page, and no recording of where in Python each column expression was written.
 _STARTUP_DEFAULTS = {
@@ -54,6 +55,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def allow_skew_splits(spark: SparkSession) -> None:
+    """Of the defaults, set just the one that joins on busy keys rely on, if it is left open."""
+    if _is_unset(spark, _SPLIT_SKEWED_JOINS):
+        spark.conf.set(_SPLIT_SKEWED_JOINS, SQL_DEFAULTS[_SPLIT_SKEWED_JOINS])
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode rather than on a cluster."""
     return spark.sparkContext.master.startswith("local")
@@ -68,6 +75,12 @@ def partition_per_core(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": cores} if runs_on_one_machine(spark) else {}
 
 
+def listing_in_place(spark: SparkSession) -> AbstractContextManager:
+    """A block in which one machine lists a table's folders itself instead of starting a job."""
+    threshold = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+    return temporary_defaults(spark, threshold if runs_on_one_machine(spark) else {})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata import schemas
 from shopstrata.schemas import CLICKS, FEEDS, ORDERS, Columns, Feed, ddl
+from shopstrata.session import allow_skew_splits, side_by_side
 from shopstrata.sources import files
 from shopstrata.sources.topics import FolderTopic
 from shopstrata.sources.warehouse import Warehouse
@@ -21,6 +22,9 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        allow_skew_splits(self.spark)
+
     def topic(self, feed: Feed) -> FolderTopic:
         """A feed's retained messages."""
         return FolderTopic(self.spark, self._path(feed.topic))
@@ -49,6 +53,17 @@ class Export:
             warehouse.attach_files(feed.bronze, self._path(BRONZE_NAMES[feed.name]))
         return warehouse
 
+    def copied_warehouse(self) -> Warehouse:
+        """A scratch warehouse with copies of this export's bronze tables, which may be changed."""
+        warehouse = Warehouse.scratch(self.spark)
+        clicks, orders = (warehouse.table(feed.bronze) for feed in FEEDS)
+        side_by_side(
+            self.spark,
+            lambda: clicks.replace(self.click_events()),
+            lambda: orders.replace(self.order_events()),
+        )
+        return warehouse
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

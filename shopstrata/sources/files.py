@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +46,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
 
-def finished_at(spark: SparkSession, folder: str) -> datetime | None:
-    """When Spark finished writing a folder, or None if it never did."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    if not file_system.exists(marker):
-        return None
-    millis = file_system.getFileStatus(marker).getModificationTime()
-    return datetime.fromtimestamp(millis / 1000, UTC)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def usage(spark: SparkSession, folder: str) -> Usage:
-    """The data files below a folder that Spark wrote, without its success marker."""
+    """The files below a folder, without the folder's own success marker."""
     file_system, path = _resolve(spark, folder)
     summary = file_system.getContentSummary(path)
-    return Usage(summary.getFileCount() - 1, summary.getLength())
+    return Usage(summary.getFileCount() - exists(spark, f"{folder}/_SUCCESS"), summary.getLength())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -81,21 +78,27 @@ def read_parquet(
     return spark.read.schema(schema).parquet(*map(glob_escape, paths), **options)
 
 
+def write(rows: DataFrame, folder: str, file_format: str, *partition_columns: str) -> None:
+    """Write a new folder of files; fails if the folder exists."""
+    with temporary_defaults(rows.sparkSession, _PARQUET_DEFAULTS):
+        rows.write.save(folder, file_format, partitionBy=list(partition_columns) or None)
+
+
 def write_parquet(rows: DataFrame, folder: str, *partition_columns: str) -> None:
     """Write a new folder of Parquet files; fails if the folder exists."""
-    with temporary_defaults(rows.sparkSession, _PARQUET_DEFAULTS):
-        rows.write.parquet(folder, partitionBy=list(partition_columns) or None)
+    write(rows, folder, "parquet", *partition_columns)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder that this run has written its final name, which must be free."""
+    """Move a file or folder to a path that must be free. Missing parents are created."""
     file_system, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
         raise FileExistsError(f"{path} could not be renamed to {new_path}.")
 
 
 def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a folder with all it holds. Only for scratch folders that this run has made."""
+    """Delete a folder with all it holds. Only for folders that this run has made."""
     file_system, path = _resolve(spark, folder)
     file_system.delete(path, True)
 
@@ -107,5 +110,6 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+@lru_cache(maxsize=16)
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)

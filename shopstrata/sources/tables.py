@@ -1,23 +1,46 @@
-"""Catalog tables over write-once Parquet folders.
+"""Ordinary partitioned Spark tables whose writes are safe to stop and to replay.
 
-Each live folder is one partition of an external table, so Spark SQL reads the table by name.
-A table has one writer at a time; only compaction may run beside it.
+A table is one folder of partition folders that holds exactly its rows, so any engine can read it.
+Spark writes beside that folder, and only finished output is renamed into it:
+
+    <location>/v<number>/      the table; a replacement gets the next number
+    <location>/_incoming/      what is being written
+    <location>/_pending/       rewritten partitions on their way in
+    <location>/_superseded/    the partitions that they replaced
+
+That is Spark's own partition overwrite, except that it can be resumed after a stop and that it
+deletes only what the same process wrote. Any number of jobs may append to a table at once, but only
+one at a time may rewrite or replace it.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import islice
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopstrata.functions.times import utc_day
-from shopstrata.operators.rows import matching
-from shopstrata.schemas import TableSpec, ddl
-from shopstrata.sources import commits, files
-from shopstrata.sources.commits import Commit, History, Operation
+from shopstrata.operators.rows import matching, without
+from shopstrata.schemas import Columns, TableSpec, ddl
+from shopstrata.session import listing_in_place, temporary_defaults
+from shopstrata.sources import files
+from shopstrata.sources.partitioning import DAY, LOAD, Partitioning
+from shopstrata.sources.scratch import staged
 
+# A mark that every write takes away, so that a reader can tell whether there has been one.
+UNCHANGED = "unchanged"
+FEWEST_BUCKETS = 8
+MOST_PUSHED_KEYS = 256
+
+_GENERATION = re.compile(r"v\d{10}")
 # The table property that tells this warehouse's catalog entries from anyone else's.
 _OWNER_PROPERTY = "shopstrata.location"
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+# A table declared without this finds its partitions in its folder, not in a list in the catalog.
+_CATALOG_LISTS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def sql_text(text: str) -> str:
@@ -25,316 +48,372 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def gathered_by_day(rows: DataFrame) -> DataFrame:
-    """Shuffle so that each day gets few files; Spark splits the large days over many tasks."""
-    return rows.withColumn("day", utc_day("event_time")).hint("rebalance", "day").drop("day")
-
-
 class Table:
-    """A table that is appended to or replaced as a whole."""
-
-    _partition_columns = {"commit_id": "string"}
+    """A table in the session's catalog, stored below `location` in one of Spark's file formats."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, name: str, location: str, file_format: str
+    ):
         self.spark = spark
         self.spec = spec
         self.name = name
         self.location = location
-        self._stored_name = name
-        self._stored_columns = dict(spec.columns)
-        self._history = History(spark, location)
-        self._published: list[Commit] | None = None
-
-    def create(self) -> None:
-        """Put the table into the catalog if it is missing, with whatever its folder holds."""
-        if not self._is_declared():
-            files.make_folder(self.spark, self.location)
-            self._declare(self.location, f"PARTITIONED BY ({ddl(self._partition_columns)})")
-        self._published = None
-        self.sync()
+        self.file_format = file_format
+        self._own_writes: set[str] = set()
+        self._declared_folder: str | None = None
+        self._added_columns: Columns | None = None
+
+    @property
+    def folder(self) -> str:
+        """The folder whose data files are the table's rows."""
+        return self._generation(max(self._generations(), default=0))
+
+    @property
+    def columns(self) -> Columns:
+        """The declared columns, and those that `widen` has added."""
+        if self._added_columns is None:
+            record = f"{self.location}/_added_columns"
+            added = []
+            if files.exists(self.spark, f"{record}/_SUCCESS"):
+                added = self.spark.read.parquet(files.glob_escape(record), mergeSchema=True).dtypes
+            self._added_columns = dict(added)
+        return {**self.spec.columns, **self._added_columns}
+
+    def is_stored(self) -> bool:
+        """Whether the table has been created, by this session or another."""
+        return bool(self._generations())
 
     def sync(self) -> None:
-        """Show the catalog the commits it doesn't know yet, such as another process's."""
-        live = self.live_commits()
-        if live != self._published:
-            self._publish(live)
-            self._published = live
+        """Declare the table if the catalog lacks it, and point the catalog at its current files."""
+        folder = self.folder
+        if not self._is_declared():
+            files.make_folder(self.spark, folder)
+            self._declare(folder)
+        elif self._declared_folder != folder:
+            with listing_in_place(self.spark):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+        self._declared_folder = folder
+        # REFRESH TABLE would list all files twice over; this only forgets the last listing.
+        session = self.spark._jsparkSession.sessionState()
+        session.catalog().refreshTable(session.sqlParser().parseTableIdentifier(self.name))
 
     def read(self) -> DataFrame:
         """The table's rows, read by name."""
-        return self.spark.table(self.name).select(*self.spec.columns)
+        return self.stored_rows().select(*self.columns)
 
     def stored_rows(self) -> DataFrame:
-        """The rows of all live commits, each with its commit_id and any other partition column."""
-        return self.spark.table(self._stored_name)
-
-    def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add rows. A write whose `label` the table has seen before is skipped."""
-        return self.commit_labelled(label) or self._commit(rows, Operation.APPEND, label)
-
-    def replace(self, rows: DataFrame, label: str = "") -> Commit:
-        """Make `rows` the table's whole content. Readers see the old rows until it is written."""
-        return self._commit(rows, Operation.REPLACE, label)
-
-    def recreate(self, rows: DataFrame) -> Commit:
-        """Write `rows`, then drop the table and declare it afresh with nothing but them."""
-        was_declared = self._is_declared()
-        commit = self._write_commit(rows, self._next_folder(Operation.REPLACE))
-        if was_declared:
-            self.spark.sql(f"DROP TABLE {self._stored_name}")
-        self.create()
-        return commit
-
-    def compact(self, run: Sequence[Commit], file_count: int) -> Commit:
-        """Rewrite a run of neighbouring live commits as one with about `file_count` files."""
-        rows = self._pack(self._content_of(run), file_count)
-        # The last label stays, so a replay of that write is still known after the run is expired.
-        first, last = run[0], run[-1]
-        folder = commits.folder_name(last.number, first.first, Operation.COMPACT, last.label)
-        commit = self._write_commit(rows, folder)
+        """The table's rows with their partition columns, read by name."""
+        if self._pending():
+            raise RuntimeError(f"A rewrite of {self.name} is under way, or must be run again.")
         self.sync()
-        return commit
+        with listing_in_place(self.spark):
+            return self.spark.table(self.name)
+
+    def read_files(self) -> DataFrame:
+        """The table's rows, read by path and without the catalog."""
+        return self.read_partitions([""] if self.is_stored() else []).select(*self.columns)
+
+    def partitions(self) -> list[str]:
+        """The names of the table's topmost partition folders."""
+        return sorted(name for name in files.children(self.spark, self.folder) if "=" in name)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition folders in which these rows lie or belong."""
+        layout = self._partitioning()
+        return [row[0] for row in layout.assign(rows).select(layout.path()).distinct().collect()]
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partition folders, with their partition columns. No other is listed."""
+        folder = self.folder
+        paths = [f"{folder}/{name}" for name in partitions]
+        stored = [files.glob_escape(path) for path in paths if files.exists(self.spark, path)]
+        schema = ddl({**self.columns, **Partitioning(self.spec).columns})
+        options = {"basePath": folder} if stored else {}
+        with listing_in_place(self.spark):
+            return self.spark.read.load(stored, self.file_format, schema, **options)
+
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that `rows` fall on. No other day's file is opened."""
+        day = F.coalesce(F.col(DAY).cast("string"), F.lit(""))
+        days = Partitioning(self.spec).assign(rows).select(day).distinct().collect()
+        return self.stored_rows().where(day.isin([row[0] for row in days])).select(*self.columns)
+
+    def loads(self) -> list[str]:
+        """The labels of the loads that make up a table without a key."""
+        return [name.removeprefix(f"{LOAD}=") for name in self.partitions()]
+
+    def rows_of(self, *loads: str) -> DataFrame:
+        """The rows of some loads."""
+        return self.read_partitions([f"{LOAD}={load}" for load in loads]).select(*self.columns)
 
-    def history(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return self._history.read()
-
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now, oldest first."""
-        return commits.live(self.history())
-
-    def last_number(self) -> int:
-        """The number of the latest commit, 0 if there is none."""
-        return max((commit.number for commit in self.history()), default=0)
+    def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that match `keys` and `where`. The keys are read more than once.
 
-    def commit_labelled(self, label: str) -> Commit | None:
-        """The finished write with this non-empty label, if there is one."""
-        return next((c for c in self.history() if c.label == label), None) if label else None
+        If they name the column that the table is divided by, only their partitions are opened, and
+        if they are few the scan also skips the parts of those files that cannot hold them.
+        """
+        column = Partitioning(self.spec).source
+        if column in keys.columns:
+            rows = self.read_partitions(self.partitions_of(keys))
+        else:
+            rows = self.read()
+        if self.spec.by_hash in keys.columns:
+            values = [row[0] for row in keys.select(column).take(MOST_PUSHED_KEYS + 1)]
+            if len(values) <= MOST_PUSHED_KEYS and None not in values:
+                rows = rows.where(F.col(column).isin(values))
+        narrowed = rows if where is None else rows.where(where)
+        return matching(narrowed.select(*self.columns), keys)
+
+    def append(self, rows: DataFrame, label: str = "") -> str:
+        """Add rows as one load, and return its label. A label that has landed before is skipped."""
+        if self.spec.key or self.spec.is_result:
+            raise ValueError(f"{self.name} is not made of loads, so nothing can be appended.")
+        label = _checked(label)
+        if not self.has_landed(label):
+            layout = self._partitioning().within_load()
+            with self._written(rows, layout) as incoming:
+                files.rename(self.spark, incoming, f"{self.folder}/{LOAD}={label}")
+            self.sync()
+        return label
+
+    def replace(self, rows: DataFrame, recreate: bool = False) -> None:
+        """Make `rows` the whole table. Readers see the old rows until one statement switches.
+
+        With `recreate`, or if the columns have changed, the table is dropped and declared afresh.
+        """
+        is_declared = self._is_declared()
+        self.finish_rewrites()
+        number, layout = max(self._generations(), default=0), self._partitioning()
+        if LOAD in layout.columns:
+            rows = rows.withColumn(LOAD, F.lit(uuid4().hex))
+        with self._written(layout.gather(rows), layout) as incoming:
+            files.rename(self.spark, incoming, self._generation(number + 1))
+        if is_declared and (recreate or not self._has_declared_columns()):
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._declared_folder = None
+        self.sync()
+        self.retire_replaced(spared=1)
 
-    def folders(self, as_of: datetime | None = None) -> list[str]:
-        """The folders with the table's files now or `as_of` then, for readers without a catalog."""
-        live = commits.live_at(self.history(), as_of) if as_of else self.live_commits()
-        return list(self._partitions(live).values())
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, label: str = "") -> None:
+        """Put `rows` in the place of some partition folders, which must all be of one depth.
 
-    def read_files(self, as_of: datetime | None = None) -> DataFrame:
-        """The rows in `folders`, read by path. For a keyed table these are all versions."""
-        return self._read_folders(self.folders(as_of))
+        The rows may fill those partitions or new ones. No other partition is read or written.
+        """
+        self.finish_rewrites()
+        self._rewrite(partitions, rows, label, self._partitioning())
 
-    def rows_of(self, *written: Commit) -> DataFrame:
-        """The rows that these commits wrote, whatever has happened to the table since."""
-        return self._read_folders([commit.path for commit in written])
+    def deal_into(self, buckets: int) -> None:
+        """Divide a table by hash anew, into so many buckets."""
+        layout = Partitioning(self.spec, buckets)
+        self._rewrite(self.partitions(), layout.gather(self.read()), "", layout)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = ddl(self.spec.columns)
-        return files.read_parquet(self.spark, schema, *folders, recursiveFileLookup=True)
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Let `rows` take the place of the stored rows with their keys, in just their partitions.
 
-    def _declare(self, folder: str, partitioning: str = "") -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._stored_name} ({ddl(self._stored_columns)}) "
-            f"USING parquet {partitioning} LOCATION {sql_text(folder)} "
-            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = {sql_text(self.location)})"
-        )
+        Rows with a true `is_deleted` column, which is optional, only remove their key. A label
+        that has landed before is skipped.
+        """
+        self.finish_rewrites()
+        if label and self.has_landed(label):
+            return
+        is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
+        marked = rows.select(*self._conformed(rows), is_deleted.alias("is_deleted"))
+        with staged(marked, self.spark) as changes:
+            if touched := self.partitions_of(changes):
+                stored = self.read_partitions(touched).select(*self.columns)
+                kept = without(stored, changes.select(*self.spec.key))
+                merged = kept.union(changes.where("NOT is_deleted").drop("is_deleted"))
+                self.rewrite(touched, self._partitioning().gather(merged), label)
+
+    def delete(self, doomed: DataFrame, identity: Sequence[str], label: str = "") -> None:
+        """Take out `doomed`, which are some of `stored_rows`, by rewriting just their partitions.
+
+        Within a partition, the `identity` columns must tell them from the rows that stay.
+        """
+        layout = self._partitioning()
+        with staged(doomed.select(*identity, *layout.columns).distinct()) as keys:
+            if touched := self.partitions_of(keys):
+                kept = without(self.read_partitions(touched), keys)
+                self.rewrite(touched, layout.gather(kept), label)
+
+    def widen(self, columns: Columns) -> None:
+        """Give the table these columns by adding those it lacks; stored rows are null in them."""
+        wanted, present = _canonical(columns), _canonical(self.columns)
+        if lost := [name for name, kind in present.items() if wanted.get(name) != kind]:
+            raise ValueError(f"{self.name} would lose or retype the columns {lost}.")
+        if added := {name: kind for name, kind in wanted.items() if name not in present}:
+            self.sync()
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
+            # A file without rows tells sessions that have no metastore about the new columns.
+            record = files.read_parquet(self.spark, ddl(added))
+            record.write.mode("append").parquet(f"{self.location}/_added_columns")
+            self._added_columns = None
+
+    def finish_rewrites(self) -> None:
+        """Swap in the partitions of a finished rewrite. After a stop this goes on where it was."""
+        for name in self._pending():
+            pending, folder = f"{self.location}/_pending/{name}", self.folder
+            depth, label = name.split(".")
+            for partition in _partition_folders(self.spark, pending, int(depth)):
+                self._retire(f"{folder}/{partition}", f"{label}/{partition}")
+                if files.children(self.spark, f"{pending}/{partition}"):
+                    files.rename(self.spark, f"{pending}/{partition}", f"{folder}/{partition}")
+            files.rename(self.spark, pending, self._mark_path(label))
+            self.sync()
+
+    def retire_replaced(self, spared: int = 0) -> None:
+        """Put away the table's earlier contents, but for those that readers may still use."""
+        for number in sorted(self._generations())[: -1 - spared]:
+            self._retire(self._generation(number), f"v{number}")
+
+    def unfinished_folders(self) -> list[str]:
+        """The folders of writes that are running, or that were killed before they could tidy up."""
+        parent = f"{self.location}/_incoming"
+        return [f"{parent}/{name}" for name in files.children(self.spark, parent)]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer needs. Expiring them is left to the operator."""
+        parent = f"{self.location}/_superseded"
+        retired = [f"{parent}/{name}" for name in files.children(self.spark, parent)]
+        return [*map(self._generation, sorted(self._generations())[:-1]), *retired]
+
+    def has_landed(self, label: str) -> bool:
+        """Whether a write with this label has reached the table."""
+        return files.exists(self.spark, f"{self.folder}/{LOAD}={label}") or self.has_mark(label)
+
+    def has_mark(self, label: str) -> bool:
+        """Whether the table bears this mark. Marks last until the table is replaced."""
+        return files.exists(self.spark, self._mark_path(label))
+
+    def set_mark(self, label: str, is_set: bool = True) -> None:
+        """Note a fact about the table's content, such as a load of another that it has taken in."""
+        wanted, other = self._mark_path(label), self._mark_path(f"not.{label}")
+        if not is_set:
+            wanted, other = other, wanted
+        if files.exists(self.spark, other):
+            files.rename(self.spark, other, wanted)
+        else:
+            files.make_folder(self.spark, wanted)
+
+    def _mark_path(self, label: str) -> str:
+        return f"{self.folder}/_marks/{label}"
+
+    def _generation(self, number: int) -> str:
+        return f"{self.location}/v{number:010d}"
+
+    def _generations(self) -> list[int]:
+        names = files.children(self.spark, self.location)
+        return [int(name[1:]) for name in names if _GENERATION.fullmatch(name)]
+
+    def _pending(self) -> list[str]:
+        return files.children(self.spark, f"{self.location}/_pending")
+
+    def _partitioning(self) -> Partitioning:
+        """A table keeps its number of buckets; an empty one gets a bucket per core."""
+        if not self.spec.by_hash:
+            return Partitioning(self.spec)
+        stored = (int(name.rpartition("of")[2]) for name in self.partitions())
+        per_core = max(FEWEST_BUCKETS, self.spark.sparkContext.defaultParallelism)
+        return Partitioning(self.spec, next(stored, per_core))
+
+    def _rewrite(
+        self, partitions: Collection[str], rows: DataFrame, label: str, layout: Partitioning
+    ) -> None:
+        depth = max((name.count("/") + 1 for name in partitions), default=len(layout.columns))
+        with self._written(rows, layout) as incoming:
+            for name in partitions:
+                # An empty folder stands for a partition that is only taken out.
+                files.make_folder(self.spark, f"{incoming}/{name}")
+                # A load that is gone must still be known if its micro-batch is replayed.
+                if name.startswith(LOAD) and depth == 1:
+                    self.set_mark(name.removeprefix(f"{LOAD}="))
+            pending = f"{self.location}/_pending/{depth}.{_checked(label)}"
+            files.rename(self.spark, incoming, pending)
+        self.finish_rewrites()
 
     def _is_declared(self) -> bool:
         """Whether the catalog has this table. Someone else's table of that name is an error."""
-        if not self.spark.catalog.tableExists(self._stored_name):
-            return False
-        owner = self.spark.sql(f"SHOW TBLPROPERTIES {self._stored_name} ('{_OWNER_PROPERTY}')")
+        if self._declared_folder or not self.spark.catalog.tableExists(self.name):
+            return bool(self._declared_folder)
+        owner = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_OWNER_PROPERTY}')")
         if owner.first().value != self.location:
-            raise ValueError(f"The catalog has another {self._stored_name}; choose a prefix.")
+            raise ValueError(f"The catalog has another {self.name}; choose a prefix.")
         return True
 
-    def _commit(self, rows: DataFrame, operation: Operation, label: str) -> Commit:
-        commit = self._write_commit(rows, self._next_folder(operation, label))
-        self.sync()
-        return commit
-
-    def _next_folder(self, operation: Operation, label: str = "") -> str:
-        number = self.last_number() + 1
-        first = 0 if operation == Operation.REPLACE else number
-        return commits.folder_name(number, first, operation, label)
-
-    def _write_commit(self, rows: DataFrame, folder: str) -> Commit:
-        self._write(rows, f"{self.location}/{folder}")
-        for commit in self.history():
-            if commit.name == folder:
-                return commit
-        raise RuntimeError(f"{self.name} needs an output committer that writes _SUCCESS markers.")
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        stored, order = self._conform(rows), self.spec.sorted_by
-        files.write_parquet(stored.sortWithinPartitions(order) if order else stored, path)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = self._stored_columns.items()
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns))
-
-    def _content_of(self, run: Sequence[Commit]) -> DataFrame:
-        return self.rows_of(*run)
-
-    def _pack(self, rows: DataFrame, file_count: int) -> DataFrame:
-        """Give each file its own stretch of time, where rows have one, so filters can skip it."""
-        time = self.spec.sorted_by or "event_time"
-        if time not in rows.columns:
-            return rows.repartition(file_count)
-        # A row's place in its file spreads rows that share a time, and is the same on a retry.
-        return rows.select("*", "_metadata.row_index").repartitionByRange(
-            file_count, time, "row_index"
-        )
-
-    def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
-        """The folder of each partition, under the name that SHOW PARTITIONS gives it."""
-        return {f"commit_id={commit.name}": commit.path for commit in live}
-
-    def _publish(self, live: Sequence[Commit]) -> None:
-        """Bring the catalog's partitions in line with the folders. No file is touched."""
-        wanted = self._partitions(live)
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._stored_name}").collect()
-        listed = {row.partition for row in partitions}
-        if stale := [_partition_clause(name) for name in listed - wanted.keys()]:
-            self.spark.sql(f"ALTER TABLE {self._stored_name} DROP IF EXISTS {', '.join(stale)}")
-        if fresh := [
-            f"{_partition_clause(name)} LOCATION {sql_text(wanted[name])}"
-            for name in wanted.keys() - listed
-        ]:
-            self.spark.sql(f"ALTER TABLE {self._stored_name} ADD IF NOT EXISTS {' '.join(fresh)}")
-
-
-class ResultTable(Table):
-    """A report or model that is only ever replaced as a whole, possibly with other columns.
-
-    The catalog points straight at its newest folder, so it has no commit_id column.
-    """
-
-    def create(self) -> None:
-        self.sync()
-
-    def recreate(self, rows: DataFrame) -> Commit:
-        # Someone else's table of this name must be noticed before anything is written.
-        self._is_declared()
-        return self.replace(rows)
+    def _has_declared_columns(self) -> bool:
+        wanted = _canonical({**self.columns, **Partitioning(self.spec).columns})
+        with listing_in_place(self.spark):
+            return self.spark.table(self.name).dtypes == list(wanted.items())
+
+    def _declare(self, folder: str) -> None:
+        columns = Partitioning(self.spec).columns
+        partitioned = f"PARTITIONED BY ({ddl(columns)})" if columns else ""
+        with temporary_defaults(self.spark, {_CATALOG_LISTS_PARTITIONS: "false"}):
+            if self.spark.conf.get(_CATALOG_LISTS_PARTITIONS) != "false":
+                raise ValueError(f"Leave {_CATALOG_LISTS_PARTITIONS} unset to create tables.")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)}) "
+                f"USING {self.file_format} {partitioned} LOCATION {sql_text(folder)} "
+                f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = {sql_text(self.location)})"
+            )
 
-    def _publish(self, live: Sequence[Commit]) -> None:
-        folder = live[-1].path
-        if not self._is_declared():
-            self._declare(folder)
-        elif self.spark.table(self.name).dtypes == list(self.spec.columns.items()):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+    def _conformed(self, rows: DataFrame) -> list[Column]:
+        """The table's columns from `rows`, which may lack only those that were added later."""
+        given = {*rows.columns, *self.spec.columns}
+        return [
+            (F.col(f"`{name}`") if name in given else F.lit(None)).cast(kind).alias(name)
+            for name, kind in self.columns.items()
+        ]
+
+    @contextmanager
+    def _written(self, rows: DataFrame, layout: Partitioning) -> Iterator[str]:
+        """A folder with the finished output, which is removed unless the block moves it away."""
+        incoming = f"{self.location}/_incoming/{uuid4().hex}"
+        stored = rows.select(*self._conformed(rows), *layout.columns.keys() & {LOAD})
+        try:
+            files.write(layout.arrange(stored), incoming, self.file_format, *layout.columns)
+            self._own_writes.update(islice(_write_ids(self.spark, incoming), 1))
+            if self.has_mark(UNCHANGED):
+                self.set_mark(UNCHANGED, False)
+            yield incoming
+        finally:
+            files.remove(self.spark, incoming)
+
+    def _retire(self, folder: str, name: str) -> None:
+        """Take a folder out of the table; delete it only if this process wrote all its files."""
+        if not files.exists(self.spark, folder):
+            return
+        writes = set(_write_ids(self.spark, folder))
+        if writes and writes <= self._own_writes:
+            files.remove(self.spark, folder)
         else:
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._declare(folder)
-
-
-class DailyTable(Table):
-    """A table divided by the UTC date of event_time, whose days can be replaced on their own.
-
-    Each task writes a file per day that it meets. Rows that don't come roughly in time order, as
-    a topic's do, should go through `gathered_by_day` first.
-    """
+            kept = "_superseded" if writes else "_empty"
+            files.rename(self.spark, folder, f"{self.location}/{kept}/{name}")
 
-    _partition_columns = {"commit_id": "string", "day": "date"}
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
-        super().__init__(spark, spec, name, location)
-        self._days_of_commit: dict[str, list[str]] = {}
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w-]*", label):
+        raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
+    return label or uuid4().hex
 
-    def replace_days(self, rows: DataFrame, first: date, last: date) -> Commit:
-        """Let the days from `first` to `last` hold only those of `rows` that fall on them."""
-        in_range = rows.where(utc_day("event_time").between(first, last))
-        return self._commit(in_range, Operation.REPLACE_DAYS, f"{first}_{last}")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        dated = self._conform(rows).withColumn("day", utc_day("event_time"))
-        files.write_parquet(dated, path, "day")
+def _canonical(columns: Columns) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(ddl(columns))}
 
-    def _partitions(self, live: Sequence[Commit]) -> dict[str, str]:
-        kept: list[tuple[Commit, str]] = []
-        for commit in live:
-            if commit.operation == Operation.REPLACE_DAYS:
-                first, last = commit.label.split("_")
-                kept = [(older, day) for older, day in kept if not first <= day <= last]
-            kept += [(commit, day) for day in self._days(commit)]
-        return {
-            f"commit_id={commit.name}/day={day}": f"{commit.path}/day={day}" for commit, day in kept
-        }
 
-    def _days(self, commit: Commit) -> list[str]:
-        if commit.name not in self._days_of_commit:
-            names = files.children(self.spark, commit.path)
-            days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
-            self._days_of_commit[commit.name] = days
-        return self._days_of_commit[commit.name]
-
-
-class KeyedTable(Table):
-    """A table that takes upserts without rewriting the rows that stay.
-
-    Changed rows are appended to `<name>_versions`, and `<name>` is a view of each key's newest
-    version. An upsert therefore costs as much as the change, not as much as the table.
-    """
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
-        super().__init__(spark, spec, name, location)
-        self._stored_name = f"{name}_versions"
-        self._stored_columns["is_deleted"] = "boolean"
-
-    def upsert(self, rows: DataFrame, label: str = "") -> Commit:
-        """Let `rows` take the place of the stored rows with their keys.
-
-        Rows with a true `is_deleted` column, which is optional, remove their key. A write whose
-        `label` the table has seen before is skipped.
-        """
-        return self.commit_labelled(label) or self._commit(rows, Operation.UPSERT, label)
-
-    def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that match `keys`, which holds some or all of the key columns.
-
-        Only matching versions are shuffled. `where` narrows the scan; it must hold for all later
-        versions of a row if it holds for one.
-        """
-        versions = self.stored_rows() if where is None else self.stored_rows().where(where)
-        current = self._newest(matching(versions, keys)).where("NOT is_deleted")
-        return current.select(*self.spec.columns)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("commit_id"))
-        return versions.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if "is_deleted" not in rows.columns:
-            rows = rows.withColumn("is_deleted", F.lit(False))
-        return super()._conform(rows)
-
-    def _content_of(self, run: Sequence[Commit]) -> DataFrame:
-        versions = self.stored_rows().where(F.col("commit_id").between(run[0].name, run[-1].name))
-        return self._newest(versions)
-
-    def _publish(self, live: Sequence[Commit]) -> None:
-        super()._publish(live)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows_sql(live)}")
-
-    def _current_rows_sql(self, live: Sequence[Commit]) -> str:
-        """Rank only the later commits; the oldest, usually by far the largest, is just probed.
-
-        The statement stays right whatever is committed before a reader gets to run it.
-        """
-        columns = ", ".join(f"`{name}`" for name in self.spec.columns)
-        oldest = sql_text(live[0].name if live else "")
-        key = ", ".join(self.spec.key)
-        same_key = " AND ".join(f"base.{name} <=> changes.{name}" for name in self.spec.key)
-        return f"""
-            WITH base AS (SELECT * FROM {self._stored_name} WHERE commit_id <= {oldest}),
-            changes AS (SELECT * FROM {self._stored_name} WHERE commit_id > {oldest}),
-            ranked AS (
-                SELECT *, rank() OVER (PARTITION BY {key} ORDER BY commit_id DESC) AS age
-                FROM changes
-            )
-            SELECT {columns} FROM base ANTI JOIN changes ON {same_key} WHERE NOT is_deleted
-            UNION ALL
-            SELECT {columns} FROM ranked WHERE age = 1 AND NOT is_deleted
-        """
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> Iterator[str]:
+    for name in files.children(spark, folder):
+        if "=" in name and depth == 1:
+            yield name
+        elif "=" in name:
+            for inner in _partition_folders(spark, f"{folder}/{name}", depth - 1):
+                yield f"{name}/{inner}"
 
 
-def _partition_clause(partition: str) -> str:
-    pairs = (part.split("=") for part in partition.split("/"))
-    return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
+def _write_ids(spark: SparkSession, folder: str) -> Iterator[str]:
+    """For each data file, the id that Spark gave the write that made it, or else its name."""
+    for name in files.children(spark, folder):
+        if "=" in name:
+            yield from _write_ids(spark, f"{folder}/{name}")
+        elif not name.startswith(("_", ".")):
+            yield match[1] if (match := _WRITE_ID.match(name)) else name

@@ -17,6 +17,7 @@ from shopstrata.schemas import MESSAGE_COLUMNS, ddl
 from shopstrata.sources import files
 
 Start = Literal["earliest", "latest"]
+_IDS_PER_TASK = 2**33
 _POSITION_COLUMNS = {"partition_id": "bigint", "next_offset": "bigint"}
 
 
@@ -50,7 +51,8 @@ class Topic(ABC):
         """
         folder = f"{checkpoint}/start_positions"
         attempts = [f"{folder}/{name}" for name in files.children(self.spark, folder)]
-        saved = next((path for path in attempts if files.finished_at(self.spark, path)), None)
+        finished = (path for path in attempts if files.exists(self.spark, f"{path}/_SUCCESS"))
+        saved = next(finished, None)
         if saved is None:
             if positions is None or has_started(self.spark, checkpoint):
                 return self.stream()
@@ -100,7 +102,16 @@ class FolderTopic(Topic):
         return self.stream_from_positions(self.read().groupBy("partition_id").agg(end), checkpoint)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("key", "value").write.mode("append").parquet(self.path)
+        """Each task is a partition, whose offsets go on after the highest one in the folder."""
+        is_there = files.exists(self.spark, self.path)
+        first = self.read().agg(F.max("msg_offset") + 1).first()[0] if is_there else None
+        position = {
+            "partition_id": F.spark_partition_id().cast("bigint"),
+            "msg_offset": F.monotonically_increasing_id() % _IDS_PER_TASK + (first or 0),
+            "broker_time": F.current_timestamp(),
+        }
+        placed = messages.withColumns(position).select(*MESSAGE_COLUMNS)
+        placed.write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -8,25 +8,29 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.schemas import CORE_TABLES, TableSpec, ddl
+from shopstrata.session import allow_skew_splits
 from shopstrata.sources import files
-from shopstrata.sources.commits import History
 from shopstrata.sources.scratch import scratch_folder
-from shopstrata.sources.tables import DailyTable, KeyedTable, ResultTable, Table, sql_text
+from shopstrata.sources.tables import Table, sql_text
 
 
 class Warehouse:
     """The tables below `root`, which may be any path that Hadoop can reach.
 
     They are registered in the session's catalog as `<prefix><namespace>.<table>`. Warehouses
-    that share a catalog need different prefixes.
+    that share a catalog need different prefixes. `file_format` is one of Spark's file sources that
+    stores its own schema, such as parquet or orc.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", file_format: str = "parquet"
+    ):
+        allow_skew_splits(spark)
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self.file_format = file_format
         self._tables: dict[str, Table] = {}
-        self._created: set[Table] = set()
         self._namespaces: set[str] = set()
         self._attached: dict[str, str] = {}
 
@@ -43,19 +47,16 @@ class Warehouse:
         """A handle on a table's files that leaves the catalog alone."""
         table = self._tables.get(spec.name)
         if table is None or table.spec != spec:
-            kind = _table_kind(spec)
-            table = kind(self.spark, spec, self.catalog_name(spec.name), self._location(spec.name))
+            name, location = self.catalog_name(spec.name), self._location(spec.name)
+            table = Table(self.spark, spec, name, location, self.file_format)
             self._tables[spec.name] = table
         return table
 
     def table(self, spec: TableSpec) -> Table:
-        """A handle for reading and writing; creates the namespace and the table if missing."""
+        """A handle for writing. Creates what is missing, and finishes a rewrite that stopped."""
         table = self._writable(spec)
-        if table in self._created:
-            table.sync()
-        else:
-            table.create()
-            self._created.add(table)
+        table.sync()
+        table.finish_rewrites()
         return table
 
     def declare_stored_tables(self, known: Mapping[str, TableSpec]) -> None:
@@ -66,8 +67,9 @@ class Warehouse:
         for namespace in files.children(self.spark, self.root):
             for table_name in files.children(self.spark, f"{self.root}/{namespace}"):
                 name = f"{namespace}.{table_name}"
-                if written := History(self.spark, self._location(name)).read():
-                    self.table(known.get(name) or self._spec_of_files(name, written[-1].path))
+                table = self.locate(known.get(name, TableSpec(name, {}, is_result=True)))
+                if table.is_stored():
+                    self._writable(table.spec if name in known else _spec_of_files(table)).sync()
 
     def attach(self, spec: TableSpec, catalog_table: str) -> None:
         """Read someone else's catalog table, of any format, in place of an own one."""
@@ -83,14 +85,14 @@ class Warehouse:
         self.attach(spec, self.catalog_name(spec.name))
 
     def is_attached(self, spec: TableSpec) -> bool:
-        """Whether a table belongs to someone else, and so has no commits here."""
+        """Whether a table belongs to someone else, and so has no loads here."""
         return spec.name in self._attached
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of an own or attached table, read by name."""
         if self.is_attached(spec):
             return self.spark.table(self._attached[spec.name]).select(*spec.columns)
-        return self.table(spec).read()
+        return self._writable(spec).read().select(*spec.columns)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result as the table `name`, in place of any old one, and read it back.
@@ -99,7 +101,7 @@ class Warehouse:
         """
         layout = CORE_TABLES.get(name, TableSpec(name, {}, is_result=True))
         table = self._writable(replace(layout, columns=dict(rows.dtypes)))
-        table.recreate(rows)
+        table.replace(rows)
         return table.read()
 
     def checkpoint_folder(self, stream_name: str) -> str:
@@ -113,9 +115,6 @@ class Warehouse:
     def _location(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/', 1)}"
 
-    def _spec_of_files(self, name: str, folder: str) -> TableSpec:
-        return TableSpec(name, dict(self.spark.read.parquet(folder).dtypes), is_result=True)
-
     def _writable(self, spec: TableSpec) -> Table:
         if self.is_attached(spec):
             raise ValueError(f"{spec.name} is attached from outside and can only be read.")
@@ -132,9 +131,6 @@ class Warehouse:
             self._namespaces.add(namespace)
 
 
-def _table_kind(spec: TableSpec) -> type[Table]:
-    if spec.is_result:
-        return ResultTable
-    if spec.key:
-        return KeyedTable
-    return DailyTable if spec.by_day else Table
+def _spec_of_files(result: Table) -> TableSpec:
+    stored = result.spark.read.load(files.glob_escape(result.folder), result.file_format)
+    return replace(result.spec, columns=dict(stored.dtypes))

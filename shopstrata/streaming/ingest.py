@@ -1,6 +1,7 @@
 """Land topics in bronze, with or without validation, and watch them raw."""
 
 import logging
+import sys
 from collections.abc import Mapping
 from functools import partial
 
@@ -13,13 +14,16 @@ from shopstrata.operators.rows import stack
 from shopstrata.schemas import CLICKS, OFFSET_COLUMNS, ORDERS, Feed, TableSpec
 from shopstrata.session import side_by_side
 from shopstrata.sources.export import Export
-from shopstrata.sources.scratch import scratch_folder
+from shopstrata.sources.scratch import scratch_folder, staged
 from shopstrata.sources.topics import Start, Topic, committed_positions
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming.runner import Batch, from_staged, start_batches, start_query
 
 log = logging.getLogger(__name__)
 
+# The text that the console tail fetches from the cluster at a time.
+PAGE_BYTES = 8 * 2**20
+
 _POSITION = {"partition_id": "bigint", "msg_offset": "bigint"}
 DEAD_LETTERS = TableSpec(
     "bronze.dead_letters",
@@ -88,7 +92,8 @@ def start_validated_ingest(
         audit.append(_stamped(counts, batch), batch.label)
 
     checked = stack([_checked(clicks.stream(), CLICKS), _checked(orders.stream(), ORDERS)])
-    writer = from_staged(warehouse.spark, write)
+    # Staged by destination, so that each row is read back once and the audit reads only footers.
+    writer = from_staged(warehouse.spark, write, "topic", "reason")
     return start_batches(warehouse, "validated_ingest", checked, writer, every)
 
 
@@ -128,10 +133,11 @@ def start_tail(
     start: Start = "earliest",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Show each message's key and value as text in any of Spark's streaming sinks."""
+    """Show each message's key and value as text, on the console or in any of Spark's sinks."""
     text = as_text(topic.stream_from(start, checkpoint)).select("key", "value")
-    options = {"truncate": "false", **(sink_options or {})}
-    writer = text.writeStream.format(sink).outputMode("append").options(**options)
+    writer = text.writeStream.outputMode("append").options(**(sink_options or {}))
+    # Spark's own console sink would collect a whole batch, and then show only its first rows.
+    writer = writer.foreachBatch(_print_batch) if sink == "console" else writer.format(sink)
     return start_query(topic.spark, writer, checkpoint, every)
 
 
@@ -184,3 +190,14 @@ def _checked(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def _stamped(rows: DataFrame, batch: Batch) -> DataFrame:
     return rows.withColumns({"batch_id": F.lit(batch.id), "committed_at": F.current_timestamp()})
+
+
+def _print_batch(messages: DataFrame, batch_id: int) -> None:
+    """Print every message as a line of JSON, fetching about `PAGE_BYTES` of them at a time."""
+    line = F.to_json(F.struct("key", "value"), {"ignoreNullFields": "false"}).alias("line")
+    with staged(messages.select(line)) as lines:
+        count, size = lines.agg(F.count("*"), F.sum(F.octet_length("line"))).first()
+        log.info("Batch %d has %d messages", batch_id, count)
+        for row in lines.repartition(1 + (size or 0) // PAGE_BYTES).toLocalIterator():
+            print(row.line)
+    sys.stdout.flush()

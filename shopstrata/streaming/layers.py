@@ -8,6 +8,7 @@ from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import order_states
 from shopstrata.operators.rows import stack
 from shopstrata.plans.incremental import apply_events
+from shopstrata.plans.refresh import BEYOND_BRONZE
 from shopstrata.schemas import (
     CLICKS,
     GOLD_USERS,
@@ -35,6 +36,7 @@ def start_silver_clicks(
     """Append each click to silver the first time it is seen, however much later a retry comes."""
     name, table = "silver_clicks", warehouse.table(SILVER_CLICKS)
     require_empty_at_first_start(warehouse, name, table)
+    table.set_mark(BEYOND_BRONZE)
     new_clicks = first_seen(valid_events(clicks.stream(), CLICKS))
     return start_batches(warehouse, name, new_clicks, into_table(table), every, mode="update")
 
@@ -45,6 +47,7 @@ def start_silver_orders(
     """Upsert into silver the orders that each micro-batch touches. State is one row per order."""
     name, table = "silver_orders", warehouse.table(SILVER_ORDERS)
     require_empty_at_first_start(warehouse, name, table)
+    table.set_mark(BEYOND_BRONZE)
     states = order_states(valid_events(orders.stream(), ORDERS))
     return start_batches(warehouse, name, states, into_table(table), every, mode="update")
 
@@ -59,6 +62,8 @@ def start_user_summary(
     """
 
     def write(events: DataFrame, batch: Batch) -> None:
+        for silver in (SILVER_CLICKS, SILVER_ORDERS):
+            warehouse.table(silver).set_mark(BEYOND_BRONZE)
         is_click = F.col("order_id").isNull()
         apply_events(
             warehouse, events.where(is_click), events.where(~is_click), known_users_only=True

@@ -39,6 +39,7 @@ CHECKOUT_MATCHES = TableSpec(
         "checkout_at": "timestamp",
     },
     key=("order_id", "user_id", "placed_at"),
+    by_day="placed_at",
 )
 UNPAID_ALERTS = TableSpec(
     "gold.unpaid_order_alerts",
@@ -49,6 +50,7 @@ UNPAID_ALERTS = TableSpec(
         "settled_at": "timestamp",
     },
     key=("order_id",),
+    by_hash="order_id",
 )
 AWAITING_PAYMENT = TableSpec(
     "silver.orders_awaiting_payment", {**UNPAID_ALERTS.columns, "last_event_time": "timestamp"}
@@ -183,7 +185,7 @@ def start_order_enrichment(
     silver, enriched = warehouse.table(SILVER_ORDERS), warehouse.table(ENRICHED_UPDATES)
 
     def write(events: DataFrame, batch: Batch) -> None:
-        # Looking the orders up first spares each micro-batch a shuffle of the whole table.
+        # Looking the orders up first opens only their buckets, and shuffles only their rows.
         found = silver.lookup(events.select("order_id").distinct())
         # Storing them lets Spark broadcast them if they are few, or else split a busy order's join.
         with staged(found.select("order_id", "user_id", "amount")) as stored:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.session import partition_per_core, temporary_defaults
 from shopstrata.sources.scratch import staged
-from shopstrata.sources.tables import KeyedTable, Table
+from shopstrata.sources.tables import Table
 from shopstrata.sources.topics import has_started
 from shopstrata.sources.warehouse import Warehouse
 
@@ -66,10 +66,10 @@ def into_table(table: Table) -> BatchWriter:
     """A writer that upserts batches into a keyed table and appends them to any other."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        if table.commit_labelled(batch.label):
+        if table.has_landed(batch.label):
             # The rows have landed before, but Spark saves its state only if they are computed.
             rows.write.format("noop").mode("append").save()
-        elif isinstance(table, KeyedTable):
+        elif table.spec.key:
             table.upsert(rows, batch.label)
         else:
             table.append(rows, batch.label)
@@ -77,7 +77,7 @@ def into_table(table: Table) -> BatchWriter:
     return write
 
 
-def from_staged(spark: SparkSession, write: BatchWriter) -> BatchWriter:
+def from_staged(spark: SparkSession, write: BatchWriter, *partition_columns: str) -> BatchWriter:
     """Give `write` a stored copy of each batch, for writers that read it more than once.
 
     The topic is then read and parsed once. The copy belongs to `spark` rather than to the
@@ -85,7 +85,7 @@ def from_staged(spark: SparkSession, write: BatchWriter) -> BatchWriter:
     """
 
     def write_staged(rows: DataFrame, batch: Batch) -> None:
-        with staged(rows, spark) as copy:
+        with staged(rows, spark, partition_columns) as copy:
             write(copy, batch)
 
     return write_staged
@@ -112,5 +112,5 @@ def require_empty_at_first_start(warehouse: Warehouse, name: str, table: Table)
 
     The stream would not know of those rows, and would repeat or overwrite them.
     """
-    if table.history() and not has_started(warehouse.spark, warehouse.checkpoint_folder(name)):
+    if table.partitions() and not has_started(warehouse.spark, warehouse.checkpoint_folder(name)):
         raise ValueError(f"The stream {name} has no checkpoint, but {table.name} was written to.")

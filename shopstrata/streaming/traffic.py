@@ -34,6 +34,7 @@ TRAFFIC_WINDOWS = TableSpec(
         "users": "bigint",
     },
     key=("window_start", "event_type"),
+    by_day="window_start",
 )
 USER_VISITS = TableSpec(
     "gold.user_visits",
@@ -45,6 +46,7 @@ USER_VISITS = TableSpec(
         "checkouts": "bigint",
     },
     key=("user_id", "visit_start"),
+    by_day="visit_start",
 )
 
 

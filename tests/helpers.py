@@ -31,7 +31,11 @@ def events_frame(spark, feed: Feed, *events: dict) -> DataFrame:
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same warehouse as a restarted job finds it, remembering nothing."""
-    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix, warehouse.file_format)
+
+
+def local(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
 
 
 @contextmanager
@@ -42,7 +46,7 @@ def run_ahead(request, run: Callable[..., object]) -> Iterator[dict[str, Future]
     listed by test name.
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    threads = ThreadPoolExecutor(5)
+    threads = ThreadPoolExecutor(7)
     try:
         yield {test.name: threads.submit(run, **test.callspec.params) for test in tests}
     finally:
@@ -52,8 +56,8 @@ def run_ahead(request, run: Callable[..., object]) -> Iterator[dict[str, Future]
 class StoppingWarehouse(Warehouse):
     """A reopened warehouse whose job stops at a chosen write.
 
-    That is ahead of the first one to the table `before`, or else once `after` writes have reached
-    the disk, before the catalog or a checkpoint knows of the last.
+    That is ahead of the first one to the table `before`, or else once `after` writes have been
+    renamed, before their partitions are swapped or the catalog or a checkpoint knows of the last.
     """
 
     def __init__(self, warehouse: Warehouse, after: int = 0, before: TableSpec | None = None):
@@ -65,15 +69,16 @@ class StoppingWarehouse(Warehouse):
     def locate(self, spec: TableSpec) -> Table:
         table = super().locate(spec)
 
-        def write_or_stop(rows, folder):
+        @contextmanager
+        def write_or_stop(rows, layout):
             if spec == self.before:
                 raise RuntimeError(STOPPED)
-            commit = Table._write_commit(table, rows, folder)
+            with Table._written(table, rows, layout) as folder:
+                yield folder
             if next(self.writes) == self.after:
                 raise RuntimeError(STOPPED)
-            return commit
 
-        table._write_commit = write_or_stop
+        table._written = write_or_stop
         return table
 
 

@@ -2,9 +2,9 @@
 
 import inspect
 import os
+import shutil
 import subprocess
 import sys
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from shopstrata.cli import main, registry
 from shopstrata.cli.commands import Call
 from shopstrata.schemas import BRONZE_CLICKS, BRONZE_ORDERS, CLICKS, GOLD_USERS, ORDERS
 from tests.comparison import assert_matches_sql, rows
-from tests.helpers import Broker, reopened
+from tests.helpers import Broker, local, reopened
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_imported_tables_can_be_appended_to_compacted_and_moved(
     command("import", path("bronze_clickstream"), path("bronze_order_events"))
     command("ingest", "orders", path("order_topic"))
     command("compact")
-    assert len(warehouse.table(BRONZE_ORDERS).live_commits()) == 1
+    assert len(warehouse.table(BRONZE_ORDERS).loads()) == 1
     landed = awkward.order_events().count() + awkward.topic(ORDERS).read().count()
     assert warehouse.read(BRONZE_ORDERS).count() == landed
     assert command("migrate", tmp_path / "elsewhere") == 0
@@ -72,12 +72,13 @@ def test_tables_elsewhere_can_stand_in_for_bronze(spark, command, warehouse, pat
     assert warehouse.read(BRONZE_CLICKS).isEmpty()
 
 
-def test_looking_into_a_rebuilt_table(spark, command, path, tmp_path, capsys):
-    before = datetime.now(UTC).isoformat()
+def test_looking_into_a_rebuilt_table(command, path, capsys):
     command("rebuild", "orders", path("order_topic"))
     looks = {
         ("show", "bronze.order_events"): "written_rows",
         ("counts",): "returned",
+        ("paths", "bronze.order_events", "--verify"): '"file_format": "parquet"',
+        ("star",): "customer_key",
         ("profile", "bronze.order_events"): "crowded",
         ("audit", "lag", "orders", path("order_topic"), "--offsets", path("consumer_offsets")): (
             "order_topic"
@@ -87,9 +88,28 @@ def test_looking_into_a_rebuilt_table(spark, command, path, tmp_path, capsys):
         assert command(*words) == 0
         assert wanted in capsys.readouterr().out
 
-    now, output = datetime.now(UTC).isoformat(), tmp_path / "changes"
-    command("orders-at", now, "--since", before, "--output", output)
-    assert rows(spark.read.parquet(str(output)).select("change").distinct()) == [("insert",)]
+
+def test_changes_between_two_moments_of_a_commit_log(spark, path, tmp_path, awkward_dir):
+    tables, output = [path("bronze_order_events"), path("order_snapshots")], str(tmp_path / "out")
+    argv = ["orders-at", *tables, "2026-04-27", "--since", "2026-04-06", "--output", output]
+    main.run(spark, main.build_parser().parse_args(argv, Call()))
+    assert_matches_sql(spark.read.parquet(output), "order_change_feed", awkward_dir)
+
+
+def test_widening_archiving_and_erasing(spark, command, warehouse, tmp_path, capsys):
+    broker, archive = Broker(spark, tmp_path), tmp_path / "archive"
+    days = {"early": "2026-01-01", "late": "2026-06-01", "gone": "2026-06-01"}
+    broker.send(CLICKS, *({"user_id": user, "timestamp": day} for user, day in days.items()))
+    assert command("widen", "clicks", broker.topic(CLICKS).path, "--field", "retry=boolean") == 0
+    assert command("retain", archive, "2026-03-01") == command("refresh", "--archive", archive) == 0
+
+    spark.sql("SELECT 'gone' AS user_id").write.parquet(str(tmp_path / "list"))
+    assert command("erase", tmp_path / "list") == 1
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(local(folder))
+    assert command("erase", tmp_path / "list") == 0
+    assert rows(warehouse.read(BRONZE_CLICKS), "user_id") == [("late",)]
+    assert rows(warehouse.read(GOLD_USERS), "user_id") == [("early",), ("late",)]
 
 
 def test_streaming_repairing_and_learning(spark, command, warehouse, path, tmp_path, capsys):

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ from shopstrata.schemas import (
     SILVER_CLICKS,
     SILVER_ORDERS,
 )
-from shopstrata.sources.commits import Operation
+from shopstrata.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, rows
-from tests.helpers import STOPPED, StoppingWarehouse, at, events_frame, reopened
+from tests.helpers import STOPPED, StoppingWarehouse, at, events_frame, local, reopened
 
 DERIVED = {
     "silver_clicks_refresh": SILVER_CLICKS,
@@ -34,8 +35,13 @@ def assert_like_a_refresh(warehouse, export) -> None:
         assert_matches_sql(warehouse.read(spec).drop("origin"), name, export.folder)
 
 
-def operations(warehouse, spec) -> list[Operation]:
-    return [commit.operation for commit in warehouse.locate(spec).history()]
+def files_of(warehouse) -> list[set[str]]:
+    return [set(warehouse.read(spec).inputFiles()) for spec in DERIVED.values()]
+
+
+def placed(spark, user: str, minutes: int, order: str = "o", amount: float = 5.0):
+    event = {"order_id": order, "user_id": user, "amount": amount, "event_time": at(minutes)}
+    return events_frame(spark, ORDERS, event)
 
 
 def land_third(warehouse, export, third: int) -> None:
@@ -73,25 +79,98 @@ def test_updates_equal_a_refresh_despite_stops_and_compaction(warehouse, awkward
     incremental.catch_up_with_bronze(reopened(warehouse))
 
     assert_like_a_refresh(warehouse, awkward)
-    assert operations(warehouse, GOLD_USERS) == [Operation.REPLACE, Operation.UPSERT]
 
 
-def test_a_buyer_loses_an_order_whose_old_version_was_compacted_away(spark, warehouse):
-    def placed(user: str, minutes: int):
-        event = {"order_id": "o", "user_id": user, "amount": 5.0, "event_time": at(minutes)}
-        return events_frame(spark, ORDERS, event)
+def test_updates_equal_a_refresh_without_replacing_any_table(warehouse, awkward):
+    folders = set()
+    for third in range(3):
+        land_third(warehouse, awkward, third)
+        incremental.catch_up_with_bronze(reopened(warehouse))
+        folders |= {warehouse.locate(spec).folder for spec in DERIVED.values()}
+    assert_like_a_refresh(warehouse, awkward)
+    assert len(folders) == len(DERIVED)
+
 
-    incremental.apply_events(warehouse, events_frame(spark, CLICKS), placed("first", 9))
-    incremental.upsert_orders(warehouse, placed("earlier", 1))
-    assert maintenance.compact(warehouse.table(SILVER_ORDERS))
-    incremental.catch_up_summary(warehouse)
+def test_a_small_batch_opens_only_its_own_day_and_buckets(spark, filled):
+    refresh.refresh_all(filled)
+    click = {"user_id": "newcomer", "timestamp": "2026-04-06T10:00:00Z"}
+    clicks, orders = events_frame(spark, CLICKS, click), placed(spark, "newcomer", 0, "first")
+    spoiled = 0
+    for table, batch in zip(map(filled.table, DERIVED.values()), (clicks, orders, clicks)):
+        layout = table._partitioning().within_load()
+        needed = layout.assign(batch).select(layout.path()).first()[0]
+        for file in local(table.folder).rglob("*.parquet"):
+            if file.parent.name != needed:
+                # Made-up damage: reading this file would fail the update.
+                file.write_bytes(b"unreadable")
+                spoiled += 1
+    incremental.apply_events(filled, clicks, orders)
+    assert spoiled > 20
+    found = filled.table(GOLD_USERS).lookup(clicks.select("user_id"))
+    assert rows(found) == [("newcomer", 1, 1, 5.0, 1.0)]
+
+
+def test_revenue_stays_exact_when_a_huge_order_comes_and_goes(spark, warehouse):
+    batches = [
+        placed(spark, "a", 9, "small", 0.1),
+        placed(spark, "a", 9, "huge", 1e19),
+        placed(spark, "b", 1, "huge", 0.2),
+    ]
+    for orders in batches:
+        incremental.apply_events(warehouse, events_frame(spark, CLICKS), orders)
+    assert rows(warehouse.read(GOLD_USERS), "user_id", "total_revenue") == [("a", 0.1), ("b", 0.2)]
+
+
+def test_gold_notices_a_change_that_reached_only_silver(spark, warehouse):
+    incremental.catch_up_with_bronze(warehouse)
+    incremental.apply_events(warehouse, events_frame(spark, CLICKS), placed(spark, "first", 9))
+    incremental.upsert_orders(warehouse, placed(spark, "earlier", 1))
+    incremental.catch_up_with_bronze(warehouse)
     assert rows(warehouse.read(GOLD_USERS), "user_id", "total_orders") == [("earlier", 1)]
 
 
+def test_a_slow_load_that_is_overtaken_by_another_and_an_update_reaches_silver(spark, warehouse):
+    slow = warehouse.table(BRONZE_ORDERS)
+    write = slow._written
+
+    def write_after_the_others(*arguments):
+        other = reopened(warehouse)
+        other.table(BRONZE_ORDERS).append(placed(spark, "u", 0, "quick"))
+        incremental.catch_up_with_bronze(other)
+        return write(*arguments)
+
+    slow._written = write_after_the_others
+    slow.append(placed(spark, "u", 0, "slow"))
+    incremental.catch_up_with_bronze(warehouse)
+    assert rows(warehouse.read(SILVER_ORDERS), "order_id") == [("quick",), ("slow",)]
+
+
+def test_another_engine_counts_right_by_path_after_refreshes_and_a_compaction(filled, awkward):
+    refresh.refresh_all(filled)
+    land_third(filled, awkward, 0)
+    later = reopened(filled)
+    assert maintenance.compact(later.table(BRONZE_ORDERS))
+    refresh.refresh_all(later)
+    for table in map(later.table, (BRONZE_ORDERS, *DERIVED.values())):
+        by_path = duckdb.read_parquet(f"{local(table.folder)}/**/*.parquet")
+        assert len(by_path) == table.read().count()
+
+
+def test_the_whole_flow_works_in_another_file_format(spark, warehouse, awkward):
+    in_orc = Warehouse(spark, warehouse.root, warehouse.prefix, file_format="orc")
+    for thirds in ([0], [1, 2]):
+        for third in thirds:
+            land_third(in_orc, awkward, third)
+        incremental.catch_up_with_bronze(in_orc)
+    assert_like_a_refresh(in_orc, awkward)
+    assert not list(local(in_orc.root).rglob("*.parquet"))
+
+
 def test_an_update_does_nothing_without_news_and_all_after_a_backfill(filled, awkward):
-    for _ in range(2):
-        incremental.catch_up_with_bronze(filled)
-    assert [operations(filled, spec) for spec in DERIVED.values()] == [[Operation.REPLACE]] * 3
+    incremental.catch_up_with_bronze(filled)
+    first = files_of(filled)
+    incremental.catch_up_with_bronze(filled)
+    assert files_of(filled) == first
 
     bronze.backfill_clicks(filled, awkward.topic(CLICKS), date(2026, 4, 1), date(2026, 4, 1))
     incremental.catch_up_with_bronze(filled)
@@ -102,11 +181,11 @@ def test_an_update_does_nothing_without_news_and_all_after_a_backfill(filled, aw
 def test_applying_the_same_messages_again_writes_no_row(filled, awkward):
     refresh.refresh_all(filled)
     events = [valid_events(awkward.topic(feed).read(), feed) for feed in FEEDS]
+    stages = [files_of(filled)]
     for _ in range(2):
         incremental.apply_events(filled, *events)
-    for table in map(filled.table, DERIVED.values()):
-        _, first, again = (table.rows_of(commit).count() for commit in table.history())
-        assert first > 0 and again == 0
+        stages.append(files_of(filled))
+    assert all(start != first == again for start, first, again in zip(*stages))
 
 
 def test_an_attached_table_is_read_afresh_and_never_written(spark, warehouse, awkward):

@@ -14,15 +14,7 @@ from tests.helpers import run_ahead
 
 QUERIES = export_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_expected_sql(name)]
-MAIN_FLOW = (
-    "ingest_clicks_stream",
-    "rebuild_bronze_orders",
-    "silver_clicks_refresh",
-    "silver_orders_refresh",
-    "gold_user_summary",
-    "daily_build_and_test",
-    "topics_to_gold",
-)
+SHOPS = ("awkward", "empty", "sf0.01")
 SPLITTING_BUSY_KEYS = (
     "abandoned_carts",
     "customer_order_sequence",
@@ -59,10 +51,7 @@ def result(request, results):
     return results[request.node.name].result()
 
 
-@pytest.mark.parametrize(
-    ("name", "shop"),
-    [*product(STATED_IN_SQL, ["awkward", "empty"]), *product(MAIN_FLOW, ["sf0.01"])],
-)
+@pytest.mark.parametrize(("name", "shop"), [*product(STATED_IN_SQL, SHOPS)])
 def test_a_query_gives_what_its_sql_gives(result, shops, name, shop):
     wanted = duckdb_result(expected_sql(name), shops[shop])
     assert_same_rows(result, wanted)
@@ -71,7 +60,7 @@ def test_a_query_gives_what_its_sql_gives(result, shops, name, shop):
 
 @pytest.mark.parametrize("shop", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
-def test_estimates_and_models_of_an_empty_shop_are_empty(result, name, shop):
+def test_the_other_queries_of_an_empty_shop_are_empty(result, name, shop):
     assert result.num_rows == 0
 
 

@@ -15,6 +15,7 @@ from shopstrata.plans.sql_models import (
     load_models,
 )
 from shopstrata.quality.data_tests import count_failures, load_tests
+from shopstrata.sources.partitioning import BUCKET
 from tests.comparison import assert_matches_sql, rows
 
 
@@ -33,7 +34,8 @@ def test_the_built_in_models_store_what_the_jobs_store(spark, filled, awkward_di
         "gold.user_summary": "gold_user_summary",
     }
     for table, query in stored.items():
-        assert_matches_sql(spark.table(filled.catalog_name(table)), query, awkward_dir)
+        without_partition = spark.table(filled.catalog_name(table)).drop(BUCKET)
+        assert_matches_sql(without_partition, query, awkward_dir)
 
 
 def test_a_failed_model_keeps_its_table_and_stops_only_what_depends_on_it(spark, warehouse):

@@ -1,12 +1,13 @@
 """Streams fed in several deliveries of made-up messages, stopped halfway and restarted."""
 
+import json
 from collections import Counter
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from shopstrata.plans import daily, recovery, refresh
+from shopstrata.plans import bronze, daily, incremental, recovery, refresh
 from shopstrata.schemas import (
     BRONZE_CLICKS,
     BRONZE_ORDERS,
@@ -22,7 +23,7 @@ from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import ingest, layers, orders, traffic
 from tests import awkward_shop
 from tests.comparison import assert_matches_sql, rows
-from tests.helpers import STOPPED, Broker, StoppingWarehouse, at, reopened, run_ahead
+from tests.helpers import STOPPED, Broker, StoppingWarehouse, at, events_frame, reopened, run_ahead
 
 MESSAGES = awkward_shop.tables()
 
@@ -55,7 +56,7 @@ def ingesting(feed):
 
 
 def enriching(warehouse, broker, export) -> None:
-    if not warehouse.locate(SILVER_ORDERS).history():
+    if not warehouse.locate(SILVER_ORDERS).partitions():
         warehouse.table(BRONZE_ORDERS).append(export.order_events())
         refresh.refresh_orders(warehouse)
     orders.start_order_enrichment(warehouse, broker.topic(ORDERS)).awaitTermination()
@@ -207,7 +208,7 @@ def test_a_backlog_is_taken_in_bounded_batches(warehouse, broker):
         broker.send(CLICKS, click(minutes))
     topic = FolderTopic(warehouse.spark, broker.topic(CLICKS).path, batch_bytes=1)
     ingest.start_ingest(warehouse, CLICKS, topic).awaitTermination()
-    assert len(warehouse.table(BRONZE_CLICKS).history()) == 3
+    assert len(warehouse.table(BRONZE_CLICKS).loads()) == 3
 
 
 def test_tailing_shows_each_message_once_as_it_was_sent(spark, broker, tmp_path):
@@ -221,6 +222,27 @@ def test_tailing_shows_each_message_once_as_it_was_sent(spark, broker, tmp_path)
     assert rows(spark.read.parquet(shown), "value") == [(text,) for text in (None, *wanted)]
 
 
+def test_the_console_shows_every_message_once_across_a_restart(
+    broker, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr(ingest, "PAGE_BYTES", 500)
+    values = [f"message\n{number:03}" for number in range(150)]
+    for part in (values[:100], values[100:]):
+        broker.deliver(CLICKS, [awkward_shop.message(0, value.encode()) for value in part])
+        ingest.start_tail(broker.topic(CLICKS), str(tmp_path / "checkpoint")).awaitTermination()
+    shown = [json.loads(line)["value"] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(shown) == values
+
+
+def test_starting_at_latest_works_on_a_published_folder(spark, warehouse, broker):
+    topic = broker.topic(CLICKS)
+    for user in ("old", "new"):
+        bronze.publish(events_frame(spark, CLICKS, *[{"user_id": user}] * 2), CLICKS, topic)
+        ingest.start_ingest(warehouse, CLICKS, topic, "latest").awaitTermination()
+    assert rows(warehouse.read(BRONZE_CLICKS), "user_id") == [("new",)] * 2
+    assert topic.read().dropna().select("partition_id", "msg_offset").distinct().count() == 4
+
+
 def test_tailing_an_export_shows_all_its_click_messages(spark, awkward_dir):
     def text(raw: bytes | None) -> str | None:
         return None if raw is None else raw.decode(errors="replace")
@@ -266,12 +288,23 @@ def test_a_stream_without_its_state_refuses_a_filled_table(warehouse, broker, aw
         layers.start_silver_clicks(warehouse, broker.topic(CLICKS))
 
 
-def test_misrouted_messages_are_recovered_once(warehouse, broker):
+def test_an_update_refuses_to_empty_what_a_stream_has_filled(warehouse, broker):
+    broker.send(CLICKS, click(0))
+    layers.start_user_summary(warehouse, *map(broker.topic, FEEDS)).awaitTermination()
+    with pytest.raises(ValueError, match="holds rows that"):
+        incremental.catch_up_with_bronze(reopened(warehouse))
+    assert warehouse.read(SILVER_CLICKS).count() == warehouse.read(GOLD_USERS).count() == 1
+
+
+@pytest.mark.parametrize("writes_before_stop", [1, 3])
+def test_misrouted_messages_are_recovered_once(warehouse, broker, writes_before_stop):
     broker.send(CLICKS, update("o", "paid", 0), {"page": "/home"})
     broker.send(ORDERS, click(0))
     ingest.start_validated_ingest(warehouse, *map(broker.topic, FEEDS)).awaitTermination()
     with pytest.raises(RuntimeError, match=STOPPED):
-        recovery.recover_misrouted(StoppingWarehouse(warehouse, after=1))
+        recovery.recover_misrouted(StoppingWarehouse(warehouse, after=writes_before_stop))
+    broker.send(CLICKS, {"page": "/later"})
+    ingest.start_validated_ingest(warehouse, *map(broker.topic, FEEDS)).awaitTermination()
     assert [recovery.recover_misrouted(warehouse) for _ in range(2)] == [2, 0]
     assert rows(warehouse.read(BRONZE_ORDERS), "order_id", "status") == [("o", "paid")]
     assert rows(warehouse.read(BRONZE_CLICKS), "user_id", "event_time") == [("u", at(0))]

@@ -1,23 +1,23 @@
 """Warehouse tables: what a write shows, and what is left when one stops."""
 
 import shutil
-from datetime import UTC, date, datetime
+from datetime import date
 from itertools import pairwise
-from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.plans import maintenance
-from shopstrata.plans.history import commit_log
+from shopstrata.plans.history import partition_sizes
 from shopstrata.schemas import BRONZE_CLICKS, SILVER_CLICKS, TableSpec
 from shopstrata.sources import files, scratch
 from shopstrata.sources.warehouse import Warehouse
 from tests.comparison import rows
-from tests.helpers import STOPPED, StoppingWarehouse, at, reopened
+from tests.helpers import STOPPED, StoppingWarehouse, at, local, reopened
 
 NUMBERS = TableSpec("test.numbers", {"id": "bigint"})
-NAMES = TableSpec("test.names", {"id": "bigint", "name": "string"}, key=("id",))
+NAMES = TableSpec("test.names", {"id": "bigint", "name": "string"}, key=("id",), by_hash="id")
 DAY = 24 * 60
 
 
@@ -25,8 +25,8 @@ def ids(table) -> list[int]:
     return [number for (number,) in rows(table.read())]
 
 
-def local(path: str) -> Path:
-    return Path(path.removeprefix("file:"))
+def named(spark, count: int, name: str):
+    return spark.range(count, numPartitions=1).withColumn("name", F.lit(name))
 
 
 def failing(frame):
@@ -34,7 +34,7 @@ def failing(frame):
     return frame.where(F.when(F.col("id") == 99, F.raise_error(STOPPED)).otherwise(True))
 
 
-def clicks_on(spark, *days: int | None):
+def clicks_on(spark, *days: float | None):
     times = [(None if day is None else at(day * DAY),) for day in days]
     empty = dict.fromkeys(BRONZE_CLICKS.columns.keys() - {"event_time"}, F.lit(None))
     return spark.createDataFrame(times, "event_time timestamp").withColumns(empty)
@@ -46,78 +46,116 @@ def test_sql_reads_appends_and_replacements_by_name(spark, warehouse):
     table.append(spark.range(2))
     table.append(spark.range(1, 3))
     assert rows(spark.sql(f"SELECT id FROM {table.name}")) == [(0,), (1,), (1,), (2,)]
+    assert rows(partition_sizes(table), "written_rows") == [(2,), (2,)]
+    planned_earlier = table.read()
     table.replace(spark.range(7, 8))
-    assert ids(table) == [7]
-    assert rows(commit_log(table), "number", "operation", "is_live", "written_rows") == [
-        (1, "append", False, 2),
-        (2, "append", False, 2),
-        (3, "replace", True, 1),
-    ]
+    assert rows(spark.sql(f"SELECT id FROM {table.name}")) == [(7,)]
+    assert planned_earlier.count() == 4
+
+
+def test_a_replacement_is_one_statement_and_an_append_lists_no_other_load(
+    spark, warehouse, monkeypatch
+):
+    table, statements, listed = warehouse.table(NUMBERS), [], []
+    table.append(spark.range(2))
+    run_sql, children = spark.sql, files.children
+    monkeypatch.setattr(spark, "sql", lambda sql: statements.append(sql) or run_sql(sql))
+    table.replace(spark.range(3))
+    assert len(statements) == 1 and "SET LOCATION" in statements[0]
+
+    folder = table.folder
+    monkeypatch.setattr(files, "children", lambda s, path: listed.append(path) or children(s, path))
+    table.append(spark.range(1))
+    assert len(statements) == 1 and not any(path.startswith(folder) for path in listed)
 
 
-@pytest.mark.parametrize("write", ["append", "replace", "recreate"])
+@pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.table(NUMBERS).append(spark.range(2))
     with pytest.raises(Exception, match=STOPPED):
         getattr(warehouse.table(NUMBERS), write)(failing(spark.range(100, numPartitions=20)))
-    assert ids(reopened(warehouse).table(NUMBERS)) == [0, 1]
+    table = reopened(warehouse).table(NUMBERS)
+    assert ids(table) == [0, 1] and table.unfinished_folders() == []
 
 
 def test_a_labelled_write_lands_once_even_after_compaction_and_expiry(spark, warehouse):
-    table = warehouse.table(NUMBERS)
     for label in ("first", "second", "second"):
-        table.append(spark.range(2, numPartitions=2), label)
-    maintenance.compact(table)
-    for folder in maintenance.superseded_folders(table):
+        warehouse.table(NUMBERS).append(spark.range(2, numPartitions=2), label)
+    table = reopened(warehouse).table(NUMBERS)
+    assert maintenance.compact(table)
+    for folder in table.superseded_folders():
         shutil.rmtree(local(folder))
     table.append(spark.range(2), "second")
     assert ids(table) == [0, 0, 1, 1]
 
 
-def test_upserts_change_add_and_remove_keys(spark, warehouse):
+def test_upserts_change_add_and_remove_keys_and_leave_plain_files(spark, warehouse):
     def versions(*values):
         return spark.createDataFrame(values, "id long, name string, is_deleted boolean")
 
     table = warehouse.table(NAMES)
     table.replace(versions((1, "a", False), (2, "b", False), (3, "c", False), (None, "n", False)))
-    planned_earlier = table.read()
     table.upsert(versions((2, "B", False), (3, None, True), (4, "d", False)))
     table.upsert(versions((None, "N", False), (4, None, True)))
     wanted = [(None, "N"), (1, "a"), (2, "B")]
-    assert rows(table.read()) == rows(planned_earlier) == wanted
-    assert rows(table.lookup(spark.range(2, 5))) == [(2, "B")]
-
-    table.compact(table.live_commits()[1:], file_count=1)
     assert rows(table.read()) == wanted
-    maintenance.compact(table)
-    assert len(table.live_commits()) == 1 and rows(table.read()) == wanted
-
-
-def test_large_files_of_a_keyed_table_are_rewritten_once_upserts_pile_up(spark, warehouse):
-    def named(count: int, name: str):
-        return spark.range(count, numPartitions=1).withColumn("name", F.lit(name))
-
+    assert rows(table.lookup(spark.range(2, 5))) == [(2, "B")]
+    by_path = duckdb.read_parquet(f"{local(table.folder)}/**/*.parquet")
+    assert by_path.select("id, name").order("id NULLS FIRST").fetchall() == wanted
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+
+
+def test_only_files_of_the_same_run_are_ever_deleted(spark, warehouse):
+    warehouse.table(NAMES).replace(named(spark, 50, "first"))
+    earlier = {path.name for path in local(warehouse.root).rglob("*.parquet")}
+    table = reopened(warehouse).table(NAMES)
+    for name in ("second", "third"):
+        table.upsert(named(spark, 50, name))
+    (superseded,) = table.superseded_folders()
+    assert {path.name for path in local(superseded).rglob("*.parquet")} == earlier
+
+
+@pytest.mark.parametrize("renames", [2, 3, 8])
+def test_a_swap_that_stops_between_renames_is_noticed_and_finished(
+    spark, warehouse, monkeypatch, renames
+):
+    warehouse.table(NAMES).replace(named(spark, 100, "old"))
+    rename, allowed = files.rename, iter(range(renames))
+
+    def rename_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError(STOPPED)
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOPPED):
+        patch.setattr(files, "rename", rename_or_stop)
+        reopened(warehouse).table(NAMES).upsert(named(spark, 60, "new"), "batch")
+    with pytest.raises(RuntimeError, match="must be run again"):
+        reopened(warehouse).read(NAMES)
+    table = reopened(warehouse).table(NAMES)
+    table.upsert(named(spark, 60, "replayed"), "batch")
+    assert rows(table.read().groupBy("name").count()) == [("new", 60), ("old", 40)]
+
+
+def test_a_keyed_table_gets_more_buckets_once_it_has_outgrown_them(spark, warehouse):
     table = warehouse.table(NAMES)
-    table.replace(named(20_000, "old"))
-    table.upsert(named(10, "few"))
-    assert maintenance.compact(table, target_bytes=30_000) == []
-    table.upsert(named(15_000, "many"))
-    assert maintenance.compact(table, target_bytes=30_000) == table.live_commits()
-    assert rows(table.stored_rows().groupBy("name").count()) == [("many", 15_000), ("old", 5_000)]
+    table.replace(named(spark, 20_000, "old"))
+    buckets, size = len(table.partitions()), files.usage(spark, table.folder).size
+    assert not maintenance.compact(table)
+    assert maintenance.compact(table, target_bytes=size / maintenance.BUCKET_SHARE / buckets / 3)
+    table.upsert(named(spark, 5, "new"))
+    assert len(table.partitions()) > 2 * buckets
+    assert rows(table.read().groupBy("name").count()) == [("new", 5), ("old", 19_995)]
 
 
-def test_replacing_days_leaves_other_days_files_alone(spark, warehouse):
+def test_deleting_rows_leaves_other_partitions_files_alone(spark, warehouse):
     table = warehouse.table(BRONZE_CLICKS)
-    table.append(clicks_on(spark, 0, 1, 1, 2, 3, None))
-    before = set(table.folders())
-    for _ in range(2):
-        table.replace_days(clicks_on(spark, 0, 1, None), date(2026, 5, 11), date(2026, 5, 12))
-    wanted = [(None,), (at(0),), (at(DAY),), (at(3 * DAY),)]
-    assert rows(table.read(), "event_time") == wanted
-    assert len(before & set(table.folders())) == 3
-
-    maintenance.compact(table)
-    assert rows(reopened(warehouse).table(BRONZE_CLICKS).read_files(), "event_time") == wanted
+    table.append(clicks_on(spark, 0, 1, 1, 1.5, 2, None).coalesce(1))
+    before = set(table.read().inputFiles())
+    doomed = F.col("event_time").isNull() | (F.col("event_time") == at(DAY))
+    table.delete(table.stored_rows().where(doomed), ["event_time"])
+    assert rows(table.read_files(), "event_time") == [(at(0),), (at(1.5 * DAY),), (at(2 * DAY),)]
+    assert len(before & set(table.read().inputFiles())) == 2
 
 
 def test_compaction_keeps_every_row_also_after_a_stop(spark, warehouse):
@@ -128,7 +166,7 @@ def test_compaction_keeps_every_row_also_after_a_stop(spark, warehouse):
         maintenance.compact(StoppingWarehouse(warehouse, after=1).table(NUMBERS))
 
     table = reopened(warehouse).table(NUMBERS)
-    assert maintenance.compact(table) == []
+    assert not maintenance.compact(table)
     assert len(table.read().inputFiles()) == 1
     assert ids(table) == sorted([*range(20)] * 3)
 
@@ -138,7 +176,7 @@ def test_compacted_clicks_stay_in_time_order_and_copies_fill_several_files(spark
     blank = dict.fromkeys(SILVER_CLICKS.columns, F.lit(None))
     table = warehouse.table(SILVER_CLICKS)
     table.append(spark.range(4000).repartition(9).withColumns({**blank, "timestamp": text}))
-    table.compact(table.live_commits(), file_count=4)
+    maintenance.compact(table, target_bytes=files.usage(spark, table.folder).size / 3.9)
 
     per_file = table.read_files().groupBy("_metadata.file_name")
     spans = rows(per_file.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")))
@@ -149,27 +187,18 @@ def test_compacted_clicks_stay_in_time_order_and_copies_fill_several_files(spark
 def test_compaction_keeps_what_is_appended_meanwhile_and_skips_large_files(spark, warehouse):
     table = warehouse.table(NUMBERS)
     large = table.append(spark.range(100, 5100, numPartitions=1))
-    run = [table.append(spark.range(3)) for _ in range(2)]
-    reopened(warehouse).table(NUMBERS).append(spark.range(50, 51))
-    table.compact(run, file_count=1)
-    assert ids(table)[:7] == [0, 0, 1, 1, 2, 2, 50]
-
-    maintenance.compact(table, target_bytes=files.usage(spark, large.path).size)
-    assert len(table.live_commits()) == 2 and table.live_commits()[0] == large
-    assert len(ids(table)) == 5007
+    size, rewrite = files.usage(spark, table.folder).size, table.rewrite
+    for _ in range(2):
+        table.append(spark.range(3))
 
+    def rewrite_after_an_append(*arguments):
+        reopened(warehouse).table(NUMBERS).append(spark.range(50, 51))
+        rewrite(*arguments)
 
-def test_the_past_can_be_read_until_its_folders_are_expired(spark, warehouse):
-    table = warehouse.table(NUMBERS)
-    first = table.append(spark.range(2))
-    table.append(spark.range(2, 4))
-    maintenance.compact(table)
-    assert rows(table.read_files(as_of=first.committed_at)) == [(0,), (1,)]
-    assert rows(table.read_files(as_of=datetime(2000, 1, 1, tzinfo=UTC))) == []
-
-    shutil.rmtree(local(first.path))
-    with pytest.raises(ValueError, match="no longer reaches back"):
-        table.read_files(as_of=first.committed_at)
+    table.rewrite = rewrite_after_an_append
+    assert maintenance.compact(table, target_bytes=size)
+    assert ids(table)[:7] == [0, 0, 1, 1, 2, 2, 50] and len(ids(table)) == 5007
+    assert len(table.loads()) == 3 and large in table.loads()
 
 
 def test_a_table_of_the_same_name_from_elsewhere_is_never_touched(spark, warehouse, tmp_path):
