@@ -21,6 +21,10 @@ BATCH_BYTES = 4 * 2**20
 MAX_SHARED_BYTES = 256 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only after the row that crosses its limit, so this leaves room for one.
+_DEFAULT_TRANSFER = str(BATCH_BYTES - 2**17)
+
 Kernel = Callable[..., Sequence[Any]]
 
 
@@ -30,6 +34,7 @@ def add_columns(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column) -
     `kernel` takes one Arrow array per input and returns one array per new column. Only the
     inputs leave the JVM.
     """
+    _ask_for_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     layout = to_arrow_type(added)
 
@@ -48,6 +53,7 @@ def map_partitions(
     rows: DataFrame, schema: str, work: Callable[[Iterator[list[pa.Array]]], Iterable[Sequence]]
 ) -> DataFrame:
     """Let `work` turn each partition's batches, given as lists of columns, into other batches."""
+    _ask_for_small_batches(rows.sparkSession)
     layout = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +109,12 @@ class _Pickled:
         return pickle.loads, (self._payload,)
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. The JVM and Python each hold several copies of a batch."""
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, _DEFAULT_TRANSFER)
+
+
 def _bounded(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     sizes = sum(_row_bytes(array) for array in arrays)
     for rows in ragged.slices(ragged.bounds_of(sizes), BATCH_BYTES):
