@@ -70,8 +70,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, first_probes: int = 12
     """A cascade over two single columns of fingerprints, which may hold repeats.
 
     The universe is scanned once, without a shuffle; only the listed keys in it and about one in
-    2**`first_probes` of the others go on. Spark sets each level's bits, and the driver collects
-    just the finished level, after checking that the cascade can still be shared.
+    2**`first_probes` of the others go on. Spark sets each level's bits, and just the finished
+    level is collected, after checking that the cascade can still be shared.
     """
     members = listed = materialize(listed.toDF("key").distinct())
     others, levels = universe.toDF("key"), []

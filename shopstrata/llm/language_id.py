@@ -33,6 +33,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _AT_NON_LETTERS = folding(byte for byte in range(128) if not chr(byte).isalpha())
+# Scripts without spaces are read in words of this many bytes, which advance side by side.
+_LONGEST_WORD = 768
 # The share of each language's probability that goes to pieces seen in any language, or in none.
 _BORROWED, _UNSEEN = 1e-3, 1e-4
 # Lattices are built for about this many bytes times languages at once.
@@ -195,7 +197,7 @@ def _lattices(trie: PieceTrie, words: pa.Array, models: int) -> Iterator[tuple[s
 
 
 def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), _AT_NON_LETTERS)
+    return split_words(pc.utf8_lower(texts), _AT_NON_LETTERS, _LONGEST_WORD)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

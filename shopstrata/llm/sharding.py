@@ -6,7 +6,7 @@ a key's shard can be found from its hash without reading any other.
 
 The directory maps hash prefixes to buckets. It has several levels, each indexed by more bits but
 only beneath buckets that are still too large, so one deep bucket doesn't double all of it. A level
-is a table, made by one aggregation of the rows' sizes; nothing passes through the driver.
+is a table, made by aggregating the rows' sizes, and is never collected.
 """
 
 from dataclasses import dataclass

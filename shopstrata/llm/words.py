@@ -47,8 +47,11 @@ class Words:
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def split_words(texts: pa.Array, table: bytes) -> Words:
-    """The runs of bytes between spaces, after translation by `table`. A null has no words."""
+def split_words(texts: pa.Array, table: bytes, longest: int | None = None) -> Words:
+    """The runs of bytes between spaces, after translation by `table`. A null has no words.
+
+    A run of more than `longest` bytes becomes several words.
+    """
     content, text_starts = ragged.from_binary(texts)
     folded = np.frombuffer(content.tobytes().translate(table), np.uint8)
     inside = folded != SPACE
@@ -57,5 +60,9 @@ def split_words(texts: pa.Array, table: bytes) -> Words:
     is_edge[text_starts] = True
     starts = np.flatnonzero(is_edge[:-1] & inside)
     ends = np.flatnonzero(is_edge[1:] & inside) + 1
+    if longest and np.any(ends - starts > longest):
+        parts = -((starts - ends) // longest)
+        starts = np.repeat(starts, parts) + longest * ragged.ranges(0, parts)
+        ends = np.minimum(starts + longest, np.repeat(ends, parts))
     values = ragged.to_binary(folded[inside], ragged.bounds_of(ends - starts))
     return Words(values, np.searchsorted(starts, text_starts), starts, ends, text_starts)

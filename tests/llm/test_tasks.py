@@ -25,6 +25,12 @@ def test_words_are_those_of_a_regular_expression(texts, table):
     assert found == [re.findall(WORD_PATTERNS[table], (t or "").encode().lower()) for t in texts]
 
 
+def test_a_long_run_becomes_several_words_without_losing_a_byte():
+    words = split_words(pa.array(["abcdefg hi", "jkl"]), AT_WHITE_SPACE, longest=3)
+    assert words.values.to_pylist() == [b"abc", b"def", b"g", b"hi", b"jkl"]
+    assert words.counts.tolist() == [4, 1]
+
+
 def test_a_kernel_sees_bounded_batches_and_a_larger_row_alone(spark, monkeypatch):
     monkeypatch.setattr(tasks, "BATCH_BYTES", 10)
     docs = documents(spark, ["abcd"] * 3 + ["x" * 30, None]).coalesce(1)
