@@ -1,16 +1,17 @@
 """Reports on a few made-up events, against rows that were worked out by hand."""
 
+import json
 import math
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.analytics import attribution, buyers
+from shopstrata.analytics import attribution, buyers, pages
 from shopstrata.learning import recommendations
 from shopstrata.operators import skew
 from shopstrata.plans import history, recovery
-from shopstrata.quality import data_tests, monitors
+from shopstrata.quality import data_tests, monitors, topic_audits
 from shopstrata.schemas import CLICKS, ORDERS
 from tests.comparison import rows
 from tests.helpers import at, events_frame
@@ -99,7 +100,8 @@ def test_freshness_counts_stale_rows_and_ignores_empty_commits(spark):
 
 
 def test_triage_counts_what_another_feed_would_accept(spark):
-    values = [(0, b'{"order_id":"o"}', "missing_key"), (1, b"{}", "missing_key"), (0, None, "empty")]
+    values = [(0, b'{"order_id":"o"}', "missing_key"), (1, b"{}", "missing_key")]
+    values += [(0, None, "empty")]
     letters = spark.createDataFrame(values, ["partition_id", "value", "reason"])
     assert rows(recovery.triage(letters.withColumn("topic", F.lit(CLICKS.topic)))) == [
         (CLICKS.topic, "empty", 1, 0, 1, 0),
@@ -111,3 +113,28 @@ def test_a_relationship_fails_for_values_without_a_parent_but_not_for_nulls(spar
     children = spark.sql("SELECT explode(array('a', 'b', 'b', NULL)) AS id")
     parents = spark.sql("SELECT explode(array('a', 'a', 'B')) AS id")
     assert rows(data_tests.unmatched_values(children, "id", parents)) == [("b", 2)]
+
+
+def test_retries_and_keys_of_a_few_messages(spark):
+    sent = [("a", b"a", 0, 0), ("a", None, 1, 0.5), ("a", b"a", 0, 0.25), ("b", b"a", 0, 0)]
+    sent += [("c", b"c", 2, 0), ("c", b"c", 2, 30 * DAY)]
+    messages = spark.createDataFrame(
+        [
+            (json.dumps({"user_id": user}).encode(), key, partition, at(minutes))
+            for user, key, partition, minutes in sent
+        ],
+        "value binary, key binary, partition_id bigint, broker_time timestamp",
+    )
+    delays = topic_audits.retry_delays(messages, CLICKS)
+    assert rows(delays, "events", "retries", "max_seconds") == [(1, 1, 2_592_000.0), (1, 2, 30.0)]
+    assert rows(topic_audits.key_usage(messages, CLICKS)) == [(6, 1, 1, 3, 1, 0.5)]
+
+
+def test_a_search_term_that_once_finds_a_product_and_once_ends_the_visit(spark):
+    search = {"event_type": "search", "page": "/search?q=lamp", "event_time": at(0)}
+    clicks = [
+        *({**search, "session_id": session} for session in ("found", "left", "left")),
+        {**touch("u", "/product/1", 1), "session_id": "found"},
+    ]
+    outcomes = pages.search_outcomes(events_frame(spark, CLICKS, *clicks))
+    assert rows(outcomes) == [("lamp", 2, 2, 1, 1, 0.5)]

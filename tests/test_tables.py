@@ -111,8 +111,8 @@ def test_only_files_of_the_same_run_are_ever_deleted(spark, warehouse):
     table = reopened(warehouse).table(NAMES)
     for name in ("second", "third"):
         table.upsert(named(spark, 50, name))
-    (superseded,) = table.superseded_folders()
-    assert {path.name for path in local(superseded).rglob("*.parquet")} == earlier
+    superseded = map(local, table.superseded_folders())
+    assert {path.name for folder in superseded for path in folder.rglob("*.parquet")} == earlier
 
 
 @pytest.mark.parametrize("renames", [2, 3, 8])

@@ -55,7 +55,8 @@ def assert_only_the_other_user_remains(warehouse: Warehouse) -> None:
 
 
 def test_no_file_keeps_an_erased_user_and_a_second_erasure_changes_nothing(spark, small_shop):
-    users, root = spark.sql("SELECT explode(array('gone', NULL)) AS user_id"), local(small_shop.root)
+    users = spark.sql("SELECT explode(array('gone', NULL)) AS user_id")
+    root = local(small_shop.root)
     assert erasure.erase_users(small_shop, users) == []
     assert_only_the_other_user_remains(small_shop)
     stored = sorted(map(str, root.rglob("*.parquet")))
