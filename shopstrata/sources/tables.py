@@ -3,10 +3,11 @@
 A table is one folder of partition folders that holds exactly its rows, so any engine can read it.
 Spark writes beside that folder, and only finished output is renamed into it:
 
-    <location>/v<number>/      the table; a replacement gets the next number
-    <location>/_incoming/      what is being written
-    <location>/_pending/       rewritten partitions on their way in
-    <location>/_superseded/    the partitions that they replaced
+    <location>/v<number>/           the table; a replacement gets the next number
+    <location>/v<number>/_marks/    empty folders that note which writes have landed
+    <location>/_incoming/           what is being written
+    <location>/_pending/            rewritten partitions on their way in
+    <location>/_superseded/         what they replaced, or _empty/ if that had no data
 
 That is Spark's own partition overwrite, except that it can be resumed after a stop and that it
 deletes only what the same process wrote. Any number of jobs may append to a table at once, but only
