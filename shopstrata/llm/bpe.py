@@ -6,10 +6,10 @@ the chunk's byte positions holds that pair at its root, and a merge changes thre
 of n bytes takes O(n log n) steps however repetitive it is.
 
 Both directions are a single pass without a shuffle. A task encodes each distinct chunk of a batch
-once, and advances the trees of all chunks of a similar length together.
+once, and advances the trees of all chunks of a similar length together until few are unfinished.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = 2**31 - 1
 # Trees are advanced in groups with about this many leaves, which stay in the processor's cache.
 _LEAVES_AT_ONCE = 2**16
+# For this many trees or fewer, a step of array operations costs more than one plain step in each.
+_FEW_TREES = 16
 
 
 def encode(
@@ -93,14 +95,14 @@ class Encoder:
         self._pattern = regex.compile(pattern)
         self.pieces = _pieces_by_rank(ranks)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merges = {
+        self._merges = {
             ranks[piece[:cut]] << 32 | ranks[piece[cut:]]: rank
             for piece, rank in ranks.items()
             for cut in range(1, len(piece))
             if piece[:cut] in ranks and piece[cut:] in ranks
         }
-        self._pairs = pd.Index(list(merges), dtype=np.int64)
-        self._pair_ranks = np.array([*merges.values(), _NO_RANK])
+        self._pairs = pd.Index(list(self._merges), dtype=np.int64)
+        self._pair_ranks = np.array([*self._merges.values(), _NO_RANK])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of token ids for each text."""
@@ -145,8 +147,8 @@ class Encoder:
             ranks, left = trees.leftmost_minimum(active)
             mergeable = ranks != _NO_RANK
             active, ranks, left = active[mergeable], ranks[mergeable], left[mergeable]
-            if not len(active):
-                return
+            if len(active) <= _FEW_TREES:
+                break
             right = after[left]
             previous, following = before[left], after[right]
             parts[left], parts[right] = ranks, _NO_RANK
@@ -154,6 +156,27 @@ class Encoder:
             trees.update(right, _NO_RANK)
             trees.update(left, self._rank_of(ranks, parts[following]))
             trees.update(previous, self._rank_of(parts[previous], ranks), within=active)
+        for tree in active.tolist():
+            self._finish(trees, tree, parts.data, before.data, after.data)
+
+    def _finish(
+        self,
+        trees: "MinimumTrees",
+        tree: int,
+        parts: memoryview,
+        before: memoryview,
+        after: memoryview,
+    ) -> None:
+        """The remaining merges of a single tree."""
+        rank_of = self._merges.get
+        for rank, left in trees.minima(tree):
+            right = after[left]
+            previous, following = before[left], after[right]
+            parts[left], parts[right] = rank, _NO_RANK
+            after[left], before[following] = following, left
+            trees.update_one(right, _NO_RANK)
+            trees.update_one(previous, rank_of(parts[previous] << 32 | rank, _NO_RANK))
+            trees.update_one(left, rank_of(rank << 32 | parts[following], _NO_RANK))
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.get_indexer(left << 32 | right)]
@@ -173,6 +196,7 @@ class MinimumTrees:
         for _ in range(height):
             levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
         self._nodes = np.concatenate([np.zeros(self._tree_count, np.int64), *reversed(levels)])
+        self._single_nodes = self._nodes.data
 
     def leftmost_minimum(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest rank in each of `trees`, and the first leaf that has it."""
@@ -194,6 +218,20 @@ class MinimumTrees:
         passed = np.concatenate([entries[None], self._nodes[path[:-1] ^ 1]])
         self._nodes[path] = np.minimum.accumulate(passed)
 
+    def minima(self, tree: int) -> Iterator[tuple[int, int]]:
+        """One tree's `leftmost_minimum`, read anew at every step for as long as it has a rank."""
+        while (root := self._single_nodes[self._tree_count + tree]) >> 32 != _NO_RANK:
+            yield root >> 32, root & 0xFFFFFFFF
+
+    def update_one(self, leaf: int, rank: int) -> None:
+        """Set one leaf, and the nodes above it up to the first that doesn't change."""
+        nodes, below_roots = self._single_nodes, 2 * self._tree_count
+        node, entry = self._leaf_count + leaf, rank << 32 | leaf
+        while node >= below_roots and nodes[node] != entry:
+            nodes[node] = entry
+            node, entry = node >> 1, min(entry, nodes[node ^ 1])
+        nodes[node] = entry
+
 
 def _pieces_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:
     by_rank = {rank: piece for piece, rank in ranks.items()}

@@ -1,5 +1,7 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,6 +32,20 @@ def test_ids_are_those_of_tiktoken(encoder, library, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("few_trees", [0, 16, 10**6])
+def test_trees_give_the_same_ids_together_and_alone(encoder, library, monkeypatch, few_trees):
+    monkeypatch.setattr(bpe, "_FEW_TREES", few_trees)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aaeeinrstß日", k=draw.randint(1, 200))) for _ in range(400)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("signs", ["a", "=-", " ", "acgt", "日本語中文"])
+def test_one_very_long_chunk_is_encoded_whole(encoder, library, signs):
+    text = "".join(random.Random(0).choices(signs, k=20_000))
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_odd_texts_are_encoded_whole_and_decode_to_themselves(spark, ranks, library):
     docs = with_clashes(documents(spark, ODD_TEXTS), "token_ids", "decoded")
     found = in_order(bpe.decode(bpe.encode(docs, ranks), ranks), "token_ids", "decoded")
@@ -50,6 +66,8 @@ def test_trees_follow_point_updates():
     assert np.array_equal(trees.leftmost_minimum(both), [[3, 1], [1, 7]])
     trees.update(np.array([1, 7]), np.array([6, 9]))
     assert np.array_equal(trees.leftmost_minimum(both), [[3, 7], [2, 4]])
+    trees.update_one(4, 8)
+    assert [next(trees.minima(tree)) for tree in range(2)] == [(3, 2), (7, 5)]
 
 
 def test_unknown_ids_decode_to_null_and_a_null_list_to_nothing(spark, ranks):
