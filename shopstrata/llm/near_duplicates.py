@@ -6,6 +6,7 @@
    most of a group of copies with one comparison per text, however large the group is.
 4. Where a bucket still holds several classes, those outside its largest class meet all the others,
    so no link within a bucket is lost. They meet in tiles of bounded size, not as rows of pairs.
+   If they are many, a count of shingles first rules out the texts that cannot have such a link.
 5. The links found are joined into connected components.
 
 A comparison estimates the similarity from both sketches by maximum likelihood, and verifies it on
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm import ragged
+from shopstrata.llm.crowds import unlinkable
+from shopstrata.llm.groups import group_totals, join_groups
 from shopstrata.llm.shingles import Comparison, Similarity, sketch_texts
 from shopstrata.llm.tasks import BATCH_BYTES, add_columns, broadcast_if_few, text_bytes
 from shopstrata.operators.graphs import connected_components
@@ -28,6 +31,8 @@ from shopstrata.sources.scratch import materialize
 # Each side of a tile holds about this many bytes of text, and about this many texts at most.
 TILE_BYTES = 2**20
 TILE_TEXTS = 256
+# A bucket is crowded if more texts than this lie outside its largest class.
+CROWD = 256
 
 
 def find_groups(
@@ -52,12 +57,12 @@ def find_groups(
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     distinct = materialize(_one_per_set(linkable))
     links = _links(texts, _shared_buckets(distinct, similarity), similarity, tile_bytes)
-    originals = distinct.select("digest", F.col("id").alias("original"))
-    copies = linkable.join(originals, "digest").select("id", "original")
+    originals = distinct.where("size > 1").select("digest", "size", F.col("id").alias("original"))
+    copies = join_groups(linkable, originals, "digest").select("id", "original")
 
-    labels = materialize(connected_components(links.union(copies)))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    grouped = labels.join(materialize(smallest), "component").withColumnRenamed("node", "id")
+    labels = materialize(connected_components(links.union(copies)).toDF("id", "component"))
+    smallest = group_totals(labels, "component", F.min("id").alias("smallest"))
+    grouped = join_groups(labels, smallest, "component")
     component = F.coalesce("smallest", "id")
     return sketches.join(grouped, "id", "left").select(
         F.col("id").alias(id_column),
@@ -107,7 +112,7 @@ def _sketches(texts: DataFrame, similarity: Similarity, tile_bytes: int) -> Data
 
 def _one_per_set(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("digest", "registers").agg(
-        F.min("id").alias("id"), F.max("load").alias("load")
+        F.min("id").alias("id"), F.max("load").alias("load"), F.count("*").alias("size")
     )
 
 
@@ -119,8 +124,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         for band in range(similarity.bands)
     ]
     members = sketches.select("id", "load", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(members.join(broadcast_if_few(materialize(sizes)), "bucket"))
+    sizes = group_totals(members, "bucket", having="size > 1")
+    return materialize(join_groups(members, sizes, "bucket"))
 
 
 def _links(
@@ -143,7 +148,8 @@ def _links(
     to_anchors = meet(alone.withColumn("block", F.col("id")), guests)
 
     placed = materialize(_placed(anchored, to_anchors, tile_bytes))
-    return to_anchors.union(meet(placed, materialize(_visits(members, placed))))
+    unsettled = _thinned_out(_unsettled(members, placed), texts, similarity)
+    return to_anchors.union(meet(placed, materialize(_visits(unsettled))))
 
 
 def _anchors(members: DataFrame) -> DataFrame:
@@ -151,9 +157,8 @@ def _anchors(members: DataFrame) -> DataFrame:
     central = materialize(members.groupBy("id").agg(F.sum("size").alias("centrality")))
     ranked = members.join(broadcast_if_few(central), "id")
     best = F.max(F.struct("centrality", "id")).alias("best")
-    best_in_bucket = materialize(ranked.groupBy("bucket").agg(best))
     return (
-        members.join(broadcast_if_few(best_in_bucket), "bucket")
+        join_groups(members.drop("size"), group_totals(ranked, "bucket", best), "bucket")
         .groupBy("id")
         .agg(F.max("best")["id"].alias("anchor"), F.max("load").alias("load"))
     )
@@ -168,13 +173,14 @@ def _placed(anchored: DataFrame, to_anchors: DataFrame, tile_bytes: int) -> Data
     linked = to_anchors.selectExpr("target AS id", "source AS label").distinct()
     labelled = anchored.join(linked, "id", "left").withColumn("label", F.coalesce("label", "id"))
     labelled = materialize(labelled)
-    totals = labelled.groupBy("anchor").agg(
+    totals = group_totals(
+        labelled,
+        "anchor",
         F.ceil(F.sum("load") / tile_bytes).alias("blocks"),
         F.count_if(F.col("label") == F.col("anchor")).alias("class_size"),
     )
-    totals = broadcast_if_few(materialize(totals))
     class_size = F.when(F.col("label") == F.col("anchor"), F.col("class_size")).otherwise(0)
-    return labelled.join(totals, "anchor").select(
+    return join_groups(labelled, totals, "anchor").select(
         "id",
         "load",
         "label",
@@ -183,15 +189,27 @@ def _placed(anchored: DataFrame, to_anchors: DataFrame, tile_bytes: int) -> Data
     )
 
 
-def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """Send each text to the blocks in which it shares a bucket with a text of a better standing."""
+def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """The placed members of buckets that hold several labels, with the `best` standing there."""
     seated = members.select("id", "bucket").join(broadcast_if_few(placed), "id")
-    mixed = (
-        seated.groupBy("bucket")
-        .agg(F.min("standing").alias("best"), (F.min("label") < F.max("label")).alias("is_mixed"))
-        .where("is_mixed")
-    )
-    unsettled = materialize(seated.join(broadcast_if_few(materialize(mixed)), "bucket"))
+    best, is_mixed = F.min("standing").alias("best"), F.min("label") < F.max("label")
+    mixed = group_totals(seated, "bucket", best, is_mixed.alias("is_mixed"), having="is_mixed")
+    return materialize(join_groups(seated, mixed, "bucket").drop("size", "is_mixed"))
+
+
+def _thinned_out(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without those members of crowded buckets that provably have no new link there."""
+    outside = F.count_if(F.col("standing") > F.col("best")).alias("outside")
+    crowded = group_totals(unsettled, "bucket", outside, having=f"outside > {CROWD}")
+    if crowded.isEmpty():
+        return unsettled
+    crowds = materialize(join_groups(unsettled, crowded, "bucket").select("id", "label", "bucket"))
+    ruled_out = unlinkable(crowds, texts, similarity)
+    return materialize(unsettled.join(ruled_out, ["id", "bucket"], "left_anti"))
+
+
+def _visits(unsettled: DataFrame) -> DataFrame:
+    """Send each text to the blocks in which it shares a bucket with a text of a better standing."""
     blocks = unsettled.groupBy("bucket", "block").agg(F.min("standing").alias("best_there"))
     return (
         unsettled.where("standing > best")
@@ -205,11 +223,10 @@ def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _tiles(hosts: DataFrame, guests: DataFrame, texts: DataFrame, tile_bytes: int) -> DataFrame:
     """One row per tile: a block's hosts with as many of its guests as fit."""
-    parties = guests.groupBy("block").agg(F.ceil(F.sum("load") / tile_bytes).alias("parties"))
-    parties = broadcast_if_few(materialize(parties))
+    parties = group_totals(guests, "block", F.ceil(F.sum("load") / tile_bytes).alias("parties"))
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
     seats = [
-        side.join(parties, "block").select(
+        join_groups(side, parties, "block").select(
             "block", party.alias("party"), F.lit(is_guest).alias("is_guest"), "id", "label"
         )
         for side, party, is_guest in (

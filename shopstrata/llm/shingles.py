@@ -1,19 +1,22 @@
 """Sets of word shingles, and the test of whether two texts are near duplicates."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from shopstrata.llm import ragged
 from shopstrata.llm.set_sketch import REGISTERS, JointEstimate, mix, sketch
 from shopstrata.llm.words import AT_WHITE_SPACE, Words, split_words
 
 _PAIRS_AT_ONCE = 2**13
+_Counts = TypeVar("_Counts", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -27,10 +30,12 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     risk: float = 1e-5
+    _fraction: Fraction = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Shingles need a word or more, and the threshold must be in (0, 1].")
+        object.__setattr__(self, "_fraction", Fraction(self.threshold).limit_denominator())
 
     @property
     def band_registers(self) -> int:
@@ -47,6 +52,16 @@ class Similarity:
         """The number of bands in a sketch."""
         return REGISTERS // self.band_registers
 
+    def is_reached(self, part: _Counts, whole: _Counts) -> _Counts:
+        """Whether `part` / `whole` is the threshold or more, decided in whole numbers."""
+        return part * self._fraction.denominator >= whole * self._fraction.numerator
+
+
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """Each text's distinct shingles as a list of 64-bit hashes."""
+    elements, bounds = _hashed_sets(split_words(texts, AT_WHITE_SPACE), shingle_words)
+    return ragged.to_lists(elements.view(np.int64), bounds)
+
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> list:
     """Each text's number of distinct shingles, a 128-bit digest of their set, and its registers."""
@@ -62,7 +77,6 @@ class Comparison:
     def __init__(self, texts: pa.Array, similarity: Similarity):
         words = split_words(texts, AT_WHITE_SPACE)
         self._similarity = similarity
-        self._threshold = Fraction(similarity.threshold).limit_denominator()
         self._registers = sketch(*_hashed_sets(words, similarity.shingle_words))
         banded = self._registers[:, : similarity.bands * similarity.band_registers]
         self._bands = np.zeros((len(texts), similarity.bands), np.uint64)
@@ -77,7 +91,7 @@ class Comparison:
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             pairs = np.stack([side[start : start + _PAIRS_AT_ONCE] for side in (left, right)])
             smaller, larger = np.sort(self._sizes[pairs], axis=0)
-            pairs = pairs[:, self._reaches(smaller, larger)]
+            pairs = pairs[:, self._similarity.is_reached(smaller, larger)]
             pairs = pairs[:, np.equal(*self._bands[pairs]).any(axis=1)]
             estimate = JointEstimate(*self._registers[pairs], *self._sizes[pairs])
             likely = estimate.may_reach(self._similarity.threshold, self._similarity.risk)
@@ -88,10 +102,7 @@ class Comparison:
         self._marked[self._sets[left]] = True
         shared = np.count_nonzero(self._marked[self._sets[right]])
         self._marked[self._sets[left]] = False
-        return self._reaches(shared, self._sizes[left] + self._sizes[right] - shared)
-
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * self._threshold.denominator >= whole * self._threshold.numerator
+        return self._similarity.is_reached(shared, self._sizes[left] + self._sizes[right] - shared)
 
 
 def _hashed_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from shopstrata.llm import ragged, set_sketch, tasks
+from shopstrata.llm import near_duplicates, ragged, set_sketch, tasks
+from shopstrata.llm.crowds import unlinkable
 from shopstrata.llm.near_duplicates import drop_near_duplicates, find_groups
 from shopstrata.llm.shingles import Similarity
 from tests.llm.samples import ODD_TEXTS, documents, frame, in_order, prose, with_clashes
@@ -51,10 +52,13 @@ def test_registers_agree_and_estimates_centre_as_the_similarity_says(size, shift
     assert not estimate.may_reach(0.99, 1e-5).any()
 
 
+@pytest.mark.parametrize("crowd", [3, near_duplicates.CROWD])
 def test_groups_are_those_of_all_pairs_even_in_tiny_tiles_and_without_broadcasts(
-    spark, monkeypatch
+    spark, monkeypatch, crowd
 ):
     monkeypatch.setattr(tasks, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("shopstrata.llm.groups.ROWS_PER_SALT", 10)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     draw, original = random.Random(0), prose(1, 120).split()
 
     def edited(edits: int) -> str:
@@ -72,6 +76,42 @@ def test_groups_are_those_of_all_pairs_even_in_tiny_tiles_and_without_broadcasts
     assert in_order(found, "n_shingles", "component_id", "kept") == brute_force(texts, 3, 85)
 
 
+def test_pages_of_one_template_keep_their_links_without_meeting_each_other(spark, monkeypatch):
+    pages = [f"{prose(0, 100)} {prose(n, 14 + n % 10)}" for n in range(1, 800)]
+    texts = [*pages, *(f"{page} more" for page in pages[:20])]
+    visits, plan_visits = [], near_duplicates._visits
+
+    def recorded(unsettled):
+        visits.append(plan_visits(unsettled))
+        return visits[-1]
+
+    monkeypatch.setattr(near_duplicates, "CROWD", 0)
+    monkeypatch.setattr(near_duplicates, "_visits", recorded)
+    found = find_groups(documents(spark, texts), Similarity(3, 0.85))
+    assert in_order(found, "n_shingles", "component_id", "kept") == brute_force(texts, 3, 85)
+    assert visits[0].select("id").distinct().count() <= 40
+
+
+def test_a_member_is_ruled_out_only_if_none_of_its_texts_could_reach_the_threshold(spark):
+    texts = [
+        (1, "a b c d e f g h"),
+        (2, "a b c d e f g h own1 own2"),
+        (3, "a b c d e f g h own3 own4 own5"),
+        (4, "a b c d e f g own6"),
+        *[(5, "own7 own8"), (5, "a b c d e f g"), (5, "")],
+        *[(6, "k l m n"), (7, "k l m n")],
+    ]
+    # Texts 6 and 7 are known to be connected. Text 2 lies exactly at the threshold, and text 4
+    # would need a partner with fewer words than any in bucket 0 has.
+    members = [(n, n, 0) for n in range(1, 5)] + [(n, min(n, 6), 1) for n in range(4, 8)]
+    found = unlinkable(
+        frame(spark, members, "id bigint, label bigint, bucket bigint"),
+        frame(spark, texts, "id bigint, text string"),
+        Similarity(1, 0.8),
+    )
+    assert sorted(map(tuple, found.collect())) == [(3, 0), (4, 0), (6, 1), (7, 1)]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     words = prose(4, 104).split()
     rows = [
