@@ -17,10 +17,12 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     _SPLIT_SKEWED_JOINS: "true",
 }
-# No web page, and no recording of where in Python each column expression was written.
+# No web page, and no recording of where in Python each column expression was written. Beyond 2,000
+# shuffle partitions Spark averages the sizes of blocks, which would hide a busy key from its splits.
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 _MOST_STEPS_AT_ONCE = 8
 
