@@ -110,14 +110,25 @@ def write_shards(
 ) -> DataFrame:
     """Write each shard as one Parquet file in `folder/shard=<name>`, and read them back.
 
-    The folder must be new. The rows are shuffled once, and no task gets an unbounded group.
+    The folder must be new. The rows are shuffled once, to about one task per shard.
     """
-    assigned = assign_shards(docs, build_directory(docs, limit, key_column, text_column))
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", key_column)
+    directory = build_directory(docs, limit, key_column, text_column)
+    assigned = assign_shards(docs, directory)
+    ordered = _task_per_shard(assigned, directory).sortWithinPartitions("shard", key_column)
     files.write_parquet(ordered, folder, "shard")
     return files.read_parquet(docs.sparkSession, assigned.schema, folder)
 
 
+def _task_per_shard(assigned: DataFrame, directory: Directory) -> DataFrame:
+    """Number the tasks by hash prefix too. Overflow pages go to the tasks after their bucket's."""
+    pages = F.least("rows", F.ceil(F.col("bytes") / directory.limit))
+    shards = directory.buckets().agg(F.sum(pages)).first()[0] or 1
+    bits = max(1, ceil(log2(shards)))
+    prefix = F.rpad(F.regexp_extract("shard", "h([01]*)", 1), bits, "0")
+    page = F.coalesce(F.regexp_extract("shard", r"-(\d+)", 1).try_cast("int"), F.lit(0))
+    return assigned.repartitionById(2**bits, F.conv(prefix, 2, 10).cast("int") + page)
+
+
 def _level(sizes: DataFrame, shallowest: int, bits: int, limit: int) -> DataFrame:
     """Each occupied slot's bytes, and the shallowest bucket above it that needn't split, if any."""
     slots = sizes.groupBy(_slot(F.col("hash"), bits).alias("slot")).agg(

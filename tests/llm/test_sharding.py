@@ -48,3 +48,10 @@ def test_written_shards_hold_every_row_within_the_limit_despite_hot_and_null_key
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).collect() == []
+
+
+def test_every_shard_of_even_rows_is_written_by_a_task_of_its_own(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('a', 9) AS text")
+    write_shards(docs, str(tmp_path / "shards"), limit=1300)
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("shards/shard=*/part-*")]
+    assert len(set(tasks)) == len(tasks) > 32
