@@ -18,7 +18,7 @@ SQL_DEFAULTS = {
     _SPLIT_SKEWED_JOINS: "true",
 }
 # No web page, and no recording of where in Python each column expression was written. Beyond 2,000
-# shuffle partitions Spark averages the sizes of blocks, which would hide a busy key from its splits.
+# shuffle partitions Spark averages the sizes of blocks, which would hide skewed joins from it.
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
