@@ -66,6 +66,23 @@ def decode(
     return add_columns(rows, "decoded binary", lambda lists: [_spell(lists, table.value)], ids)
 
 
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+) -> DataFrame:
+    """The result of `encode` followed by `decode`, from one Python process per task, not two."""
+    encoder = share(docs.sparkSession, Encoder(ranks, pattern))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder.value.encode(texts)
+        return [ids, _spell(ids, encoder.value.pieces)]
+
+    added = "token_ids array<int>, decoded binary"
+    return add_columns(docs, added, there_and_back, valid_text(text_column))
+
+
 def encode_verified(
     docs: DataFrame,
     ranks: Mapping[bytes, int],

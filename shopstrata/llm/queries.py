@@ -113,8 +113,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the bytes they spell."""
-    ranks = read_ranks()
-    decoded = bpe.decode(bpe.encode(Corpus(spark, sf_dir).documents(), ranks), ranks)
+    decoded = bpe.encode_and_decode(Corpus(spark, sf_dir).documents(), read_ranks())
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select(
         "doc_id",

@@ -51,6 +51,7 @@ def test_odd_texts_are_encoded_whole_and_decode_to_themselves(spark, ranks, libr
     found = in_order(bpe.decode(bpe.encode(docs, ranks), ranks), "token_ids", "decoded")
     texts = [text or "" for text in ODD_TEXTS]
     assert found == [(library.encode_ordinary(text), text.encode()) for text in texts]
+    assert in_order(bpe.encode_and_decode(docs, ranks), "token_ids", "decoded") == found
     verified = in_order(bpe.encode_verified(docs, ranks), "token_ids", "round_trips")
     assert verified == [(ids, True) for ids, _ in found]
 
