@@ -1,7 +1,7 @@
 """A weighted lexicon of abusive terms, and how to learn one from labelled documents."""
 
 import heapq
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -73,12 +73,20 @@ class _Candidate:
     examples: np.ndarray
     uses: np.ndarray
 
+    @property
+    def surplus(self) -> int:
+        """By how many its uses in toxic examples outnumber its clean examples."""
+        return int(self.uses.sum()) - self.clean
+
+    @property
+    def stems(self) -> list[str]:
+        """The wider terms that match all that this one does."""
+        letters = self.term.removesuffix(STEM_MARK)
+        return [letters[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(letters)]
+
     def overlaps(self, other: "_Candidate") -> bool:
         """Whether one of the two is a stem of the other."""
-        return any(
-            stem.endswith(STEM_MARK) and term.startswith(stem[:-1]) and term != stem[:-1]
-            for stem, term in ((self.term, other.term), (other.term, self.term))
-        )
+        return self.term in other.stems or other.term in self.stems
 
 
 def normalized(texts: pa.Array) -> pa.Array:
@@ -103,7 +111,8 @@ def learn_lexicon(
     of their majority. Without toxic rows the lexicon is empty.
     """
     with staged(_word_uses(_examples(labelled, max_examples))) as uses:
-        weights = _fitted_weights(list(_explaining(_candidates(uses, max_candidates))))
+        candidates = _candidates(uses, max_candidates)
+        weights = _fitted_weights(_widened(list(_explaining(candidates)), candidates))
         return Lexicon(weights, _clean_lookalikes(uses, weights))
 
 
@@ -198,6 +207,25 @@ def _explaining(candidates: list[_Candidate]) -> Iterator[_Candidate]:
             yield candidate
 
 
+def _widened(chosen: list[_Candidate], candidates: list[_Candidate]) -> list[_Candidate]:
+    """Put a stem in the place of the chosen terms beneath it, if its other words are toxic too.
+
+    A few forms of a word may explain all its examples, but new texts will bring other forms. Of
+    stems over the same chosen terms the longest is taken.
+    """
+    by_term, beneath = {c.term: c for c in candidates}, defaultdict(list)
+    for candidate in chosen:
+        for stem in by_term.keys() & candidate.stems:
+            beneath[stem].append(candidate.term)
+    longest = {
+        tuple(terms): stem
+        for stem, terms in sorted(beneath.items(), key=lambda item: len(item[0]))
+        if by_term[stem].surplus - sum(by_term[term].surplus for term in terms) >= _LEAST_GAIN
+    }
+    terms = {*longest.values(), *(candidate.term for candidate in chosen)}
+    return [by_term[term] for term in sorted(terms) if terms.isdisjoint(by_term[term].stems)]
+
+
 def _fitted_weights(terms: list[_Candidate]) -> dict[str, float]:
     """The likeliest weights if each use makes a text toxic independently, with its term's weight.
 

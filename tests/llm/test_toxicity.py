@@ -116,6 +116,17 @@ def test_a_learned_lexicon_judges_held_out_texts(spark):
     assert tuple(score >= 0.5 for score in held_out) == labels
 
 
+def test_unseen_forms_of_an_insult_count_but_one_alone_is_not_enough(spark):
+    toxic = [(f"{prose(n, 30)} gloopa gloopa gloop{end}", 1) for n, end in enumerate("bcdefg")]
+    clean = [(prose(n, 30), 0) for n in range(100)]
+    clean += [(f"{prose(n, 30)} gloopberry", 0) for n in range(2)]
+    lexicon = learn_lexicon(frame(spark, toxic + clean, LABELLED))
+    assert set(lexicon.weights) == {"gloop*"}
+    docs = documents(spark, ["gloopish gloopster, gloopling", "a gloopberry tart"])
+    abusive, harmless = in_order(score_toxicity(docs, lexicon), "score")
+    assert abusive > 0.5 > harmless
+
+
 @pytest.mark.parametrize("rows", [[], [("fine words", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     lexicon = learn_lexicon(frame(spark, rows, LABELLED))
