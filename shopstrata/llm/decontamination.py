@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm import ragged
+from shopstrata.llm.groups import look_up
 from shopstrata.llm.tasks import add_columns, share, text_bytes, unused_name
 from shopstrata.llm.words import AT_PUNCTUATION, Words, split_words
 from shopstrata.sources.scratch import materialize
@@ -205,9 +206,9 @@ def _with_overlap(
     )
     of_hit_texts = unused_name()
     by_text = reduce(DataFrame.union, findings).groupBy(digest).agg(merged.alias(of_hit_texts))
+    docs = look_up(docs, materialize(by_text), digest)
     return (
         _scan(docs, name, text, items.limit(0), window_words)
-        .join(by_text, digest, "left")
         .withColumn(name, F.coalesce(of_hit_texts, name))
         .drop(digest, of_hit_texts)
     )

@@ -10,6 +10,8 @@ from shopstrata.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MOST_SALTED_GROUPS = 100_000
+# Where the sizes of groups are only estimated, about this many of a salt's rows are looked at.
+_SIGHTINGS_PER_SALT = 200
 
 
 def group_totals(rows: DataFrame, key: str, *totals: Column, having: str = "true") -> DataFrame:
@@ -27,9 +29,41 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     count, total = groups.agg(F.count("*"), F.sum("size")).first()
     if count <= tasks.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), key)
-    salts = F.ceil(F.col("size") / max(ROWS_PER_SALT, ceil(total / MOST_SALTED_GROUPS)))
+    salts = _salts(total)
     large = groups.select(key, salts.alias("salts")).where("salts > 1")
     salt = F.coalesce(F.pmod(F.xxhash64("id"), F.col("salts")), F.lit(0))
     salted = rows.join(F.broadcast(large), key, "left").withColumn("salt", salt)
     repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "salt"]).drop("salt", "salts")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The left join of any rows with a stored table that holds each key once.
+
+    The rows of a large group, whether it has a match or not, are dealt over salts by the partition
+    that they come from, which parts even equal rows and is the same when a task runs again. The
+    groups' sizes are estimated, as they only decide how the work is divided.
+    """
+    fraction = min(1.0, _SIGHTINGS_PER_SALT / ROWS_PER_SALT)
+    sighted = rows.sample(fraction, seed=0).groupBy(key)
+    sizes = sighted.agg((F.count("*") / fraction).alias("size"))
+    sizes = materialize(sizes.where(F.col("size") > ROWS_PER_SALT))
+    total = sizes.agg(F.sum("size")).first()[0]
+    if not total:
+        return rows.join(stored, key, "left")
+
+    salts, salt = tasks.unused_name(), tasks.unused_name()
+    large = F.broadcast(sizes.select(key, _salts(total).alias(salts)))
+    count = F.coalesce(salts, F.lit(1))
+    salted, repeated = (
+        side.join(large, key, "left").withColumn(salt, value).drop(salts)
+        for side, value in (
+            (rows, F.spark_partition_id() % count),
+            (stored, F.explode(F.sequence(F.lit(0), count - 1))),
+        )
+    )
+    return salted.join(repeated, [key, salt], "left").drop(salt)
+
+
+def _salts(total: float) -> Column:
+    return F.ceil(F.col("size") / max(ROWS_PER_SALT, ceil(total / MOST_SALTED_GROUPS)))

@@ -6,7 +6,7 @@ similar endings, and then the word within that symbol, by its count plus one. Ev
 corpus thus has its own probability, while the matrices that tasks share keep a fixed size.
 
 Word counts stay in a table. Tasks get the most frequent ones, which takes the hot keys out of the
-join that looks up all the others.
+join that looks up all the others. A word that is frequent only in the scored texts is salted there.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm import ragged
+from shopstrata.llm.groups import look_up
 from shopstrata.llm.hidden_markov import HiddenMarkovModel
 from shopstrata.llm.tasks import add_columns, map_batches, map_partitions, share, text_bytes
 from shopstrata.llm.words import AT_WHITE_SPACE, Words, split_words
@@ -230,8 +231,7 @@ def _read_texts(
 def _with_rare_word_counts(rows: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Add each row's sum of log10(count + 1) over its rare words, and its unknown words."""
     found = (
-        rows.select("row", F.explode("rare_words").alias("word"))
-        .join(word_counts, "word", "left")
+        look_up(rows.select("row", F.explode("rare_words").alias("word")), word_counts, "word")
         .groupBy("row")
         .agg(
             F.sum(F.log10(F.col("uses") + 1)).alias("rare_weight"),

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shopstrata.llm import groups
 from shopstrata.llm.decontamination import BLOCK_BYTES, decontaminate, find_overlaps
 from tests.llm.samples import ODD_TEXTS, documents, frame, in_order, prose, with_clashes
 
@@ -45,6 +46,16 @@ def test_overlaps_are_those_of_a_brute_force_scan_in_one_block_or_several(spark,
     assert in_order(found, *columns) == [brute_force(text, items, 4) for text in texts]
 
 
+def test_large_groups_of_copies_keep_their_findings_from_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 5)
+    items = [(n, prose(n, 13, "south")) for n in range(3)]
+    texts = [f"{items[0][1]} {items[2][1]}", "clean", None] * 30 + [items[1][1]]
+    docs = with_clashes(documents(spark, texts), "size", "salt")
+    found = find_overlaps(docs, frame(spark, items, ITEMS), block_bytes=200)
+    columns = ("n_words", "n_hit", "item_ids", "contaminated")
+    assert in_order(found, *columns) == [brute_force(text, items, 13) for text in texts]
+
+
 def test_a_window_never_spans_two_documents(spark):
     docs = documents(spark, ["one two", "three four"]).coalesce(1)
     found = find_overlaps(docs, frame(spark, [(1, "two three")], ITEMS))

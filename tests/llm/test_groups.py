@@ -1,5 +1,7 @@
 """Joining group totals back to rows, of which one group holds a third."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,3 +31,25 @@ def test_a_large_group_is_spread_over_all_tasks(rows, monkeypatch):
     joined = groups.join_groups(rows, groups.group_totals(rows, "key"), "key")
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(row["count"] for row in per_task.collect()) < 600
+
+
+@pytest.mark.parametrize("rows_per_salt", [10, 10**6])
+@pytest.mark.parametrize("lowest_key", [-1, 0])
+def test_a_lookup_is_a_left_join_whether_the_large_group_has_a_match_or_not(
+    rows, monkeypatch, rows_per_salt, lowest_key
+):
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", rows_per_salt)
+    rows = rows.selectExpr("id", "nullif(key, 7) AS key", "'mine' AS size", "'mine' AS salt")
+    stored = rows.sparkSession.range(lowest_key, 500).selectExpr("id AS key", "-id AS value")
+    found, plain = groups.look_up(rows, stored, "key"), rows.join(stored, "key", "left")
+    assert found.columns == plain.columns
+    assert Counter(found.collect()) == Counter(plain.collect())
+
+
+def test_a_lookup_spreads_equal_rows_without_a_match(rows, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 10)
+    session = rows.sparkSession
+    keys = session.range(0, 3000, numPartitions=40).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    joined = groups.look_up(keys, session.range(500).selectExpr("id AS key", "id AS value"), "key")
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "value").collect())
+    assert max(per_task.values()) < 600
