@@ -12,11 +12,23 @@ _END_FIELD = "_end_of_message"
 # A string without escapes that is not a key. Its first character can follow no closing quote, so
 # in valid JSON the pattern never matches the stretch between two strings.
 _PLAIN_STRING_VALUE = r'"[\w/][^"\\\x00-\x1f]*+"(?=[,}\]])'
+# What Spark may make of a number that it reads as text: 7.50 is 7.5, 1e3 is 1000.0 and -0 is 0.
+_RESPELLED_NUMBER = r'^(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
 def json_object(value: Column, fields: Columns) -> Column:
-    """A struct with the declared fields, or null unless the bytes are one complete JSON object."""
-    return _whole_object(value, f"struct<{ddl({**fields, _END_FIELD: 'bigint'})}>")
+    """A struct with the declared fields, or null unless the bytes are one complete JSON object.
+
+    A number in the place of a text stays as it was written.
+    """
+
+    def declared_fields(parsed: Column) -> Column:
+        restored = [_as_written(parsed, value, name, kind) for name, kind in fields.items()]
+        return F.when(parsed.isNotNull(), F.struct(*restored))
+
+    object_type = f"struct<{ddl({**fields, _END_FIELD: 'bigint'})}>"
+    return _let(_whole_object(value, object_type), declared_fields)
 
 
 def json_members(value: Column) -> Column:
@@ -74,6 +86,26 @@ def _whole_object(value: Column, object_type: str) -> Column:
     return _let(F.from_json(framed, f"array<{object_type}>", _STANDARD_JSON), first_if_whole)
 
 
+def _as_written(parsed: Column, value: Column, name: str, kind: str) -> Column:
+    """A field of a parsed value. If it may be respelled, it is read again with numbers quoted."""
+    field = parsed[name]
+    if kind not in ("string", "array<string>"):
+        return field.alias(name)
+
+    def is_doubtful(text: Column) -> Column:
+        return text.rlike(_RESPELLED_NUMBER)
+
+    def choose(text: Column, written: Column) -> Column:
+        return F.when(is_doubtful(text), written).otherwise(text)
+
+    quoted = F.regexp_replace(value.cast("string"), _STRING_OR_NUMBER, '"$1$2"')
+    reread = F.from_json(quoted, ddl({name: kind}))[name]
+    if kind == "string":
+        return choose(field, reread).alias(name)
+    restored = F.when(F.exists(field, is_doubtful), F.zip_with(field, reread, choose))
+    return restored.otherwise(field).alias(name)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

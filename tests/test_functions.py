@@ -66,6 +66,27 @@ def test_a_mistyped_field_costs_only_itself(check):
     check(fields, "binary", cases)
 
 
+def test_a_number_in_a_text_field_stays_as_it_was_written(check):
+    numbers = ["7.50", "1e3", "-1.0E+2", "-0", "0", "1e999", "0.12345678901234567890123", "9" * 30]
+    cases = {b'{"order_id": %s}' % number.encode(): number for number in numbers} | {
+        b'{"order_id": "7.5", "x": {"order_id": 7.50}}': "7.5",
+        b'{"order_id": 7.500, "order_id": 7.50}': "7.50",
+        rb'{"x": "\"order_id\": 7.500, \\", "order_id": 7.50, "y": [true, 1]}': "7.50",
+        b'{"x": "%s", "order_id": 7.50}' % (rb"a\n" * 20_000): "7.50",
+        b'{"order_id": 7.50.1}': None,
+    }
+    check(lambda value: json_object(value, ORDER_FIELDS)["order_id"], "binary", cases)
+
+
+def test_numbers_among_the_items_stay_as_written_while_the_amount_is_read(check):
+    cases = {
+        b'{"amount": 7.50, "items": [7.50, "a", null, true]}': (
+            '{"amount":7.5,"items":["7.50","a",null,"true"]}'
+        )
+    }
+    check(lambda value: F.to_json(json_object(value, ORDER_FIELDS)), "binary", cases)
+
+
 def test_members_have_json_types_and_a_repeated_name_keeps_its_last(check):
     def described(value):
         return F.transform(json_members(value), lambda m: F.concat(m.key, json_type(m.value)))
