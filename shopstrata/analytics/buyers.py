@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.numbers import magnitude_band, money_parts, money_sum, to_cents
+from shopstrata.functions.numbers import cents_total, magnitude_band, money_parts, money_sum
 from shopstrata.functions.times import seconds_between, time_slot, utc_week
 from shopstrata.operators.ordered import in_order, in_time_order, key_total, previous, running_sum
 from shopstrata.operators.orders import current_orders
@@ -13,7 +13,7 @@ from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
 _GRADES = 5
-_EXACT_NUMBER = "decimal(38,2)"
+_SORT_KEY = "struct<value:double,exact:decimal(38,2)>"
 
 
 def rank_by_revenue(order_events: DataFrame) -> DataFrame:
@@ -24,31 +24,34 @@ def rank_by_revenue(order_events: DataFrame) -> DataFrame:
     buyers = materialize(
         having(current_orders(order_events), "user_id")
         .groupBy("user_id")
-        .agg(F.sum(to_cents(F.col("amount"))).alias("revenue"))
+        .agg(cents_total(F.col("amount")).alias("revenue"))
     )
+    value, exact = F.col("revenue.value"), F.col("revenue.exact")
     levels = buyers.groupBy("revenue").agg(
-        F.count("*").alias("tied"), F.sum("revenue").alias("sum")
+        F.count("*").alias("tied"), F.sum(exact).alias("exact"), F.sum(value - exact).alias("rest")
     )
     ranked = in_order(
         levels,
         [],
-        [-F.col("revenue")],
-        -magnitude_band(F.col("revenue")),
+        [-value, -exact],
+        magnitude_band(-value),
         top_buyers=running_sum("tied"),
-        top_revenue=running_sum("sum"),
+        top_exact=running_sum("exact"),
+        top_rest=running_sum("rest"),
         all_buyers=key_total("tied"),
-        all_revenue=key_total("sum"),
+        all_exact=key_total("exact"),
+        all_rest=key_total("rest"),
     )
     standings = ranked.selectExpr(
         "revenue",
         "top_buyers - tied + 1 AS revenue_rank",
         "top_buyers / all_buyers AS user_share",
-        "try_divide(double(top_revenue), double(all_revenue)) AS revenue_share",
+        "try_divide(top_exact + top_rest, all_exact + all_rest) AS revenue_share",
     )
     return (
         buyers.join(standings, "revenue")
         .select("user_id", *standings.columns)
-        .withColumn("revenue", F.col("revenue").cast("double"))
+        .withColumn("revenue", value)
     )
 
 
@@ -64,19 +67,19 @@ def grade_buyers(order_events: DataFrame) -> DataFrame:
         .agg(
             F.max("ordered_at").alias("last_order_at"),
             F.count("*").alias("order_count"),
-            F.sum(to_cents(F.col("amount"))).alias("revenue"),
+            cents_total(F.col("amount")).alias("revenue"),
         )
     )
     measures = {
-        "recency_score": (F.unix_micros("last_order_at"), time_slot("last_order_at")),
-        "frequency_score": (F.col("order_count"), magnitude_band(F.col("order_count"))),
-        "monetary_score": (F.col("revenue"), magnitude_band(F.col("revenue"))),
+        "recency_score": (_sort_key(F.unix_micros("last_order_at")), time_slot("last_order_at")),
+        "frequency_score": (_sort_key(F.col("order_count")), magnitude_band(F.col("order_count"))),
+        "monetary_score": (F.col("revenue"), magnitude_band(F.col("revenue.value"))),
     }
     scores = dict.fromkeys(measures, F.lit(1))
     for name, cut in _cut_points(buyers, measures).collect():
         value, _ = measures[name]
-        scores[name] += (value > F.lit(cut)).cast("int")
-    return buyers.withColumns(scores).withColumn("revenue", F.col("revenue").cast("double"))
+        scores[name] += (value > F.struct(*map(F.lit, cut)).cast(_SORT_KEY)).cast("int")
+    return buyers.withColumns(scores).withColumn("revenue", F.col("revenue.value"))
 
 
 def number_orders(order_events: DataFrame) -> DataFrame:
@@ -149,14 +152,14 @@ def _timed_orders(order_events: DataFrame) -> DataFrame:
     return orders.selectExpr("order_id", "user_id", "first_event_time AS ordered_at", "amount")
 
 
+def _sort_key(number: Column) -> Column:
+    return F.struct(number, number).cast(_SORT_KEY)
+
+
 def _cut_points(buyers: DataFrame, measures: dict[str, tuple[Column, Column]]) -> DataFrame:
     """Per measure, given as value and chunk, the four values at which a fifth of buyers is full."""
     readings = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            value.cast(_EXACT_NUMBER).alias("value"),
-            band.alias("band"),
-        )
+        F.struct(F.lit(name).alias("measure"), value.alias("value"), band.alias("band"))
         for name, (value, band) in measures.items()
     ]
     levels = buyers.select(F.inline(F.array(*readings))).groupBy("measure", "band", "value").count()

@@ -28,8 +28,22 @@ def is_exact_in_cents(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount as a decimal rounded to cents, halves away from zero; null counts as 0."""
-    return or_zero(amount).cast("decimal(36,2)")
+    """An amount as a decimal rounded to cents, halves away from zero, or null if it is too large.
+
+    A null amount counts as 0.
+    """
+    return or_zero(amount).try_cast("decimal(28,2)")
+
+
+def cents_total(amount: Column) -> Column:
+    """Aggregate: the sum of the amounts in whole cents, as a struct that sorts by it.
+
+    Its `value` is a double. `exact` sums the amounts that fit a decimal, and so tells apart totals
+    that are too close for a double.
+    """
+    cents = to_cents(amount)
+    exact, oversized = or_zero(F.sum(cents)), or_zero(F.sum(F.when(cents.isNull(), amount)))
+    return F.struct((exact.cast("double") + oversized).alias("value"), exact.alias("exact"))
 
 
 def or_zero(number: Column | str) -> Column:
@@ -44,5 +58,5 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 
 def magnitude_band(number: Column) -> Column:
     """A band number that never falls as `number` rises; each band is about 0.1% wide."""
-    value = number.cast("double")
+    value = F.nanvl(number.cast("double"), F.lit(float("inf")))
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1000)

@@ -45,6 +45,30 @@ def test_huge_amounts_are_shared_without_disturbing_small_ones(spark):
     ]
 
 
+def test_buyers_with_absurd_amounts_are_ranked_and_graded_to_the_cent(spark):
+    spent = {"a": [1e40, 0.02], "b": [1e40, 0.01], "c": [0.1, 0.2], "d": [0.3], "e": [-1e40]}
+    sales = [(user, amount) for user, amounts in spent.items() for amount in amounts]
+    events = events_frame(spark, ORDERS, *(order(n, u, n, x) for n, (u, x) in enumerate(sales)))
+    assert rows(buyers.rank_by_revenue(events)) == [
+        ("a", 1e40, 1, 0.2, 1.0),
+        ("b", 1e40, 2, 0.4, 2.0),
+        ("c", 0.3, 3, 0.8, 2.0),
+        ("d", 0.3, 3, 0.8, 2.0),
+        ("e", -1e40, 5, 1.0, 1.0),
+    ]
+    grades = rows(buyers.grade_buyers(events), "user_id", "monetary_score")
+    assert dict(grades) == {"a": 5, "b": 4, "c": 2, "d": 2, "e": 1}
+
+
+def test_amounts_that_are_not_finite_stop_neither_ranks_nor_grades(spark):
+    amounts = {"a": math.inf, "b": 5.0, "c": -math.inf, "d": math.nan}
+    events = events_frame(spark, ORDERS, *(order(ord(u), u, 0, x) for u, x in amounts.items()))
+    ranks = rows(buyers.rank_by_revenue(events), "user_id", "revenue_rank")
+    assert dict(ranks) == {"a": 1, "b": 2, "c": 3, "d": 4}
+    grades = dict(rows(buyers.grade_buyers(events), "user_id", "monetary_score"))
+    assert grades["a"] > grades["b"] > grades["c"]
+
+
 def test_revenue_to_date_has_the_same_digits_split_and_unsplit(spark, monkeypatch):
     events = events_frame(spark, ORDERS, *(order(n, "u", n / 7, 0.1) for n in range(500)))
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
