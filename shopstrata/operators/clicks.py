@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.ordered import in_time_order, previous
 from shopstrata.operators.rows import having, stack
-from shopstrata.operators.skew import Busy
+from shopstrata.operators.skew import Busy, busy_keys, task_count
 from shopstrata.schemas import CLICK_COLUMNS, CLICK_FIELDS
 
 STEP_ORDER = ("event_time", "page")
@@ -35,6 +35,19 @@ def one_per_click(click_events: DataFrame) -> DataFrame:
     return click_events.groupBy(*CLICK_FIELDS).agg(time.alias("event_time"))
 
 
+def one_per_click_by_time(click_events: DataFrame) -> DataFrame:
+    """`one_per_click`, with one stretch of the timestamp text in each task.
+
+    The same shuffle thus drops the repeats and gathers the days. Large groups of copies are
+    combined ahead of it. The events are read more than once.
+    """
+    events = click_events.select(*CLICK_COLUMNS)
+    is_crowded = F.col("timestamp").isNull() | F.lit(busy_keys("timestamp", events))
+    combined = stack([events.where(~is_crowded), one_per_click(events.where(is_crowded))])
+    others = [name for name in CLICK_FIELDS if name != "timestamp"]
+    return one_per_click(combined.repartitionByRange(task_count(events), "timestamp", *others))
+
+
 def unseen_clicks(click_events: DataFrame, stored_clicks: DataFrame) -> DataFrame:
     """Each click that `stored_clicks` lacks, once.
 

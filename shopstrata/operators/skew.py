@@ -1,5 +1,6 @@
 """Find the keys with too many rows for one task, so that only they pay for being split."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,19 @@ BUSY_ROWS = 20_000
 MOST_LISTED_KEYS = 1_000
 MOST_UNSPLIT_ROWS = 500_000
 SAMPLE_FRACTION = 0.002
+ROWS_PER_TASK = 250_000
+MOST_TASKS = 20_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks give each no more than about `ROWS_PER_TASK` of the rows, and fill all cores.
+
+    Spark never adds shuffle partitions, and merges them by their compressed size, which is a small
+    part of what the rows take in the hash tables and sorts of one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    needed = min(rows.count() / ROWS_PER_TASK, MOST_TASKS)
+    return cores * max(1, math.ceil(needed / cores))
 
 
 def busy_keys(key: str, *sources: DataFrame) -> Busy:

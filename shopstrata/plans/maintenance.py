@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import replace
 from uuid import uuid4
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.times import utc_day
 from shopstrata.operators.rows import stack
 from shopstrata.schemas import CLICKS, ORDERS, Feed
-from shopstrata.session import side_by_side
+from shopstrata.session import side_by_side, task_per_branch
 from shopstrata.sources import files
 from shopstrata.sources.export import BRONZE_NAMES, Export
 from shopstrata.sources.partitioning import LOAD
@@ -26,6 +27,8 @@ TARGET_FILE_BYTES = 256 * 2**20
 # An upsert rewrites whole buckets, so these are kept to this share of a full file.
 BUCKET_SHARE = 0.125
 _COMPACTED = "compacted-"
+# With more bundles of days than this, planning each would cost more than shuffling them all.
+_MOST_BUNDLES = 400
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
@@ -50,8 +53,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     is_compacted = len(small) == 1 and next(iter(small)).startswith(f"{LOAD}={_COMPACTED}")
     if file_count <= needed or is_compacted:
         return False
-    packed = _packed(table.read_partitions(small), table.spec.by_day or "event_time", needed)
-    table.rewrite(list(small), packed.withColumn(LOAD, F.lit(f"{_COMPACTED}{uuid4().hex}")))
+    if table.spec.by_day:
+        packed = _packed_by_day(table, small, target_bytes)
+    else:
+        packed = _packed(table.read_partitions(small), "event_time", needed)
+    with task_per_branch(table.spark):
+        table.rewrite(list(small), packed.withColumn(LOAD, F.lit(f"{_COMPACTED}{uuid4().hex}")))
     log.info("Compacted %d files in %d loads of %s", file_count, len(small), table.name)
     return True
 
@@ -66,11 +73,14 @@ def compact_and_report(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> D
     return before.unionByName(_describe(table, "after"))
 
 
-def count_on_both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Each distinct whole row with how often it is `wanted` in the source and `found` in a copy."""
+def count_on_both_sides(source: DataFrame, copy: DataFrame, is_small: bool = False) -> DataFrame:
+    """Each distinct whole row with how often it is `wanted` in the source and `found` in a copy.
+
+    With `is_small`, one task reads both sides and nothing is shuffled.
+    """
     sides = [source.withColumn("is_copy", F.lit(False)), copy.withColumn("is_copy", F.lit(True))]
     return (
-        stack(sides)
+        (stack(sides).coalesce(1) if is_small else stack(sides))
         .groupBy(*source.columns)
         .agg(F.count_if(~F.col("is_copy")).alias("wanted"), F.count_if("is_copy").alias("found"))
     )
@@ -117,6 +127,29 @@ def _usage(table: Table) -> dict[str, files.Usage]:
     return {name: files.usage(table.spark, f"{folder}/{name}") for name in table.partitions()}
 
 
+def _packed_by_day(table: Table, loads: Iterable[str], target_bytes: int) -> DataFrame:
+    """Let one task read all files of a day that fits into one; only larger days are shuffled."""
+    folder, places, sizes = table.folder, defaultdict(list), Counter()
+    for load in loads:
+        for day in files.children(table.spark, f"{folder}/{load}"):
+            if "=" in day:
+                places[day].append(f"{load}/{day}")
+                sizes[day] += files.usage(table.spark, f"{folder}/{load}/{day}").size
+
+    def read(days: Iterable[str]) -> DataFrame:
+        return table.read_partitions([place for day in days for place in places[day]])
+
+    large = {day: size for day, size in sizes.items() if size > target_bytes}
+    bundles = files.bundled({day: size for day, size in sizes.items() if day not in large})
+    if len(bundles) > _MOST_BUNDLES:
+        large, bundles = sizes, []
+    parts = [read(days).coalesce(1) for days in bundles]
+    if large:
+        file_count = math.ceil(sum(large.values()) / target_bytes)
+        parts.append(_packed(read(large), table.spec.by_day, file_count))
+    return stack(parts or [read([])])
+
+
 def _packed(rows: DataFrame, time: str, file_count: int) -> DataFrame:
     """Give each file its own stretch of time, where rows have one, so filters can skip it."""
     if time not in rows.columns:

@@ -1,20 +1,25 @@
 """Tell other engines where each table's files lie, and prove that those hold exactly its rows."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.operators.messages import valid_events
-from shopstrata.operators.rows import stack
+from shopstrata.operators.rows import stack, sum_by
 from shopstrata.plans.maintenance import compact, count_on_both_sides
 from shopstrata.plans.refresh import refresh_all
 from shopstrata.schemas import CORE_TABLES, FEEDS, ddl
+from shopstrata.session import side_by_side, task_per_branch
 from shopstrata.sources import files
 from shopstrata.sources.export import Export
+from shopstrata.sources.scratch import materialize
 from shopstrata.sources.tables import Table
 
 _CATEGORIES = ("event_type", "status", "current_status")
+_SLICES_PER_JOB = 48
 
 
 @dataclass(frozen=True)
@@ -38,12 +43,20 @@ class Publication:
 
 
 def compare_readings(table: Table) -> DataFrame:
-    """Per event type or status, a table's rows by path and by name, and those that differ."""
-    counts = count_on_both_sides(table.read(), Publication.of(table).read(table.spark))
-    category = next((F.col(name) for name in _CATEGORIES if name in table.columns), F.lit(None))
-    return counts.groupBy(
-        F.lit(table.spec.name).alias("table_name"), category.cast("string").alias("category")
-    ).agg(
+    """Per event type or status, a table's rows by path and by name, and those that differ.
+
+    A task takes a slice of the files from both readings and compares their whole rows. Only rows
+    that are not even there are shuffled, since their match may lie in another slice.
+    """
+    readings = table.read(), Publication.of(table).read(table.spark)
+    slices = list(_slices(readings)) or [F.lit(True)]
+    jobs = [
+        partial(_compare_slices, readings, slices[first : first + _SLICES_PER_JOB])
+        for first in range(0, len(slices), _SLICES_PER_JOB)
+    ]
+    with task_per_branch(table.spark):
+        counts = sum_by(side_by_side(table.spark, *jobs), "category", "uneven_row")
+    return counts.groupBy(F.lit(table.spec.name).alias("table_name"), "category").agg(
         F.sum("found").alias("rows_by_path"),
         F.sum("wanted").alias("rows_by_name"),
         F.sum(F.abs(F.col("wanted") - F.col("found"))).alias("mismatched_rows"),
@@ -60,4 +73,36 @@ def publish_table_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze.append(valid_events(export.topic(feed).read(), feed))
         compact(bronze)
     refresh_all(warehouse)
-    return stack([compare_readings(warehouse.table(spec)) for spec in CORE_TABLES.values()])
+    steps = [partial(compare_readings, warehouse.table(spec)) for spec in CORE_TABLES.values()]
+    return stack(side_by_side(spark, *steps))
+
+
+def _slices(readings: Sequence[DataFrame]) -> Iterator[Column]:
+    """Filters of which each row passes exactly one: a few small files, or a share of a large."""
+    name = F.col("_metadata.file_name")
+    listed = stack([rows.select(name, "_metadata.file_size") for rows in readings]).distinct()
+    sizes = dict(listed.groupBy("file_name").agg(F.sum("file_size")).collect())
+    for names in files.bundled(sizes):
+        shares = round(sum(map(sizes.get, names)) / files.TASK_BYTES)
+        if shares <= 1:
+            yield name.isin(names)
+        else:
+            share = F.pmod(F.xxhash64(*readings[0].columns), F.lit(shares))
+            yield from (name.isin(names) & (share == number) for number in range(shares))
+
+
+def _compare_slices(readings: Sequence[DataFrame], slices: Sequence[Column]) -> DataFrame:
+    """How often each `uneven_row` is wanted and found; a category's even rows count under null."""
+    columns = readings[0].columns
+    counts = [
+        count_on_both_sides(*(rows.where(within) for rows in readings), is_small=True)
+        for within in slices
+    ]
+    category = next((F.col(name) for name in _CATEGORIES if name in columns), F.lit(None))
+    marked = stack(counts).select(
+        category.cast("string").alias("category"),
+        F.when(F.col("wanted") != F.col("found"), F.struct(*columns)).alias("uneven_row"),
+        "wanted",
+        "found",
+    )
+    return materialize(sum_by([marked], "category", "uneven_row"))

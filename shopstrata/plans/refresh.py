@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators.clicks import one_per_click
+from shopstrata.operators.clicks import one_per_click_by_time
 from shopstrata.operators.orders import order_states
 from shopstrata.operators.rows import having
 from shopstrata.operators.users import summarize_users
@@ -52,7 +52,9 @@ def taken(load: str) -> str:
 
 def refresh_clicks(warehouse: Warehouse, archive: Warehouse | None = None) -> RowCounts:
     """Replace the silver clicks by the bronze ones, and any in `archive`, without repeats."""
-    return _refresh(warehouse, archive, BRONZE_CLICKS, SILVER_CLICKS, one_per_click)
+    return _refresh(
+        warehouse, archive, BRONZE_CLICKS, SILVER_CLICKS, one_per_click_by_time, is_gathered=True
+    )
 
 
 def refresh_orders(warehouse: Warehouse, archive: Warehouse | None = None) -> RowCounts:
@@ -119,6 +121,7 @@ def _refresh(
     bronze: TableSpec,
     silver: TableSpec,
     clean: Callable[[DataFrame], DataFrame],
+    is_gathered: bool = False,
 ) -> RowCounts:
     # Listed before they are read, so a load that lands in between is left to the next update.
     landed = warehouse.locate(bronze)
@@ -127,7 +130,9 @@ def _refresh(
     if archive:
         events, marks = events.union(archive.read(bronze)), [BEYOND_BRONZE, *marks]
     # Both counts come from the files' footers; neither repeats the refresh's work.
-    _, rows_in = side_by_side(warehouse.spark, lambda: table.replace(clean(events)), events.count)
+    _, rows_in = side_by_side(
+        warehouse.spark, lambda: table.replace(clean(events), is_gathered=is_gathered), events.count
+    )
     for mark in marks:
         table.set_mark(mark)
     if not warehouse.is_attached(bronze):

@@ -59,8 +59,8 @@ class Export:
         clicks, orders = (warehouse.table(feed.bronze) for feed in FEEDS)
         side_by_side(
             self.spark,
-            lambda: clicks.replace(self.click_events()),
-            lambda: orders.replace(self.order_events()),
+            lambda: clicks.copy_from(self.click_events()),
+            lambda: orders.copy_from(self.order_events()),
         )
         return warehouse
 

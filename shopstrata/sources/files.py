@@ -1,6 +1,7 @@
 """Look at files through Hadoop, so that local, HDFS and object-store paths all work."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from shopstrata.session import temporary_defaults
 
+# The files for a task that sorts or groups whole rows, which take some ten times that in memory.
+TASK_BYTES = 24 * 2**20
+
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 _PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -59,6 +63,18 @@ def usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(summary.getFileCount() - exists(spark, f"{folder}/_SUCCESS"), summary.getLength())
 
 
+def bundled(sizes: Mapping[str, int]) -> list[list[str]]:
+    """The names in order, cut into bundles of at most `TASK_BYTES`; a larger one stands alone."""
+    bundles, room = [], -1
+    for name, size in sorted(sizes.items()):
+        if size > room:
+            bundles.append([])
+            room = TASK_BYTES
+        bundles[-1].append(name)
+        room -= size
+    return bundles
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)

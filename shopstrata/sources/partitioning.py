@@ -11,6 +11,8 @@ from shopstrata.schemas import Columns, TableSpec
 LOAD, DAY, BUCKET = "load_id", "day", "bucket"
 # What Spark calls the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Up to so many files for each task and each partition, a shuffle is not worth its cost.
+_TOLERATED_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,15 @@ class Partitioning:
             return rows
         return self.assign(rows).hint("rebalance", DAY if self.spec.by_day else BUCKET)
 
+    def is_gathered(self, rows: DataFrame) -> bool:
+        """Whether the rows would make few files as they lie. Only the `source` column is read."""
+        if not self.source:
+            return True
+        part = F.struct(DAY if self.spec.by_day else BUCKET).alias("part")
+        pieces = self.assign(rows).select(F.spark_partition_id().alias("task"), part).distinct()
+        tolerated = _TOLERATED_FILES * (F.count_distinct("task") + F.count_distinct("part"))
+        return pieces.agg(F.count("*") <= tolerated).first()[0]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Sort each task's rows by partition and `source`, so filters can skip most of them."""
         if not self.source:

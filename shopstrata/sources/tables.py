@@ -42,6 +42,11 @@ _OWNER_PROPERTY = "shopstrata.location"
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 # A table declared without this finds its partitions in its folder, not in a list in the catalog.
 _CATALOG_LISTS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+# A writing task sorts its rows, and would spill them if it read as much as Spark usually gives it.
+_WRITE_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": str(files.TASK_BYTES),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def sql_text(text: str) -> str:
@@ -177,17 +182,18 @@ class Table:
             self.sync()
         return label
 
-    def replace(self, rows: DataFrame, recreate: bool = False) -> None:
+    def replace(self, rows: DataFrame, recreate: bool = False, is_gathered: bool = False) -> None:
         """Make `rows` the whole table. Readers see the old rows until one statement switches.
 
         With `recreate`, or if the columns have changed, the table is dropped and declared afresh.
+        `is_gathered` spares the shuffle if each task holds rows of just a few partitions already.
         """
         is_declared = self._is_declared()
         self.finish_rewrites()
         number, layout = max(self._generations(), default=0), self._partitioning()
         if LOAD in layout.columns:
             rows = rows.withColumn(LOAD, F.lit(uuid4().hex))
-        with self._written(layout.gather(rows), layout) as incoming:
+        with self._written(rows if is_gathered else layout.gather(rows), layout) as incoming:
             files.rename(self.spark, incoming, self._generation(number + 1))
         if is_declared and (recreate or not self._has_declared_columns()):
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -195,6 +201,11 @@ class Table:
         self.sync()
         self.retire_replaced(spared=1)
 
+    def copy_from(self, rows: DataFrame) -> None:
+        """`replace` for stored rows, which are read twice but shuffled only if they are mixed."""
+        with temporary_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+            self.replace(rows, is_gathered=self._partitioning().is_gathered(rows))
+
     def rewrite(self, partitions: Collection[str], rows: DataFrame, label: str = "") -> None:
         """Put `rows` in the place of some partition folders, which must all be of one depth.
 
@@ -372,7 +383,8 @@ class Table:
         incoming = f"{self.location}/_incoming/{uuid4().hex}"
         stored = rows.select(*self._conformed(rows), *layout.columns.keys() & {LOAD})
         try:
-            files.write(layout.arrange(stored), incoming, self.file_format, *layout.columns)
+            with temporary_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+                files.write(layout.arrange(stored), incoming, self.file_format, *layout.columns)
             self._own_writes.update(islice(_write_ids(self.spark, incoming), 1))
             if self.has_mark(UNCHANGED):
                 self.set_mark(UNCHANGED, False)
