@@ -58,9 +58,13 @@ def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFra
     Ordinary keys are gathered first, so all of the work's groupings and windows that include the
     key share that one shuffle. Busy keys, which include any large group of copies, stay where
     they lie: Spark combines their rows before each shuffle, and `work` must split its windows.
-    Rows without a key are left out.
+    Rows without a key are left out. More rows get more tasks, not larger ones.
     """
     keyed, busy = having(rows, key), busy_keys(key, rows)
-    if isinstance(busy, bool):
-        return work(keyed if busy else keyed.repartition(key), busy)
-    return stack([work(keyed.where(~busy).repartition(key), False), work(keyed.where(busy), True)])
+    if busy is True:
+        return work(keyed, True)
+    tasks = task_count(rows)
+    if busy is False:
+        return work(keyed.repartition(tasks, key), False)
+    ordinary = keyed.where(~busy).repartition(tasks, key)
+    return stack([work(ordinary, False), work(keyed.where(busy), True)])

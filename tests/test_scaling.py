@@ -5,12 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata.analytics import pages
 from shopstrata.operators import skew
 from shopstrata.operators.clicks import one_per_click
 from shopstrata.plans import maintenance, publishing, refresh
 from shopstrata.schemas import BRONZE_CLICKS, CLICK_COLUMNS, SILVER_CLICKS
 from shopstrata.sources import files
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -27,6 +28,29 @@ def writes(monkeypatch, capsys) -> list[tuple[str, int]]:
     return seen
 
 
+@pytest.fixture
+def in_small_tasks(awkward, monkeypatch):
+    """Run a query with room for a twentieth of the clicks in a task, and see that it spreads."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", awkward.click_events().count() // 20)
+
+    def run(query):
+        tasks = []
+
+        def per_key(events, key, work):
+            def note_and_work(part, is_busy):
+                tasks.append(part.rdd.getNumPartitions())
+                return work(part, is_busy)
+
+            return skew.per_key(events, key, note_and_work)
+
+        monkeypatch.setattr(f"{query.__module__}.per_key", per_key)
+        result = query(awkward.spark, awkward.folder)
+        assert min(tasks) >= 16
+        return result
+
+    return run
+
+
 def hourly_clicks(spark, days: int, tasks: int):
     time = F.timestamp_seconds(F.col("id") * 3600)
     values = dict.fromkeys(CLICK_COLUMNS, F.col("id").cast("string"))
@@ -78,3 +102,23 @@ def test_readings_are_compared_in_slices_and_matched_across_them(
 
     monkeypatch.setattr(publishing.Publication, "of", lambda _: elsewhere)
     assert rows(publishing.compare_readings(table)) == [(BRONZE_CLICKS.name, "search", 72, 72, 4)]
+
+
+@pytest.mark.parametrize("key", ["id DIV 5", "if(id % 10 = 0, -1, id DIV 5)"])
+def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
+    def sizes(part, is_busy):
+        return part.groupBy(F.spark_partition_id(), F.lit(is_busy).alias("is_busy")).count()
+
+    tasks = skew.per_key(spark.range(3_000_000).selectExpr(f"{key} AS key"), "key", sizes).collect()
+    assert sum(task["count"] for task in tasks) == 3_000_000
+    assert max(task["count"] for task in tasks if not task.is_busy) < 275_000
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        pages.page_transitions,
+    ],
+)
+def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
+    assert_matches_sql(in_small_tasks(query), query.__name__, awkward_dir)
