@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.analytics import pages
+from shopstrata.analytics import navigation, pages
 from shopstrata.operators import skew
 from shopstrata.operators.clicks import one_per_click
 from shopstrata.plans import maintenance, publishing, refresh
@@ -119,6 +119,7 @@ def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
     [
         pages.page_transitions,
         pages.top_session_paths,
+        navigation.checkout_reach_probability,
     ],
 )
 def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
