@@ -121,6 +121,7 @@ def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
         pages.top_session_paths,
         navigation.checkout_reach_probability,
         navigation.page_depth_from_home,
+        navigation.page_rank,
     ],
 )
 def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
