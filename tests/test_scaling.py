@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.analytics import navigation, pages
+from shopstrata.analytics import navigation, pages, sessions
 from shopstrata.operators import skew
 from shopstrata.operators.clicks import one_per_click
 from shopstrata.plans import maintenance, publishing, refresh
@@ -122,6 +122,7 @@ def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
         navigation.checkout_reach_probability,
         navigation.page_depth_from_home,
         navigation.page_rank,
+        sessions.sessionize_by_inactivity,
     ],
 )
 def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
