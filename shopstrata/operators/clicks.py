@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.ordered import in_time_order, previous
 from shopstrata.operators.rows import having, stack
-from shopstrata.operators.skew import Busy, busy_keys, task_count
+from shopstrata.operators.skew import Busy, busy_keys, per_key, task_count
 from shopstrata.schemas import CLICK_COLUMNS, CLICK_FIELDS
 
 STEP_ORDER = ("event_time", "page")
@@ -35,6 +35,15 @@ def one_per_click(click_events: DataFrame) -> DataFrame:
     return click_events.groupBy(*CLICK_FIELDS).agg(time.alias("event_time"))
 
 
+def one_per_click_by_session(click_events: DataFrame) -> DataFrame:
+    """`one_per_click`, keeping a session's clicks together, so that they compress well.
+
+    The events are read more than once.
+    """
+    in_sessions = per_key(click_events, "session_id", lambda events, _: one_per_click(events))
+    return stack([in_sessions, one_per_click(click_events.where(F.col("session_id").isNull()))])
+
+
 def one_per_click_by_time(click_events: DataFrame) -> DataFrame:
     """`one_per_click`, with one stretch of the timestamp text in each task.
 

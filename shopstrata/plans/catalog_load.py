@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.clicks import one_per_click
+from shopstrata.operators.clicks import one_per_click_by_session
 from shopstrata.operators.messages import valid_events
 from shopstrata.operators.orders import order_states
 from shopstrata.operators.rows import stack
@@ -94,7 +94,7 @@ class CatalogTables:
             raise ValueError("A dynamic partition overwrite would leave old partitions behind.")
         side_by_side(
             self.spark,
-            lambda: self._insert("OVERWRITE", SILVER_CLICKS, one_per_click(clicks)),
+            lambda: self._insert("OVERWRITE", SILVER_CLICKS, one_per_click_by_session(clicks)),
             lambda: self._insert("OVERWRITE", SILVER_ORDERS, order_states(orders)),
         )
         summary = summarize_users(self.read(SILVER_CLICKS), self.read(SILVER_ORDERS))
@@ -130,8 +130,9 @@ class CatalogTables:
                 "distinct_count": (nothing if is_number else F.count_distinct(value)).cast("long"),
                 "total": (or_zero(F.sum(value)) if is_number else nothing).cast("double"),
             }
-            lines.append(F.struct(*(fact.alias(name) for name, fact in facts.items())))
-        return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+            # Counted apart, since each further distinct count would copy every row at full width.
+            lines.append(rows.agg(*(fact.alias(name) for name, fact in facts.items())))
+        return stack(lines)
 
 
 def load_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

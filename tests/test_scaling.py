@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstrata.analytics import navigation, pages, sessions
 from shopstrata.operators import skew
 from shopstrata.operators.clicks import one_per_click
-from shopstrata.plans import maintenance, publishing, refresh
+from shopstrata.plans import catalog_load, maintenance, publishing, refresh
 from shopstrata.schemas import BRONZE_CLICKS, CLICK_COLUMNS, SILVER_CLICKS
 from shopstrata.sources import files
 from tests.comparison import assert_matches_sql, rows
@@ -127,3 +127,22 @@ def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
 )
 def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
     assert_matches_sql(in_small_tasks(query), query.__name__, awkward_dir)
+
+
+def test_a_catalog_keeps_sessions_together_and_counts_columns_apart(
+    spark, awkward, warehouse, monkeypatch, capsys
+):
+    clicks = awkward.click_events()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", clicks.count() // 20)
+    namespaces = {layer: warehouse.catalog_name(f"own_{layer}") for layer in catalog_load.LAYERS}
+    tables = catalog_load.CatalogTables(spark, "orc", namespaces=namespaces)
+    tables.create()
+    tables.append(clicks, awkward.order_events())
+    tables.refresh()
+
+    silver = tables.read(SILVER_CLICKS)
+    assert rows(silver) == rows(one_per_click(clicks)) and len(silver.inputFiles()) > 8
+    places = silver.select("session_id", "_metadata.file_name").dropna().distinct()
+    assert places.groupBy("session_id").count().where("count > 1").isEmpty()
+    tables.describe().explain()
+    assert "Expand" not in capsys.readouterr().out
