@@ -1,5 +1,6 @@
 """Strict reading of message values as JSON."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ _END_FIELD = "_end_of_message"
 _PLAIN_STRING_VALUE = r'"[\w/][^"\\\x00-\x1f]*+"(?=[,}\]])'
 # What Spark may make of a number that it reads as text: 7.50 is 7.5, 1e3 is 1000.0 and -0 is 0.
 _RESPELLED_NUMBER = r'^(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
+# A member or element that is such a number. Text that merely looks like one costs only time.
+_RESPELLABLE_VALUE = r"\s*+(?:-0|-?\d++[.eE][\d.eE+-]*+)\s*+[,\]}]"
+_TEXT_KINDS = ("string", "array<string>")
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
@@ -23,12 +27,13 @@ def json_object(value: Column, fields: Columns) -> Column:
     A number in the place of a text stays as it was written.
     """
 
-    def declared_fields(parsed: Column) -> Column:
-        restored = [_as_written(parsed, value, name, kind) for name, kind in fields.items()]
+    def declared_fields(elements: Column) -> Column:
+        parsed, quoted = F.get(elements, 0), F.get(elements, 2)
+        restored = [_as_written(parsed, quoted, name, kind) for name, kind in fields.items()]
         return F.when(parsed.isNotNull(), F.struct(*restored))
 
     object_type = f"struct<{ddl({**fields, _END_FIELD: 'bigint'})}>"
-    return _let(_whole_object(value, object_type), declared_fields)
+    return _let(_framed(value, object_type, _with_numbers_quoted(value, fields)), declared_fields)
 
 
 def json_members(value: Column) -> Column:
@@ -42,7 +47,7 @@ def json_members(value: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(unrepeated)
 
-    return _let(_whole_object(value, "map<string,variant>"), last_of_each_key)
+    return _let(F.get(_framed(value, "map<string,variant>"), 0), last_of_each_key)
 
 
 def json_outline(value: Column) -> Column:
@@ -63,47 +68,50 @@ def json_type(variant: Column) -> Column:
     return F.coalesce(lookup[sql_type], F.lit("number"))
 
 
-def _whole_object(value: Column, object_type: str) -> Column:
+def _framed(value: Column, object_type: str, *others: Column) -> Column:
     """Parse UTF-8 bytes as `object_type`, rejecting anything before or after the object.
 
     `from_json` stops at the first closing brace and ignores what follows. So the value is parsed
     as the first element of an array whose second element is the value's own checksum: the
-    parser arrives at that checksum only if the value was exactly one JSON value.
+    parser arrives at that checksum only if the value was exactly one JSON value. The result is
+    that array or null. Those of the JSON texts `others` that are not null are its last elements.
     """
     checksum = F.crc32(value)
+    end = F.concat(F.lit(f',{{"{_END_FIELD}":'), checksum.cast("string"), F.lit("}"))
     framed = F.concat(
         F.lit("["),
         F.try_validate_utf8(value.cast("string")),
-        F.lit(f',{{"{_END_FIELD}":'),
-        checksum.cast("string"),
-        F.lit("}]"),
+        F.concat_ws(",", end, *others),
+        F.lit("]"),
     )
 
-    def first_if_whole(elements: Column) -> Column:
+    def if_whole(elements: Column) -> Column:
         reached_end = F.get(elements, 1)[_END_FIELD].try_cast("bigint") == checksum
-        return F.when(reached_end, F.get(elements, 0))
+        return F.when(reached_end, elements)
 
-    return _let(F.from_json(framed, f"array<{object_type}>", _STANDARD_JSON), first_if_whole)
+    return _let(F.from_json(framed, f"array<{object_type}>", _STANDARD_JSON), if_whole)
 
 
-def _as_written(parsed: Column, value: Column, name: str, kind: str) -> Column:
-    """A field of a parsed value. If it may be respelled, it is read again with numbers quoted."""
-    field = parsed[name]
-    if kind not in ("string", "array<string>"):
-        return field.alias(name)
+def _with_numbers_quoted(value: Column, fields: Columns) -> Column:
+    """The value with its numbers in quotes; null unless a text field may hold a respelled one."""
+    typed = [name for name, kind in fields.items() if kind not in _TEXT_KINDS]
+    not_typed = "".join(f'(?<!"{re.escape(name)}":)' for name in typed)
+    text = value.cast("string")
+    is_doubtful = text.rlike(rf"[:\[,]{not_typed}{_RESPELLABLE_VALUE}")
+    return F.when(is_doubtful, F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
+
 
-    def is_doubtful(text: Column) -> Column:
-        return text.rlike(_RESPELLED_NUMBER)
+def _as_written(parsed: Column, quoted: Column, name: str, kind: str) -> Column:
+    """A field of a parsed value. If it may be respelled, it is taken from the `quoted` one."""
+    field, written = parsed[name], quoted[name]
+    if kind not in _TEXT_KINDS:
+        return field.alias(name)
 
-    def choose(text: Column, written: Column) -> Column:
-        return F.when(is_doubtful(text), written).otherwise(text)
+    def choose(text: Column, spelling: Column) -> Column:
+        return F.when(text.rlike(_RESPELLED_NUMBER), spelling).otherwise(text)
 
-    quoted = F.regexp_replace(value.cast("string"), _STRING_OR_NUMBER, '"$1$2"')
-    reread = F.from_json(quoted, ddl({name: kind}))[name]
-    if kind == "string":
-        return choose(field, reread).alias(name)
-    restored = F.when(F.exists(field, is_doubtful), F.zip_with(field, reread, choose))
-    return restored.otherwise(field).alias(name)
+    restored = choose(field, written) if kind == "string" else F.zip_with(field, written, choose)
+    return F.when(written.isNull(), field).otherwise(restored).alias(name)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -106,7 +106,7 @@ def migrate_bronze(
 
     def migrate(feed: Feed, events: DataFrame) -> DataFrame:
         copy = target.table(replace(feed.bronze, columns=dict(events.dtypes)))
-        copy.replace(events)
+        copy.copy_from(events)
         name = F.lit(BRONZE_NAMES[feed.name]).alias("table_name")
         return compare_copy(events, copy.read()).select(name, "*")
 

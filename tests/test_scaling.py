@@ -146,3 +146,10 @@ def test_a_catalog_keeps_sessions_together_and_counts_columns_apart(
     assert places.groupBy("session_id").count().where("count > 1").isEmpty()
     tables.describe().explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_a_migration_does_not_shuffle_clicks_that_lie_by_day(spark, awkward, warehouse, writes):
+    clicks = hourly_clicks(spark, 6, 3)
+    report = maintenance.migrate_bronze(clicks, awkward.order_events(), warehouse)
+    assert ["Exchange" in plan for plan, _ in writes] == [False, False]
+    assert report.where("mismatched_rows > 0").isEmpty()
