@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.analytics import navigation, pages, sessions
+from shopstrata.learning import chances
 from shopstrata.operators import skew
 from shopstrata.operators.clicks import one_per_click
 from shopstrata.plans import catalog_load, maintenance, publishing, refresh
@@ -154,3 +155,8 @@ def test_a_migration_does_not_shuffle_clicks_that_lie_by_day(spark, awkward, war
     report = maintenance.migrate_bronze(clicks, awkward.order_events(), warehouse)
     assert ["Exchange" in plan for plan, _ in writes] == [False, False]
     assert report.where("mismatched_rows > 0").isEmpty()
+
+
+def test_session_openings_are_the_same_in_small_tasks(in_small_tasks, awkward_dir):
+    scored = in_small_tasks(chances.session_checkout_model)
+    assert_matches_sql(scored.drop("score"), "checkout_outcomes", awkward_dir)
