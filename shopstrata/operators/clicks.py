@@ -54,7 +54,8 @@ def one_per_click_by_time(click_events: DataFrame) -> DataFrame:
     is_crowded = F.col("timestamp").isNull() | F.lit(busy_keys("timestamp", events))
     combined = stack([events.where(~is_crowded), one_per_click(events.where(is_crowded))])
     others = [name for name in CLICK_FIELDS if name != "timestamp"]
-    return one_per_click(combined.repartitionByRange(task_count(events), "timestamp", *others))
+    tasks = task_count(events) or events.sparkSession.sparkContext.defaultParallelism
+    return one_per_click(combined.repartitionByRange(tasks, "timestamp", *others))
 
 
 def unseen_clicks(click_events: DataFrame, stored_clicks: DataFrame) -> DataFrame:

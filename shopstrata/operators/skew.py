@@ -19,15 +19,16 @@ ROWS_PER_TASK = 250_000
 MOST_TASKS = 20_000
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int | None:
     """How many tasks give each no more than about `ROWS_PER_TASK` of the rows, and fill all cores.
 
     Spark never adds shuffle partitions, and merges them by their compressed size, which is a small
-    part of what the rows take in the hash tables and sorts of one task.
+    part of what the rows take in the hash tables and sorts of one task. If even one task could hold
+    all rows, the result is None: any number will do.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     needed = min(rows.count() / ROWS_PER_TASK, MOST_TASKS)
-    return cores * max(1, math.ceil(needed / cores))
+    return cores * math.ceil(needed / cores) if needed > 1 else None
 
 
 def busy_keys(key: str, *sources: DataFrame) -> Busy:
@@ -63,8 +64,6 @@ def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFra
     keyed, busy = having(rows, key), busy_keys(key, rows)
     if busy is True:
         return work(keyed, True)
-    tasks = task_count(rows)
-    if busy is False:
-        return work(keyed.repartition(tasks, key), False)
-    ordinary = keyed.where(~busy).repartition(tasks, key)
-    return stack([work(ordinary, False), work(keyed.where(busy), True)])
+    ordinary, tasks = keyed if busy is False else keyed.where(~busy), task_count(rows)
+    results = work(ordinary.repartition(tasks, key) if tasks else ordinary.repartition(key), False)
+    return results if busy is False else stack([results, work(keyed.where(busy), True)])

@@ -160,3 +160,8 @@ def test_a_migration_does_not_shuffle_clicks_that_lie_by_day(spark, awkward, war
 def test_session_openings_are_the_same_in_small_tasks(in_small_tasks, awkward_dir):
     scored = in_small_tasks(chances.session_checkout_model)
     assert_matches_sql(scored.drop("score"), "checkout_outcomes", awkward_dir)
+
+
+def test_the_tasks_of_a_small_table_are_left_to_spark(spark):
+    gathered = skew.per_key(spark.range(1000), "id", lambda part, _: part)
+    assert gathered.rdd.getNumPartitions() == 1
