@@ -125,6 +125,7 @@ def test_a_task_gets_a_bounded_share_of_the_ordinary_keys(spark, key):
         navigation.page_rank,
         sessions.sessionize_by_inactivity,
         sessions.session_summary,
+        pages.search_term_report,
     ],
 )
 def test_more_clicks_get_more_tasks_and_the_same_result(in_small_tasks, awkward_dir, query):
