@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.times import utc_day
 from shopstrata.operators.rows import stack
 from shopstrata.schemas import CLICKS, ORDERS, Feed
-from shopstrata.session import side_by_side, task_per_branch
+from shopstrata.session import side_by_side, compiling_once
 from shopstrata.sources import files
 from shopstrata.sources.export import BRONZE_NAMES, Export
 from shopstrata.sources.partitioning import LOAD
@@ -57,7 +57,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
         packed = _packed_by_day(table, small, target_bytes)
     else:
         packed = _packed(table.read_partitions(small), "event_time", needed)
-    with task_per_branch(table.spark):
+    with compiling_once(table.spark):
         table.rewrite(list(small), packed.withColumn(LOAD, F.lit(f"{_COMPACTED}{uuid4().hex}")))
     log.info("Compacted %d files in %d loads of %s", file_count, len(small), table.name)
     return True
@@ -147,7 +147,8 @@ def _packed_by_day(table: Table, loads: Iterable[str], target_bytes: int) -> Dat
     if large:
         file_count = math.ceil(sum(large.values()) / target_bytes)
         parts.append(_packed(read(large), table.spec.by_day, file_count))
-    return stack(parts or [read([])])
+    # Spark fuses a union of nothing but single partitions into one task; the empty scan stops that.
+    return stack([*parts, read([])])
 
 
 def _packed(rows: DataFrame, time: str, file_count: int) -> DataFrame:

@@ -12,7 +12,7 @@ from shopstrata.operators.rows import stack, sum_by
 from shopstrata.plans.maintenance import compact, count_on_both_sides
 from shopstrata.plans.refresh import refresh_all
 from shopstrata.schemas import CORE_TABLES, FEEDS, ddl
-from shopstrata.session import side_by_side, task_per_branch
+from shopstrata.session import side_by_side, compiling_once
 from shopstrata.sources import files
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
@@ -54,7 +54,7 @@ def compare_readings(table: Table) -> DataFrame:
         partial(_compare_slices, readings, slices[first : first + _SLICES_PER_JOB])
         for first in range(0, len(slices), _SLICES_PER_JOB)
     ]
-    with task_per_branch(table.spark):
+    with compiling_once(table.spark):
         counts = sum_by(side_by_side(table.spark, *jobs), "category", "uneven_row")
     return counts.groupBy(F.lit(table.spec.name).alias("table_name"), "category").agg(
         F.sum("found").alias("rows_by_path"),
@@ -99,7 +99,8 @@ def _compare_slices(readings: Sequence[DataFrame], slices: Sequence[Column]) ->
         for within in slices
     ]
     category = next((F.col(name) for name in _CATEGORIES if name in columns), F.lit(None))
-    marked = stack(counts).select(
+    # Spark fuses a union of frames known to have one partition. Allowing two keeps a task for each.
+    marked = stack([frame.coalesce(2) for frame in counts]).select(
         category.cast("string").alias("category"),
         F.when(F.col("wanted") != F.col("found"), F.struct(*columns)).alias("uneven_row"),
         "wanted",

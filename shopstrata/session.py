@@ -83,13 +83,9 @@ def listing_in_place(spark: SparkSession) -> AbstractContextManager:
     return temporary_defaults(spark, threshold if runs_on_one_machine(spark) else {})
 
 
-def task_per_branch(spark: SparkSession) -> AbstractContextManager:
-    """A block for unions of many like frames of one partition each.
-
-    Spark would otherwise fuse them into a single task, and compile the code of each anew.
-    """
-    names = ("spark.sql.unionOutputPartitioning", "spark.sql.codegen.useIdInClassName")
-    return temporary_defaults(spark, dict.fromkeys(names, "false"))
+def compiling_once(spark: SparkSession) -> AbstractContextManager:
+    """A block in which the many like branches of a union share their compiled code."""
+    return temporary_defaults(spark, {"spark.sql.codegen.useIdInClassName": "false"})
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -21,6 +21,8 @@ def writes(monkeypatch, capsys) -> list[tuple[str, int]]:
     seen, write = [], files.write
 
     def note_and_write(frame, *arguments):
+        # Changed while another thread's query runs, this setting would corrupt that query's result.
+        assert frame.sparkSession.conf.get("spark.sql.unionOutputPartitioning", None) is None
         frame.explain()
         seen.append((capsys.readouterr().out, frame.rdd.getNumPartitions()))
         write(frame, *arguments)
