@@ -168,3 +168,17 @@ def test_session_openings_are_the_same_in_small_tasks(in_small_tasks, awkward_di
 def test_the_tasks_of_a_small_table_are_left_to_spark(spark):
     gathered = skew.per_key(spark.range(1000), "id", lambda part, _: part)
     assert gathered.rdd.getNumPartitions() == 1
+
+
+def test_each_slice_of_the_readings_has_its_own_task(spark, warehouse, monkeypatch):
+    table, tasks, sum_by = warehouse.table(BRONZE_CLICKS), [], publishing.sum_by
+    table.append(hourly_clicks(spark, 3, 3))
+
+    def note_and_sum(frames, *keys):
+        tasks.append(frames[0].rdd.getNumPartitions())
+        return sum_by(frames, *keys)
+
+    monkeypatch.setattr(files, "TASK_BYTES", 2000)
+    monkeypatch.setattr(publishing, "sum_by", note_and_sum)
+    publishing.compare_readings(table)
+    assert tasks[0] >= 3
