@@ -14,14 +14,14 @@ from shopstrata.operators.ordered import (
     with_key_total,
 )
 from shopstrata.operators.rows import having
-from shopstrata.operators.skew import per_key
+from shopstrata.operators.skew import in_sized_tasks, per_key, shuffles_sized_for
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
 
 def transitions(click_events: DataFrame) -> DataFrame:
     """Per pair of pages: moves, sessions, the share of the first page's moves and the stay."""
-    pairs = materialize(
+    pairs = (
         per_key(click_events, "session_id", _moves_per_session)
         .groupBy("from_page", "to_page")
         .agg(
@@ -30,6 +30,8 @@ def transitions(click_events: DataFrame) -> DataFrame:
             (F.sum("seconds") / F.sum("moves")).alias("mean_seconds"),
         )
     )
+    with shuffles_sized_for(click_events):
+        pairs = materialize(pairs)
     totalled = with_key_total(pairs, "from_page", "moves", spread_by="to_page")
     share = (F.col("moves") / F.col("key_total")).alias("move_share")
     return totalled.select("from_page", "to_page", "moves", "sessions", share, "mean_seconds")
@@ -42,7 +44,8 @@ def common_paths(click_events: DataFrame, count: int = 50) -> DataFrame:
         .groupBy("page_1", "page_2", "page_3")
         .agg(F.count("*").alias("sessions"), F.sum("count").alias("occurrences"))
     )
-    return top_rows(paths, count, F.desc("sessions"), "page_1", "page_2", "page_3")
+    leaders = top_rows(paths, count, F.desc("sessions"), "page_1", "page_2", "page_3")
+    return in_sized_tasks(leaders, click_events)
 
 
 def daily_top_pages(click_events: DataFrame, count: int = 10) -> DataFrame:

@@ -1,12 +1,15 @@
 """Find the keys with too many rows for one task, so that only they pay for being split."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.rows import having, stack
+from shopstrata.session import temporary_defaults
+from shopstrata.sources.scratch import materialize
 
 # Which keys to split: those that meet a condition, all of them (True) or none (False).
 Busy = Column | bool
@@ -17,6 +20,7 @@ MOST_UNSPLIT_ROWS = 500_000
 SAMPLE_FRACTION = 0.002
 ROWS_PER_TASK = 250_000
 MOST_TASKS = 20_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def task_count(rows: DataFrame) -> int | None:
@@ -31,6 +35,26 @@ def task_count(rows: DataFrame) -> int | None:
     return cores * math.ceil(needed / cores) if needed > 1 else None
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[bool]:
+    """A block whose groupings and joins start from at least `task_count` partitions.
+
+    Unlike after a `repartition`, Spark still combines rows before each shuffle and splits skewed
+    joins. Yields whether that is more than the session's shuffle partitions.
+    """
+    spark, tasks = rows.sparkSession, task_count(rows) or 0
+    needs_more = tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(tasks, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
+    with temporary_defaults(spark, {_INITIAL_PARTITIONS: str(partitions)} if needs_more else {}):
+        yield needs_more
+
+
+def in_sized_tasks(result: DataFrame, source: DataFrame) -> DataFrame:
+    """`result`, computed now in more tasks if the session's are too few for its `source`."""
+    with shuffles_sized_for(source) as needs_more:
+        return materialize(result) if needs_more else result
+
+
 def busy_keys(key: str, *sources: DataFrame) -> Busy:
     """The values of `key` that have `BUSY_ROWS` or more rows in `sources`.
 

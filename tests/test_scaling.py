@@ -1,5 +1,6 @@
 """What keeps tasks small and shuffles few as tables grow, on rows made up for the test."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -54,6 +55,18 @@ def in_small_tasks(awkward, monkeypatch):
     return run
 
 
+@pytest.fixture
+def shuffle_sizes(writes, capsys):
+    """The partitions of each shuffle by a leading column, in a result and the writes before it."""
+
+    def sizes(result, column: str) -> list[int]:
+        result.explain()
+        plans = "".join([capsys.readouterr().out, *(plan for plan, _ in writes)])
+        return [int(n) for n in re.findall(rf"hashpartitioning\({column}#.*, (\d+)\), ", plans)]
+
+    return sizes
+
+
 def hourly_clicks(spark, days: int, tasks: int):
     time = F.timestamp_seconds(F.col("id") * 3600)
     values = dict.fromkeys(CLICK_COLUMNS, F.col("id").cast("string"))
@@ -182,3 +195,16 @@ def test_each_slice_of_the_readings_has_its_own_task(spark, warehouse, monkeypat
     monkeypatch.setattr(publishing, "sum_by", note_and_sum)
     publishing.compare_readings(table)
     assert tasks[0] >= 3
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(pages.top_session_paths, "page_1"), (pages.page_transitions, r"from_page#\d+, to_page")],
+)
+def test_more_clicks_have_their_routes_counted_in_more_tasks(
+    spark, in_small_tasks, shuffle_sizes, awkward_dir, query, column
+):
+    result = in_small_tasks(query)
+    assert min(shuffle_sizes(result, column)) >= 20
+    assert shuffle_sizes(spark.range(9).repartition("id"), "id") == [8]
+    assert_matches_sql(result, query.__name__, awkward_dir)
