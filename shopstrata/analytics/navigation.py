@@ -1,5 +1,7 @@
 """The shop as a graph whose nodes are pages and whose edges are visitors' moves."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,15 @@ from shopstrata.functions.shop import CHECKOUT_PAGE, HOME_PAGE
 from shopstrata.operators.clicks import page_steps
 from shopstrata.operators.graphs import depths_from
 from shopstrata.operators.rows import having, stack
-from shopstrata.operators.skew import per_key
+from shopstrata.operators.skew import per_key, shuffles_sized_for
 from shopstrata.operators.walks import rank_nodes, reach_probability
+from shopstrata.session import partition_per_core, temporary_defaults
 from shopstrata.sources.export import Export
 from shopstrata.sources.scratch import materialize
 
+# Moves are narrower than clicks, and fewer tasks combine more of what a step passes on.
+MOVES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class PageGraph:
@@ -28,7 +34,8 @@ class PageGraph:
         """Count the moves between neighbouring clicks of each session."""
         ends = [F.col("before.page").alias("source"), F.col("page").alias("target")]
         steps = per_key(click_events, "session_id", page_steps)
-        arrivals = materialize(steps.groupBy(*ends).count())
+        with shuffles_sized_for(click_events):
+            arrivals = materialize(steps.groupBy(*ends).count())
         moves = having(arrivals, "source")
         tallies = stack(
             [
@@ -38,7 +45,18 @@ class PageGraph:
             ]
         )
         totals = [or_zero(F.sum(name)).alias(name) for name in tallies.columns if name != "node"]
-        return cls(materialize(tallies.groupBy("node").agg(*totals)), moves)
+        with shuffles_sized_for(arrivals, MOVES_PER_TASK):
+            return cls(materialize(tallies.groupBy("node").agg(*totals)), moves)
+
+    @contextmanager
+    def sized_shuffles(self) -> Iterator[None]:
+        """A block in which more moves are joined, sorted and cached in more tasks."""
+        spark = self.moves.sparkSession
+        with (
+            temporary_defaults(spark, partition_per_core(spark)),
+            shuffles_sized_for(self.moves, MOVES_PER_TASK),
+        ):
+            yield
 
     def moves_per(self, total: str) -> DataFrame:
         """The moves, weighted by their count over one of their source page's totals."""
@@ -61,7 +79,8 @@ def chance_to_reach(
 ) -> DataFrame:
     """Per page, the probability that a visitor there gets to `goal` within so many clicks."""
     graph = PageGraph.of(click_events)
-    chances = reach_probability(graph.pages, graph.moves_per("click_count"), goal, clicks)
+    with graph.sized_shuffles():
+        chances = reach_probability(graph.pages, graph.moves_per("click_count"), goal, clicks)
     columns = ["node AS page", "click_count", "value AS probability"]
     return chances.join(graph.pages, "node").selectExpr(*columns)
 

@@ -23,26 +23,26 @@ MOST_TASKS = 20_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """How many tasks give each no more than about `ROWS_PER_TASK` of the rows, and fill all cores.
+def task_count(rows: DataFrame, per_task: int | None = None) -> int | None:
+    """How many tasks give each at most about `per_task` or `ROWS_PER_TASK` rows and fill all cores.
 
     Spark never adds shuffle partitions, and merges them by their compressed size, which is a small
     part of what the rows take in the hash tables and sorts of one task. If even one task could hold
     all rows, the result is None: any number will do.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    needed = min(rows.count() / ROWS_PER_TASK, MOST_TASKS)
+    needed = min(rows.count() / (per_task or ROWS_PER_TASK), MOST_TASKS)
     return cores * math.ceil(needed / cores) if needed > 1 else None
 
 
 @contextmanager
-def shuffles_sized_for(rows: DataFrame) -> Iterator[bool]:
+def shuffles_sized_for(rows: DataFrame, per_task: int | None = None) -> Iterator[bool]:
     """A block whose groupings and joins start from at least `task_count` partitions.
 
     Unlike after a `repartition`, Spark still combines rows before each shuffle and splits skewed
     joins. Yields whether that is more than the session's shuffle partitions.
     """
-    spark, tasks = rows.sparkSession, task_count(rows) or 0
+    spark, tasks = rows.sparkSession, task_count(rows, per_task) or 0
     needs_more = tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(tasks, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
     with temporary_defaults(spark, {_INITIAL_PARTITIONS: str(partitions)} if needs_more else {}):

@@ -67,6 +67,15 @@ def shuffle_sizes(writes, capsys):
     return sizes
 
 
+@pytest.fixture
+def with_few_moves_per_task(awkward, in_small_tasks, writes, monkeypatch):
+    """`in_small_tasks`, with room for a twentieth of the moves between pages too."""
+    moves = navigation.PageGraph.of(awkward.click_events()).moves.count()
+    monkeypatch.setattr(navigation, "MOVES_PER_TASK", moves / 20)
+    writes.clear()
+    return in_small_tasks
+
+
 def hourly_clicks(spark, days: int, tasks: int):
     time = F.timestamp_seconds(F.col("id") * 3600)
     values = dict.fromkeys(CLICK_COLUMNS, F.col("id").cast("string"))
@@ -208,3 +217,12 @@ def test_more_clicks_have_their_routes_counted_in_more_tasks(
     assert min(shuffle_sizes(result, column)) >= 20
     assert shuffle_sizes(spark.range(9).repartition("id"), "id") == [8]
     assert_matches_sql(result, query.__name__, awkward_dir)
+
+
+def test_more_moves_are_counted_and_walked_in_more_tasks(
+    with_few_moves_per_task, shuffle_sizes, awkward_dir
+):
+    result = with_few_moves_per_task(navigation.checkout_reach_probability)
+    for column in ("_groupingexpression", "node", "receiver"):
+        assert min(shuffle_sizes(result, column)) >= 20
+    assert_matches_sql(result, "checkout_reach_probability", awkward_dir)
