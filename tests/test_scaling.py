@@ -226,3 +226,11 @@ def test_more_moves_are_counted_and_walked_in_more_tasks(
     for column in ("_groupingexpression", "node", "receiver"):
         assert min(shuffle_sizes(result, column)) >= 20
     assert_matches_sql(result, "checkout_reach_probability", awkward_dir)
+
+
+def test_more_moves_are_searched_for_depths_in_more_tasks(
+    with_few_moves_per_task, shuffle_sizes, awkward_dir
+):
+    result = with_few_moves_per_task(navigation.page_depth_from_home)
+    assert min(shuffle_sizes(result, "target")) >= 20
+    assert_matches_sql(result, "page_depth_from_home", awkward_dir)
