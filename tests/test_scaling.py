@@ -234,3 +234,10 @@ def test_more_moves_are_searched_for_depths_in_more_tasks(
     result = with_few_moves_per_task(navigation.page_depth_from_home)
     assert min(shuffle_sizes(result, "target")) >= 20
     assert_matches_sql(result, "page_depth_from_home", awkward_dir)
+
+
+def test_more_moves_are_ranked_in_more_tasks(with_few_moves_per_task, shuffle_sizes, awkward_dir):
+    result = with_few_moves_per_task(navigation.page_rank)
+    for column in ("source", "receiver"):
+        assert min(shuffle_sizes(result, column)) >= 20
+    assert_matches_sql(result, "page_rank", awkward_dir)
