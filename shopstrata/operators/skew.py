@@ -87,7 +87,10 @@ def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFra
     """
     keyed, busy = having(rows, key), busy_keys(key, rows)
     if busy is True:
-        return work(keyed, True)
+        return in_sized_tasks(work(keyed, True), rows)
     ordinary, tasks = keyed if busy is False else keyed.where(~busy), task_count(rows)
     results = work(ordinary.repartition(tasks, key) if tasks else ordinary.repartition(key), False)
-    return results if busy is False else stack([results, work(keyed.where(busy), True)])
+    if busy is False:
+        return results
+    crowded = keyed.where(busy)
+    return stack([results, in_sized_tasks(work(crowded, True), crowded)])

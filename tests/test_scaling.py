@@ -241,3 +241,16 @@ def test_more_moves_are_ranked_in_more_tasks(with_few_moves_per_task, shuffle_si
     for column in ("source", "receiver"):
         assert min(shuffle_sizes(result, column)) >= 20
     assert_matches_sql(result, "page_rank", awkward_dir)
+
+
+@pytest.mark.parametrize("all_are_busy", [False, True])
+def test_more_clicks_of_busy_users_get_more_tasks(
+    awkward, shuffle_sizes, monkeypatch, all_are_busy
+):
+    busy = all_are_busy or F.crc32("user_id") % 2 == 0
+    clicks = awkward.click_events().where(F.lit(busy)).dropna(subset=["user_id", "event_time"])
+    monkeypatch.setattr(skew, "busy_keys", lambda *_: busy)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", clicks.count() // 20)
+    result = sessions.number_visits(awkward.click_events())
+    assert min(shuffle_sizes(result, r"\w+")) >= 20
+    assert_matches_sql(result, "sessionize_by_inactivity", awkward.folder)
