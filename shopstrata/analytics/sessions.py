@@ -17,15 +17,7 @@ from shopstrata.sources.export import Export
 
 def summarize_sessions(click_events: DataFrame) -> DataFrame:
     """Per session_id: its clicks, users and pages, both its ends, and whether it checked out."""
-    sessions = per_key(click_events, "session_id", lambda events, _: _session_totals(events))
-    # Counted apart, since a second distinct count would make Spark triple every row.
-    users = (
-        having(click_events, "session_id", "event_time")
-        .groupBy("session_id")
-        .agg(F.count_distinct("user_id").alias("users"))
-    )
-    session_id, click_count, *others = sessions.columns
-    return sessions.join(users, session_id).select(session_id, click_count, "users", *others)
+    return per_key(click_events, "session_id", _session_totals)
 
 
 def number_visits(click_events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -107,11 +99,16 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_funnel(Export(spark, data_dir).click_events())
 
 
-def _session_totals(click_events: DataFrame) -> DataFrame:
-    """All of a session's summary but its users, added up page by page."""
+def _session_totals(click_events: DataFrame, is_busy: bool) -> DataFrame:
+    """Each session's summary, added up by page and user."""
+
+    def different(column: str) -> Column:
+        # Two distinct counts make Spark triple every row, so only busy sessions take them.
+        return F.count_distinct(column) if is_busy else F.size(F.collect_set(column)).cast("long")
+
     per_page = (
         distinct_clicks(click_events, "event_time")
-        .groupBy("session_id", "page")
+        .groupBy("session_id", "page", "user_id")
         .agg(
             F.count("*").alias("clicks"),
             F.min("event_time").alias("first"),
@@ -122,7 +119,8 @@ def _session_totals(click_events: DataFrame) -> DataFrame:
     has_page = F.col("page").isNotNull()
     return per_page.groupBy("session_id").agg(
         F.sum("clicks").alias("click_count"),
-        F.count("page").alias("pages"),
+        different("user_id").alias("users"),
+        different("page").alias("pages"),
         F.min("first").alias("started_at"),
         F.max("last").alias("ended_at"),
         F.min(F.when(has_page, F.struct("first", "page")))["page"].alias("entry_page"),

@@ -254,3 +254,13 @@ def test_more_clicks_of_busy_users_get_more_tasks(
     result = sessions.number_visits(awkward.click_events())
     assert min(shuffle_sizes(result, r"\w+")) >= 20
     assert_matches_sql(result, "sessionize_by_inactivity", awkward.folder)
+
+
+def test_a_session_is_summarized_in_one_shuffle(in_small_tasks, shuffle_sizes):
+    sizes = shuffle_sizes(in_small_tasks(sessions.session_summary), r"\w+")
+    assert len(sizes) == 1 and sizes[0] >= 20
+
+
+def test_busy_sessions_get_the_same_summary(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "busy_keys", lambda key, _: F.crc32(key) % 2 == 0)
+    assert_matches_sql(sessions.session_summary(spark, awkward_dir), "session_summary", awkward_dir)
