@@ -1,6 +1,7 @@
 """Three chances: that a user orders, that an order is cancelled, that a visit checks out."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,7 +116,8 @@ def predict_checkouts(
         log_scaled(seconds),
         seconds < _OPENING_CLICKS,
     ]
-    with staged(_session_openings(click_events, cutoff)) as sessions:
+    openings = per_key(click_events, "session_id", partial(_session_openings, cutoff=cutoff))
+    with staged(openings) as sessions:
         training = sessions.where(F.col("opened_by") < instant(cutoff)).withColumn(
             "checks_out", F.col("checked_out_by_cutoff")
         )
@@ -170,44 +172,39 @@ def _user_profile(moment: datetime, horizon: timedelta) -> Column:
     )
 
 
-def _first_clicks(click_events: DataFrame) -> DataFrame:
-    """The sessions with a full opening: its event types, its times and the checkouts in it."""
+def _first_clicks_and_checkouts(click_events: DataFrame, is_busy: bool) -> DataFrame:
+    """Each session's opening clicks with their `place`, and each checkout's time as checkout_at."""
     order = ("event_time", "event_type", "page", "user_id")
+    clicks = distinct_clicks(click_events, "event_time")
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy(*order))
+    placed, opens = clicks.withColumn("place", place), F.col("place") <= _OPENING_CLICKS
+    is_checkout = F.col("event_type") == "checkout"
+    checkout_at = F.when(is_checkout, F.col("event_time")).alias("checkout_at")
+    if not is_busy:
+        return placed.where(opens | is_checkout).select("*", checkout_at)
+    # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
+    return stack([placed.where(opens), clicks.where(is_checkout).select("session_id", checkout_at)])
+
+
+def _session_openings(click_events: DataFrame, is_busy: bool, cutoff: datetime) -> DataFrame:
+    """The sessions with a full opening: its event types and times, and if a checkout follows it."""
     steps = [
         F.some((F.col("place") == place) & (F.col("event_type") == event_type)).alias(name)
         for name, (place, event_type) in _OPENING_STEPS.items()
     ]
-    # Spark applies a limit on row_number in each task first, so long sessions stay spread out.
+    opens = F.col("place") <= _OPENING_CLICKS
+    in_opening = F.count_if(opens & (F.col("event_type") == "checkout"))
+    by_cutoff = F.count_if(F.col("checkout_at") < instant(cutoff))
     return (
-        distinct_clicks(click_events, "event_time")
-        .withColumn("place", F.row_number().over(Window.partitionBy("session_id").orderBy(*order)))
-        .where(F.col("place") <= _OPENING_CLICKS)
+        _first_clicks_and_checkouts(click_events, is_busy)
         .groupBy("session_id")
         .agg(
             *steps,
-            F.count("*").alias("clicks"),
+            F.count_if(opens).alias("clicks"),
             F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("opened_by"),
-            F.count_if(F.col("event_type") == "checkout").alias("in_opening"),
+            F.max(F.when(opens, F.col("event_time"))).alias("opened_by"),
+            (F.count("checkout_at") > in_opening).alias("checks_out"),
+            (by_cutoff > in_opening).alias("checked_out_by_cutoff"),
         )
         .where(F.col("clicks") == _OPENING_CLICKS)
     )
-
-
-def _session_openings(click_events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The sessions with a full opening, and whether a checkout follows it."""
-    openings = per_key(click_events, "session_id", lambda events, _: _first_clicks(events))
-    checkouts = (
-        distinct_clicks(click_events, "session_id", "event_time")
-        .where(F.col("event_type") == "checkout")
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("ever"),
-            F.count_if(F.col("event_time") < instant(cutoff)).alias("by_cutoff"),
-        )
-    )
-    return openings.join(checkouts, "session_id", "left").selectExpr(
-        *openings.columns,
-        "zeroifnull(ever) > in_opening AS checks_out",
-        "zeroifnull(by_cutoff) > in_opening AS checked_out_by_cutoff",
-    )

@@ -264,3 +264,17 @@ def test_a_session_is_summarized_in_one_shuffle(in_small_tasks, shuffle_sizes):
 def test_busy_sessions_get_the_same_summary(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "busy_keys", lambda key, _: F.crc32(key) % 2 == 0)
     assert_matches_sql(sessions.session_summary(spark, awkward_dir), "session_summary", awkward_dir)
+
+
+def test_openings_and_their_checkouts_are_found_in_one_shuffle(in_small_tasks, writes):
+    in_small_tasks(chances.session_checkout_model)
+    plan, tasks = writes[0]
+    assert plan.count("Exchange") == 1 and tasks >= 20
+
+
+def test_busy_sessions_get_the_same_outcomes_and_scores(spark, awkward_dir, monkeypatch):
+    wanted = dict(rows(chances.session_checkout_model(spark, awkward_dir), "session_id", "score"))
+    monkeypatch.setattr(skew, "busy_keys", lambda key, _: F.crc32(key) % 2 == 0)
+    scored = chances.session_checkout_model(spark, awkward_dir)
+    assert_matches_sql(scored.drop("score"), "checkout_outcomes", awkward_dir)
+    assert dict(rows(scored, "session_id", "score")) == pytest.approx(wanted)
